@@ -1,0 +1,26 @@
+"""Running SQL text that a user wrote."""
+
+import re
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pacemill.sources.inputs import Tables
+
+
+def run_sql(
+    spark: SparkSession, text: str, parameters: Mapping, tables: Tables, names: Iterable[str]
+) -> DataFrame:
+    """Run a Spark SQL query in which ``names`` stand for those tables.
+
+    ``parameters`` are bound to the ``:name`` markers as typed values, never pasted into the text.
+    The names are temporary views only while the query is analysed.
+    """
+    mentioned = set(re.findall(r"\w+", text.lower())).intersection(names)
+    try:
+        for name in mentioned:
+            tables[name].createOrReplaceTempView(name)
+        return spark.sql(text, args=dict(parameters))
+    finally:
+        for name in mentioned:
+            spark.catalog.dropTempView(name)
