@@ -48,6 +48,14 @@ def requested_pages(
     )
 
 
+def _wait_before_retry() -> Column:
+    """The seconds to wait after a try; null if its answer is final."""
+    status = F.col("status_code")
+    as_told = F.coalesce("retry_after", F.lit(api.THROTTLED_WAIT))
+    backoff = F.try_element_at(F.lit(list(api.SERVER_ERROR_WAITS)), F.col("tries"))
+    return F.when(status == api.THROTTLED, as_told).when(status.isin(*api.SERVER_ERRORS), backoff)
+
+
 def _answers(responses: DataFrame) -> DataFrame:
     """One row per recorded page: its last used try, and what the tries cost."""
     status = F.col("status_code")
@@ -70,10 +78,7 @@ def _answers(responses: DataFrame) -> DataFrame:
         .distinct()
     )
     in_order = Window.partitionBy(*WINDOW, "token").orderBy("attempt", "response_id")
-    wait = F.when(status == api.THROTTLED, F.coalesce("retry_after", F.lit(api.THROTTLED_WAIT))).when(
-        status.isin(*api.SERVER_ERRORS),
-        F.element_at(F.lit(list(api.SERVER_ERROR_WAITS)), F.col("tries")),
-    )
+    wait = _wait_before_retry()
     final_before = F.count_if(wait.isNull()).over(in_order.rowsBetween(-api.MAX_TRIES, -1))
     last = F.struct("tries", "response_id", "status_code", "ok", "next_token", "points")
     return (
@@ -130,7 +135,7 @@ def _follow_by_joins(links: DataFrame) -> DataFrame:
 
 def unnest_points(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """The pages' columns once per data point, with ``point_no`` and the point as JSON ``raw``."""
-    response = ["run_id", "response_id"]
+    response = [*WINDOW, "response_id"]
     bodies = (
         responses.where(F.col("status_code").between(200, 299))
         .select(*response, "body")

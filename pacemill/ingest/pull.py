@@ -1,13 +1,16 @@
 """What a set of ingest runs got from the API: pages, outcomes, points and run status."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pacemill.functions.dates import local_date
 from pacemill.functions.measures import total
 from pacemill.ingest.pages import requested_pages, unnest_points
 from pacemill.ingest.windows import WINDOW, fetch_windows, is_valid_run
+from pacemill.operators.joins import KeySet
 from pacemill.operators.series import fill_grid
 from pacemill.session import materialize
 from pacemill.settings import Settings
@@ -31,6 +34,11 @@ class Pull:
         """All ``ingest_runs`` as ``api_responses`` answered them. Nothing is sent or waited for."""
         return cls(tables["ingest_runs"], tables[RESPONSE_LOG], settings)
 
+    @classmethod
+    def replayed(cls, runs: DataFrame, responses: DataFrame, settings: Settings) -> "Pull":
+        """Some runs against a log that holds others too, whose bodies are then not parsed."""
+        return cls(runs, KeySet(runs.select("run_id")).inside(responses), settings)
+
     @classmethod
     def live(
         cls,
@@ -42,12 +50,18 @@ class Pull:
     ) -> "Pull":
         """Call the API for ``runs`` and commit its answers. Logged windows are not asked again."""
         wanted = fetch_windows(runs, settings)
+        days = [day for (day,) in wanted.select("civil_day").distinct().collect()]
         if RESPONSE_LOG in warehouse:
-            logged = warehouse[RESPONSE_LOG].select(*WINDOW).distinct()
+            logged = warehouse.read_days(RESPONSE_LOG, days).select(*WINDOW).distinct()
             wanted = wanted.join(logged, list(WINDOW), "left_anti")
-        warehouse.append(RESPONSE_LOG, fetch_responses(wanted, transport, limit))
+        warehouse.append(RESPONSE_LOG, fetch_responses(wanted, transport, limit), "civil_day")
         warehouse.commit()
-        return cls(runs, warehouse[RESPONSE_LOG].join(runs, "run_id", "left_semi"), settings)
+        return cls.replayed(runs, warehouse.read_days(RESPONSE_LOG, days), settings)
+
+    @cached_property
+    def first_start(self) -> date:
+        """The UTC date on which the earliest run started."""
+        return self.runs.agg(F.min(local_date("started_at", "UTC"))).first()[0] or date.max
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -73,14 +87,15 @@ class Pull:
             .when(F.col("skippable") & (F.col("status_code") == FORBIDDEN), "skip")
             .otherwise("fail")
         )
-        stopped_at = F.min(F.when(own == "fail", F.col("window_no"))).over(Window.partitionBy("run_id"))
+        number = F.col("window_no")
+        stopped_at = F.min(F.when(own == "fail", number)).over(Window.partitionBy("run_id"))
         outcome = F.col("outcome")
         if_reached = {
             name: F.when(outcome != "unreached", F.col(name))
             for name in ("status_code", "requests", "wait_seconds")
         }
         return (
-            judged.withColumn("outcome", F.when(F.col("window_no") > stopped_at, "unreached").otherwise(own))
+            judged.withColumn("outcome", F.when(number > stopped_at, "unreached").otherwise(own))
             .withColumns(if_reached)
             .withColumn("points", F.when(outcome == "load", F.col("points")).otherwise(0))
             .drop("ok")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemill.ingest import windows
+from pacemill.ingest.jobs import backfill, ingest
 from pacemill.ingest.pages import requested_pages
 from pacemill.ingest.pull import Pull
-from pacemill.ingest.raw_tables import all_raw_rows, seed_raw_tables
-from pacemill.ingest.replace import STAMP, STORED_DAY, backfill, ingest, replacement_counts
+from pacemill.ingest.raw_tables import all_raw_rows
+from pacemill.ingest.replace import STAMP, STORED_DAY, replacement_counts
 from pacemill.ingest.windows import WINDOW
+from pacemill.quality.freshness import missing_stretches
 from pacemill.settings import DEFAULTS, Settings
 from pacemill.sources.inputs import Inputs
 from pacemill.sources.payloads import read_shared_fields
@@ -68,8 +70,7 @@ def ingest_pull(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Apply all runs to a copy of the raw tables, and count what each civil day then holds."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    seed_raw_tables(warehouse, inputs, settings)
-    ingest(warehouse, Pull.recorded(inputs, settings))
+    ingest(warehouse, Pull.recorded(inputs, settings), seed=inputs)
     last_run = F.max(F.when(F.col("run_id").isNotNull(), F.struct(*STAMP)))
     return (
         all_raw_rows(warehouse.reopen(), settings)
@@ -78,6 +79,12 @@ def ingest_pull(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     )
 
 
+def backfill_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ingest runs that would fetch every past day that fails the freshness gate."""
+    inputs = Inputs(spark, data_dir)
+    return windows.backfill_runs(missing_stretches(inputs["subjects"], inputs, settings))
+
+
 def ingest_backfill_resume(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

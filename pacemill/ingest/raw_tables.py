@@ -11,12 +11,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacemill.functions.dates import local_date
 from pacemill.operators.joins import union_all
 from pacemill.session import in_parallel
 from pacemill.settings import Settings
 from pacemill.sources.batch_files import read_batch
 from pacemill.sources.inputs import Tables
-from pacemill.sources.payloads import DATA_TYPES, EXERCISE, DataType, read_fields
+from pacemill.sources.payloads import (
+    DATA_TYPES,
+    EXERCISE,
+    DataType,
+    read_fields,
+    read_shared_fields,
+)
 from pacemill.sources.warehouse import Warehouse
 
 GIVEN_COLUMNS = ("subject_id", "name", "raw", "loaded_at")
@@ -42,20 +49,27 @@ def note_changes(warehouse: Warehouse, kind: DataType, rows: DataFrame) -> None:
 def landed_rows(raw: DataFrame, kind: DataType, settings: Settings) -> DataFrame:
     """Raw rows that no run fetched, in the stored layout."""
     no_run = {"run_id": F.lit(None).cast("bigint"), "window_no": F.lit(None).cast("int")}
-    return read_fields(raw.select(*GIVEN_COLUMNS).withColumns(no_run), kind, settings, *INDEX_FIELDS)
+    given = raw.select(*GIVEN_COLUMNS).withColumns(no_run)
+    return read_fields(given, kind, settings, *INDEX_FIELDS)
 
 
-def fetched_rows(points: DataFrame, kind: DataType, settings: Settings) -> DataFrame:
-    """A pull's points of one kind, in the stored layout."""
-    own = points.where(F.col("data_type") == kind.name)
+def fetched_rows(points: DataFrame, settings: Settings) -> DataFrame:
+    """A pull's points in the stored layout, with their ``data_type``."""
+    derived = {
+        "name": F.col("point_name"),
+        "loaded_at": F.col("started_at"),
+        "activity_date": local_date("start_time", settings.time_zone),
+    }
     return (
-        read_fields(own, kind, settings, *INDEX_FIELDS)
-        .withColumns({"name": F.col("point_name"), "loaded_at": F.col("started_at")})
-        .select(*GIVEN_COLUMNS, "run_id", "window_no", *INDEX_FIELDS)
+        read_shared_fields(points, "point_name", "civil_date", "start_time")
+        .withColumns(derived)
+        .select("data_type", *GIVEN_COLUMNS, "run_id", "window_no", *INDEX_FIELDS)
     )
 
 
-def append_raw(warehouse: Warehouse, kind: DataType, raw: DataFrame, settings: Settings) -> DataFrame:
+def append_raw(
+    warehouse: Warehouse, kind: DataType, raw: DataFrame, settings: Settings
+) -> DataFrame:
     """Add rows to a raw table, creating it if needed, and return them as stored."""
     added = warehouse.append(kind.table, landed_rows(raw, kind, settings), "civil_date")
     note_changes(warehouse, kind, added)
@@ -90,8 +104,5 @@ def load_files(warehouse: Warehouse, batches: Mapping[DataType, str], settings:
 def all_raw_rows(tables: Tables, settings: Settings, *fields: str) -> DataFrame:
     """The three raw tables as one, with ``data_type`` and the named fields."""
     return union_all(
-        read_fields(tables[kind.table], kind, settings, *fields).withColumn(
-            "data_type", F.lit(kind.name)
-        )
-        for kind in DATA_TYPES
+        kind.tagged(read_fields(tables[kind.table], kind, settings, *fields)) for kind in DATA_TYPES
     )

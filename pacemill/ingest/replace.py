@@ -8,15 +8,14 @@ in which windows arrive, so backfills and streams can apply them in any batches.
 
 import logging
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacemill.functions.dates import on_days
+from pacemill.functions.dates import local_date
 from pacemill.functions.measures import total_or_zero
 from pacemill.ingest.pull import Pull
-from pacemill.ingest.raw_tables import all_raw_rows, fetched_rows, note_changes
+from pacemill.ingest.raw_tables import fetched_rows, note_changes
 from pacemill.ingest.windows import WINDOW
 from pacemill.operators.joins import KeySet, union_all
 from pacemill.operators.ordered import scan_in_order
@@ -32,6 +31,7 @@ WINDOW_LOG = "ingest_log"
 STORED_DAY = ("subject_id", "data_type", "civil_date")
 STAMP = ("loaded_at", "run_id", "window_no")
 _AS_ROWS = {"civil_day": "civil_date", "started_at": "loaded_at"}
+_LAST = {name: f"last_{name}" for name in STAMP}
 
 
 def replacement_counts(windows: DataFrame, rows: DataFrame) -> DataFrame:
@@ -78,6 +78,11 @@ def replacement_counts(windows: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _logged_since_start(warehouse: Warehouse, pull: Pull) -> DataFrame:
+    """The only part of the log that can hold the pull's own windows, or later ones."""
+    return warehouse[WINDOW_LOG].where(F.col("started_on") >= pull.first_start)
+
+
 def pending_windows(warehouse: Warehouse, pull: Pull) -> DataFrame:
     """The pull's loaded and skipped windows that the warehouse has not recorded yet."""
     finished = pull.outcomes.where(F.col("outcome").isin("load", "skip")).select(
@@ -85,11 +90,11 @@ def pending_windows(warehouse: Warehouse, pull: Pull) -> DataFrame:
     )
     if WINDOW_LOG not in warehouse:
         return finished
-    return finished.join(warehouse[WINDOW_LOG], [*WINDOW, "subject_id"], "left_anti")
+    return finished.join(_logged_since_start(warehouse, pull), [*WINDOW, "subject_id"], "left_anti")
 
 
 def apply_pull(warehouse: Warehouse, pull: Pull, only: Column | None = None) -> bool:
-    """Write the effect of the pull's pending windows, and tell whether there were any.
+    """Write the effect of the pull's pending windows, and tell whether anything was written.
 
     The caller commits. Deletes, appends and the log then appear together, so a stop can never
     leave a day deleted but not reloaded.
@@ -98,58 +103,73 @@ def apply_pull(warehouse: Warehouse, pull: Pull, only: Column | None = None) ->
         only: A condition on the windows, to apply just a part of them.
     """
     pending = pending_windows(warehouse, pull)
-    windows = KeySet(pending if only is None else pending.where(only), "civil_day")
-    if not windows and all(kind.table in warehouse for kind in DATA_TYPES):
+    windows = materialize(pending if only is None else pending.where(only))
+    if all(kind.table in warehouse for kind in DATA_TYPES) and windows.isEmpty():
         return False
-    loaded = windows.rows.where(F.col("outcome") == "load")
-    points = materialize(pull.points(loaded).select("subject_id", "data_type", "started_at", "run_id", "window_no", "raw"))
-    fetched = {kind.table: fetched_rows(points, kind, pull.settings) for kind in DATA_TYPES}
-    stored = {
-        name: warehouse.read_days(name, windows.days) if name in warehouse else rows.limit(0)
-        for name, rows in fetched.items()
-    }
-    ever_loaded = loaded
+
+    loaded = windows.where(F.col("outcome") == "load")
+    fetched, replaced = in_parallel(
+        warehouse.spark,
+        [
+            partial(materialize, fetched_rows(pull.points(loaded), pull.settings)),
+            partial(KeySet, _last_window_per_day(windows), "civil_date"),
+        ],
+    )
+    added = _surviving(replaced.join(fetched, STORED_DAY, "left"))
     if WINDOW_LOG in warehouse:
-        ever_loaded = union_all([loaded, warehouse[WINDOW_LOG].where(F.col("outcome") == "load")])
+        earlier_arrivals = _last_window_per_day(_logged_since_start(warehouse, pull))
+        added = _surviving(added.join(earlier_arrivals, list(STORED_DAY), "left"))
+    days = replaced.days
+    stored = [
+        replaced.join(kind.tagged(warehouse.read_days(kind.table, days)), STORED_DAY, "left_semi")
+        for kind in DATA_TYPES
+        if kind.table in warehouse
+    ]
+    involved = union_all([fetched, *stored])
 
     def replace_days(kind: DataType) -> None:
-        replaced = windows.hinted(_last_window_per_day(loaded, kind))
-        added = _surviving(fetched[kind.table], _last_window_per_day(ever_loaded, kind))
-        keep = partial(_surviving, last_windows=replaced)
-        warehouse.merge(kind.table, added, "civil_date", windows.days, keep)
-        removed = stored[kind.table].join(replaced, ["subject_id", "civil_date"], "left_semi")
-        note_changes(warehouse, kind, removed.unionByName(fetched[kind.table]))
-
-    def record_windows() -> None:
-        rows = union_all(all_raw_rows(tables, pull.settings) for tables in (stored, fetched))
-        applied = replacement_counts(loaded, rows).withColumn("outcome", F.lit("load"))
-        skipped = windows.rows.where(F.col("outcome") == "skip").drop("points")
-        entries = union_all([applied, skipped]).fillna(0, ["deleted_rows", "inserted_rows"])
-        log.info("ingest: %s", summarize(warehouse.append(WINDOW_LOG, entries)).collect())
-
-    replacements = [partial(replace_days, kind) for kind in DATA_TYPES]
-    in_parallel(warehouse.spark, [*replacements, record_windows])
+        def keep(rows: DataFrame) -> DataFrame:
+            return kind.rows_of(_surviving(replaced.join(kind.tagged(rows), STORED_DAY, "left")))
+
+        warehouse.merge(kind.table, kind.rows_of(added), "civil_date", days, keep)
+        note_changes(warehouse, kind, kind.rows_of(involved))
+
+    writes = [partial(replace_days, kind) for kind in DATA_TYPES]
+    in_parallel(warehouse.spark, [*writes, partial(_record, warehouse, windows, involved)])
     return True
 
 
-def _last_window_per_day(windows: DataFrame, kind: DataType) -> DataFrame:
+def _last_window_per_day(windows: DataFrame) -> DataFrame:
     return (
-        windows.where(F.col("data_type") == kind.name)
+        windows.where(F.col("outcome") == "load")
         .withColumnsRenamed(_AS_ROWS)
-        .groupBy("subject_id", "civil_date")
-        .agg(F.max(F.struct(*STAMP)).alias("last_window"))
+        .groupBy(*STORED_DAY)
+        .agg(F.max(F.struct(*STAMP)).alias("last"))
+        .select(*STORED_DAY, *[F.col("last")[name].alias(last) for name, last in _LAST.items()])
     )
 
 
-def _surviving(rows: DataFrame, last_windows: DataFrame) -> DataFrame:
-    """The rows whose civil day no later window has replaced."""
-    last = F.col("last_window")
+def _surviving(rows: DataFrame) -> DataFrame:
+    """Of rows joined to the last window of their civil day, those that it has not replaced."""
+    last = F.struct(*[F.col(last).alias(name) for name, last in _LAST.items()])
     is_newer = F.col("run_id").isNotNull() & (F.struct(*STAMP) >= last)
-    return (
-        rows.join(last_windows, ["subject_id", "civil_date"], "left")
-        .where(last.isNull() | is_newer)
-        .select(*rows.columns)
+    return rows.where(last["run_id"].isNull() | is_newer).drop(*_LAST.values())
+
+
+def _record(warehouse: Warehouse, windows: DataFrame, rows: DataFrame) -> None:
+    """Add the windows to the log with their row counts, and report the totals."""
+    outcome = F.col("outcome")
+    applied = replacement_counts(windows.where(outcome == "load"), rows)
+    entries = (
+        union_all([applied.withColumn("outcome", F.lit("load")), windows.where(outcome == "skip")])
+        .drop("points")
+        .fillna(0, ["deleted_rows", "inserted_rows"])
+        .withColumn("started_on", local_date("started_at", "UTC"))
     )
+    recorded = warehouse.append(WINDOW_LOG, entries, "started_on")
+    if log.isEnabledFor(logging.INFO):
+        for line in summarize(recorded).collect():
+            log.info("%s: %d days loaded, %d skipped, %d rows deleted, %d inserted", *line)
 
 
 def summarize(window_log: DataFrame) -> DataFrame:
@@ -160,28 +180,3 @@ def summarize(window_log: DataFrame) -> DataFrame:
         F.sum("deleted_rows").alias("deleted_rows"),
         F.sum("inserted_rows").alias("inserted_rows"),
     )
-
-
-def ingest(warehouse: Warehouse, pull: Pull) -> None:
-    """Replace the days that a pull fetched. Running it again changes nothing."""
-    if apply_pull(warehouse, pull):
-        warehouse.commit()
-
-
-def backfill(
-    warehouse: Warehouse, pull: Pull, days_per_step: int = 31, max_steps: int | None = None
-) -> int:
-    """Like :func:`ingest`, but committing every ``days_per_step`` civil days, oldest first.
-
-    A backfill that stops, or that uses up ``max_steps``, carries on from the window log when it
-    is started again. Returns the number of civil days that are still to do.
-    """
-    pending = pending_windows(warehouse, pull).select("civil_day").distinct()
-    days = sorted(day for (day,) in pending.collect())
-    steps = [days[at : at + days_per_step] for at in range(0, len(days), days_per_step)] or [[]]
-    remaining = len(days)
-    for step in islice(steps, max_steps):
-        if apply_pull(warehouse, pull, on_days("civil_day", step)):
-            warehouse.commit()
-        remaining -= len(step)
-    return remaining

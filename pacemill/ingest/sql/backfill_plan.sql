@@ -1,0 +1,6 @@
+-- uses: freshness_history
+SELECT subject_id, if(status = 'azm_missing', 'active_zone_minutes', 'all') AS data_type,
+       stretch + min(n) AS start_date, stretch + max(n) + 1 AS end_date
+FROM (SELECT subject_id, status, start_date AS stretch, unnest(range(missing_days))::INTEGER AS n
+      FROM freshness_history)
+GROUP BY subject_id, status, stretch, n // 14

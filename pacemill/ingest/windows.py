@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pacemill.functions.dates import local_date
 from pacemill.operators.series import date_spine
 from pacemill.settings import Settings
-from pacemill.sources.payloads import DATA_TYPES
+from pacemill.sources.payloads import DATA_TYPES, ZONE_MINUTES
 
 ALL_TYPES = "all"
 TYPE_NAMES = [kind.name for kind in DATA_TYPES]
@@ -48,6 +48,23 @@ def plan_runs(
     return subjects.select(run_id.alias("run_id"), "subject_id").withColumns(arguments)
 
 
+def backfill_runs(stretches: DataFrame, days_per_run: int = 14) -> DataFrame:
+    """The run arguments that would fetch the freshness gate's missing stretches again.
+
+    A failed day stops the rest of its run, so long stretches are cut into several runs. Where
+    only zone minutes are missing, only those are asked for.
+    """
+    data_type = F.when(F.col("status") == "azm_missing", ZONE_MINUTES.name).otherwise(ALL_TYPES)
+    last_day = F.date_sub("end_date", 1)
+    pieces = date_spine(stretches, F.col("start_date"), last_day, "piece", days_per_run)
+    return pieces.select(
+        "subject_id",
+        data_type.alias("data_type"),
+        F.col("piece").alias("start_date"),
+        F.least("end_date", F.date_add("piece", days_per_run)).alias("end_date"),
+    )
+
+
 def _requested_type() -> Column:
     return F.coalesce("data_type", F.lit(ALL_TYPES))
 
@@ -69,7 +86,8 @@ def fetch_windows(runs: DataFrame, settings: Settings) -> DataFrame:
     """
     end = F.coalesce("end_date", local_date("started_at", settings.time_zone))
     start = F.coalesce("start_date", F.date_sub(end, _lookback(settings)))
-    types = F.when(_requested_type() == ALL_TYPES, F.lit(TYPE_NAMES)).otherwise(F.array("data_type"))
+    wants_all = _requested_type() == ALL_TYPES
+    types = F.when(wants_all, F.lit(TYPE_NAMES)).otherwise(F.array("data_type"))
     ranges = runs.where(is_valid_run(settings)).select(
         "run_id",
         "subject_id",

@@ -27,7 +27,7 @@ def exercise_mix(categorized: DataFrame) -> DataFrame:
 def cluster_subjects(categorized: DataFrame, warehouse: Warehouse, clusters: int = 4) -> DataFrame:
     """Group subjects by k-means on their mix, and store the members and each centre and size."""
     mixes = materialize(exercise_mix(categorized))
-    if mixes.isEmpty():
+    if len(mixes.select(*SHARES).distinct().head(2)) < 2:
         members = mixes.withColumn("cluster_id", F.lit(0))
     else:
         points = mixes.withColumn("features", array_to_vector(F.array(*SHARES)))

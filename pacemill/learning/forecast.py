@@ -30,6 +30,7 @@ def forecast_steps(steps_daily: DataFrame, first_day: date) -> Estimates:
     is_past, is_weekend = day < first_day, F.weekday(day) >= 5
     latest_first = Window.partitionBy("subject_id").orderBy(day.desc())
     recent = F.col("is_recent")
+    horizon_days = F.collect_list(F.when(~is_past, F.struct(day, steps)))
     levels = (
         steps_daily.where(steps.between(0, MOST_STEPS) & (day <= horizon[-1]))
         .withColumn("is_recent", is_past & (F.count_if(is_past).over(latest_first) <= LEVEL_DAYS))
@@ -44,7 +45,7 @@ def forecast_steps(steps_daily: DataFrame, first_day: date) -> Estimates:
                 ).alias(name)
                 for name, kind in (("weekend", is_weekend), ("weekday", ~is_weekend))
             ],
-            F.map_from_entries(F.collect_list(F.when(~is_past, F.struct(day, steps)))).alias("actual"),
+            F.map_from_entries(horizon_days).alias("actual"),
         )
         .where(F.col("last_steps").isNotNull())
     )

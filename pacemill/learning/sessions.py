@@ -38,7 +38,7 @@ def _minutes() -> Column:
 
 
 def _fit_and_reload(stages: list, training: DataFrame, path: str) -> PipelineModel:
-    """Train, save to the new folder ``path``, and return the saved copy, as serving would use it."""
+    """Train, save to the new folder ``path``, and return the copy that was saved."""
     Pipeline(stages=stages).fit(training).save(path)
     return PipelineModel.load(path)
 
@@ -64,7 +64,9 @@ def estimate_types(sessions: DataFrame, cutoff: date, model_path: str) -> Estima
     features, actual = type_features(), F.col("exercise_type")
     is_training = (F.col("activity_date") < cutoff) & actual.isNotNull()
     rows = materialize(
-        sessions.withColumns(features).select(*IDENTITY, actual, *features, is_training.alias("is_training"))
+        sessions.withColumns(features).select(
+            *IDENTITY, actual, *features, is_training.alias("is_training")
+        )
     )
     training, unseen = rows.where("is_training"), rows.where("NOT is_training")
     if training.isEmpty():
@@ -78,7 +80,8 @@ def estimate_types(sessions: DataFrame, cutoff: date, model_path: str) -> Estima
             DecisionTreeClassifier(maxDepth=8, maxBins=64, minInstancesPerNode=3, seed=0),
             IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
         ]
-        predicted = _fit_and_reload(stages, indexer.transform(training), model_path).transform(unseen)
+        model = _fit_and_reload(stages, indexer.transform(training), model_path)
+        predicted = model.transform(unseen)
     return evaluated(
         "exercise type, share wrong",
         predicted.select(*IDENTITY, actual, "predicted_type"),

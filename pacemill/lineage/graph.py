@@ -36,7 +36,8 @@ class Lineage:
         both_ways = self._edges.withColumn("role", F.lit("downstream")).unionByName(
             reversed_edges.withColumn("role", F.lit("upstream"))
         )
-        related = reachable(for_each(seeds, "role", ["upstream", "downstream"]), both_ways, ["role"])
+        starts = for_each(seeds, "role", ["upstream", "downstream"])
+        related = reachable(starts, both_ways, within=["role"])
         flags = [
             F.bool_or(F.col("role") == role).alias(f"is_{role}")
             for role in ("changed", "upstream", "downstream")

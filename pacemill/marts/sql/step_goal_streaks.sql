@@ -1,7 +1,8 @@
 -- uses: steps_daily
 WITH goal_days AS (
   SELECT *, activity_date
-            - (row_number() OVER (PARTITION BY subject_id ORDER BY activity_date))::INTEGER AS streak
+            - (row_number() OVER (PARTITION BY subject_id ORDER BY activity_date))::INTEGER
+            AS streak
   FROM steps_daily
   WHERE steps >= 10000
 ), streaks AS (

@@ -1,6 +1,6 @@
 """Strength training by Sunday week. It barely raises the heart rate, so it is tracked apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pacemill.functions.dates import sunday_of
@@ -21,8 +21,10 @@ WEEK = ("subject_id", "week_start")
 STREAKS = ("current_streak_weeks", "best_streak_weeks")
 
 
-def _by_week(daily: DataFrame):
-    return daily.groupBy("subject_id", sunday_of("activity_date").alias("week_start"))
+def _by_week(daily: DataFrame) -> GroupedData:
+    """Group a few rows per subject and day, in a shuffle that later windows and joins reuse."""
+    week_start = sunday_of("activity_date").alias("week_start")
+    return daily.repartition("subject_id").groupBy("subject_id", week_start)
 
 
 def strength_weekly(
@@ -32,7 +34,7 @@ def strength_weekly(
 
     Idle weeks are filled with zeros, or they could not break a streak.
     """
-    weeks = _by_week(union_all([strength_daily, exercise_daily.select(*DAY)])).agg(
+    weeks = _by_week(union_all([strength_daily, exercise_daily.select(*DAY).distinct()])).agg(
         total("session_count").alias("sessions"),
         F.count("session_count").alias("active_days"),
         total("duration_minutes").alias("duration_minutes"),

@@ -15,9 +15,13 @@ CHRONIC_DAYS = 28
 def observed_days(
     load_daily: DataFrame, steps_daily: DataFrame, exercise_daily: DataFrame
 ) -> DataFrame:
-    """The days on which a subject synced anything, with that day's ``load`` if it has one."""
-    days = [load_daily.select(*DAY, "load"), steps_daily.select(*DAY), exercise_daily.select(*DAY)]
-    return union_all(days).groupBy(*DAY).agg(F.max("load").alias("load"))
+    """The days on which a subject synced anything, with that day's ``load`` if it has one.
+
+    A subject has at most three rows a day here, so one shuffle by subject serves both this step
+    and the windows that follow it.
+    """
+    days = union_all([load_daily, steps_daily.select(*DAY), exercise_daily.select(*DAY).distinct()])
+    return days.repartition("subject_id").groupBy(*DAY).agg(F.max("load").alias("load"))
 
 
 def rolling_ratio(loads: DataFrame) -> DataFrame:

@@ -23,4 +23,5 @@ def best_per_key(
 
 def newest_first(instant: str) -> Column:
     """A rank that puts later instants first and null last."""
-    return F.struct(F.col(instant).isNull().alias("unknown"), (-F.unix_micros(instant)).alias("age"))
+    age = -F.unix_micros(instant)
+    return F.struct(age.isNull().alias("unknown"), age.alias("age"))

@@ -6,7 +6,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "stumbled",
+}
 
 
 def text_leaves(paths: Iterable[str]) -> str:
@@ -37,11 +41,17 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def with_document(rows: DataFrame, text: str, struct_type: str, name: str) -> DataFrame:
     """Add the JSON in column ``text`` as the struct ``name``, null unless it is a valid object.
 
-    ``from_json`` alone accepts trailing garbage and salvages parts of broken documents. So the
-    text is wrapped with a closing marker, which the parser reaches only after a sound document.
+    ``from_json`` alone is too forgiving in two ways. It ignores trailing garbage, so the text is
+    wrapped with a closing marker that the parser must reach. And it salvages what it can after
+    an error, which is right for a field of the wrong type but not for broken syntax; the few
+    rows on which it stumbled are therefore checked again.
     """
-    wrapped = F.concat(F.lit('{"document":'), F.col(text), F.lit(',"sound":true}'))
-    parsed = F.from_json(wrapped, f"document {struct_type}, sound boolean", STRICT_JSON)
-    return with_costly_column(rows, name, parsed).withColumn(
-        name, F.when(F.col(f"{name}.sound"), F.col(f"{name}.document"))
+    wrapped = F.concat(F.lit('{"documents":['), F.col(text), F.lit('],"closed":true}'))
+    schema = f"documents array<{struct_type}>, closed boolean, stumbled string"
+    document = F.expr(
+        """CASE WHEN _parsed.closed AND array_size(_parsed.documents) = 1
+                 AND (_parsed.stumbled IS NULL OR try_parse_json(_parsed.stumbled) IS NOT NULL)
+                THEN _parsed.documents[0] END"""
     )
+    parsed = with_costly_column(rows, "_parsed", F.from_json(wrapped, schema, STRICT_JSON))
+    return with_costly_column(parsed, name, document).drop("_parsed")

@@ -17,17 +17,18 @@ def interval_totals(intervals: DataFrame, points: DataFrame, value: str) -> Data
     reads a running total at both of its ends, so overlap and length cost nothing.
 
     Returns the intervals' other columns, which must identify them, with ``points`` and ``total``.
-    An interval whose end is null or not after its start holds nothing.
+    An interval holds nothing unless its end is after its start.
     """
     identity = [name for name in intervals.columns if name not in ("start_time", "end_time")]
+    start, end = F.col("start_time"), F.col("end_time")
     ends = F.array(
-        F.struct(F.col("start_time").alias("_at"), F.lit(-1).alias("_sign")),
-        F.struct(F.greatest("start_time", "end_time").alias("_at"), F.lit(1).alias("_sign")),
+        F.struct(start.alias("_at"), F.lit(-1).alias("_sign")),
+        F.struct(F.when(end > start, end).otherwise(start).alias("_at"), F.lit(1).alias("_sign")),
     )
     # Decimals keep one absurd value from overflowing the running total of unrelated intervals.
-    arrivals = points.where(F.col("start_time").isNotNull()).select(
+    arrivals = points.where(start.isNotNull()).select(
         "subject_id",
-        F.col("start_time").alias("_at"),
+        start.alias("_at"),
         F.lit(1).alias("_points"),
         F.col(value).cast("decimal(19,0)").alias("_value"),
     )
@@ -58,7 +59,7 @@ def near_anchor(events: DataFrame, is_anchor: Column, tolerance_micros: int) ->
     at, anchor = F.col("_at"), F.col("_anchor")
     reach = F.when(anchor.isNotNull(), tolerance_micros).otherwise(0)
     width = F.lit(BUCKET_TOLERANCES * tolerance_micros)
-    buckets = F.sequence(*[F.call_function("div", edge, width) for edge in (at - reach, at + reach)])
+    buckets = F.sequence(*[F.call_function("div", end, width) for end in (at - reach, at + reach)])
     order = Window.partitionBy("subject_id", "_bucket").orderBy(at)
     distance = F.least(
         at - F.expr("lag(_anchor) IGNORE NULLS").over(order),

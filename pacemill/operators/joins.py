@@ -3,6 +3,8 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
+from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,40 +34,53 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 def _size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that flat rows take: a word per field, plus their text."""
     text = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    return or_zero(F.sum(sum(text, F.lit(8 * (len(rows.columns) + 1)))))
+    return F.sum(sum(text, F.lit(8 * (len(rows.columns) + 1))))
 
 
 class KeySet:
     """The distinct rows of a flat frame, computed once, for picking rows out of large tables.
 
-    The set is measured when it is made. A small one is broadcast, so the large table is never
-    shuffled; a large one is joined by shuffle.
+    The set is measured when it is made, and as much of it as fits the limit is broadcast. With a
+    ``date_column`` that is decided day by day: a few late keys spread over the whole history cost
+    no shuffle, and only the table's rows on crowded days are shuffled.
 
     Attributes:
         rows: The keys.
-        days: The distinct values of ``date_column``, at most one per calendar day.
+        days: The distinct values of ``date_column``, which the calendar bounds.
     """
 
-    def __init__(self, keys: DataFrame, date_column: str | None = None):
+    def __init__(
+        self, keys: DataFrame, date_column: str | None = None, limit: int = BROADCAST_LIMIT_BYTES
+    ):
         self.rows = materialize(keys.distinct())
         self.date_column = date_column
-        days = F.collect_set(F.struct(date_column)) if date_column else F.array()
-        self._bytes, dated = self.rows.agg(_size_in_bytes(self.rows), days).first()
-        self.days: list[date | None] = [day for (day,) in dated]
+        per_day = self.rows.groupBy(date_column or F.lit(None).cast("date"))
+        sizes = sorted(per_day.agg(_size_in_bytes(self.rows)).collect(), key=itemgetter(1))
+        self.days: list[date | None] = [day for day, _ in sizes]
+        so_far = accumulate(size for _, size in sizes)
+        self._crowded_days = [day for day, size in zip(self.days, so_far) if size > limit]
 
     def __bool__(self) -> bool:
-        return self._bytes > 0
-
-    def hinted(self, derived: DataFrame) -> DataFrame:
-        """``derived``, which must be no larger than this set, marked for broadcast if that fits."""
-        return F.broadcast(derived) if self._bytes <= BROADCAST_LIMIT_BYTES else derived
+        return bool(self.days)
+
+    def join(self, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+        """``table`` joined to the set on ``key``, where null matches null."""
+        if not self._crowded_days:
+            return join_null_safe(table, F.broadcast(self.rows), key, how)
+        if self.date_column not in key:
+            return join_null_safe(table, self.rows, key, how)
+        crowded = on_days(self.date_column, self._crowded_days)
+        thin = ~F.coalesce(crowded, F.lit(False))
+        shuffled = join_null_safe(table.where(crowded), self.rows.where(crowded), key, how)
+        in_place = join_null_safe(table.where(thin), F.broadcast(self.rows.where(thin)), key, how)
+        return shuffled.unionByName(in_place)
 
     def inside(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key is in the set."""
         if self.date_column:
             table = table.where(on_days(self.date_column, self.days))
-        return join_null_safe(table, self.hinted(self.rows), self.rows.columns, "left_semi")
+        return self.join(table, self.rows.columns, "left_semi")
 
     def outside(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key is not in the set."""
-        return join_null_safe(table, self.hinted(self.rows), self.rows.columns, "left_anti")
+        return self.join(table, self.rows.columns, "left_anti")

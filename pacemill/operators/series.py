@@ -33,7 +33,7 @@ def date_spine(
     return rows.withColumn(name, F.explode(days)).withColumn(name, F.date_from_unix_date(name))
 
 
-def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[tuple]) -> DataFrame:
     """A few literal rows. Unlike ``createDataFrame``, reading them starts no Python workers."""
     structs = [F.struct(*map(F.lit, row)) for row in rows]
     return spark.tvf.inline(F.array(*structs)).toDF(*columns)

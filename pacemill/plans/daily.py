@@ -1,14 +1,13 @@
 """The daily job: ingest, freshness gate, marts, audits, publishing, quality scan and export."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacemill.ingest.jobs import ingest
 from pacemill.ingest.pull import Pull
-from pacemill.ingest.raw_tables import seed_raw_tables
-from pacemill.ingest.replace import ingest
 from pacemill.plans.build import record_audits
 from pacemill.plans.export import export_dashboard
 from pacemill.plans.publish import publish_subjects
@@ -55,14 +54,13 @@ def run_day(
     Args:
         pull: What to ingest; by default the runs and responses recorded in ``inputs``.
     """
-    work, published, report = map(inputs.warehouse, (folders.work, folders.published, folders.report))
+    work, published, report = map(inputs.warehouse, astuple(folders))
     subjects = inputs["subjects"]
     pull = pull or Pull.recorded(inputs, settings)
 
-    seed_raw_tables(work, inputs, settings)
-    ingest(work, pull)
+    ingest(work, pull, seed=inputs)
     gate = check_freshness(subjects, work, settings)
-    sync_marts(work, subjects, settings)
+    sync_marts(work, settings, subjects)
     violations = record_audits(work)
     statuses = history.record(work, BUILD_HISTORY, _statuses(gate, pull, violations), settings)
 

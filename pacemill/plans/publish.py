@@ -77,7 +77,9 @@ def audited_publish(
     return verdicts
 
 
-def deploy_change(warehouse: Warehouse, model: str, source: Tables, settings: Settings) -> list[str]:
+def deploy_change(
+    warehouse: Warehouse, model: str, source: Tables, settings: Settings
+) -> list[str]:
     """Rebuild a changed model's mart and its dependants, and replace them together.
 
     Returns the marts whose rows changed. If there are none, nothing is committed. Reopen the
@@ -94,9 +96,10 @@ def deploy_change(warehouse: Warehouse, model: str, source: Tables, settings: Se
 
     introduced = mart_violations(draft, names).subtract(mart_violations(stored, names))
     differences = [symmetric_difference(stored[name], draft[name]) for name in names]
-    is_sound, *is_equal = in_parallel(warehouse.spark, [f.isEmpty for f in (introduced, *differences)])
+    checks = [findings.isEmpty for findings in (introduced, *differences)]
+    is_sound, *is_equal = in_parallel(warehouse.spark, checks)
     if not is_sound:
-        raise AuditFailure(f"the change to {model} breaks audits, for example: {introduced.first()}")
+        raise AuditFailure(f"the change to {model} breaks audits, as in {introduced.first()}")
     changed = [name for name, equal in zip(names, is_equal) if not equal]
     if changed:
         draft.commit()

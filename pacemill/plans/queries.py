@@ -30,7 +30,9 @@ from pacemill.sources.inputs import Inputs, Landed, Tables
 from pacemill.sources.warehouse import Warehouse
 
 
-def _stored(inputs: Inputs, source: Tables, names: tuple[str, ...], settings: Settings) -> Warehouse:
+def _stored(
+    inputs: Inputs, source: Tables, names: tuple[str, ...], settings: Settings
+) -> Warehouse:
     """A new warehouse with the named marts, built from ``source``."""
     warehouse = inputs.warehouse()
     write_marts(warehouse, source, settings, names)
@@ -193,8 +195,9 @@ def dashboard_export(
     report = inputs.warehouse(root)
     export_dashboard(_stored(inputs, inputs, tuple(MARTS), settings), report, settings)
     layers = {**dict.fromkeys(MARTS, "mart"), **dict.fromkeys(PAGES, "page")}
+    stored = [report[name].select(F.lit(name).alias("dataset"), "subject_id") for name in layers]
     sizes = (
-        union_all(report[name].select(F.lit(name).alias("dataset"), "subject_id") for name in layers)
+        union_all(stored)
         .groupBy("dataset")
         .agg(F.count("*").alias("row_count"), F.count_distinct("subject_id").alias("subject_count"))
     )

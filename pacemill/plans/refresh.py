@@ -1,7 +1,7 @@
 """Bringing stored marts up to date without rebuilding what has not changed."""
 
 from collections.abc import Collection
-from dataclasses import asdict
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -104,27 +104,28 @@ def refresh_changed(
     Returns:
         The subjects' days that were recomputed.
     """
-    spark = warehouse.spark
 
-    def refresh_daily(kind: DataType, marts: list[str]) -> DataFrame:
+    def refresh_daily(kind: DataType, marts: list[str]) -> tuple[DataType, DataFrame]:
         days = touched_days(raw[kind.table], changed[kind.table], kind, settings)
         deciding = rows_behind(days, raw[kind.table], kind, settings)
         models = _daily_models(deciding, kind, marts, settings)
-        in_parallel(
-            spark, [partial(replace_keys, warehouse, m, days, days.inside(models[m])) for m in marts]
-        )
-        return days.rows
+        fresh = {name: days.inside(models[name]) for name in marts}
+        merges = [partial(replace_keys, warehouse, name, days, fresh[name]) for name in marts]
+        in_parallel(warehouse.spark, merges)
+        return kind, days.rows
 
-    groups = _daily_marts_by_kind(names)
-    touched = dict(zip(groups, in_parallel(spark, [partial(refresh_daily, *g) for g in groups.items()])))
+    refreshes = [partial(refresh_daily, *group) for group in _daily_marts_by_kind(names).items()]
+    touched = dict(in_parallel(warehouse.spark, refreshes))
     all_days = union_all(touched.values())
 
-    updates = [partial(update_rollup, warehouse, name, touched[EXERCISE]) for name in PERIOD_OF if name in names]
-    if "acwr_daily" in names:
-        updates.append(partial(update_acwr, warehouse, all_days, settings))
     # Any session can move a subject's first or last strength week, and these marts are small.
     rebuilt = [name for name in ("strength_weekly", "strength_streak") if name in names]
-    in_parallel(spark, [*updates, partial(write_marts, warehouse, raw, settings, rebuilt)])
+    updates = [partial(write_marts, warehouse, raw, settings, rebuilt)]
+    for name in PERIOD_OF.keys() & names:
+        updates.append(partial(update_rollup, warehouse, name, touched[EXERCISE]))
+    if "acwr_daily" in names:
+        updates.append(partial(update_acwr, warehouse, all_days, settings))
+    in_parallel(warehouse.spark, updates)
     return all_days
 
 
@@ -138,7 +139,8 @@ def update_rollup(warehouse: Warehouse, name: str, touched: DataFrame) -> None:
     daily = warehouse["exercise_daily"].where(
         F.col("activity_date") >= min(periods.days, default=date.max)
     )
-    replace_keys(warehouse, name, periods, mart.define(periods.inside(daily.withColumns(with_period))))
+    in_periods = periods.inside(daily.withColumns(with_period))
+    replace_keys(warehouse, name, periods, mart.define(in_periods))
 
 
 def update_acwr(warehouse: Warehouse, touched: DataFrame, settings: Settings) -> None:
@@ -167,19 +169,19 @@ def update_acwr(warehouse: Warehouse, touched: DataFrame, settings: Settings) ->
     )
     if not affected:
         return
-    first, starts = min(affected.days), affected.hinted(affected.rows)
+    first = min(affected.days)
+
+    def with_start(rows: DataFrame, how: str = "inner") -> DataFrame:
+        return affected.join(rows, ["subject_id"], how)
 
     def from_start(rows: DataFrame) -> DataFrame:
-        return rows.where(day >= first).join(starts, "subject_id").where(day >= since).drop("since")
+        return with_start(rows.where(day >= first)).where(day >= since).drop("since")
 
     def before_start(rows: DataFrame) -> DataFrame:
-        joined = rows.join(starts, "subject_id", "left")
-        return joined.where(since.isNull() | (day < since)).drop("since")
+        return with_start(rows, "left").where(since.isNull() | (day < since)).drop("since")
 
-    lead_in = (
-        stored.where(day > first - timedelta(CHRONIC_DAYS))
-        .join(starts, "subject_id")
-        .where(F.datediff(since, day).between(1, CHRONIC_DAYS - 1))
+    lead_in = with_start(stored.where(day > first - timedelta(CHRONIC_DAYS))).where(
+        F.datediff(since, day).between(1, CHRONIC_DAYS - 1)
     )
     loads = lead_in.select(*DAY, "load").unionByName(observed_days(*map(from_start, synced)))
     days = each_day(first, settings.yesterday)
@@ -188,30 +190,34 @@ def update_acwr(warehouse: Warehouse, touched: DataFrame, settings: Settings) ->
 
 def sync_marts(
     warehouse: Warehouse,
-    subjects: DataFrame | None,
     settings: Settings,
+    subjects: DataFrame | None = None,
     names: Collection[str] = tuple(MARTS),
 ) -> None:
     """Make the marts agree with the raw tables of the same warehouse. The caller commits.
 
-    The first call builds them whole, as does a call with other definitions. After that, only the
-    changes that ingest has noted are carried over, with the days that the history has grown by.
+    The first call builds them whole, as does a call with other definitions or an earlier date.
+    After that, only the changes that ingest has noted are carried over, together with the days
+    that the history has grown by.
+
+    Args:
+        subjects: Needed only for the streak mart.
     """
-    raw = {"subjects": subjects, **{kind.table: warehouse[kind.table] for kind in DATA_TYPES}}
-    definitions = {key: str(value) for key, value in asdict(settings).items() if key != "run_date"}
-    state = {"marts": list(names), "definitions": definitions, "through": str(settings.yesterday)}
-    built = warehouse.notes.get("synced", {})
-    if built and built | {"through": state["through"]} == state and built["through"] <= state["through"]:
-        is_new_day = F.col("activity_date") > date.fromisoformat(built["through"])
-        changed = {
-            kind.table: warehouse[changes_table(kind)].unionByName(
-                raw[kind.table].where(is_new_day & in_history(settings)).select(*change_columns(kind))
-            )
-            for kind in DATA_TYPES
-        }
-        refresh_changed(warehouse, raw, changed, settings, names)
+    source = {"subjects": subjects, **{kind.table: warehouse[kind.table] for kind in DATA_TYPES}}
+    definitions = repr((list(names), replace(settings, run_date=date.min)))
+    through = date.fromisoformat(warehouse.notes.get("marts_through", str(date.max)))
+
+    def due(kind: DataType) -> DataFrame:
+        is_new = (F.col("activity_date") > through) & in_history(settings)
+        new_days = source[kind.table].where(is_new).select(*change_columns(kind))
+        return warehouse[changes_table(kind)].unionByName(new_days)
+
+    if warehouse.notes.get("mart_definitions") == definitions and through <= settings.yesterday:
+        changed = {kind.table: due(kind) for kind in DATA_TYPES}
+        refresh_changed(warehouse, source, changed, settings, names)
     else:
-        write_marts(warehouse, raw, settings, names)
+        write_marts(warehouse, source, settings, names)
     for kind in DATA_TYPES:
-        warehouse.clear(changes_table(kind), raw[kind.table].select(*change_columns(kind)).schema)
-    warehouse.notes["synced"] = state
+        layout = source[kind.table].select(*change_columns(kind)).schema
+        warehouse.clear(changes_table(kind), layout)
+    warehouse.notes.update(mart_definitions=definitions, marts_through=str(settings.yesterday))

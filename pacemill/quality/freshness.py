@@ -18,8 +18,8 @@ from pacemill.operators.joins import union_all
 from pacemill.operators.series import date_spine, fill_grid, find_runs
 from pacemill.session import materialize
 from pacemill.settings import Settings
-from pacemill.sources.inputs import Tables
-from pacemill.sources.payloads import EXERCISE, STEPS, ZONE_MINUTES, read_fields
+from pacemill.sources.inputs import RAW_TABLES, Tables
+from pacemill.sources.payloads import EXERCISE, STEPS, ZONE_MINUTES, may_start_between, read_fields
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,8 @@ def add_up(signals: DataFrame) -> DataFrame:
     return signals.groupBy(*DAY).agg(*[total_or_zero(name).alias(name) for name in SIGNALS])
 
 
-def daily_signals(raw: Tables, days: Column, settings: Settings) -> DataFrame:
-    """The gate's three figures for each subject and each of the ``days`` that has raw rows."""
+def daily_signals(raw: Tables, settings: Settings) -> DataFrame:
+    """The gate's three figures for each subject's day that has raw rows."""
     sources = (
         (STEPS, ["platform"], (F.col("platform") == settings.platform).cast("bigint")),
         (EXERCISE, ["active_zone_minutes"], F.col("active_zone_minutes")),
@@ -42,7 +42,7 @@ def daily_signals(raw: Tables, days: Column, settings: Settings) -> DataFrame:
     return add_up(
         union_all(
             read_fields(raw[kind.table], kind, settings, "activity_date", *fields)
-            .where(days)
+            .where(F.col("activity_date").isNotNull())
             .select(*DAY, signal.alias(name))
             for name, (kind, fields, signal) in zip(SIGNALS, sources)
         )
@@ -68,10 +68,11 @@ def check_freshness(
     Nobody's failure raises: the result says who ``passed``, and the log how many did not.
     """
     day = expected_date or settings.yesterday
-    signals = daily_signals(raw, F.col("activity_date") == day, settings).drop("activity_date")
+    near = {name: raw[name].where(may_start_between(day, day)) for name in RAW_TABLES}
+    signals = daily_signals(near, settings).where(F.col("activity_date") == day)
     expected = subjects.select("subject_id", F.lit(day).alias("expected_date"))
     verdicts = materialize(
-        fill_grid(expected, signals, ["subject_id"], SIGNALS)
+        fill_grid(expected, signals.drop("activity_date"), ["subject_id"], SIGNALS)
         .withColumn("status", day_status())
         .withColumn("passed", ~F.col("status").isin(*FAILING))
     )
@@ -87,7 +88,8 @@ def missing_stretches(subjects: DataFrame, raw: Tables, settings: Settings) -> D
     """
     first = F.greatest(F.lit(settings.history_start), local_date("enrolled_at", settings.time_zone))
     calendar = date_spine(subjects, first, F.lit(settings.yesterday)).select(*DAY)
-    days = fill_grid(calendar, daily_signals(raw, in_history(settings), settings), DAY, SIGNALS)
+    signals = daily_signals(raw, settings).where(in_history(settings))
+    days = fill_grid(calendar, signals, DAY, SIGNALS)
     return find_runs(days.where(day_status().isin(*FAILING)), day_status()).select(
         "subject_id",
         F.col("first").alias("start_date"),

@@ -11,7 +11,7 @@ PROFILE_HISTORY = "profile_history"
 
 
 def record(warehouse: Warehouse, history: str, results: DataFrame, settings: Settings) -> DataFrame:
-    """Commit results under the run date, in place of any earlier ones, and return them as stored."""
+    """Commit results under the run date, in place of earlier ones, and return them as stored."""
     today = [settings.run_date]
     dated = results.withColumn("scan_date", F.lit(settings.run_date))
     warehouse.replace_dates(history, dated, "scan_date", today)

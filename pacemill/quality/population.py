@@ -13,7 +13,7 @@ ACTIVE_SPANS = (1, 7, 28)
 
 
 def step_quantiles(steps_daily: DataFrame, settings: Settings) -> DataFrame:
-    """The spread of daily steps per Monday week, and over all weeks where ``week_start`` is null."""
+    """The spread of daily steps per Monday week, and overall where ``week_start`` is null."""
     quantiles = F.percentile_approx("steps", list(STEP_QUANTILES.values()))
     return (
         steps_daily.where(F.col("steps").isNotNull())

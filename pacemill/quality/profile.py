@@ -65,16 +65,11 @@ def _quartiles(counts: DataFrame) -> DataFrame:
     """Exact quartiles: the first value at which the running count reaches each share."""
     numbers = counts.where(F.col("number").isNotNull()).drop("value_text")
     ranked = scan_in_order(numbers, COLUMN, ["number"], totals={"position": F.col("occurrences")})
-    return (
-        _with_column_size(ranked, numbers)
-        .groupBy(*COLUMN)
-        .agg(
-            *[
-                F.min(F.when(F.col("position") >= share * F.col("filled"), F.col("number"))).alias(name)
-                for name, share in QUARTILES.items()
-            ]
-        )
-    )
+    quartiles = [
+        F.min(F.when(F.col("position") >= share * F.col("filled"), F.col("number"))).alias(name)
+        for name, share in QUARTILES.items()
+    ]
+    return _with_column_size(ranked, numbers).groupBy(*COLUMN).agg(*quartiles)
 
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,19 +79,21 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     counts = value_counts(tables)
     occurrences, number = F.col("occurrences"), F.col("number")
+    mean = F.sum(number * occurrences) / F.sum(F.when(number.isNotNull(), occurrences))
     figures = counts.groupBy(*COLUMN).agg(
         F.sum(occurrences).alias("rows"),
         or_zero(F.sum(F.when(F.col("value_text").isNull(), occurrences))).alias("nulls"),
         F.count("value_text").alias("distinct"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
-        (F.sum(number * occurrences) / F.sum(F.when(number.isNotNull(), occurrences))).alias("mean_value"),
+        mean.alias("mean_value"),
     )
     declared = [
         (name, field.name, _is_floating(field))
         for name, rows in tables.items()
         for field in rows.schema
     ]
+    distinct_ratio = F.when(~F.col("is_floating"), F.col("distinct") / F.col("rows"))
     return (
         constant_rows(counts.sparkSession, [*COLUMN, "is_floating"], declared)
         .join(figures, list(COLUMN), "left")
@@ -105,7 +102,7 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             *COLUMN,
             or_zero("rows").alias("row_count"),
             (F.col("nulls") / F.col("rows")).alias("null_ratio"),
-            F.when(~F.col("is_floating"), F.col("distinct") / F.col("rows")).alias("distinct_ratio"),
+            distinct_ratio.alias("distinct_ratio"),
             "min_value",
             "max_value",
             "mean_value",

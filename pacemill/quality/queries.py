@@ -196,7 +196,8 @@ def profile_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Profile the main marts' columns exactly, and store the profile by date."""
     inputs = Inputs(spark, data_dir)
     models = Models(inputs, settings).pin("steps_daily", "load_daily", "exercise_daily")
-    lines = profile.exact_profile({name: models[name].drop("subject_id") for name in PROFILED_MARTS})
+    tables = {name: models[name].drop("subject_id") for name in PROFILED_MARTS}
+    lines = profile.exact_profile(tables)
     stored = history.record(inputs.warehouse(), history.PROFILE_HISTORY, lines, settings)
     return stored.withColumnRenamed("table", "mart")
 

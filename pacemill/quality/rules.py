@@ -141,8 +141,9 @@ def scan(
 def scorecard(results: DataFrame) -> DataFrame:
     """Each subject's share of passed rules, per dimension and over ``ALL`` of them."""
     dimension = F.when(F.grouping("dimension") == 1, "ALL").otherwise(F.col("dimension"))
+    key = ["subject_id", "dimension"]
     return (
-        results.groupingSets([["subject_id", "dimension"], ["subject_id"]], "subject_id", "dimension")
+        results.groupingSets([key, ["subject_id"]], *key)
         .agg(
             dimension.alias("scope"),
             F.count("*").alias("rule_count"),

@@ -120,7 +120,8 @@ def exercise_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def steps_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last 90 days of daily steps against the goal."""
-    return trends.steps_trend(Models.over(spark, data_dir, settings)["steps_daily"], settings)
+    shown = settings.covering(settings.days_ago(trends.DAILY_TREND_DAYS), settings.yesterday)
+    return trends.steps_trend(Models.over(spark, data_dir, shown)["steps_daily"], settings)
 
 
 def steps_weekly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pacemill.functions.dates import each_day, in_week, sunday_of, week_label, weekday_label
@@ -20,8 +20,8 @@ MINUTE_COLUMNS = (*[f"{category}_min" for category in CATEGORIES], "total_min")
 def category_minutes() -> list[Column]:
     """Aggregates that turn categorized minutes into one column per category, and their total."""
     minutes = F.col("duration_minutes")
-    parts = [F.when(F.col("category") == category, minutes) for category in CATEGORIES]
-    return [total_or_zero(part).alias(name) for part, name in zip([*parts, minutes], MINUTE_COLUMNS)]
+    parts = [F.when(F.col("category") == category, minutes) for category in CATEGORIES] + [minutes]
+    return [total_or_zero(part).alias(name) for part, name in zip(parts, MINUTE_COLUMNS)]
 
 
 def report_weeks(subjects: DataFrame, settings: Settings) -> DataFrame:
@@ -35,7 +35,7 @@ def report_weeks(subjects: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _by_report_week(daily: DataFrame, settings: Settings):
+def _by_report_week(daily: DataFrame, settings: Settings) -> GroupedData:
     oldest = settings.latest_week - timedelta(weeks=REPORT_WEEKS - 1)
     return daily.where(F.col("activity_date") >= oldest).groupBy(
         "subject_id", sunday_of("activity_date").alias("week_start")

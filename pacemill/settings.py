@@ -30,6 +30,10 @@ class Settings:
     strength_target: int = 3
     step_goal: int = 10_000
 
+    def __post_init__(self):
+        if self.lookback_days < 1:
+            raise ValueError(f"lookback must be at least 1 day: {self.lookback_days}")
+
     def days_ago(self, days: int) -> date:
         return self.run_date - timedelta(days)
 

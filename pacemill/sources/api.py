@@ -52,7 +52,8 @@ class PageRequest(NamedTuple):
         next_day = self.civil_day + timedelta(1)
         day = f'{start} >= "{self.civil_day}T00:00:00" AND {start} < "{next_day}T00:00:00"'
         paging = {"pageToken": self.page_token} if self.page_token else {}
-        return f"{self.data_type.replace('_', '-')}/dataPoints?{urlencode({'filter': day, **paging})}"
+        query = urlencode({"filter": day, **paging})
+        return f"{self.data_type.replace('_', '-')}/dataPoints?{query}"
 
 
 class Reply(NamedTuple):
@@ -76,7 +77,8 @@ class HttpTransport:
 
     def __call__(self, page: PageRequest) -> Reply:
         request = Request(f"{self.base_url}/{page.target}")
-        request.add_unredirected_header("Authorization", f"Bearer {self.token_for(page.subject_id)}")
+        token = self.token_for(page.subject_id)
+        request.add_unredirected_header("Authorization", f"Bearer {token}")
         try:
             answer = urlopen(request, timeout=self.timeout_seconds)
         except HTTPError as refusal:

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacemill.functions.dates import local_date
+from pacemill.functions.dates import each_day, local_date
 from pacemill.functions.parsing import (
     to_calendar_date,
     to_instant,
@@ -17,6 +20,9 @@ from pacemill.functions.parsing import (
 from pacemill.operators.documents import text_leaves, with_costly_column, with_document
 from pacemill.settings import Settings
 
+# With more dates or months than this to search a payload for, it is simply parsed.
+SEARCHES_WORTH_TRYING = 5
+
 
 class Field:
     """A value that ``read`` makes from the text at one or more JSON paths."""
@@ -36,6 +42,14 @@ class DataType:
     table: str
     fields: Mapping[str, Field]
 
+    def rows_of(self, mixed: DataFrame) -> DataFrame:
+        """This kind's part of rows that are told apart by a ``data_type`` column."""
+        return mixed.where(F.col("data_type") == self.name).drop("data_type")
+
+    def tagged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with this kind's name as their ``data_type``."""
+        return rows.withColumn("data_type", F.lit(self.name))
+
 
 def _common_fields(root: str) -> dict[str, Field]:
     civil = [f"{root}.interval.civilStartTime.date.{part}" for part in ("year", "month", "day")]
@@ -85,6 +99,24 @@ ZONE_MINUTES = DataType(
 DATA_TYPES = (EXERCISE, STEPS, ZONE_MINUTES)
 
 
+def may_contain(*texts: str) -> Column:
+    """False only where ``raw`` cannot hold any of ``texts``, escaped or not.
+
+    Searching the text is many times cheaper than parsing it, and Catalyst runs it first.
+    """
+    return reduce(or_, [F.col("raw").contains(text) for text in (*texts, "\\")])
+
+
+def may_start_between(first: date, last: date) -> Column:
+    """False only where ``raw`` cannot have a start on a local day from ``first`` to ``last``."""
+    # A start is written at its own offset, which can put it two dates away from the local one.
+    days = [str(day) for day in each_day(first - timedelta(2), last + timedelta(2))]
+    for texts in (days, sorted({day[:8] for day in days})):
+        if len(texts) <= SEARCHES_WORTH_TRYING:
+            return may_contain(*texts)
+    return F.lit(True)
+
+
 def read_fields(raw: DataFrame, kind: DataType, settings: Settings, *names: str) -> DataFrame:
     """Add the named fields of each row's ``raw`` JSON, in one parse of just their paths.
 

@@ -70,6 +70,7 @@ class Warehouse:
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
+        self._opened: dict[str, tuple[_Table, DataFrame]] = {}
 
     def reopen(self) -> "Warehouse":
         """The warehouse as a new reader finds it, without uncommitted writes."""
@@ -79,7 +80,12 @@ class Warehouse:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._scan(name, self._tables[name].folders)
+        table, rows = self._opened.get(name, (None, None))
+        if table is not self._tables[name]:
+            table = self._tables[name]
+            rows = self._scan(name, table.folders)
+            self._opened[name] = table, rows
+        return rows
 
     def read_days(self, name: str, days: Collection[date | None]) -> DataFrame:
         """A dated table's rows on ``days``. Other partitions are not even listed."""
@@ -120,8 +126,8 @@ class Warehouse:
             self.write(name, rows, date_column)
             return
         table = self._tables[name]
-        touched = table.folders_of(days)
-        untouched = replace(table, folders=sorted(set(table.folders) - set(touched)))
+        touched = set(table.folders_of(days))
+        untouched = replace(table, folders=[one for one in table.folders if one not in touched])
         self._add(name, untouched, keep(self._scan(name, touched)).unionByName(rows))
 
     def replace_dates(
@@ -166,7 +172,7 @@ class Warehouse:
             added = [f"{write}/{part}" for part in Folder(self.spark, path).names(f"{column}=*")]
         self._tables[name] = replace(table, folders=table.folders + added)
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+    def _scan(self, name: str, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name].schema)
         if not folders:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

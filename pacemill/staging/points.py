@@ -9,7 +9,15 @@ from pacemill.functions.dates import in_history, whole_minutes
 from pacemill.functions.measures import TOLERANCE
 from pacemill.operators.dedup import best_per_key, newest_first
 from pacemill.settings import Settings
-from pacemill.sources.payloads import EXERCISE, STEPS, ZONE_MINUTES, DataType, read_fields
+from pacemill.sources.payloads import (
+    EXERCISE,
+    STEPS,
+    ZONE_MINUTES,
+    DataType,
+    may_contain,
+    may_start_between,
+    read_fields,
+)
 
 CATEGORIES = ("walk", "power_walk", "strength", "other")
 
@@ -64,7 +72,8 @@ def is_counted(kind: DataType, settings: Settings) -> Column:
     """
     if kind is not STEPS:
         return F.lit(True)
-    return F.col("platform").eqNullSafe(settings.platform) & F.col("start_text").isNotNull()
+    is_preferred = may_contain(settings.platform) & F.col("platform").eqNullSafe(settings.platform)
+    return is_preferred & F.col("start_text").isNotNull()
 
 
 def candidates(raw: DataFrame, kind: DataType, settings: Settings, *fields: str) -> DataFrame:
@@ -88,7 +97,10 @@ def winners(rows: DataFrame, kind: DataType, *fields: str, per: Sequence[str] =
 
 def stage(raw: DataFrame, kind: DataType, settings: Settings, *fields: str) -> DataFrame:
     """One row per point, with its subject, its key and ``fields``."""
-    counted = candidates(raw, kind, settings, *fields).where(is_counted(kind, settings))
+    # Joins push this filter into some branches of a plan. With it in all of them, the branches
+    # stay alike and share one parse and one shuffle.
+    owned = raw.where(F.col("subject_id").isNotNull())
+    counted = candidates(owned, kind, settings, *fields).where(is_counted(kind, settings))
     return winners(counted, kind, *fields).select("subject_id", *POINT_KEYS[kind], *fields)
 
 
@@ -108,17 +120,24 @@ def stage_zone_minutes(raw: DataFrame, settings: Settings) -> DataFrame:
 
 def stage_exercise(raw: DataFrame, settings: Settings) -> DataFrame:
     """The newest version of each session. A subject's nameless points count as one session."""
-    return with_distance_km(stage(raw, EXERCISE, settings, *SESSION_FIELDS)).select(*SESSION_COLUMNS)
+    staged = stage(raw, EXERCISE, settings, *SESSION_FIELDS)
+    return with_distance_km(staged).select(*SESSION_COLUMNS)
+
+
+def _dated_points(raw: DataFrame, kind: DataType, amount: str, settings: Settings) -> DataFrame:
+    """All copies of these points share their day, so other days can be left out before parsing."""
+    near = raw.where(may_start_between(settings.history_start, settings.yesterday))
+    return stage(near, kind, settings, "activity_date", amount).where(in_history(settings))
 
 
 def dated_steps(raw: DataFrame, settings: Settings) -> DataFrame:
     """The step points of the history, each on the local day on which it starts."""
-    return stage(raw, STEPS, settings, "activity_date", "steps").where(in_history(settings))
+    return _dated_points(raw, STEPS, "steps", settings)
 
 
 def dated_zone_minutes(raw: DataFrame, settings: Settings) -> DataFrame:
     """The zone points of the history, each on the local day on which it starts."""
-    return stage(raw, ZONE_MINUTES, settings, "activity_date", "value").where(in_history(settings))
+    return _dated_points(raw, ZONE_MINUTES, "value", settings)
 
 
 def dated_sessions(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -133,8 +152,8 @@ def classify(sessions: DataFrame, settings: Settings) -> DataFrame:
     Intensity is zone minutes per active minute, counting at least one minute. A walk whose
     intensity is unknown is a plain walk.
     """
-    active_minutes = F.col("active_duration_sec") / 60
-    intensity = F.col("active_zone_minutes") / F.when(active_minutes < 1, 1).otherwise(active_minutes)
+    minutes = F.col("active_duration_sec") / 60
+    intensity = F.col("active_zone_minutes") / F.when(minutes < 1, 1).otherwise(minutes)
     is_walk = F.col("exercise_type") == "WALKING"
     category = (
         F.when(F.col("exercise_type") == "STRENGTH_TRAINING", "strength")

@@ -56,7 +56,8 @@ def exercise_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEF
     landed_in = month_of(local_date("loaded_at", settings.time_zone))
     raw = inputs["raw_exercise"].withColumn("batch_month", landed_in)
     batches.write("offers", session_offers(raw, settings, "batch_month"), "batch_month")
-    months = sorted(month for (month,) in batches["offers"].select("batch_month").distinct().collect())
+    listed = batches["offers"].select("batch_month").distinct().collect()
+    months = sorted(month for (month,) in listed)
 
     merged = []
     for month in months or [settings.history_start]:
@@ -120,7 +121,9 @@ def late_arrival_profile(
     return reconcile.late_arrivals(rows, settings)
 
 
-def payload_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def payload_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Quarantine bad payloads, and count each subject's rows by problem."""
     inputs = Inputs(spark, data_dir)
     return validate_payloads(inputs, inputs.warehouse())

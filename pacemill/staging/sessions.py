@@ -31,7 +31,8 @@ def edit_history(raw: DataFrame, settings: Settings) -> DataFrame:
     ``moved_day`` flags the edits that make a day-by-day refresh miss a change.
     """
     fields = ("activity_date", "exercise_type", "calories_kcal")
-    edits = candidates(raw, EXERCISE, settings, *fields).dropna(subset=["point_name", "update_time"])
+    rows = candidates(raw, EXERCISE, settings, *fields)
+    edits = rows.dropna(subset=["point_name", "update_time"])
     versions = scan_in_order(
         winners(edits, EXERCISE, *fields, per=["update_time"]).drop("copies"),
         SESSION,
@@ -52,7 +53,7 @@ def edit_history(raw: DataFrame, settings: Settings) -> DataFrame:
 
 
 def session_offers(raw: DataFrame, settings: Settings, *batch: str) -> DataFrame:
-    """The best version of each session in ``raw``, apart for each value of the ``batch`` columns."""
+    """The best version of each session in ``raw``, per value of the ``batch`` columns."""
     fields = (*SESSION_FIELDS, *BOOKKEEPING)
     best = winners(candidates(raw, EXERCISE, settings, *fields), EXERCISE, *fields, per=batch)
     return with_distance_km(best).select(*batch, *SESSION_COLUMNS, *BOOKKEEPING)
@@ -63,15 +64,16 @@ def merge_sessions(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
 
     Only a strictly better version replaces a stored one, so late and repeated batches are harmless.
 
+    Args:
+        offers: From :func:`session_offers`. They are read twice, so they should be stored.
+
     Returns:
         The offers with their ``action`` (``inserted``, ``updated`` or ``ignored``) and the
         ``old_date`` of the version that was stored.
     """
-    if CURRENT_SESSIONS in warehouse:
-        stored = warehouse[CURRENT_SESSIONS]
-    else:
-        stored = offers.limit(0)
-    rivals = stored.select(
+    offered = KeySet(offers.select(*SESSION))
+    stored = warehouse[CURRENT_SESSIONS] if CURRENT_SESSIONS in warehouse else offers.limit(0)
+    rivals = offered.inside(stored).select(
         *SESSION, version_rank().alias("old_rank"), F.col("activity_date").alias("old_date")
     )
     action = (
@@ -79,15 +81,12 @@ def merge_sessions(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
         .when(version_rank() < F.col("old_rank"), "updated")
         .otherwise("ignored")
     )
-    decided = materialize(
-        join_null_safe(offers, rivals, SESSION, "left").withColumn("action", action).drop("old_rank")
-    )
-    outdated = KeySet(
-        decided.where(F.col("action") == "updated").select(
-            *SESSION, F.col("old_date").alias("activity_date")
-        ),
-        "activity_date",
-    )
+    contests = join_null_safe(offers, rivals, SESSION, "left")
+    decided = materialize(contests.withColumn("action", action).drop("old_rank"))
+
+    updated = decided.where(F.col("action") == "updated")
+    old_day = F.col("old_date").alias("activity_date")
+    outdated = KeySet(updated.select(*SESSION, old_day), "activity_date")
     accepted = decided.where(F.col("action") != "ignored").select(*offers.columns)
     warehouse.merge(CURRENT_SESSIONS, accepted, "activity_date", outdated.days, outdated.outside)
     return decided

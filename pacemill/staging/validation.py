@@ -58,8 +58,7 @@ def validate_payloads(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """
     key = ("data_type", "subject_id")
     checked = union_all(
-        with_problems(tables[kind.table], kind).withColumn("data_type", F.lit(kind.name))
-        for kind in DATA_TYPES
+        kind.tagged(with_problems(tables[kind.table], kind)) for kind in DATA_TYPES
     )
     warehouse.write(QUARANTINE, checked.where(F.size("problems") > 0))
     warehouse.commit()
@@ -67,10 +66,7 @@ def validate_payloads(tables: Tables, warehouse: Warehouse) -> DataFrame:
     bad = warehouse[QUARANTINE]
     sound, one = F.lit("none").alias("problem"), F.lit(1).alias("rows")
     tallies = [
-        *[
-            tables[kind.table].select(F.lit(kind.name).alias("data_type"), "subject_id", sound, one)
-            for kind in DATA_TYPES
-        ],
+        *[kind.tagged(tables[kind.table]).select(*key, sound, one) for kind in DATA_TYPES],
         bad.select(*key, sound, F.lit(-1).alias("rows")),
         bad.select(*key, F.explode("problems").alias("problem"), one),
     ]

@@ -1,0 +1,55 @@
+"""Provisional daily totals with bounded state, including the day that is still running.
+
+The marts end yesterday. This stream shows today as it happens, from the points that land within
+the usual lateness. Later points and corrected copies are left to the exact jobs.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from pacemill.functions.dates import SECONDS_PER_DAY, local_date
+from pacemill.marts.daily import DAY
+from pacemill.operators.joins import KeySet
+from pacemill.plans.refresh import replace_keys
+from pacemill.session import materialize
+from pacemill.settings import Settings
+from pacemill.sources.warehouse import Warehouse
+from pacemill.streaming.points import AMOUNT_FIELD, POINT, counted_copies, totals_per
+from pacemill.streaming.runner import Feed, MicroBatch, start_stream
+
+LIVE_TOTALS = "live_totals"
+
+
+def live_totals(rows: DataFrame, settings: Settings) -> DataFrame:
+    """A stream's step and load totals per local day, where the first copy of a point counts.
+
+    A point is punctual if it lands within the lookback plus the current day. One that claims to
+    start after it landed has a wrong clock, and must not be allowed to move the watermark.
+    """
+    lateness_days = settings.lookback_days + 1
+    delay = F.unix_seconds("loaded_at") - F.unix_seconds("start_time")
+    points = (
+        counted_copies(rows, settings, "start_time", "loaded_at")
+        .where((delay >= 0) & (delay < lateness_days * SECONDS_PER_DAY))
+        .withColumn("wall_clock", F.from_utc_timestamp("start_time", settings.time_zone))
+        .withWatermark("wall_clock", f"{lateness_days} days")
+        .dropDuplicates([*POINT, "wall_clock"])
+    )
+    return (
+        totals_per(points, F.window("wall_clock", "1 day"))
+        .withColumn("activity_date", local_date("window.start", "UTC"))
+        .select("measure", *DAY, "total", "points")
+    )
+
+
+def _upsert(warehouse: Warehouse, batch: MicroBatch) -> None:
+    updated = materialize(batch.rows)
+    keys = KeySet(updated.select("measure", *DAY), "activity_date")
+    replace_keys(warehouse, LIVE_TOTALS, keys, updated)
+
+
+def stream_live_totals(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
+    """Keep ``live_totals`` current. Files must be picked up in the order in which they land."""
+    source = live_totals(feed.points(warehouse.spark, list(AMOUNT_FIELD)), settings)
+    return start_stream(LIVE_TOTALS, source, _upsert, feed, warehouse, settings)

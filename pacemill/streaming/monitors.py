@@ -10,43 +10,44 @@ from pacemill.ingest.raw_tables import change_columns
 from pacemill.marts.catalog import MARTS
 from pacemill.marts.daily import DAY
 from pacemill.marts.workload import overload_alerts
-from pacemill.operators.joins import KeySet, union_all
+from pacemill.operators.joins import KeySet
 from pacemill.plans.refresh import refresh_changed, replace_keys
 from pacemill.quality.freshness import add_up, daily_signals, day_status
-from pacemill.session import in_parallel, materialize
+from pacemill.session import in_parallel
 from pacemill.settings import Settings
 from pacemill.sources.payloads import DATA_TYPES, DataType, read_fields
 from pacemill.sources.warehouse import Warehouse
-from pacemill.streaming.runner import Feed, rows_of, start_stream
+from pacemill.streaming.runner import Feed, MicroBatch, start_stream
 
+BATCH_SIGNALS = "batch_signals"
 DAY_STATUS = "day_status"
 OVERLOAD_ALERTS = "overload_alerts"
 RATIO_MARTS = (*MARTS["acwr_daily"].inputs, "acwr_daily")
 
 
-def update_day_status(warehouse: Warehouse, batch: DataFrame, settings: Settings) -> None:
-    """Add the batch's rows to the stored figures of their days, and judge those days again."""
-    raw = {kind.table: rows_of(batch, kind) for kind in DATA_TYPES}
-    signals = materialize(daily_signals(raw, in_history(settings), settings))
-    days = KeySet(signals.select(*DAY), "activity_date")
-    if DAY_STATUS in warehouse:
-        so_far = days.inside(warehouse.read_days(DAY_STATUS, days.days))
-        signals = add_up(union_all([signals, so_far]))
+def update_day_status(warehouse: Warehouse, batch: MicroBatch) -> None:
+    """Store the batch's figures, and judge the days they touch again on all figures so far."""
+    raw = {kind.table: kind.rows_of(batch.rows) for kind in DATA_TYPES}
+    arrived = warehouse.append(BATCH_SIGNALS, daily_signals(raw, batch.settings), "activity_date")
+    due = arrived.unionByName(warehouse.read_days(BATCH_SIGNALS, batch.new_days))
+    days = KeySet(due.where(in_history(batch.settings)).select(*DAY), "activity_date")
+    signals = add_up(days.inside(warehouse.read_days(BATCH_SIGNALS, days.days)))
     replace_keys(warehouse, DAY_STATUS, days, signals.withColumn("status", day_status()))
 
 
-def update_overload_alerts(warehouse: Warehouse, batch: DataFrame, settings: Settings) -> None:
+def update_overload_alerts(warehouse: Warehouse, batch: MicroBatch) -> None:
     """Carry the batch into the stored ratio, and derive the alerts of its subjects afresh.
 
     Late load can raise, move, lengthen or withdraw an alert; replacing them covers all four.
     """
 
     def land(kind: DataType) -> tuple[str, DataFrame]:
-        rows = read_fields(rows_of(batch, kind), kind, settings, *change_columns(kind))
-        return kind.table, warehouse.append(kind.table, rows, "activity_date")
+        rows = read_fields(kind.rows_of(batch.rows), kind, batch.settings, *change_columns(kind))
+        arrived = warehouse.append(kind.table, rows, "activity_date")
+        return kind.table, arrived.unionByName(warehouse.read_days(kind.table, batch.new_days))
 
-    landed = dict(in_parallel(warehouse.spark, [partial(land, kind) for kind in DATA_TYPES]))
-    touched = refresh_changed(warehouse, warehouse, landed, settings, RATIO_MARTS)
+    due = dict(in_parallel(warehouse.spark, [partial(land, kind) for kind in DATA_TYPES]))
+    touched = refresh_changed(warehouse, warehouse, due, batch.settings, RATIO_MARTS)
     subjects = KeySet(touched.select("subject_id"))
     alerts = overload_alerts(subjects.inside(warehouse["acwr_daily"]))
     if OVERLOAD_ALERTS in warehouse:
@@ -56,12 +57,11 @@ def update_overload_alerts(warehouse: Warehouse, batch: DataFrame, settings: Set
 
 def stream_day_status(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``day_status`` equal to the freshness gate's verdict on every day that has rows."""
-    apply = partial(update_day_status, settings=settings)
-    return start_stream(DAY_STATUS, feed.points(warehouse.spark, DATA_TYPES), feed, warehouse, apply)
+    source = feed.points(warehouse.spark, DATA_TYPES)
+    return start_stream(DAY_STATUS, source, update_day_status, feed, warehouse, settings)
 
 
 def stream_overload_alerts(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``overload_alerts`` current. The stream needs a warehouse of its own."""
     source = feed.points(warehouse.spark, DATA_TYPES)
-    apply = partial(update_overload_alerts, settings=settings)
-    return start_stream(OVERLOAD_ALERTS, source, feed, warehouse, apply)
+    return start_stream(OVERLOAD_ALERTS, source, update_overload_alerts, feed, warehouse, settings)

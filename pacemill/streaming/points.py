@@ -1,8 +1,6 @@
 """Streams of step and zone points: passing each on once, and keeping daily totals."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +15,7 @@ from pacemill.settings import Settings
 from pacemill.sources.payloads import STEPS, ZONE_MINUTES
 from pacemill.sources.warehouse import Warehouse
 from pacemill.staging.points import POINT_KEYS, candidates, is_counted
-from pacemill.streaming.runner import Feed, rows_of, start_stream
+from pacemill.streaming.runner import Feed, MicroBatch, start_stream
 
 UNIQUE_POINTS = "unique_points"
 POINT_COPIES = "point_copies"
@@ -27,27 +25,36 @@ AMOUNT_FIELD = {STEPS: "steps", ZONE_MINUTES: "value"}
 POINT = ("subject_id", "start_text", "heart_rate_zone", "data_type", "activity_date")
 
 
-def _best_copies(batch: DataFrame, settings: Settings, *fields: str) -> DataFrame:
-    """One row per point in the batch, with its ``amount`` and ``fields``."""
-    copies = union_all(
-        candidates(rows_of(batch, kind), kind, settings, "activity_date", amount, *fields)
+def counted_copies(rows: DataFrame, settings: Settings, *fields: str) -> DataFrame:
+    """The step and zone rows that staging would consider, with their ``amount`` and ``fields``."""
+    return union_all(
+        candidates(kind.rows_of(rows), kind, settings, "activity_date", amount, *fields)
         .where(is_counted(kind, settings))
-        .select(
-            F.lit(kind.name).alias("data_type"),
-            F.col(amount).alias("amount"),
-            *dict.fromkeys([*DAY, *POINT_KEYS[kind], *fields, "raw"]),
-        )
+        .select(*DAY, *POINT_KEYS[kind], *fields, F.col(amount).alias("amount"))
+        .transform(kind.tagged)
         for kind, amount in AMOUNT_FIELD.items()
     )
-    return best_per_key(copies, POINT, F.col("raw"), [*fields, "amount"])
 
 
-def append_new_points(warehouse: Warehouse, batch: DataFrame, settings: Settings) -> None:
+def totals_per(points: DataFrame, day: Column | str) -> DataFrame:
+    """Each subject's ``total`` and number of ``points`` per ``measure`` and day."""
+    measure = F.when(F.col("data_type") == STEPS.name, "steps").otherwise("load")
+    return points.groupBy(measure.alias("measure"), "subject_id", day).agg(
+        total("amount").alias("total"), F.count("*").alias("points")
+    )
+
+
+def _best(copies: DataFrame, *values: str) -> DataFrame:
+    return best_per_key(copies, POINT, F.col("raw"), values).drop("copies")
+
+
+def append_new_points(warehouse: Warehouse, batch: MicroBatch) -> None:
     """Append the batch's points that no earlier batch had. Stored rows are never changed.
 
     A point's start decides its date, so earlier copies can only be on the batch's own dates.
     """
-    points = _best_copies(batch, settings, "start_time", "end_time")
+    copies = counted_copies(batch.rows, batch.settings, "start_time", "end_time", "raw")
+    points = _best(copies, "start_time", "end_time", "amount")
     if UNIQUE_POINTS in warehouse:
         points = materialize(points)
         days = KeySet(points.select(*DAY), "activity_date")
@@ -56,33 +63,27 @@ def append_new_points(warehouse: Warehouse, batch: DataFrame, settings: Settings
     warehouse.append(UNIQUE_POINTS, points, "activity_date")
 
 
-def update_daily_totals(warehouse: Warehouse, batch: DataFrame, settings: Settings) -> None:
+def update_daily_totals(warehouse: Warehouse, batch: MicroBatch) -> None:
     """Total the subjects' days that the batch touches again, from all copies seen so far.
 
     A later copy may displace an earlier one, so totals cannot simply be added to. A very late
     point takes the same path as a punctual one and backfills its day.
     """
-    arrived = _best_copies(batch, settings, "raw").where(in_history(settings))
-    days = KeySet(warehouse.append(POINT_COPIES, arrived, "activity_date").select(*DAY), "activity_date")
-    copies = days.inside(warehouse.read_days(POINT_COPIES, days.days))
-    measure = F.when(F.col("data_type") == STEPS.name, "steps").otherwise("load")
-    totals = (
-        best_per_key(copies, POINT, F.col("raw"), ["amount"])
-        .groupBy(measure.alias("measure"), *DAY)
-        .agg(total("amount").alias("total"), F.count("*").alias("points"))
-    )
-    replace_keys(warehouse, DAILY_TOTALS, days, totals)
+    best = _best(counted_copies(batch.rows, batch.settings, "raw"), "raw", "amount")
+    arrived = warehouse.append(POINT_COPIES, best, "activity_date")
+    due = arrived.unionByName(warehouse.read_days(POINT_COPIES, batch.new_days))
+    days = KeySet(due.where(in_history(batch.settings)).select(*DAY), "activity_date")
+    points = _best(days.inside(warehouse.read_days(POINT_COPIES, days.days)), "amount")
+    replace_keys(warehouse, DAILY_TOTALS, days, totals_per(points, "activity_date"))
 
 
 def stream_unique_points(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Append each step and zone point to ``unique_points`` once, however late its copies come."""
     source = feed.points(warehouse.spark, list(AMOUNT_FIELD))
-    apply = partial(append_new_points, settings=settings)
-    return start_stream(UNIQUE_POINTS, source, feed, warehouse, apply)
+    return start_stream(UNIQUE_POINTS, source, append_new_points, feed, warehouse, settings)
 
 
 def stream_daily_totals(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``daily_totals`` equal to the daily steps and load of all points seen so far."""
     source = feed.points(warehouse.spark, list(AMOUNT_FIELD))
-    apply = partial(update_daily_totals, settings=settings)
-    return start_stream(DAILY_TOTALS, source, feed, warehouse, apply)
+    return start_stream(DAILY_TOTALS, source, update_daily_totals, feed, warehouse, settings)

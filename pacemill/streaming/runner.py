@@ -1,18 +1,20 @@
 """Reading landing folders as streams, and applying each micro-batch to a warehouse exactly once.
 
 Points arrive weeks late and devices report wrong years, so an event-time watermark would drop
-real data, and a state store without one would grow for ever. These jobs keep their state in
-date-partitioned tables instead, and a batch reads only the dates that it touches.
+real data, and a state store without one would grow for ever. The streams that must be exact
+keep their state in date-partitioned tables instead, and a batch reads only the dates it touches.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pacemill.functions.dates import each_day
 from pacemill.operators.joins import union_all
+from pacemill.settings import Settings
 from pacemill.sources.inputs import SCHEMAS
 from pacemill.sources.payloads import DataType
 from pacemill.sources.warehouse import Warehouse
@@ -26,11 +28,13 @@ class Feed:
         files_per_batch: The most files of one table that a micro-batch takes.
         every: How often to look for files, such as ``"5 minutes"``. Without it, a stream works
             through what has landed and then ends.
+        today: Gives each batch its run date, for streams that run past midnight.
     """
 
     folder: str
     files_per_batch: int = 1000
     every: str | None = None
+    today: Callable[[], date] | None = None
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return (
@@ -41,26 +45,34 @@ class Feed:
 
     def points(self, spark: SparkSession, kinds: Sequence[DataType]) -> DataFrame:
         """Several raw tables as one stream, told apart by ``data_type``."""
-        return union_all(
-            self.table(spark, kind.table).withColumn("data_type", F.lit(kind.name)) for kind in kinds
-        )
+        return union_all(kind.tagged(self.table(spark, kind.table)) for kind in kinds)
 
     @property
     def trigger(self) -> dict:
         return {"processingTime": self.every} if self.every else {"availableNow": True}
 
 
-def rows_of(batch: DataFrame, kind: DataType) -> DataFrame:
-    """One raw table's part of a batch from :meth:`Feed.points`."""
-    return batch.where(F.col("data_type") == kind.name).drop("data_type")
+@dataclass(frozen=True)
+class MicroBatch:
+    """One batch of a stream.
+
+    Attributes:
+        new_days: The days that have joined the history since the last batch. Rows for them that
+            came while the day was still running have been kept, and count from now on.
+    """
+
+    rows: DataFrame
+    settings: Settings
+    new_days: Sequence[date] = ()
 
 
 def start_stream(
     name: str,
     source: DataFrame,
+    apply: Callable[[Warehouse, MicroBatch], None],
     feed: Feed,
     warehouse: Warehouse,
-    apply: Callable[[Warehouse, DataFrame], None],
+    settings: Settings,
 ) -> StreamingQuery:
     """Call ``apply`` for each micro-batch, and commit its writes together with the batch's number.
 
@@ -68,17 +80,24 @@ def start_stream(
     committed, the number shows it and the batch is skipped; if not, they were never visible.
     The checkpoint lives in the warehouse, so the two cannot be parted.
     """
-    position = f"last_batch:{name}"
+    note = f"stream:{name}"
 
-    def apply_once(batch: DataFrame, number: int) -> None:
+    def apply_once(rows: DataFrame, number: int) -> None:
+        now = replace(settings, run_date=feed.today()) if feed.today else settings
         latest = warehouse.reopen()
-        if number > latest.notes.get(position, -1):
-            apply(latest, batch)
-            latest.notes[position] = number
-            latest.commit()
+        done = latest.notes.get(note, {"batch": -1, "through": str(now.yesterday)})
+        if number <= done["batch"]:
+            # Stateful operators save their state only if the batch is evaluated.
+            rows.write.format("noop").mode("append").save()
+            return
+        new_days = each_day(date.fromisoformat(done["through"]) + timedelta(1), now.yesterday)
+        apply(latest, MicroBatch(rows, now, new_days))
+        latest.notes[note] = {"batch": number, "through": str(now.yesterday)}
+        latest.commit()
 
     return (
-        source.writeStream.foreachBatch(apply_once)
+        source.writeStream.outputMode("update")
+        .foreachBatch(apply_once)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**feed.trigger)
         .start()

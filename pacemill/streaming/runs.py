@@ -11,7 +11,7 @@ from pacemill.marts.catalog import DAILY_MARTS
 from pacemill.plans.refresh import sync_marts
 from pacemill.settings import Settings
 from pacemill.sources.warehouse import Warehouse
-from pacemill.streaming.runner import Feed, start_stream
+from pacemill.streaming.runner import Feed, MicroBatch, start_stream
 
 FOLLOWING_MARTS = (*DAILY_MARTS, "strength_weekly", "acwr_daily")
 
@@ -25,11 +25,13 @@ def stream_runs(
     arrives late never overwrites a newer one's day.
 
     Args:
-        fetch: Gets the API's answers for a batch of runs, live or from a recording.
+        fetch: Gets the API's answers for a batch of runs, through :meth:`Pull.replayed` or
+            :meth:`Pull.live`. The latter needs another warehouse for its log.
     """
 
-    def apply(latest: Warehouse, runs: DataFrame) -> None:
-        apply_pull(latest, fetch(runs))
-        sync_marts(latest, None, settings, FOLLOWING_MARTS)
+    def apply(latest: Warehouse, batch: MicroBatch) -> None:
+        apply_pull(latest, fetch(batch.rows))
+        sync_marts(latest, batch.settings, names=FOLLOWING_MARTS)
 
-    return start_stream("ingest_runs", feed.table(warehouse.spark, "ingest_runs"), feed, warehouse, apply)
+    source = feed.table(warehouse.spark, "ingest_runs")
+    return start_stream("ingest_runs", source, apply, feed, warehouse, settings)

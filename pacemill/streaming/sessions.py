@@ -1,8 +1,5 @@
 """Daily minutes by category from a stream in which sessions are edited after the fact."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,32 +8,39 @@ from pacemill.functions.measures import total
 from pacemill.marts.daily import DAY
 from pacemill.operators.joins import KeySet
 from pacemill.plans.refresh import replace_keys
+from pacemill.session import materialize
 from pacemill.settings import Settings
 from pacemill.sources.payloads import EXERCISE
 from pacemill.sources.warehouse import Warehouse
 from pacemill.staging.points import classify
 from pacemill.staging.sessions import CURRENT_SESSIONS, merge_sessions, session_offers
-from pacemill.streaming.runner import Feed, start_stream
+from pacemill.streaming.runner import Feed, MicroBatch, start_stream
 
 CATEGORY_MINUTES = "category_minutes"
 
 
-def update_category_minutes(warehouse: Warehouse, batch: DataFrame, settings: Settings) -> None:
+def update_category_minutes(warehouse: Warehouse, batch: MicroBatch) -> None:
     """Merge the batch's sessions, then total each day that a better version left or entered."""
-    accepted = merge_sessions(warehouse, session_offers(batch, settings)).where("action != 'ignored'")
+    offers = materialize(session_offers(batch.rows, batch.settings))
+    accepted = merge_sessions(warehouse, offers).where(F.col("action") != "ignored")
     both_days = F.explode(F.array("old_date", "activity_date")).alias("activity_date")
-    days = KeySet(accepted.select("subject_id", both_days).where(in_history(settings)), "activity_date")
+    due = accepted.select("subject_id", both_days).unionByName(
+        warehouse.read_days(CURRENT_SESSIONS, batch.new_days).select(*DAY)
+    )
+    days = KeySet(due.where(in_history(batch.settings)), "activity_date")
     sessions = days.inside(warehouse.read_days(CURRENT_SESSIONS, days.days))
     minutes = (
-        classify(sessions, settings)
+        classify(sessions, batch.settings)
         .groupBy(*DAY, "category")
-        .agg(F.count("*").alias("session_count"), total("duration_minutes").alias("duration_minutes"))
+        .agg(
+            F.count("*").alias("session_count"),
+            total("duration_minutes").alias("duration_minutes"),
+        )
     )
     replace_keys(warehouse, CATEGORY_MINUTES, days, minutes)
 
 
 def stream_category_minutes(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``category_minutes`` equal to the minutes of each session's best version so far."""
-    source = feed.table(warehouse.spark, EXERCISE.table)
-    apply = partial(update_category_minutes, settings=settings)
-    return start_stream(CATEGORY_MINUTES, source, feed, warehouse, apply)
+    rows = feed.table(warehouse.spark, EXERCISE.table)
+    return start_stream(CATEGORY_MINUTES, rows, update_category_minutes, feed, warehouse, settings)
