@@ -2,14 +2,18 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from functools import partial
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pacemill.sources.inputs import SCHEMAS
+from pacemill.session import in_parallel
+from pacemill.sources.inputs import SCHEMAS, Tables
 
 
 def _plain(value):
@@ -51,6 +55,19 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(got) == len(wanted), f"unmatched: {(got[len(wanted) :] or wanted[len(got) :])[:3]}"
 
 
+def assert_same_tables(actual: Tables, expected: Tables, names: Iterable[str]) -> None:
+    """The named tables hold the same rows in both."""
+    pairs = [(actual[name], expected[name]) for name in names]
+    in_parallel(pairs[0][0].sparkSession, [partial(assert_rows, *pair) for pair in pairs])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, the one that was executed."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
