@@ -19,7 +19,8 @@ from pacemill.ingest.pull import Pull
 from pacemill.ingest.raw_tables import load_files
 from pacemill.ingest.windows import ALL_TYPES, TYPE_NAMES, plan_runs
 from pacemill.marts.catalog import MARTS, VIEWS
-from pacemill.operators.user_sql import run_sql
+from pacemill.marts.user_sql import run_sql
+from pacemill.operators.diff import diff_by_grain
 from pacemill.plans.build import AUDIT_RESULTS, build_marts
 from pacemill.plans.daily import Folders, run_day
 from pacemill.plans.export import export_dashboard
@@ -160,6 +161,13 @@ def _publish(call: Call) -> int:
     return call.emit(audited_publish(call.warehouse, published, call["subjects"], *call.date_range))
 
 
+def _diff(call: Call) -> int:
+    """Preview a deployment: the rows in which a rebuilt mart would differ from the stored one."""
+    mart = MARTS[call.args.mart]
+    both = diff_by_grain(call.warehouse[mart.name], mart.build(call, call.settings), mart.grain)
+    return call.emit(both.where("status != 'equal'"))
+
+
 def _deploy(call: Call) -> None:
     """Rebuild a changed model and its dependants, keeping all other marts."""
     changed = deploy_change(call.warehouse, call.args.model, call, call.settings)
@@ -214,10 +222,13 @@ def _stream(call: Call) -> None:
 
 
 def _query(call: Call) -> int:
-    """Run one of the named queries over the input tables."""
+    """Run a named query over the input tables. Some can keep what they store in a warehouse."""
     query = named_queries()[call.args.name]
-    takes_settings = "settings" in inspect.signature(query).parameters
-    options = {"settings": call.settings} if takes_settings else {}
+    accepted = inspect.signature(query).parameters
+    if call.args.warehouse and "root" not in accepted:
+        raise SystemExit(f"{call.args.name} does not take --warehouse")
+    offered = {"settings": call.settings, "root": call.args.warehouse}
+    options = {name: value for name, value in offered.items() if name in accepted}
     return call.emit(query(call.spark, call.args.data, **options))
 
 
@@ -291,6 +302,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--to", required=True, help="the published warehouse")
     _add_range(command)
 
+    add(_diff).add_argument("mart", choices=MARTS, metavar="MART")
     add(_deploy).add_argument("model", choices=[*MARTS, *VIEWS], metavar="MODEL")
     add(_export).add_argument("--to", required=True, help="the reporting folder")
     add(_scan).add_argument("--rules", type=Path, help="a JSON file; default: daily steps")
@@ -311,7 +323,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--landing", required=True)
     command.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
 
-    add(_query, needs_warehouse=None).add_argument("name", choices=named_queries(), metavar="NAME")
+    command = add(_query, needs_warehouse=False)
+    command.add_argument("name", choices=named_queries(), metavar="NAME")
     return parser
 
 

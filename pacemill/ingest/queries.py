@@ -10,7 +10,9 @@ from pacemill.ingest.pull import Pull
 from pacemill.ingest.raw_tables import all_raw_rows
 from pacemill.ingest.replace import STAMP, STORED_DAY, replacement_counts
 from pacemill.ingest.windows import WINDOW
+from pacemill.operators.joins import union_all
 from pacemill.quality.freshness import missing_stretches
+from pacemill.session import materialize
 from pacemill.settings import DEFAULTS, Settings
 from pacemill.sources.inputs import Inputs
 from pacemill.sources.payloads import read_shared_fields
@@ -57,13 +59,13 @@ def replace_days_log(
     """A dry run of ingest: how many raw rows each loaded day would delete and insert."""
     inputs = Inputs(spark, data_dir)
     pull = Pull.recorded(inputs, settings)
-    fetched = read_shared_fields(pull.points(pull.loaded), "civil_date")
-    rows = (
-        fetched.withColumnRenamed("started_at", "loaded_at")
-        .select(*STORED_DAY, *STAMP)
-        .unionByName(all_raw_rows(inputs, settings, "civil_date").select(*STORED_DAY), True)
-    )
-    return replacement_counts(pull.loaded, rows).drop("started_at", "window_no")
+    loaded = materialize(pull.loaded)
+    fetched = read_shared_fields(pull.points(loaded), "civil_date")
+    rows = [
+        all_raw_rows(inputs, settings, "civil_date").select(*STORED_DAY),
+        fetched.withColumnRenamed("started_at", "loaded_at").select(*STORED_DAY, *STAMP),
+    ]
+    return replacement_counts(loaded, union_all(rows)).drop("started_at", "window_no")
 
 
 def ingest_pull(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

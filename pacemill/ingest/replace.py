@@ -41,13 +41,14 @@ def replacement_counts(windows: DataFrame, rows: DataFrame) -> DataFrame:
         rows: The rows stored before and those that the windows add, with ``data_type``.
             A row that no run fetched has a null ``run_id`` and is older than any window.
     """
+    turns = windows.withColumnsRenamed(_AS_ROWS).select(*STORED_DAY, *STAMP, "points")
     fetched_at = F.when(F.col("run_id").isNotNull(), F.col("loaded_at"))
     batches = (
         rows.withColumn("loaded_at", fetched_at)
         .groupBy(*STORED_DAY, *STAMP)
         .agg(F.count("*").alias("rows"))
+        .join(turns.select(*STORED_DAY).distinct(), list(STORED_DAY))
     )
-    turns = windows.withColumnsRenamed(_AS_ROWS).select(*STORED_DAY, *STAMP, "points")
     # A window has null ``rows``, so it sorts just before its own points. Each batch of rows
     # then belongs to the turn of the next window on its day.
     is_window = F.col("rows").isNull()

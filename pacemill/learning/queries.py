@@ -39,9 +39,9 @@ def steps_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def activity_clusters(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, root: str | None = None
 ) -> DataFrame:
     """Each subject's mix of exercise categories, and the cluster of similar subjects."""
     inputs = Inputs(spark, data_dir)
     categorized = Models(inputs, settings)["exercise_daily_categorized"]
-    return cluster_subjects(categorized, inputs.warehouse())
+    return cluster_subjects(categorized, inputs.warehouse(root))

@@ -5,6 +5,7 @@ is measured on sessions that they have not seen.
 """
 
 from datetime import date
+from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from pacemill.learning.evaluation import Estimates, evaluated
 from pacemill.session import materialize
+from pacemill.staging.sessions import SESSION
 
-IDENTITY = ("subject_id", "point_name")
+EXAMPLES_PER_TASK = 100_000
 
 # Stands for a missing feature. It lies below every real one, so a tree can split it off.
 MISSING = -1.0
@@ -65,11 +67,12 @@ def estimate_types(sessions: DataFrame, cutoff: date, model_path: str) -> Estima
     is_training = (F.col("activity_date") < cutoff) & actual.isNotNull()
     rows = materialize(
         sessions.withColumns(features).select(
-            *IDENTITY, actual, *features, is_training.alias("is_training")
+            *SESSION, actual, *features, is_training.alias("is_training")
         )
     )
     training, unseen = rows.where("is_training"), rows.where("NOT is_training")
-    if training.isEmpty():
+    examples = training.count()
+    if not examples:
         commonest = None
         predicted = unseen.withColumn("predicted_type", F.lit(None).cast("string"))
     else:
@@ -80,11 +83,14 @@ def estimate_types(sessions: DataFrame, cutoff: date, model_path: str) -> Estima
             DecisionTreeClassifier(maxDepth=8, maxBins=64, minInstancesPerNode=3, seed=0),
             IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
         ]
-        model = _fit_and_reload(stages, indexer.transform(training), model_path)
+        # The tree samples rows by position to place its bins, so fix which row is where.
+        tasks = ceil(examples / EXAMPLES_PER_TASK)
+        laid_out = training.repartition(tasks, *SESSION).sortWithinPartitions(*SESSION)
+        model = _fit_and_reload(stages, indexer.transform(laid_out), model_path)
         predicted = model.transform(unseen)
     return evaluated(
         "exercise type, share wrong",
-        predicted.select(*IDENTITY, actual, "predicted_type"),
+        predicted.select(*SESSION, actual, "predicted_type"),
         lambda guess: F.avg((guess != actual).cast("double")),
         model=F.col("predicted_type"),
         baseline=F.lit(commonest).cast("string"),
@@ -115,7 +121,7 @@ def estimate_calories(sessions: DataFrame, cutoff: date, model_path: str) -> Est
     is_training = F.coalesce((F.col("activity_date") < cutoff) & (actual > 0), F.lit(False))
     rows = materialize(
         sessions.withColumns(features).select(
-            *IDENTITY, actual, "exercise_type", *features, is_training.alias("is_training")
+            *SESSION, actual, "exercise_type", *features, is_training.alias("is_training")
         )
     )
     training, unseen = rows.where("is_training"), rows.where("NOT is_training")
@@ -129,11 +135,11 @@ def estimate_calories(sessions: DataFrame, cutoff: date, model_path: str) -> Est
             LinearRegression(solver="normal", regParam=1e-3),
         ]
         model = _fit_and_reload(stages, training.withColumn("label", F.log(actual)), model_path)
-        kcal = F.exp(F.least("prediction", F.lit(MAX_LOG_KCAL)))
+        kcal = F.round(F.exp(F.least("prediction", F.lit(MAX_LOG_KCAL))), 1)
         predicted = model.transform(unseen).withColumn("predicted_kcal", kcal)
     return evaluated(
         "calories, median absolute error",
-        predicted.select(*IDENTITY, actual, "predicted_kcal"),
+        predicted.select(*SESSION, actual, "predicted_kcal"),
         lambda guess: F.percentile_approx(F.when(actual > 0, F.abs(guess - actual)), 0.5),
         model=F.col("predicted_kcal"),
         baseline=F.lit(median).cast("double"),

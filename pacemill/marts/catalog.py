@@ -51,6 +51,11 @@ class Mart(Model):
     date_column: str | None = "activity_date"
     label: str | None = None
 
+    @property
+    def grain(self) -> list[str]:
+        """The columns that identify a row."""
+        return list(filter(None, ("subject_id", self.date_column, self.label)))
+
     @property
     def not_null(self) -> list[str]:
         return sorted(filter(None, (self.date_column, self.label, *self.required)))

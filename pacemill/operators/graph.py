@@ -7,12 +7,13 @@ leaps stop growing. Cycles are allowed and paths have no length limit.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacemill.functions.measures import or_zero
-from pacemill.session import materialize
+from pacemill.session import in_parallel, materialize
 
 # Leaps are doubled only if that yields at most this many rows per edge of the graph.
 LEAP_BUDGET = 8
@@ -57,12 +58,16 @@ def _passes(
     def settle(paths: DataFrame) -> DataFrame:
         return materialize(paths.groupBy(*starts.columns).agg(best("hops").alias("hops")))
 
-    paths, horizon = settle(_extend(starts.withColumn("hops", F.lit(0)), edges, 1, within)), 1
-    for leaps, stride in _leaps(edges, within):
+    upcoming = _leaps(edges, within)
+    found, horizon = _extend(starts.withColumn("hops", F.lit(0)), edges, 1, within), 1
+    while True:
+        paths, (leaps, stride) = in_parallel(
+            edges.sparkSession, [partial(settle, found), partial(next, upcoming)]
+        )
+        yield paths, horizon
         frontier = paths.where(F.col("hops") > horizon - stride)
-        paths = settle(paths.unionByName(_extend(frontier, leaps, stride, within)))
+        found = paths.unionByName(_extend(frontier, leaps, stride, within))
         horizon += stride
-        yield paths, horizon
 
 
 def reachable(starts: DataFrame, edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:

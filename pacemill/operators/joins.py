@@ -49,16 +49,14 @@ class KeySet:
         days: The distinct values of ``date_column``, which the calendar bounds.
     """
 
-    def __init__(
-        self, keys: DataFrame, date_column: str | None = None, limit: int = BROADCAST_LIMIT_BYTES
-    ):
+    def __init__(self, keys: DataFrame, date_column: str | None = None):
         self.rows = materialize(keys.distinct())
         self.date_column = date_column
         per_day = self.rows.groupBy(date_column or F.lit(None).cast("date"))
         sizes = sorted(per_day.agg(_size_in_bytes(self.rows)).collect(), key=itemgetter(1))
         self.days: list[date | None] = [day for day, _ in sizes]
-        so_far = accumulate(size for _, size in sizes)
-        self._crowded_days = [day for day, size in zip(self.days, so_far) if size > limit]
+        so_far = zip(self.days, accumulate(size for _, size in sizes))
+        self._crowded_days = [day for day, size in so_far if size > BROADCAST_LIMIT_BYTES]
 
     def __bool__(self) -> bool:
         return bool(self.days)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacemill.marts.catalog import MARTS
+from pacemill.marts.user_sql import run_sql
 from pacemill.operators.joins import union_all
-from pacemill.operators.user_sql import run_sql
 from pacemill.session import materialize
 from pacemill.sources.inputs import Tables
 

@@ -27,28 +27,26 @@ SIGNALS = ("step_rows", "exercise_azm", "azm_rows")
 FAILING = ("steps_missing", "azm_missing")
 
 
-def add_up(signals: DataFrame) -> DataFrame:
-    """Sum the signals per subject and day. Being sums, they can be added up batch by batch."""
-    return signals.groupBy(*DAY).agg(*[total_or_zero(name).alias(name) for name in SIGNALS])
-
-
-def daily_signals(raw: Tables, settings: Settings) -> DataFrame:
-    """The gate's three figures for each subject's day that has raw rows."""
+def row_signals(raw: Tables, settings: Settings) -> DataFrame:
+    """What each raw row with a readable start adds to the figures of its subject's day."""
     sources = (
         (STEPS, ["platform"], (F.col("platform") == settings.platform).cast("bigint")),
         (EXERCISE, ["active_zone_minutes"], F.col("active_zone_minutes")),
         (ZONE_MINUTES, [], F.lit(1)),
     )
-    return add_up(
-        union_all(
-            read_fields(raw[kind.table], kind, settings, "activity_date", *fields)
-            .where(F.col("activity_date").isNotNull())
-            .select(*DAY, signal.alias(name))
-            for name, (kind, fields, signal) in zip(SIGNALS, sources)
-        )
+    return union_all(
+        read_fields(raw[kind.table], kind, settings, "activity_date", *fields)
+        .where(F.col("activity_date").isNotNull())
+        .select(*DAY, signal.alias(name))
+        for name, (kind, fields, signal) in zip(SIGNALS, sources)
     )
 
 
+def add_up(signals: DataFrame) -> DataFrame:
+    """Sum the signals per subject and day. Being sums, they can be added up batch by batch."""
+    return signals.groupBy(*DAY).agg(*[total_or_zero(name).alias(name) for name in SIGNALS])
+
+
 def day_status() -> Column:
     """``steps_missing``, ``azm_missing``, ``zero_load`` (only a warning) or ``ok``."""
     no_zone_rows = F.col("azm_rows") == 0
@@ -69,7 +67,7 @@ def check_freshness(
     """
     day = expected_date or settings.yesterday
     near = {name: raw[name].where(may_start_between(day, day)) for name in RAW_TABLES}
-    signals = daily_signals(near, settings).where(F.col("activity_date") == day)
+    signals = add_up(row_signals(near, settings).where(F.col("activity_date") == day))
     expected = subjects.select("subject_id", F.lit(day).alias("expected_date"))
     verdicts = materialize(
         fill_grid(expected, signals.drop("activity_date"), ["subject_id"], SIGNALS)
@@ -88,7 +86,7 @@ def missing_stretches(subjects: DataFrame, raw: Tables, settings: Settings) -> D
     """
     first = F.greatest(F.lit(settings.history_start), local_date("enrolled_at", settings.time_zone))
     calendar = date_spine(subjects, first, F.lit(settings.yesterday)).select(*DAY)
-    signals = daily_signals(raw, settings).where(in_history(settings))
+    signals = add_up(row_signals(raw, settings).where(in_history(settings)))
     days = fill_grid(calendar, signals, DAY, SIGNALS)
     return find_runs(days.where(day_status().isin(*FAILING)), day_status()).select(
         "subject_id",

@@ -151,12 +151,16 @@ def _scan(inputs: Inputs, rules: Sequence[Rule], settings: Settings) -> DataFram
 
 
 def quality_scan(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rules: Sequence[Rule] = ()
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    rules: Sequence[Rule] = (),
+    root: str | None = None,
 ) -> DataFrame:
     """Check each subject's daily steps against the rules, and store the results by date."""
     inputs = Inputs(spark, data_dir)
     results = _scan(inputs, rules or ruleset("daily_steps"), settings)
-    return history.record(inputs.warehouse(), history.SCAN_HISTORY, results, settings)
+    return history.record(inputs.warehouse(root), history.SCAN_HISTORY, results, settings)
 
 
 def quality_scorecard(
@@ -192,13 +196,15 @@ def scan_error_streaks(
     return scan_jobs.error_streaks(inputs["subjects"], inputs["scan_jobs"], settings)
 
 
-def profile_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def profile_scan(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, root: str | None = None
+) -> DataFrame:
     """Profile the main marts' columns exactly, and store the profile by date."""
     inputs = Inputs(spark, data_dir)
     models = Models(inputs, settings).pin("steps_daily", "load_daily", "exercise_daily")
     tables = {name: models[name].drop("subject_id") for name in PROFILED_MARTS}
     lines = profile.exact_profile(tables)
-    stored = history.record(inputs.warehouse(), history.PROFILE_HISTORY, lines, settings)
+    stored = history.record(inputs.warehouse(root), history.PROFILE_HISTORY, lines, settings)
     return stored.withColumnRenamed("table", "mart")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacemill.functions.dates import in_last_days
 from pacemill.marts.catalog import MARTS, VIEWS, Models
-from pacemill.operators.user_sql import run_sql
+from pacemill.marts.user_sql import run_sql
 from pacemill.reports import compare, trends, weekly
 from pacemill.settings import DEFAULTS, Settings
 

@@ -13,6 +13,7 @@ that was read earlier keeps showing the version it was read from.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 from datetime import date
@@ -27,6 +28,9 @@ from pacemill.sources.files import Folder
 
 Grain = Literal["day", "month"]
 
+# A row group is read by one task, and JSON is slow to parse, so files are kept from growing long.
+ROWS_PER_FILE = {"day": 5_000_000, "month": 40_000}
+
 # How Spark names the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -47,6 +51,10 @@ class _Table:
         values = {str(start or NULL_PARTITION) for start in starts}
         return [folder for folder in self.folders if folder.rpartition("=")[2] in values]
 
+    def without(self, folders: list[str]) -> "_Table":
+        dropped = set(folders)
+        return replace(self, folders=[folder for folder in self.folders if folder not in dropped])
+
 
 class Warehouse:
     """The tables under ``root`` as of their latest version, plus this object's own writes.
@@ -126,9 +134,8 @@ class Warehouse:
             self.write(name, rows, date_column)
             return
         table = self._tables[name]
-        touched = set(table.folders_of(days))
-        untouched = replace(table, folders=[one for one in table.folders if one not in touched])
-        self._add(name, untouched, keep(self._scan(name, touched)).unionByName(rows))
+        touched = table.folders_of(days)
+        self._add(name, table.without(touched), keep(self._scan(name, touched)).unionByName(rows))
 
     def replace_dates(
         self, name: str, rows: DataFrame, date_column: str, days: Collection[date]
@@ -138,6 +145,15 @@ class Warehouse:
         others = ~F.coalesce(replaced, F.lit(False))
         self.merge(name, rows.where(replaced), date_column, days, lambda old: old.where(others))
 
+    def compact(self, most_pieces: int = 64) -> None:
+        """Rewrite each partition that appends have split into more than ``most_pieces`` folders."""
+        for name, table in list(self._tables.items()):
+            partitions = [folder.partition("/")[2] for folder in table.folders]
+            pieces = Counter(partitions)
+            split = [f for f, part in zip(table.folders, partitions) if pieces[part] > most_pieces]
+            if split:
+                self._add(name, table.without(split), self._scan(name, split))
+
     def commit(self) -> None:
         """Show all writes so far to new readers, in one step."""
         version = self.version + 1
@@ -168,11 +184,12 @@ class Warehouse:
             if table.grain == "month":
                 rows = rows.withColumn(column, month_of(table.date_column))
             # Rebalancing merges small dates into one task and splits a huge one over many.
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+            writer = rows.hint("rebalance", column).write.partitionBy(column)
+            writer.option("maxRecordsPerFile", ROWS_PER_FILE[table.grain]).parquet(path)
             added = [f"{write}/{part}" for part in Folder(self.spark, path).names(f"{column}=*")]
         self._tables[name] = replace(table, folders=table.folders + added)
 
-    def _scan(self, name: str, folders: Collection[str]) -> DataFrame:
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name].schema)
         if not folders:
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from pacemill.functions.dates import local_date, month_of
 from pacemill.ingest.raw_tables import all_raw_rows
 from pacemill.operators.joins import union_all
-from pacemill.operators.series import timeline
 from pacemill.settings import DEFAULTS, Settings
 from pacemill.sources.inputs import Inputs
 from pacemill.sources.payloads import DATA_TYPES, ZONE_MINUTES
 from pacemill.staging import points, reconcile
 from pacemill.staging.census import field_census
-from pacemill.staging.sessions import edit_history, merge_sessions, session_offers
+from pacemill.staging.sessions import CURRENT_SESSIONS, edit_history, merge_sessions, session_offers
 from pacemill.staging.validation import validate_payloads
 
 
@@ -59,21 +58,24 @@ def exercise_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEF
     listed = batches["offers"].select("batch_month").distinct().collect()
     months = sorted(month for (month,) in listed)
 
-    merged = []
+    events = []
     for month in months or [settings.history_start]:
         offers = batches.read_days("offers", [month]).drop("batch_month")
-        merged.append(merge_sessions(warehouse, offers).withColumn("batch_month", F.lit(month)))
+        decided = merge_sessions(warehouse, offers)
         warehouse.commit()
+        stored = warehouse[CURRENT_SESSIONS].withColumn("action", F.lit("stored"))
+        columns = (F.lit(month).alias("batch_month"), "subject_id", "action")
+        events += [decided.select(*columns), stored.select(*columns)]
 
     counts = [
         F.count_if(F.col("action") == action).alias(f"{action}_keys")
-        for action in ("inserted", "updated", "ignored")
+        for action in ("inserted", "updated", "ignored", "stored")
     ]
     return (
-        union_all(merged)
+        union_all(events)
         .groupBy("batch_month", "subject_id")
         .agg(*counts)
-        .withColumn("stored_keys", F.sum("inserted_keys").over(timeline("batch_month")))
+        .where("inserted_keys + updated_keys + ignored_keys > 0")
     )
 
 
@@ -121,12 +123,10 @@ def late_arrival_profile(
     return reconcile.late_arrivals(rows, settings)
 
 
-def payload_validation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def payload_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine bad payloads, and count each subject's rows by problem."""
     inputs = Inputs(spark, data_dir)
-    return validate_payloads(inputs, inputs.warehouse())
+    return validate_payloads(inputs, inputs.warehouse(root))
 
 
 def payload_field_census(

@@ -1,5 +1,8 @@
 """Finding what is wrong with stored payloads, without ever stopping on one."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +23,12 @@ AMOUNT_FIELDS = {
 }
 
 
-def with_problems(raw: DataFrame, kind: DataType) -> DataFrame:
-    """The raw rows, unchanged, with the array of their ``problems``."""
+def bad_rows(raw: DataFrame, kind: DataType) -> DataFrame:
+    """The raw rows that have anything wrong, unchanged, with the array of their ``problems``."""
     names = ("start_time", "end_time", "civil_date", KEY_FIELD[kind], *AMOUNT_FIELDS[kind])
     paths = [path for name in names for path in kind.fields[name].paths]
-    value = {name: kind.fields[name].of("point") for name in names}
+    typed = F.struct(*[kind.fields[name].of("point").alias(name) for name in names])
+    value = F.col("value")
 
     def is_bad(amount: str) -> Column:
         is_unusable = F.coalesce(value[amount] < 0, F.lit(True))
@@ -38,16 +42,17 @@ def with_problems(raw: DataFrame, kind: DataType) -> DataFrame:
         "bad_end": value["end_time"].isNull(),
         "end_not_after_start": value["end_time"] <= value["start_time"],
         "bad_civil_date": value["civil_date"].isNull(),
-        "bad_amount": F.array_contains(F.array(*map(is_bad, AMOUNT_FIELDS[kind])), True),
+        "bad_amount": reduce(or_, map(is_bad, AMOUNT_FIELDS[kind])),
         "missing_key": value[KEY_FIELD[kind]].isNull(),
     }
-    is_valid = F.col("point").isNotNull()
-    found = F.array(
-        F.when(~is_valid, "invalid_json"),
-        *[F.when(failed & is_valid, problem) for problem, failed in checks.items()],
-    )
+    listed = F.concat_ws(",", *[F.when(failed, problem) for problem, failed in checks.items()])
+    problems = F.when(F.col("point").isNull(), "invalid_json").otherwise(listed)
     points = with_document(raw, "raw", text_leaves(paths), "point")
-    return with_costly_column(points, "problems", F.array_compact(found)).drop("point")
+    return (
+        with_costly_column(points, "value", typed)
+        .where(problems != "")
+        .select(*raw.columns, F.split(problems, ",").alias("problems"))
+    )
 
 
 def validate_payloads(tables: Tables, warehouse: Warehouse) -> DataFrame:
@@ -57,10 +62,8 @@ def validate_payloads(tables: Tables, warehouse: Warehouse) -> DataFrame:
     Payloads are parsed once, since the sound rows are just the ones that were not quarantined.
     """
     key = ("data_type", "subject_id")
-    checked = union_all(
-        kind.tagged(with_problems(tables[kind.table], kind)) for kind in DATA_TYPES
-    )
-    warehouse.write(QUARANTINE, checked.where(F.size("problems") > 0))
+    found = union_all(kind.tagged(bad_rows(tables[kind.table], kind)) for kind in DATA_TYPES)
+    warehouse.write(QUARANTINE, found.hint("rebalance"))
     warehouse.commit()
 
     bad = warehouse[QUARANTINE]

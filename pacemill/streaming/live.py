@@ -14,6 +14,7 @@ from pacemill.operators.joins import KeySet
 from pacemill.plans.refresh import replace_keys
 from pacemill.session import materialize
 from pacemill.settings import Settings
+from pacemill.sources.inputs import Tables
 from pacemill.sources.warehouse import Warehouse
 from pacemill.streaming.points import AMOUNT_FIELD, POINT, counted_copies, totals_per
 from pacemill.streaming.runner import Feed, MicroBatch, start_stream
@@ -21,8 +22,8 @@ from pacemill.streaming.runner import Feed, MicroBatch, start_stream
 LIVE_TOTALS = "live_totals"
 
 
-def live_totals(rows: DataFrame, settings: Settings) -> DataFrame:
-    """A stream's step and load totals per local day, where the first copy of a point counts.
+def live_totals(raw: Tables, settings: Settings) -> DataFrame:
+    """The streams' step and load totals per local day, where the first copy of a point counts.
 
     A point is punctual if it lands within the lookback plus the current day. One that claims to
     start after it landed has a wrong clock, and must not be allowed to move the watermark.
@@ -30,7 +31,7 @@ def live_totals(rows: DataFrame, settings: Settings) -> DataFrame:
     lateness_days = settings.lookback_days + 1
     delay = F.unix_seconds("loaded_at") - F.unix_seconds("start_time")
     points = (
-        counted_copies(rows, settings, "start_time", "loaded_at")
+        counted_copies(raw, settings, "start_time", "loaded_at")
         .where((delay >= 0) & (delay < lateness_days * SECONDS_PER_DAY))
         .withColumn("wall_clock", F.from_utc_timestamp("start_time", settings.time_zone))
         .withWatermark("wall_clock", f"{lateness_days} days")
@@ -51,5 +52,5 @@ def _upsert(warehouse: Warehouse, batch: MicroBatch) -> None:
 
 def stream_live_totals(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``live_totals`` current. Files must be picked up in the order in which they land."""
-    source = live_totals(feed.points(warehouse.spark, list(AMOUNT_FIELD)), settings)
+    source = live_totals(feed.raw_tables(warehouse.spark, AMOUNT_FIELD), settings)
     return start_stream(LIVE_TOTALS, source, _upsert, feed, warehouse, settings)

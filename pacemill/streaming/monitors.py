@@ -10,9 +10,9 @@ from pacemill.ingest.raw_tables import change_columns
 from pacemill.marts.catalog import MARTS
 from pacemill.marts.daily import DAY
 from pacemill.marts.workload import overload_alerts
-from pacemill.operators.joins import KeySet
+from pacemill.operators.joins import KeySet, union_all
 from pacemill.plans.refresh import refresh_changed, replace_keys
-from pacemill.quality.freshness import add_up, daily_signals, day_status
+from pacemill.quality.freshness import add_up, day_status, row_signals
 from pacemill.session import in_parallel
 from pacemill.settings import Settings
 from pacemill.sources.payloads import DATA_TYPES, DataType, read_fields
@@ -27,8 +27,7 @@ RATIO_MARTS = (*MARTS["acwr_daily"].inputs, "acwr_daily")
 
 def update_day_status(warehouse: Warehouse, batch: MicroBatch) -> None:
     """Store the batch's figures, and judge the days they touch again on all figures so far."""
-    raw = {kind.table: kind.rows_of(batch.rows) for kind in DATA_TYPES}
-    arrived = warehouse.append(BATCH_SIGNALS, daily_signals(raw, batch.settings), "activity_date")
+    arrived = warehouse.append(BATCH_SIGNALS, add_up(batch.rows), "activity_date")
     due = arrived.unionByName(warehouse.read_days(BATCH_SIGNALS, batch.new_days))
     days = KeySet(due.where(in_history(batch.settings)).select(*DAY), "activity_date")
     signals = add_up(days.inside(warehouse.read_days(BATCH_SIGNALS, days.days)))
@@ -57,11 +56,11 @@ def update_overload_alerts(warehouse: Warehouse, batch: MicroBatch) -> None:
 
 def stream_day_status(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``day_status`` equal to the freshness gate's verdict on every day that has rows."""
-    source = feed.points(warehouse.spark, DATA_TYPES)
+    source = row_signals(feed.raw_tables(warehouse.spark, DATA_TYPES), settings)
     return start_stream(DAY_STATUS, source, update_day_status, feed, warehouse, settings)
 
 
 def stream_overload_alerts(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``overload_alerts`` current. The stream needs a warehouse of its own."""
-    source = feed.points(warehouse.spark, DATA_TYPES)
+    source = union_all(kind.tagged(feed.table(warehouse.spark, kind.table)) for kind in DATA_TYPES)
     return start_stream(OVERLOAD_ALERTS, source, update_overload_alerts, feed, warehouse, settings)

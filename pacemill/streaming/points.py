@@ -12,6 +12,7 @@ from pacemill.operators.joins import KeySet, join_null_safe, union_all
 from pacemill.plans.refresh import replace_keys
 from pacemill.session import materialize
 from pacemill.settings import Settings
+from pacemill.sources.inputs import Tables
 from pacemill.sources.payloads import STEPS, ZONE_MINUTES
 from pacemill.sources.warehouse import Warehouse
 from pacemill.staging.points import POINT_KEYS, candidates, is_counted
@@ -25,10 +26,10 @@ AMOUNT_FIELD = {STEPS: "steps", ZONE_MINUTES: "value"}
 POINT = ("subject_id", "start_text", "heart_rate_zone", "data_type", "activity_date")
 
 
-def counted_copies(rows: DataFrame, settings: Settings, *fields: str) -> DataFrame:
+def counted_copies(raw: Tables, settings: Settings, *fields: str) -> DataFrame:
     """The step and zone rows that staging would consider, with their ``amount`` and ``fields``."""
     return union_all(
-        candidates(kind.rows_of(rows), kind, settings, "activity_date", amount, *fields)
+        candidates(raw[kind.table], kind, settings, "activity_date", amount, *fields)
         .where(is_counted(kind, settings))
         .select(*DAY, *POINT_KEYS[kind], *fields, F.col(amount).alias("amount"))
         .transform(kind.tagged)
@@ -53,8 +54,7 @@ def append_new_points(warehouse: Warehouse, batch: MicroBatch) -> None:
 
     A point's start decides its date, so earlier copies can only be on the batch's own dates.
     """
-    copies = counted_copies(batch.rows, batch.settings, "start_time", "end_time", "raw")
-    points = _best(copies, "start_time", "end_time", "amount")
+    points = _best(batch.rows, "start_time", "end_time", "amount")
     if UNIQUE_POINTS in warehouse:
         points = materialize(points)
         days = KeySet(points.select(*DAY), "activity_date")
@@ -69,8 +69,7 @@ def update_daily_totals(warehouse: Warehouse, batch: MicroBatch) -> None:
     A later copy may displace an earlier one, so totals cannot simply be added to. A very late
     point takes the same path as a punctual one and backfills its day.
     """
-    best = _best(counted_copies(batch.rows, batch.settings, "raw"), "raw", "amount")
-    arrived = warehouse.append(POINT_COPIES, best, "activity_date")
+    arrived = warehouse.append(POINT_COPIES, _best(batch.rows, "raw", "amount"), "activity_date")
     due = arrived.unionByName(warehouse.read_days(POINT_COPIES, batch.new_days))
     days = KeySet(due.where(in_history(batch.settings)).select(*DAY), "activity_date")
     points = _best(days.inside(warehouse.read_days(POINT_COPIES, days.days)), "amount")
@@ -79,11 +78,12 @@ def update_daily_totals(warehouse: Warehouse, batch: MicroBatch) -> None:
 
 def stream_unique_points(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Append each step and zone point to ``unique_points`` once, however late its copies come."""
-    source = feed.points(warehouse.spark, list(AMOUNT_FIELD))
+    raw = feed.raw_tables(warehouse.spark, AMOUNT_FIELD)
+    source = counted_copies(raw, settings, "start_time", "end_time", "raw")
     return start_stream(UNIQUE_POINTS, source, append_new_points, feed, warehouse, settings)
 
 
 def stream_daily_totals(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``daily_totals`` equal to the daily steps and load of all points seen so far."""
-    source = feed.points(warehouse.spark, list(AMOUNT_FIELD))
+    source = counted_copies(feed.raw_tables(warehouse.spark, AMOUNT_FIELD), settings, "raw")
     return start_stream(DAILY_TOTALS, source, update_daily_totals, feed, warehouse, settings)

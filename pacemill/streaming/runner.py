@@ -5,7 +5,7 @@ real data, and a state store without one would grow for ever. The streams that m
 keep their state in date-partitioned tables instead, and a batch reads only the dates it touches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pacemill.functions.dates import each_day
-from pacemill.operators.joins import union_all
 from pacemill.settings import Settings
 from pacemill.sources.inputs import SCHEMAS
 from pacemill.sources.payloads import DataType
@@ -43,9 +42,8 @@ class Feed:
             .parquet(f"{self.folder}/{name}", recursiveFileLookup=True)
         )
 
-    def points(self, spark: SparkSession, kinds: Sequence[DataType]) -> DataFrame:
-        """Several raw tables as one stream, told apart by ``data_type``."""
-        return union_all(kind.tagged(self.table(spark, kind.table)) for kind in kinds)
+    def raw_tables(self, spark: SparkSession, kinds: Iterable[DataType]) -> dict[str, DataFrame]:
+        return {kind.table: self.table(spark, kind.table) for kind in kinds}
 
     @property
     def trigger(self) -> dict:
@@ -92,6 +90,7 @@ def start_stream(
             return
         new_days = each_day(date.fromisoformat(done["through"]) + timedelta(1), now.yesterday)
         apply(latest, MicroBatch(rows, now, new_days))
+        latest.compact()
         latest.notes[note] = {"batch": number, "through": str(now.yesterday)}
         latest.commit()
 

@@ -36,6 +36,9 @@ def test_from_build_to_export(spark, pacemill, tmp_path):
     marts, public, report, out = (tmp_path / name for name in ("marts", "public", "report", "out"))
     assert pacemill("build", "--warehouse", marts, "--history-start", "2026-11-06") == 0
     assert pacemill("refresh", "--warehouse", marts, "--start", "2026-11-05") == 0
+    assert pacemill("diff", "acwr_daily", "--warehouse", marts, "--out", tmp_path / "diff") == 0
+    preview = spark.read.parquet(str(tmp_path / "diff")).select("activity_date", "status")
+    assert_rows(preview, [(day("11-05"), "right_only")])
     assert pacemill("deploy", "acwr_daily", "--warehouse", marts) == 0
     assert pacemill("scan", "--warehouse", marts) == 0
     assert pacemill("profile", "steps_daily", "--warehouse", marts) == 0

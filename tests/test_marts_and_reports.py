@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from pacemill.functions.dates import each_day, in_week
@@ -134,6 +135,15 @@ def test_user_sql_gets_typed_parameters_and_leaves_no_views(spark, given):
     assert_rows(result, [(9, "date", "'; DROP {this}")])
 
 
+def test_user_sql_may_have_its_own_with_and_order_but_must_be_a_query(spark, given):
+    folder = given(raw_steps=[raw(step(noon(f"04-1{n}"), n)) for n in range(3)]).folder
+    text = """WITH days AS (SELECT * FROM steps_daily WHERE steps::string RLIKE '[0-9]{1}')
+              SELECT steps FROM days ORDER BY steps DESC;"""
+    assert reports.sql_over_marts(spark, folder, text=text).collect() == [(2,), (1,), (0,)]
+    with pytest.raises(ParseException):
+        reports.sql_over_marts(spark, folder, text="DROP TABLE accounts")
+
+
 def test_dependants_are_found_through_other_marts():
     assert with_dependants(["strength_weekly"]) == ["strength_weekly", "strength_streak"]
     assert with_dependants(["dated_steps"]) == ["steps_daily", "acwr_daily"]

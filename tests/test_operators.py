@@ -137,12 +137,13 @@ def test_gaps_and_runs_equal_a_walk_through_the_calendar(spark, values):
         (0, {"SortMergeJoin"}),
     ],
 )
-def test_a_key_set_broadcasts_only_what_fits_and_picks_the_same_rows(spark, limit, joins):
+def test_a_key_set_broadcasts_only_what_fits(spark, monkeypatch, limit, joins):
+    monkeypatch.setattr("pacemill.operators.joins.BROADCAST_LIMIT_BYTES", limit)
     days = [day("04-01"), day("04-02"), day("04-03"), None]
     rows = [(subject, on) for subject in [*range(30), None] for on in days] * 2
     keys = [(subject, days[0]) for subject in range(20)] + [(None, days[1]), (3, None), (3, None)]
     schema = "subject_id int, activity_date date"
-    chosen = KeySet(frame(spark, schema, keys), "activity_date" if limit else None, limit)
+    chosen = KeySet(frame(spark, schema, keys), "activity_date" if limit else None)
     table = frame(spark, schema, rows)
 
     plan = plan_of(chosen.inside(table))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pacemill.functions.dates import each_day
 from pacemill.ingest.pull import Pull
+from pacemill.ingest.queries import ingest_pull
 from pacemill.marts.catalog import DAILY_MARTS, MARTS, Models
 from pacemill.plans import queries
 from pacemill.plans.build import AUDIT_RESULTS, AUDIT_VIOLATIONS, build_marts, write_marts
@@ -81,6 +82,15 @@ def test_carrying_changes_over_equals_a_rebuild_and_can_be_repeated(late_changes
     assert april and april < set(chain(*warehouse.paths().values()))
 
 
+@pytest.mark.parametrize("query", [ingest_pull, queries.acwr_incremental])
+def test_the_paths_taken_for_large_data_give_the_same_results(
+    spark, awkward_dir, monkeypatch, query
+):
+    monkeypatch.setattr("pacemill.sources.inputs.DAILY_PARTITIONS_FROM_BYTES", 0)
+    monkeypatch.setattr("pacemill.operators.joins.BROADCAST_LIMIT_BYTES", 100)
+    assert_matches_sql(query(spark, awkward_dir), spec_sql(query.__name__), awkward_dir)
+
+
 def test_a_range_refresh_clears_emptied_dates_and_keeps_all_others(late_changes, stop_at_commit):
     warehouse = stored(late_changes, earlier(late_changes), DAILY_MARTS)
     arguments = (late_changes, day("10-25"), day("11-30"), DEFAULTS)

@@ -53,6 +53,17 @@ def test_appending_rewrites_and_removes_nothing(spark, warehouse):
     assert files == {path: path.stat().st_mtime_ns for path in files}
 
 
+def test_only_splintered_partitions_are_compacted(spark, warehouse):
+    warehouse.write("table", frame(spark, SCHEMA, ROWS[1:]), "on_day")
+    whole = warehouse.paths()["table"]
+    for _ in range(3):
+        warehouse.append("table", frame(spark, SCHEMA, ROWS[:1]))
+    warehouse.compact(most_pieces=2)
+
+    assert warehouse.paths()["table"][:-1] == whole
+    assert_rows(warehouse["table"], ROWS[:1] * 3 + ROWS[1:])
+
+
 def test_a_date_filter_prunes_partitions(spark, warehouse):
     warehouse.write("table", frame(spark, SCHEMA, ROWS), "on_day")
     plan = plan_of(warehouse["table"].where(F.col("on_day") == day("04-01")))
