@@ -1,6 +1,7 @@
 """Every model by name: what it is built from and, for marts, what audits ask of it."""
 
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -137,10 +138,10 @@ DAILY_MARTS = tuple(name for name, mart in MARTS.items() if mart.inputs[0] in VI
 
 
 def with_dependants(names: Iterable[str]) -> list[str]:
-    """The marts among ``names`` and all that are built on those models, in build order."""
+    """The marts among ``names`` and all that are built on those tables, in build order."""
     affected = set(names)
-    for name, mart in MARTS.items():
-        if affected.intersection(mart.inputs):
+    for name, model in (VIEWS | MARTS).items():
+        if affected.intersection(model.inputs):
             affected.add(name)
     return [name for name in MARTS if name in affected]
 
@@ -173,3 +174,10 @@ class Models:
         pinned = in_parallel(frames[0].sparkSession, [partial(materialize, f) for f in frames])
         self._frames.update(zip(names, pinned))
         return self
+
+    def together(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """The named marts, with each view that several of them read pinned first."""
+        readers = Counter(used for name in names for used in MARTS[name].inputs if used in VIEWS)
+        for view in (view for view, count in readers.items() if count > 1):
+            self.pin(view)
+        return {name: self[name] for name in names}

@@ -42,7 +42,8 @@ class KeySet:
 
     The set is measured when it is made, and as much of it as fits the limit is broadcast. With a
     ``date_column`` that is decided day by day: a few late keys spread over the whole history cost
-    no shuffle, and only the table's rows on crowded days are shuffled.
+    no shuffle, and only the table's rows on crowded days are shuffled. Since the set's side has no
+    repeats, adaptive execution can split a hot key of the table over any number of tasks.
 
     Attributes:
         rows: The keys.

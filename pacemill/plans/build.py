@@ -1,5 +1,6 @@
 """Building stored marts over the whole history."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
 
@@ -27,22 +28,22 @@ def write_marts(
     parsed once. Marts that do not depend on each other are written side by side.
     """
 
+    def store(name: str, rows: DataFrame) -> None:
+        warehouse.write(name, rows, MARTS[name].date_column)
+
     def write_siblings(inputs: tuple[str, ...], siblings: list[str]) -> None:
         models = Models(source, settings)
-        for name in inputs:
-            if name in MARTS:
-                models[name] = warehouse[name]
-            elif len(siblings) > 1:
-                models.pin(name)
-        writes = [partial(warehouse.write, n, models[n], MARTS[n].date_column) for n in siblings]
-        in_parallel(warehouse.spark, writes)
+        for name in MARTS.keys() & inputs:
+            models[name] = warehouse[name]
+        marts = models.together(siblings)
+        in_parallel(warehouse.spark, [partial(store, *mart) for mart in marts.items()])
 
     pending = list(names)
     while pending:
-        ready = {}
+        ready = defaultdict(list)
         for name in pending:
-            if not set(MARTS[name].inputs).intersection(pending):
-                ready.setdefault(MARTS[name].inputs, []).append(name)
+            if set(MARTS[name].inputs).isdisjoint(pending):
+                ready[MARTS[name].inputs].append(name)
         in_parallel(warehouse.spark, [partial(write_siblings, *group) for group in ready.items()])
         pending = [name for name in pending if MARTS[name].inputs not in ready]
 

@@ -2,19 +2,19 @@
 
 from collections.abc import Collection
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemill.functions.dates import each_day, in_history, monday_of, month_of
+from pacemill.functions.dates import each_day, in_history
 from pacemill.ingest.raw_tables import change_columns, changes_table
-from pacemill.marts.catalog import DAILY_MARTS, MARTS, VIEWS, Models
+from pacemill.marts.catalog import DAILY_MARTS, MARTS, Models, with_dependants
 from pacemill.marts.daily import DAY
-from pacemill.marts.workload import CHRONIC_DAYS, observed_days, rolling_ratio
 from pacemill.operators.joins import KeySet, union_all
 from pacemill.plans.build import write_marts
+from pacemill.plans.incremental import UPDATES
 from pacemill.session import in_parallel
 from pacemill.settings import Settings
 from pacemill.sources.inputs import Tables
@@ -22,22 +22,9 @@ from pacemill.sources.payloads import DATA_TYPES, EXERCISE, DataType, read_field
 from pacemill.sources.warehouse import Warehouse
 from pacemill.staging.sessions import SESSION
 
-PERIOD_OF = {"exercise_weekly": monday_of, "exercise_monthly": month_of}
 
-
-def _daily_models(raw: DataFrame, kind: DataType, names: list[str], settings: Settings) -> Models:
-    """Models over one raw table, with its view computed once if several marts read it."""
-    models = Models({kind.table: raw}, settings)
-    return models.pin(*MARTS[names[0]].inputs) if len(names) > 1 else models
-
-
-def _daily_marts_by_kind(names: Collection[str]) -> dict[DataType, list[str]]:
-    by_kind = {}
-    for name in (name for name in DAILY_MARTS if name in names):
-        (raw_table,) = VIEWS[MARTS[name].inputs[0]].inputs
-        kind = next(kind for kind in DATA_TYPES if kind.table == raw_table)
-        by_kind.setdefault(kind, []).append(name)
-    return by_kind
+def _daily_marts_of(kind: DataType, among: Collection[str] = DAILY_MARTS) -> list[str]:
+    return [name for name in with_dependants([kind.table]) if name in DAILY_MARTS and name in among]
 
 
 def refresh_range(
@@ -49,14 +36,13 @@ def refresh_range(
     """
     narrowed = settings.covering(start, end)
     days = each_day(narrowed.history_start, narrowed.yesterday)
+    store = partial(warehouse.replace_dates, date_column="activity_date", days=days)
 
-    def refresh(kind: DataType, names: list[str]) -> None:
-        models = _daily_models(raw[kind.table], kind, names, narrowed)
-        replace = partial(warehouse.replace_dates, date_column="activity_date", days=days)
-        in_parallel(warehouse.spark, [partial(replace, name, models[name]) for name in names])
+    def refresh(kind: DataType) -> None:
+        marts = Models(raw, narrowed).together(_daily_marts_of(kind))
+        in_parallel(warehouse.spark, [partial(store, *mart) for mart in marts.items()])
 
-    groups = _daily_marts_by_kind(DAILY_MARTS).items()
-    in_parallel(warehouse.spark, [partial(refresh, *group) for group in groups])
+    in_parallel(warehouse.spark, [partial(refresh, kind) for kind in DATA_TYPES])
     warehouse.commit()
 
 
@@ -81,12 +67,6 @@ def rows_behind(days: KeySet, raw: DataFrame, kind: DataType, settings: Settings
     return days.inside(indexed)
 
 
-def replace_keys(warehouse: Warehouse, name: str, keys: KeySet, rows: DataFrame) -> None:
-    """Make ``rows`` a dated table's content for ``keys``. Keys without rows are cleared."""
-    if keys or name not in warehouse:
-        warehouse.merge(name, rows, keys.date_column, keys.days, keys.outside)
-
-
 def refresh_changed(
     warehouse: Warehouse,
     raw: Tables,
@@ -96,6 +76,9 @@ def refresh_changed(
 ) -> DataFrame:
     """Carry added and removed raw rows into the named marts, however old. The caller commits.
 
+    Daily marts are recomputed for the subjects' days that the rows touch. The other marts follow
+    by their entry in ``UPDATES``; one without an entry is rebuilt from the marts that it reads.
+
     Args:
         raw: The raw tables as they are now, and ``subjects`` if the streak mart is named.
         changed: The rows that were added to or removed from each raw table.
@@ -105,87 +88,29 @@ def refresh_changed(
         The subjects' days that were recomputed.
     """
 
-    def refresh_daily(kind: DataType, marts: list[str]) -> tuple[DataType, DataFrame]:
+    def refresh_days(kind: DataType) -> DataFrame:
         days = touched_days(raw[kind.table], changed[kind.table], kind, settings)
-        deciding = rows_behind(days, raw[kind.table], kind, settings)
-        models = _daily_models(deciding, kind, marts, settings)
-        fresh = {name: days.inside(models[name]) for name in marts}
-        merges = [partial(replace_keys, warehouse, name, days, fresh[name]) for name in marts]
+        deciding = {kind.table: rows_behind(days, raw[kind.table], kind, settings)}
+        marts = Models(deciding, settings).together(_daily_marts_of(kind, names))
+        merges = [
+            partial(warehouse.replace_keys, name, days.inside(rows), days)
+            for name, rows in marts.items()
+        ]
         in_parallel(warehouse.spark, merges)
-        return kind, days.rows
-
-    refreshes = [partial(refresh_daily, *group) for group in _daily_marts_by_kind(names).items()]
-    touched = dict(in_parallel(warehouse.spark, refreshes))
-    all_days = union_all(touched.values())
-
-    # Any session can move a subject's first or last strength week, and these marts are small.
-    rebuilt = [name for name in ("strength_weekly", "strength_streak") if name in names]
-    updates = [partial(write_marts, warehouse, raw, settings, rebuilt)]
-    for name in PERIOD_OF.keys() & names:
-        updates.append(partial(update_rollup, warehouse, name, touched[EXERCISE]))
-    if "acwr_daily" in names:
-        updates.append(partial(update_acwr, warehouse, all_days, settings))
-    in_parallel(warehouse.spark, updates)
-    return all_days
-
-
-def update_rollup(warehouse: Warehouse, name: str, touched: DataFrame) -> None:
-    """Sum the weeks or months that hold ``touched`` days again, from the stored daily mart."""
-    mart = MARTS[name]
-    with_period = {mart.date_column: PERIOD_OF[name]("activity_date")}
-    periods = KeySet(
-        touched.withColumns(with_period).select("subject_id", mart.date_column), mart.date_column
-    )
-    daily = warehouse["exercise_daily"].where(
-        F.col("activity_date") >= min(periods.days, default=date.max)
-    )
-    in_periods = periods.inside(daily.withColumns(with_period))
-    replace_keys(warehouse, name, periods, mart.define(in_periods))
-
-
-def update_acwr(warehouse: Warehouse, touched: DataFrame, settings: Settings) -> None:
-    """Recompute the stored ratio from each subject's earliest affected day on.
-
-    That is their first ``touched`` day, or the day after the old or new end of their calendar if
-    it grew or shrank across a gap. The stored rows before it supply the lead-in of the means.
-    """
-    name, day, since = "acwr_daily", F.col("activity_date"), F.col("since")
-    if name not in warehouse:
-        write_marts(warehouse, {}, settings, [name])
-        return
-    stored, synced = warehouse[name], [warehouse[mart] for mart in MARTS[name].inputs]
-    marks = [
-        touched.select("subject_id", day.alias("touched")),
-        stored.select("subject_id", day.alias("stored")),
-        *[mart.select("subject_id", day.alias("synced")) for mart in synced],
-    ]
-    earliest = F.least(F.min("touched"), F.max("stored") + 1, F.max("synced") + 1)
-    affected = KeySet(
-        union_all(marks)
-        .groupBy("subject_id")
-        .agg(F.when(F.count("touched") > 0, earliest).alias("since"))
-        .dropna(),
-        "since",
-    )
-    if not affected:
-        return
-    first = min(affected.days)
-
-    def with_start(rows: DataFrame, how: str = "inner") -> DataFrame:
-        return affected.join(rows, ["subject_id"], how)
-
-    def from_start(rows: DataFrame) -> DataFrame:
-        return with_start(rows.where(day >= first)).where(day >= since).drop("since")
-
-    def before_start(rows: DataFrame) -> DataFrame:
-        return with_start(rows, "left").where(since.isNull() | (day < since)).drop("since")
-
-    lead_in = with_start(stored.where(day > first - timedelta(CHRONIC_DAYS))).where(
-        F.datediff(since, day).between(1, CHRONIC_DAYS - 1)
-    )
-    loads = lead_in.select(*DAY, "load").unionByName(observed_days(*map(from_start, synced)))
-    days = each_day(first, settings.yesterday)
-    warehouse.merge(name, from_start(rolling_ratio(loads)), "activity_date", days, before_start)
+        return days.rows
+
+    kinds = [kind for kind in DATA_TYPES if _daily_marts_of(kind, names)]
+    touched = in_parallel(warehouse.spark, [partial(refresh_days, kind) for kind in kinds])
+
+    def update(name: str) -> None:
+        days = [rows for kind, rows in zip(kinds, touched) if name in with_dependants([kind.table])]
+        UPDATES[name](warehouse, name, union_all(days), settings)
+
+    derived = [name for name in names if name not in DAILY_MARTS]
+    in_place = [name for name in derived if name in UPDATES and name in warehouse]
+    in_parallel(warehouse.spark, [partial(update, name) for name in in_place])
+    write_marts(warehouse, raw, settings, [name for name in derived if name not in in_place])
+    return union_all(touched)
 
 
 def sync_marts(

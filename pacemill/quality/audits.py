@@ -1,7 +1,7 @@
 """Audits: queries whose rows are violations. No rows means that the audit passes."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -64,7 +64,7 @@ def empty_ranges(
     )
 
 
-def null_violations(marts: Tables, names: Iterable[str] = MARTS) -> DataFrame:
+def null_violations(marts: Tables, names: Collection[str] = MARTS) -> DataFrame:
     """The rows of the named marts that have a null in a required column."""
     return union_all(
         null_rows(marts[name], MARTS[name].not_null).select(
@@ -78,7 +78,7 @@ def null_violations(marts: Tables, names: Iterable[str] = MARTS) -> DataFrame:
     )
 
 
-def mart_violations(marts: Tables, names: Iterable[str] = MARTS) -> DataFrame:
+def mart_violations(marts: Tables, names: Collection[str] = MARTS) -> DataFrame:
     """What the ``not_null`` and ``unique`` audits find in the named marts."""
     repeated_dates = [
         duplicate_keys(marts[name], [MARTS[name].date_column]).select(
@@ -94,7 +94,7 @@ def mart_violations(marts: Tables, names: Iterable[str] = MARTS) -> DataFrame:
     return union_all([nulls, *repeated_dates])
 
 
-def audit_results(violations: DataFrame, names: Iterable[str] = MARTS) -> DataFrame:
+def audit_results(violations: DataFrame, names: Collection[str] = MARTS) -> DataFrame:
     """One line per mart and audit, with its number of ``violations`` and whether it ``passed``."""
     audits = [(name, "not_null") for name in names]
     audits += [(name, "unique") for name in names if MARTS[name].has_unique_dates]

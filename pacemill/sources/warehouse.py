@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacemill.functions.dates import month_of, on_days
+from pacemill.operators.joins import KeySet
 from pacemill.sources.files import Folder
 
 Grain = Literal["day", "month"]
@@ -145,6 +146,11 @@ class Warehouse:
         others = ~F.coalesce(replaced, F.lit(False))
         self.merge(name, rows.where(replaced), date_column, days, lambda old: old.where(others))
 
+    def replace_keys(self, name: str, rows: DataFrame, keys: KeySet) -> None:
+        """Make ``rows`` the table's content for dated ``keys``. Keys without rows are cleared."""
+        if keys or name not in self:
+            self.merge(name, rows, keys.date_column, keys.days, keys.outside)
+
     def compact(self, most_pieces: int = 64) -> None:
         """Rewrite each partition that appends have split into more than ``most_pieces`` folders."""
         for name, table in list(self._tables.items()):

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pacemill.functions.dates import SECONDS_PER_DAY, local_date
 from pacemill.marts.daily import DAY
 from pacemill.operators.joins import KeySet
-from pacemill.plans.refresh import replace_keys
 from pacemill.session import materialize
 from pacemill.settings import Settings
 from pacemill.sources.inputs import Tables
@@ -47,7 +46,7 @@ def live_totals(raw: Tables, settings: Settings) -> DataFrame:
 def _upsert(warehouse: Warehouse, batch: MicroBatch) -> None:
     updated = materialize(batch.rows)
     keys = KeySet(updated.select("measure", *DAY), "activity_date")
-    replace_keys(warehouse, LIVE_TOTALS, keys, updated)
+    warehouse.replace_keys(LIVE_TOTALS, updated, keys)
 
 
 def stream_live_totals(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:

@@ -9,7 +9,6 @@ from pacemill.functions.measures import total
 from pacemill.marts.daily import DAY
 from pacemill.operators.dedup import best_per_key
 from pacemill.operators.joins import KeySet, join_null_safe, union_all
-from pacemill.plans.refresh import replace_keys
 from pacemill.session import materialize
 from pacemill.settings import Settings
 from pacemill.sources.inputs import Tables
@@ -73,7 +72,7 @@ def update_daily_totals(warehouse: Warehouse, batch: MicroBatch) -> None:
     due = arrived.unionByName(warehouse.read_days(POINT_COPIES, batch.new_days))
     days = KeySet(due.where(in_history(batch.settings)).select(*DAY), "activity_date")
     points = _best(days.inside(warehouse.read_days(POINT_COPIES, days.days)), "amount")
-    replace_keys(warehouse, DAILY_TOTALS, days, totals_per(points, "activity_date"))
+    warehouse.replace_keys(DAILY_TOTALS, totals_per(points, "activity_date"), days)
 
 
 def stream_unique_points(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:

@@ -7,7 +7,6 @@ from pacemill.functions.dates import in_history
 from pacemill.functions.measures import total
 from pacemill.marts.daily import DAY
 from pacemill.operators.joins import KeySet
-from pacemill.plans.refresh import replace_keys
 from pacemill.session import materialize
 from pacemill.settings import Settings
 from pacemill.sources.payloads import EXERCISE
@@ -37,7 +36,7 @@ def update_category_minutes(warehouse: Warehouse, batch: MicroBatch) -> None:
             total("duration_minutes").alias("duration_minutes"),
         )
     )
-    replace_keys(warehouse, CATEGORY_MINUTES, days, minutes)
+    warehouse.replace_keys(CATEGORY_MINUTES, minutes, days)
 
 
 def stream_category_minutes(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:

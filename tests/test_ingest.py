@@ -1,7 +1,9 @@
 """Replacing days, resuming, and loading files."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,9 +13,9 @@ from pacemill.ingest import queries
 from pacemill.ingest.jobs import backfill, ingest, pull_days
 from pacemill.ingest.pages import requested_pages
 from pacemill.ingest.pull import Pull
-from pacemill.ingest.raw_tables import GIVEN_COLUMNS, load_files
+from pacemill.ingest.raw_tables import GIVEN_COLUMNS, all_raw_rows, load_files
 from pacemill.ingest.replace import WINDOW_LOG, summarize
-from pacemill.ingest.windows import fetch_windows, plan_runs
+from pacemill.ingest.windows import WINDOW, fetch_windows, plan_runs
 from pacemill.settings import DEFAULTS
 from pacemill.sources.api import RateLimit, Reply
 from pacemill.sources.batch_files import write_batch
@@ -71,6 +73,27 @@ def test_fetched_days_are_replaced_and_a_rerun_changes_nothing(given, warehouse)
     assert warehouse.reopen().version == warehouse.version
 
 
+def test_ingest_equals_deleting_and_appending_window_by_window(spark, awkward_dir):
+    def listed(name: str) -> list[dict]:
+        return run_duckdb(spec_sql(name), awkward_dir).to_pylist()
+
+    place = itemgetter("subject_id", "data_type", "civil_date")
+    rows, points, log = Counter(map(place, listed("raw_points"))), listed("fetched_points"), []
+    for window in sorted(listed("loaded_windows"), key=itemgetter("turn")):
+        deleted = rows.pop(place(window | {"civil_date": window["civil_day"]}), 0)
+        added = [place(point) for point in points if point["turn"] == window["turn"]]
+        rows.update(added)
+        log.append((*itemgetter(*WINDOW)(window), deleted, len(added)))
+
+    inputs = Inputs(spark, awkward_dir)
+    warehouse = inputs.warehouse()
+    ingest(warehouse, Pull.recorded(inputs, DEFAULTS), seed=inputs)
+    stored = all_raw_rows(warehouse, DEFAULTS).select("subject_id", "data_type", "civil_date")
+    assert_rows(stored, rows.elements())
+    loaded = warehouse[WINDOW_LOG].where("outcome = 'load'")
+    assert_rows(loaded.select(*WINDOW, "deleted_rows", "inserted_rows"), log)
+
+
 def test_an_older_run_that_arrives_late_does_not_overwrite_a_newer_one(given, warehouse):
     target = {"start": day("11-01"), "end": day("11-02")}
     inputs = given(
