@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacemill.functions.parsing import unquoted
-from pacemill.operators.graph import depths, reachable
+from pacemill.operators.graph import depths, descendant_counts, reachable
 from pacemill.operators.joins import union_all
 from pacemill.operators.series import for_each
 from pacemill.session import in_parallel, materialize
@@ -62,27 +62,16 @@ class Lineage:
 
     def model_depths(self) -> DataFrame:
         """Each model's ``depth``, whether it is ``on_cycle``, and how many models depend on it."""
-        starts = self._models.withColumn("model_name", F.col("node"))
-        below, deep = in_parallel(
+        counts, deep = in_parallel(
             self._edges.sparkSession,
-            [partial(reachable, starts, self._edges), partial(depths, self._edges)],
+            [partial(descendant_counts, self._models, self._edges), partial(depths, self._edges)],
         )
-        is_itself = F.col("node") == F.col("model_name")
-        dependants = (
-            below.join(self._models, "node", "left_semi")
-            .groupBy("model_name")
-            .agg(
-                F.bool_or(is_itself).alias("on_cycle"),
-                F.count_if(~is_itself).alias("downstream_models"),
-            )
-        )
-        has_parents = deep.withColumn("has_parents", F.lit(True))
         depth = F.when(F.col("has_parents"), F.col("depth")).otherwise(0)
-        return (
-            starts.join(has_parents, "node", "left")
-            .select("model_name", depth.alias("depth"))
-            .join(dependants, "model_name", "left")
-            .fillna({"on_cycle": False, "downstream_models": 0})
+        return counts.join(deep.withColumn("has_parents", F.lit(True)), "node", "left").select(
+            F.col("node").alias("model_name"),
+            depth.alias("depth"),
+            "on_cycle",
+            F.col("descendants").alias("downstream_models"),
         )
 
     def model_sources(self) -> DataFrame:

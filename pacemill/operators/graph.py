@@ -100,3 +100,49 @@ def depths(edges: DataFrame) -> DataFrame:
             depth = F.when(F.col("hops") < horizon, F.col("hops"))
             return paths.select("node", depth.alias("depth"))
         open_before = still_open
+
+
+def descendant_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each given ``node``, how many of the others it leads to, and if it is ``on_cycle``.
+
+    A row per pair of nodes would be far too many around a hub. So the nodes are numbered, in name
+    order to keep related ones close, and sets of ``descendants`` are passed up 64 to a word.
+    """
+    own = materialize(
+        nodes.orderBy("node")
+        .withColumn("number", F.monotonically_increasing_id())
+        .select(
+            "node",
+            F.shiftright("number", 6).alias("word"),
+            F.expr("shiftleft(1L, int(number & 63))").alias("bits"),
+        )
+    )
+
+    def upward(sets: DataFrame, leaps: DataFrame) -> DataFrame:
+        joined = sets.withColumnRenamed("node", "dst").join(leaps, "dst")
+        return joined.select(F.col("src").alias("node"), "word", "bits")
+
+    def settle(sets: DataFrame) -> tuple[DataFrame, int]:
+        merged = materialize(sets.groupBy("node", "word").agg(F.bit_or("bits").alias("bits")))
+        return merged, merged.agg(or_zero(F.sum(F.bit_count("bits")))).first()[0]
+
+    upcoming, found, known = _leaps(edges, ()), upward(own, edges), 0
+    while True:
+        (below, pairs), (leaps, _) = in_parallel(
+            edges.sparkSession, [partial(settle, found), partial(next, upcoming)]
+        )
+        if pairs == known:
+            break
+        found, known = below.unionByName(upward(below, leaps)), pairs
+
+    itself = F.when(F.col("word") == F.col("own_word"), F.col("bits").bitwiseAND(F.col("own_bit")))
+    on_cycle = F.count_if(itself != 0)
+    return (
+        own.toDF("node", "own_word", "own_bit")
+        .join(below, "node", "left")
+        .groupBy("node")
+        .agg(
+            (on_cycle > 0).alias("on_cycle"),
+            (or_zero(F.sum(F.bit_count("bits"))) - on_cycle).alias("descendants"),
+        )
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacemill.functions.dates import monday_of
 from pacemill.operators.series import constant_rows, date_spine, fill_grid, for_each
-from pacemill.quality.profile import SKETCH_BITS
+from pacemill.quality.profile import QUANTILE_ACCURACY, SKETCH_BITS
 from pacemill.settings import Settings
 
 STEP_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -14,7 +14,7 @@ ACTIVE_SPANS = (1, 7, 28)
 
 def step_quantiles(steps_daily: DataFrame, settings: Settings) -> DataFrame:
     """The spread of daily steps per Monday week, and overall where ``week_start`` is null."""
-    quantiles = F.percentile_approx("steps", list(STEP_QUANTILES.values()))
+    quantiles = F.percentile_approx("steps", list(STEP_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         steps_daily.where(F.col("steps").isNotNull())
         .withColumn("week_start", monday_of("activity_date"))

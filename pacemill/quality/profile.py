@@ -18,6 +18,9 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # HyperLogLog with 2**14 buckets has a standard error below 1%.
 SKETCH_BITS = 14
 
+# An approximate quantile is off by at most one in this many positions.
+QUANTILE_ACCURACY = 2000
+
 
 def _is_numeric(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType)
@@ -134,7 +137,7 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
     def line(field: StructField) -> Column:
         value, number = F.col(field.name), _as_number(field)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        quantiles = F.percentile_approx(number, list(shares.values()))
+        quantiles = F.percentile_approx(number, list(shares.values()), QUANTILE_ACCURACY)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),

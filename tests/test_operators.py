@@ -213,6 +213,19 @@ def test_paths_equal_a_plain_search(spark, edges):
     assert_rows(graph.depths(table), deepest)
 
 
+@pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
+def test_descendant_counts_equal_a_plain_search(spark, edges):
+    counted, expected = {node for node in range(310) if node % 5}, []
+    for node in counted:
+        below, frontier = set(), {node}
+        while frontier := {dst for src, dst in edges if src in frontier} - below:
+            below |= frontier
+        expected.append((node, node in below, len(below & counted - {node})))
+
+    nodes, table = frame(spark, "node int", zip(counted)), frame(spark, "src int, dst int", edges)
+    assert_rows(graph.descendant_counts(nodes, table), expected)
+
+
 def test_a_long_chain_takes_few_passes_and_a_hub_is_never_multiplied_out(spark, monkeypatch):
     sizes = []
 
