@@ -10,13 +10,13 @@ from datetime import UTC, date, datetime
 from functools import partial
 from importlib import import_module
 from pathlib import Path
-from zoneinfo import ZoneInfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pacemill.ingest.jobs import backfill, pull_days
 from pacemill.ingest.pull import Pull
-from pacemill.ingest.raw_tables import load_files
+from pacemill.ingest.raw_tables import inventory, load_files
 from pacemill.ingest.windows import ALL_TYPES, TYPE_NAMES, plan_runs
 from pacemill.marts.catalog import MARTS, VIEWS
 from pacemill.marts.user_sql import run_sql
@@ -132,10 +132,11 @@ def _replay(call: Call) -> int:
     return call.emit(pull.run_status())
 
 
-def _load(call: Call) -> None:
-    """Append a batch of newline-delimited JSON to a raw table."""
+def _load(call: Call) -> int:
+    """Append a batch of newline-delimited JSON to a raw table, and count what is stored."""
     kind = DATA_TYPES[TYPE_NAMES.index(call.args.data_type)]
     load_files(call.warehouse, {kind: call.args.path}, call.settings)
+    return call.emit(inventory(call.warehouse))
 
 
 def _freshness(call: Call) -> int:
@@ -335,7 +336,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     chosen = {setting.name: getattr(args, setting.name) for setting in fields(Settings)}
     try:
         settings = Settings(**chosen | {"run_date": args.run_date or _today(args.time_zone)})
-    except (ValueError, KeyError) as error:
+    except (ValueError, ZoneInfoNotFoundError) as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -39,7 +39,10 @@ def backfill(
     """Like :func:`ingest`, but committing every ``days_per_step`` civil days, oldest first.
 
     A backfill that stops, or that uses up ``max_steps``, carries on from the window log when it
-    is started again. Returns the number of civil days that are still to do.
+    is started again. A step that was cut off between its deletes and its appends was never
+    committed, so its days are still whole and are simply done again.
+
+    Returns the number of civil days that are still to do.
     """
     pending = pending_windows(warehouse, pull).select("civil_day").distinct()
     days = sorted(day for (day,) in pending.collect())

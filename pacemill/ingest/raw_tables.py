@@ -106,3 +106,19 @@ def all_raw_rows(tables: Tables, settings: Settings, *fields: str) -> DataFrame:
     return union_all(
         kind.tagged(read_fields(tables[kind.table], kind, settings, *fields)) for kind in DATA_TYPES
     )
+
+
+def inventory(warehouse: Warehouse) -> DataFrame:
+    """What the stored raw tables hold of each subject, to compare with what was sent."""
+    stored = [kind for kind in DATA_TYPES if kind.table in warehouse]
+    return (
+        union_all(kind.tagged(warehouse[kind.table]) for kind in stored)
+        .groupBy("data_type", "subject_id")
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.count("name").alias("named_rows"),
+            F.count_if(F.col("civil_date").isNull()).alias("undated_rows"),
+            F.sum(F.octet_length("raw")).alias("raw_bytes"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+    )

@@ -76,6 +76,7 @@ def estimate_types(sessions: DataFrame, cutoff: date, model_path: str) -> Estima
         commonest = None
         predicted = unseen.withColumn("predicted_type", F.lit(None).cast("string"))
     else:
+        # Types come from the API's short list, so their names fit in the model.
         indexer = StringIndexer(inputCol="exercise_type", outputCol="label").fit(training)
         commonest = indexer.labels[0]
         stages = [

@@ -1,7 +1,8 @@
 """Named queries for the marts. Each takes a session and the folder of input tables.
 
 The query for a mart also stores it, in the warehouse at ``root`` or else in scratch space, and
-returns what was stored.
+returns what was stored. That replaces its previous version whole. Dated marts are partitioned by
+their date, so that ``Warehouse.replace_dates`` can later replace single days.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,15 @@ def strength_streak(
     return _store("strength_streak", spark, data_dir, settings, root)
 
 
+def daily_overview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Steps, exercise minutes, load and workload ratio on one line per subject and day."""
+    models = Models.over(spark, data_dir, settings)
+    models.pin("steps_daily", "load_daily", "exercise_daily")
+    return workload.daily_overview(
+        models["acwr_daily"], models["steps_daily"], models["exercise_daily"]
+    )
+
+
 def sync_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stretches without data of any kind, which the workload ratio takes for rest."""
     return workload.sync_gaps(Models.over(spark, data_dir, settings)["observed_days"])

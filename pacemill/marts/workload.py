@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pacemill.functions.measures import acwr_zone, total
 from pacemill.marts.daily import DAY
 from pacemill.operators.joins import union_all
-from pacemill.operators.series import fill_gaps, find_runs, timeline, trailing
+from pacemill.operators.series import fill_gaps, fill_grid, find_runs, timeline, trailing
 
 ACUTE_DAYS = 7
 CHRONIC_DAYS = 28
@@ -91,3 +91,10 @@ def overload_alerts(acwr: DataFrame) -> DataFrame:
         *figures,
         F.col("length").alias("overload_days"),
     )
+
+
+def daily_overview(acwr: DataFrame, steps_daily: DataFrame, exercise_daily: DataFrame) -> DataFrame:
+    """Each calendar day's steps, exercise minutes, load and ratio on one line."""
+    minutes = exercise_daily.groupBy(*DAY).agg(total("duration_minutes").alias("exercise_minutes"))
+    days = fill_grid(fill_grid(acwr, steps_daily, DAY), minutes, DAY)
+    return days.select(*DAY, "steps", "exercise_minutes", "load", "acwr")

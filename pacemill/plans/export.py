@@ -11,7 +11,11 @@ from pacemill.sources.warehouse import Warehouse
 
 
 def export_dashboard(marts: Tables, report: Warehouse, settings: Settings) -> None:
-    """Replace everything in ``report`` in one commit, with one folder per mart and per page."""
+    """Replace everything in ``report`` in one commit.
+
+    Each mart and each page gets one new folder of plain Parquet, so no row of an earlier export
+    can remain in it. ``report.paths()`` names these folders for the dashboard.
+    """
 
     def copy(name: str) -> None:
         report.write(name, marts[name])

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,10 @@ class Settings:
     def __post_init__(self):
         if self.lookback_days < 1:
             raise ValueError(f"lookback must be at least 1 day: {self.lookback_days}")
+        try:
+            ZoneInfo(self.time_zone)
+        except ZoneInfoNotFoundError:
+            raise ValueError(f"unknown time zone: {self.time_zone}") from None
 
     def days_ago(self, days: int) -> date:
         return self.run_date - timedelta(days)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,10 +111,9 @@ def may_start_between(first: date, last: date) -> Column:
     """False only where ``raw`` cannot have a start on a local day from ``first`` to ``last``."""
     # A start is written at its own offset, which can put it two dates away from the local one.
     days = [str(day) for day in each_day(first - timedelta(2), last + timedelta(2))]
-    for texts in (days, sorted({day[:8] for day in days})):
-        if len(texts) <= SEARCHES_WORTH_TRYING:
-            return may_contain(*texts)
-    return F.lit(True)
+    months = sorted({day[:8] for day in days})
+    searches = [texts for texts in (months, days) if len(texts) <= SEARCHES_WORTH_TRYING]
+    return reduce(and_, [may_contain(*texts) for texts in searches], F.lit(True))
 
 
 def read_fields(raw: DataFrame, kind: DataType, settings: Settings, *names: str) -> DataFrame:

@@ -127,4 +127,7 @@ def land(folder: Path, **tables: list[tuple]) -> None:
     """Drop one new file per table into a stream's landing folder."""
     for name, rows in tables.items():
         (folder / name).mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(SCHEMAS[name], rows), folder / name / f"{next(_ids)}.parquet")
+        # Written under a name that Spark ignores, so a running stream never sees half a file.
+        draft = folder / name / "_landing"
+        pq.write_table(arrow_table(SCHEMAS[name], rows), draft)
+        draft.rename(draft.with_name(f"{next(_ids)}.parquet"))

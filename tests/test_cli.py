@@ -1,10 +1,11 @@
 """The commands, from arguments to stored tables and exit codes."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from pacemill.cli import main
+from pacemill.cli import STREAMS, main, named_queries
 from pacemill.sources.api import Reply
 from pacemill.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
@@ -94,7 +95,15 @@ def test_settings_reach_named_queries(spark, pacemill, tmp_path):
     assert_rows(result.select("steps", "meets_goal"), [(5, False), (6, True)])
 
 
-@pytest.mark.parametrize("arguments", [["query", "unknown"], ["freshness", "--lookback-days", 0]])
+@pytest.mark.parametrize(
+    "arguments",
+    [["query", "nope"], ["freshness", "--lookback-days", 0], ["freshness", "--time-zone", "Moon"]],
+)
 def test_bad_arguments_are_refused(pacemill, arguments):
     with pytest.raises(SystemExit, match="2"):
         pacemill(*arguments)
+
+
+def test_every_query_and_stream_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in [*named_queries(), *STREAMS] if f"| `{name}` |" not in listing] == []

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pacemill.functions.dates import each_day
 from pacemill.ingest.jobs import ingest
 from pacemill.ingest.pull import Pull
 from pacemill.ingest.raw_tables import seed_raw_tables
@@ -106,6 +107,32 @@ def test_runs_in_any_order_give_the_tables_of_one_ingest(spark, replay, warehous
     assert_same_tables(streamed, Models(at_once, DEFAULTS), runs.FOLLOWING_MARTS)
 
 
+def test_a_running_stream_counts_a_day_once_it_has_ended(tmp_path, warehouse):
+    today, landing = [day("11-07")], tmp_path / "landing"
+    land(landing, raw_steps=[raw(step(noon("11-07"), 3))], raw_zone_minutes=[])
+    feed = Feed(str(landing), every="200 milliseconds", today=lambda: today[0])
+    stream = points.stream_daily_totals(feed, warehouse, DEFAULTS)
+    try:
+        stream.processAllAvailable()
+        assert warehouse.reopen()[points.DAILY_TOTALS].isEmpty()
+        today[0] = day("11-08")
+        land(landing, raw_steps=[raw(step(noon("11-08"), 4))])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(warehouse.reopen()[points.DAILY_TOTALS], [("steps", 1, day("11-07"), 3, 1)])
+
+
+def test_late_load_withdraws_an_alert(tmp_path, warehouse):
+    landing, april = tmp_path / "landing", each_day(day("04-01"), day("04-28"))
+    spike = [raw(zone(noon(on), 10 if on.day <= 21 else 20)) for on in april]
+    forgotten = [raw(zone(noon("04-02"), 70, "VIGOROUS"))]
+    for rows, alerts in ((spike, [(1, day("04-28"), 1.6, 20.0, 12.5, 1)]), (forgotten, [])):
+        land(landing, raw_zone_minutes=rows, raw_steps=[], raw_exercise=[])
+        monitors.stream_overload_alerts(Feed(str(landing)), warehouse, DEFAULTS).awaitTermination()
+        assert_rows(warehouse.reopen()[monitors.OVERLOAD_ALERTS], alerts)
+
+
 def test_live_totals_count_punctual_points_once_and_ignore_wrong_clocks(
     tmp_path, warehouse, stop_at_commit
 ):
