@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from functools import partial
 from importlib import import_module
 from pathlib import Path
+from typing import get_args
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from pacemill.settings import Settings
 from pacemill.sources.api import RateLimit
 from pacemill.sources.inputs import Inputs
 from pacemill.sources.payloads import DATA_TYPES
-from pacemill.sources.warehouse import Warehouse
+from pacemill.sources.warehouse import Grain, Warehouse
 from pacemill.streaming import live, monitors, points, runs, sessions
 from pacemill.streaming.runner import Feed
 
@@ -260,6 +261,12 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="the folder of input tables")
     common.add_argument("--out", help="a new folder to write the result to, as Parquet")
+    common.add_argument(
+        "--partition-by",
+        choices=get_args(Grain),
+        default="day",
+        help="for new tables; month is faster while the raw data is below a few GB",
+    )
     common.add_argument("--run-date", type=date.fromisoformat, help="default: today")
     for setting in fields(Settings)[1:]:
         read = date.fromisoformat if setting.type is date else setting.type
@@ -342,7 +349,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("pacemill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    inputs = Inputs(spark, args.data)
+    inputs = Inputs(spark, args.data, args.partition_by)
     try:
         return args.job(Call(args, spark, settings, inputs, inputs.warehouse(args.warehouse))) or 0
     except AuditFailure as failure:

@@ -17,7 +17,7 @@ from pacemill.quality.freshness import check_freshness
 from pacemill.quality.rules import ruleset, scan, scorecard
 from pacemill.session import in_parallel
 from pacemill.settings import Settings
-from pacemill.sources.inputs import Inputs
+from pacemill.sources.inputs import Inputs, Tables
 
 BUILD_HISTORY = "build_history"
 
@@ -62,8 +62,9 @@ def run_day(
     gate = check_freshness(subjects, work, settings)
     sync_marts(work, settings, subjects)
     violations = record_audits(work)
-    statuses = history.record(work, BUILD_HISTORY, _statuses(gate, pull, violations), settings)
+    work.commit()
 
+    statuses = history.record(work, BUILD_HISTORY, _statuses(gate, pull, violations), settings)
     approved = statuses.where(F.col("status") == "published").select("subject_id")
     publish_subjects(work, published, approved)
     results = scan(approved, published, ruleset("daily_steps"), settings)
@@ -74,18 +75,7 @@ def run_day(
             partial(export_dashboard, published, report, settings),
         ],
     )
-
-    yesterday = F.col("activity_date") == settings.yesterday
-    overall = scorecard(results).where(F.col("dimension") == "ALL")
-    headlines = approved
-    for figures in (
-        report["steps_daily"].where(yesterday).select("subject_id", "steps"),
-        report["acwr_daily"].where(yesterday).select("subject_id", "load", "acwr"),
-        report["strength_streak"].select("subject_id", "current_streak_weeks"),
-        overall.select("subject_id", F.col("score").alias("quality_score")),
-    ):
-        headlines = headlines.join(figures, "subject_id", "left")
-    return statuses.join(headlines, "subject_id", "left")
+    return statuses.join(_headlines(approved, report, results, settings), "subject_id", "left")
 
 
 def _statuses(gate: DataFrame, pull: Pull, violations: DataFrame) -> DataFrame:
@@ -107,3 +97,19 @@ def _statuses(gate: DataFrame, pull: Pull, violations: DataFrame) -> DataFrame:
         .join(broken, "subject_id", "left")
         .select("subject_id", status.alias("status"))
     )
+
+
+def _headlines(
+    subjects: DataFrame, report: Tables, scan_results: DataFrame, settings: Settings
+) -> DataFrame:
+    """The subjects' latest figures as the dashboard will show them, with their quality score."""
+    yesterday = F.col("activity_date") == settings.yesterday
+    overall = scorecard(scan_results).where(F.col("dimension") == "ALL")
+    for figures in (
+        report["steps_daily"].where(yesterday).select("subject_id", "steps"),
+        report["acwr_daily"].where(yesterday).select("subject_id", "load", "acwr"),
+        report["strength_streak"].select("subject_id", "current_streak_weeks"),
+        overall.select("subject_id", F.col("score").alias("quality_score")),
+    ):
+        subjects = subjects.join(figures, "subject_id", "left")
+    return subjects

@@ -46,23 +46,28 @@ class Tables(Protocol):
 
 
 class Inputs:
-    """The input tables in one folder. A table is opened only when it is asked for."""
+    """The input tables in one folder. A table is opened only when it is asked for.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    Args:
+        grain: How to partition tables built from these. By default it suits the size of the raw
+            tables; give ``day`` for a warehouse that will outgrow them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, grain: Grain | None = None):
+        self.spark, self.folder, self._grain = spark, folder, grain
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         return self._spread(name, rows) if name in JSON_TABLES else rows
 
-    def grain(self) -> Grain:
-        """The partition grain that suits tables built from this much raw data."""
-        size = sum(self._size(name, DAILY_PARTITIONS_FROM_BYTES) for name in RAW_TABLES)
-        return "day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month"
-
     def warehouse(self, root: str | None = None) -> Warehouse:
         """The warehouse at ``root``, by default a new one in the shared scratch space."""
-        return Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"), self.grain())
+        root = root or scratch_folder(self.spark, "warehouse")
+        return Warehouse(self.spark, root, self._grain or self._grain_by_size())
+
+    def _grain_by_size(self) -> Grain:
+        size = sum(self._size(name, DAILY_PARTITIONS_FROM_BYTES) for name in RAW_TABLES)
+        return "day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month"
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
