@@ -39,14 +39,15 @@ def _earliest_affected(touched: DataFrame, stored: DataFrame, synced: list[DataF
     it grew or shrank across a gap.
     """
     day = F.col("activity_date")
-    marks = [
-        touched.select("subject_id", day.alias("touched")),
-        stored.select("subject_id", day.alias("stored")),
-        *[mart.select("subject_id", day.alias("synced")) for mart in synced],
-    ]
-    earliest = F.least(F.min("touched"), F.max("stored") + 1, F.max("synced") + 1)
-    since = F.when(F.count("touched") > 0, earliest).alias("since")
-    return union_all(marks).groupBy("subject_id").agg(since).dropna()
+    calendars = union_all(
+        [
+            stored.select("subject_id", day.alias("stored")),
+            *[mart.select("subject_id", day.alias("synced")) for mart in synced],
+        ]
+    )
+    own = KeySet(touched.select("subject_id")).inside(calendars)
+    since = F.least(F.min(day), F.max("stored") + 1, F.max("synced") + 1)
+    return union_all([touched, own]).groupBy("subject_id").agg(since.alias("since"))
 
 
 def update_acwr(warehouse: Warehouse, name: str, touched: DataFrame, settings: Settings) -> None:
@@ -77,9 +78,21 @@ def update_acwr(warehouse: Warehouse, name: str, touched: DataFrame, settings: S
     warehouse.merge(name, from_start(rolling_ratio(loads)), "activity_date", days, before_start)
 
 
+def update_subjects(
+    warehouse: Warehouse, name: str, touched: DataFrame, settings: Settings
+) -> None:
+    """Recompute the touched subjects' whole history, where one day can move all of it."""
+    mart, subjects = MARTS[name], KeySet(touched.select("subject_id"))
+    if subjects:
+        own = {used: subjects.inside(warehouse[used]) for used in mart.inputs}
+        rows = mart.build(own, settings).unionByName(subjects.outside(warehouse[name]))
+        warehouse.write(name, rows, mart.date_column)
+
+
 # How to update each mart in place. These marts read nothing but daily marts.
 UPDATES = {
     "exercise_weekly": partial(update_rollup, period_of=monday_of),
     "exercise_monthly": partial(update_rollup, period_of=month_of),
+    "strength_weekly": update_subjects,
     "acwr_daily": update_acwr,
 }

@@ -6,9 +6,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pacemill.functions.dates import each_day, in_history
+from pacemill.functions.dates import each_day, in_history, on_days
 from pacemill.ingest.raw_tables import change_columns, changes_table
 from pacemill.marts.catalog import DAILY_MARTS, MARTS, Models, with_dependants
 from pacemill.marts.daily import DAY
@@ -133,7 +132,7 @@ def sync_marts(
     through = date.fromisoformat(warehouse.notes.get("marts_through", str(date.max)))
 
     def due(kind: DataType) -> DataFrame:
-        is_new = (F.col("activity_date") > through) & in_history(settings)
+        is_new = on_days("activity_date", each_day(through, settings.yesterday)[1:])
         new_days = source[kind.table].where(is_new).select(*change_columns(kind))
         return warehouse[changes_table(kind)].unionByName(new_days)
 
