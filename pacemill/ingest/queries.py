@@ -96,8 +96,9 @@ def ingest_backfill_resume(
     """
     inputs = Inputs(spark, data_dir)
     runs = inputs["ingest_runs"].where(F.col("start_date").isNotNull())
-    pull = Pull(runs, inputs["api_responses"], settings)
+    pull = Pull.replayed(runs, inputs["api_responses"], settings)
     warehouse = inputs.warehouse()
+    # The first start stops after a week of days. The second knows only what that one committed.
     backfill(warehouse, pull, days_per_step=7, max_steps=1)
     backfill(warehouse.reopen(), pull, days_per_step=366)
     return (

@@ -23,8 +23,10 @@ EXAMPLES_PER_TASK = 100_000
 # Stands for a missing feature. It lies below every real one, so a tree can split it off.
 MISSING = -1.0
 
-# Slots for hashed exercise types and measures. Unseen types need no vocabulary this way.
-HASHED_FEATURES = 256
+# Exercise types are hashed into this many slots, so unseen and missing ones need no special care.
+TYPE_SLOTS = 256
+
+# Keeps the estimate finite when the measures are absurd.
 MAX_LOG_KCAL = 20.0
 
 
@@ -39,6 +41,16 @@ def _minutes() -> Column:
     return F.coalesce(*[F.when(minutes > 0, minutes) for minutes in known])
 
 
+def _split(
+    sessions: DataFrame, features: dict[str, Column], is_training: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The sessions to train on and all the others, stored once with their features."""
+    flag = F.coalesce(is_training, F.lit(False)).alias("is_training")
+    columns = (*SESSION, "exercise_type", "calories_kcal", *features, flag)
+    rows = materialize(sessions.withColumns(features).select(*columns))
+    return rows.where("is_training"), rows.where("NOT is_training")
+
+
 def _fit_and_reload(stages: list, training: DataFrame, path: str) -> PipelineModel:
     """Train, save to the new folder ``path``, and return the copy that was saved."""
     Pipeline(stages=stages).fit(training).save(path)
@@ -65,12 +77,7 @@ def estimate_types(sessions: DataFrame, cutoff: date, model_path: str) -> Estima
     """
     features, actual = type_features(), F.col("exercise_type")
     is_training = (F.col("activity_date") < cutoff) & actual.isNotNull()
-    rows = materialize(
-        sessions.withColumns(features).select(
-            *SESSION, actual, *features, is_training.alias("is_training")
-        )
-    )
-    training, unseen = rows.where("is_training"), rows.where("NOT is_training")
+    training, unseen = _split(sessions, features, is_training)
     examples = training.count()
     if not examples:
         commonest = None
@@ -119,20 +126,15 @@ def estimate_calories(sessions: DataFrame, cutoff: date, model_path: str) -> Est
     The error is the median absolute one; the baseline always guesses the training median.
     """
     features, actual = calorie_features(), F.col("calories_kcal")
-    is_training = F.coalesce((F.col("activity_date") < cutoff) & (actual > 0), F.lit(False))
-    rows = materialize(
-        sessions.withColumns(features).select(
-            *SESSION, actual, "exercise_type", *features, is_training.alias("is_training")
-        )
-    )
-    training, unseen = rows.where("is_training"), rows.where("NOT is_training")
+    is_training = (F.col("activity_date") < cutoff) & (actual > 0)
+    training, unseen = _split(sessions, features, is_training)
     (median,) = training.agg(F.percentile_approx(actual, 0.5)).first()
     if median is None:
         predicted = unseen.withColumn("predicted_kcal", F.lit(None).cast("double"))
     else:
-        inputs = ["exercise_type", *features]
         stages = [
-            FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES),
+            FeatureHasher(inputCols=["exercise_type"], outputCol="type", numFeatures=TYPE_SLOTS),
+            VectorAssembler(inputCols=["type", *features], outputCol="features"),
             LinearRegression(solver="normal", regParam=1e-3),
         ]
         model = _fit_and_reload(stages, training.withColumn("label", F.log(actual)), model_path)
