@@ -31,7 +31,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return joined.drop(*other.values())
 
 
-def _size_in_bytes(rows: DataFrame) -> Column:
+def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that flat rows take: a word per field, plus their text."""
     text = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     return F.sum(sum(text, F.lit(8 * (len(rows.columns) + 1))))
@@ -54,7 +54,7 @@ class KeySet:
         self.rows = materialize(keys.distinct())
         self.date_column = date_column
         per_day = self.rows.groupBy(date_column or F.lit(None).cast("date"))
-        sizes = sorted(per_day.agg(_size_in_bytes(self.rows)).collect(), key=itemgetter(1))
+        sizes = sorted(per_day.agg(size_in_bytes(self.rows)).collect(), key=itemgetter(1))
         self.days: list[date | None] = [day for day, _ in sizes]
         so_far = zip(self.days, accumulate(size for _, size in sizes))
         self._crowded_days = [day for day, size in so_far if size > BROADCAST_LIMIT_BYTES]
