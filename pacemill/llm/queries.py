@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemill.llm.compression import judge_compression
+from pacemill.llm.decontamination import contamination
 from pacemill.llm.language import identify_language, train_language_model
+from pacemill.llm.near_duplicates import near_duplicate_groups
 from pacemill.llm.packing import pack_documents
+from pacemill.llm.paragraphs import remove_repeated_paragraphs
+from pacemill.llm.phrase_index import PhraseIndex
 from pacemill.llm.quality import document_features, score_quality, train_quality_model
 from pacemill.llm.sharding import shard_documents
+from pacemill.llm.suffix_index import remove_repeats
 from pacemill.llm.tables import store
 from pacemill.llm.tokens import Vocabulary
 
@@ -37,6 +42,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out(), "lang_pred", "score", "bits_per_byte")
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, with a digest of the rest."""
+    cut = remove_repeats(read_table(spark, folder, "documents"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with a checksum of its text."""
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
@@ -52,18 +64,44 @@ def compression_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return _leading(judged, "doc_id", *counts, "base_failed", "kept")
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words that lie in ten words of a benchmark item, and which items."""
+    index = PhraseIndex.build(read_table(spark, folder, "documents"))
+    return contamination(index, read_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without its repeated paragraphs and passages, and how much went."""
+    cut = remove_repeated_paragraphs(read_table(spark, folder, "documents"))
+    text = F.when(F.col("doc.text").isNotNull(), F.col("kept").cast("string"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", text.alias("text"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
 def describe_pieces(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+    """Packed pieces with a checksum of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     docs = read_table(spark, folder, "documents")
-    return describe_pieces(pack_documents(docs, Vocabulary.load(TOKENIZER_FILE), END_ID))
+    pieces = pack_documents(docs, Vocabulary.load(TOKENIZER_FILE), END_ID)
+    return describe_pieces(pieces).drop("ids")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacemill.llm.tables import store
+from pacemill.llm.tables import digest_of, store
 from pacemill.operators.ordered import scan_in_order
 
 # A closer look divides a stretch into at most 2 ** ZOOM_BITS smaller ones.
@@ -118,4 +118,4 @@ def shard_documents(
     A document's size is its UTF-8 bytes plus one for a separator. A null text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
-    return assign_shards(docs, shards, F.unhex(F.sha2(text, 256)), F.octet_length(text) + 1, keep)
+    return assign_shards(docs, shards, digest_of(text), F.octet_length(text) + 1, keep)

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemill.operators.joins import BROADCAST_LIMIT_BYTES, KeySet, size_in_bytes
@@ -42,6 +42,23 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
+def digest_of(text: Column | str) -> Column:
+    """The SHA-256 of a text, which stands for it where only equality matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def with_first_copy(rows: DataFrame) -> DataFrame:
+    """Rows with the smallest ``doc_id`` of their ``digest`` as ``first_id``. Null equals nothing."""
+    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    joined = rows.join(firsts, "digest", "left").drop("digest")
+    return joined.withColumn("first_id", F.coalesce("first_id", "doc_id"))
+
+
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as one struct, inside which their names cannot clash with working columns."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns))
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for the operators that refer to documents by id.
 
@@ -52,7 +69,7 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     repeated = KeySet(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if not repeated:
         return docs
-    row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns))
+    row = whole_row(docs)
     best = F.max_by(row, F.struct("text", F.to_json(row)))
     chosen = repeated.inside(docs).groupBy("doc_id").agg(best.alias("row")).select("row.*")
     return repeated.outside(docs).union(chosen)

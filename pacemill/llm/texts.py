@@ -146,14 +146,16 @@ def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[tuple[pa.
             yield batch[rows], texts
 
 
-def per_text(measure: Callable[[Texts], Mapping], fields: str) -> Callable[[Column | str], Column]:
+def per_text(
+    measure: Callable[[Texts], Mapping], fields: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
     """A column function from a text to a struct of ``fields``, which ``measure`` gives by name."""
     struct = DataType.fromDDL(fields)
     layout = list(to_arrow_type(struct))
 
     def measure_texts(column: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.struct(layout))]
-        for _, texts in Texts.of(column).slices():
+        for _, texts in Texts.of(column).slices(slice_bytes):
             found = measure(texts)
             arrays = [pa.array(found[field.name], field.type) for field in layout]
             parts.append(pa.StructArray.from_arrays(arrays, fields=layout))
