@@ -141,7 +141,7 @@ class SuffixIndex:
 
     @property
     def level_sizes(self) -> list[int]:
-        """How many snippets went into each level, oldest first."""
+        """How many suffixes went into each level, oldest first."""
         return list(self._state["levels"])
 
     def add(self, batch_id: str, docs: DataFrame) -> DataFrame:
@@ -240,7 +240,8 @@ class SuffixIndex:
 
     def _add_level(self, batch: DataFrame, splits: DataFrame) -> DataFrame:
         """Scan a batch of distinct snippets, store it as the newest level, and give its matches."""
-        sizes, size = self.level_sizes, batch.count()
+        suffixes = F.sum(F.octet_length("text") - self.min_bytes + 1)
+        sizes, size = self.level_sizes, batch.agg(suffixes).first()[0] or 0
         while sizes and sizes[-1] <= LEVEL_RATIO * size:
             size += sizes.pop()
         heirs = F.explode(F.sequence("part", F.col("parts") - 1, "stored_parts"))
