@@ -35,8 +35,8 @@ from pacemill.settings import Settings
 from pacemill.sources.api import RateLimit
 from pacemill.sources.inputs import Inputs
 from pacemill.sources.payloads import DATA_TYPES
-from pacemill.sources.warehouse import Grain, Warehouse
-from pacemill.streaming import live, monitors, points, runs, sessions
+from pacemill.sources.warehouse import DEFAULT_GRAIN, Grain, Warehouse
+from pacemill.streaming import monitors, points, runs, sessions
 from pacemill.streaming.runner import Feed
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ PACKAGES = ("ingest", "staging", "marts", "plans", "reports", "quality", "lineag
 STREAMS = {
     points.UNIQUE_POINTS: points.stream_unique_points,
     points.DAILY_TOTALS: points.stream_daily_totals,
-    live.LIVE_TOTALS: live.stream_live_totals,
+    points.LIVE_TOTALS: points.stream_live_totals,
     sessions.CATEGORY_MINUTES: sessions.stream_category_minutes,
     monitors.DAY_STATUS: monitors.stream_day_status,
     monitors.OVERLOAD_ALERTS: monitors.stream_overload_alerts,
@@ -264,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument(
         "--partition-by",
         choices=get_args(Grain),
-        default="day",
+        default=DEFAULT_GRAIN,
         help="for new tables; month is faster while the raw data is below a few GB",
     )
     common.add_argument("--run-date", type=date.fromisoformat, help="default: today")

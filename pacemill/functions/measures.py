@@ -13,13 +13,18 @@ OPTIMAL_TO = 1.3
 OVERLOAD_ABOVE = 1.5
 
 
+def exact_total(amount: Column | str) -> Column:
+    """The sum of the non-null integers as a decimal, which no order of rows can overflow."""
+    return F.sum((F.col(amount) if isinstance(amount, str) else amount).cast("decimal(38, 0)"))
+
+
 def total(amount: Column | str) -> Column:
-    """The sum of the non-null amounts, null if there are none.
+    """The sum of the non-null integers, null if there are none.
 
-    Also null if absurd amounts overflow it: the audits then hold back that one subject, where
-    an error would stop the job for everybody.
+    Also null if absurd amounts add up to more than 64 bits: the audits then hold back that one
+    subject, where an error would stop the job for everybody.
     """
-    return F.try_sum(amount)
+    return exact_total(amount).try_cast("bigint")
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -27,7 +32,8 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def total_or_zero(amount: Column | str) -> Column:
-    return or_zero(total(amount))
+    """Like :func:`total`, but 0 if there is nothing to add. A sum too large is still null."""
+    return or_zero(exact_total(amount)).try_cast("bigint")
 
 
 def last_known(value: Column, by: str = "activity_date") -> Column:

@@ -1,14 +1,14 @@
 """Piecing each window's chain of pages together from the log of tries."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacemill.functions.measures import or_zero, total
 from pacemill.functions.parsing import to_integer
 from pacemill.ingest.windows import WINDOW
-from pacemill.operators.documents import with_document
-from pacemill.operators.graph import reachable
-from pacemill.operators.joins import union_all
+from pacemill.operators.documents import with_costly_column, with_document
 from pacemill.operators.series import fill_grid
 from pacemill.session import materialize
 from pacemill.sources import api
@@ -18,13 +18,11 @@ PAGE_BODY = "struct<dataPoints: array<string>, nextPageToken: string>"
 # Stands for a day's first page. No page can lead to it, as an empty token ends the chain.
 FIRST_PAGE = ""
 
-# A window with up to this many links is followed within one row, a longer one by joins.
-LINKS_PER_ROW = 1000
+# Up to and including the next number, outside any string, that has a fraction or an exponent.
+_UP_TO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 
 
-def requested_pages(
-    windows: DataFrame, responses: DataFrame, links_per_row: int = LINKS_PER_ROW
-) -> DataFrame:
+def requested_pages(windows: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per page that a window asks for, with the window's columns and the page's answer.
 
     A page without recorded tries is not ``ok``. Neither is a page that its window asks for a
@@ -35,7 +33,7 @@ def requested_pages(
         *WINDOW, F.col("token").alias("src"), F.col("next_token").alias("dst")
     )
     first_pages = windows.withColumns({"page_no": F.lit(1), "token": F.lit(FIRST_PAGE)})
-    later_pages = windows.join(_later_pages(links, links_per_row), list(WINDOW))
+    later_pages = windows.join(_later_pages(links), list(WINDOW))
     return (
         fill_grid(
             first_pages.unionByName(later_pages),
@@ -92,47 +90,30 @@ def _answers(responses: DataFrame) -> DataFrame:
     )
 
 
-def _later_pages(links: DataFrame, links_per_row: int) -> DataFrame:
-    """``page_no`` and ``token`` from page 2 on. A token that comes up again is null."""
-    long = links.groupBy(*WINDOW).count().where(F.col("count") > links_per_row).drop("count")
-    if long.isEmpty():
-        return _follow_in_row(links)
-    return _follow_in_row(links.join(long, list(WINDOW), "left_anti")).unionByName(
-        _follow_by_joins(materialize(links.join(long, list(WINDOW), "left_semi")))
-    )
+def _later_pages(links: DataFrame) -> DataFrame:
+    """``page_no`` and ``token`` from page 2 on. A token that comes up again is null.
 
+    A chain was fetched by one task, page after page, so its tokens fit in one row.
+    """
 
-def _follow_in_row(links: DataFrame) -> DataFrame:
-    def step(tokens: Column, _: Column) -> Column:
-        following = F.try_element_at("links", F.element_at(tokens, -1))
-        unless_seen = F.when(~F.array_contains(tokens, following), following)
-        return F.when(following.isNull(), tokens).otherwise(F.concat(tokens, F.array(unless_seen)))
+    @F.udf("array<string>", useArrow=True)
+    def follow(sources: list[str], targets: list[str]) -> list[str | None]:
+        unused, chain, token = dict(zip(sources, targets)), {}, FIRST_PAGE
+        while token := unused.pop(token, None):
+            if token in chain:
+                return [*chain, None]
+            chain[token] = True
+        return list(chain)
 
-    second_page = F.try_element_at("links", F.lit(FIRST_PAGE))
-    tokens = F.aggregate(F.map_keys("links"), F.array(second_page), step)
+    tokens = follow("links.src", "links.dst")
     return (
         links.groupBy(*WINDOW)
-        .agg(F.map_from_entries(F.collect_list(F.struct("src", "dst"))).alias("links"))
-        .where(second_page.isNotNull())
+        .agg(F.collect_list(F.struct("src", "dst")).alias("links"))
         .select(*WINDOW, F.posexplode(tokens).alias("position", "token"))
         .select(*WINDOW, (F.col("position") + 2).alias("page_no"), "token")
     )
 
 
-def _follow_by_joins(links: DataFrame) -> DataFrame:
-    starts = links.where(F.col("src") == FIRST_PAGE).select(*WINDOW, F.col("src").alias("node"))
-    reached = reachable(starts, links, WINDOW)
-    # A chain has looped if even its last new page links onward.
-    loops = (
-        reached.groupBy(*WINDOW)
-        .agg(F.max_by("node", "hops").alias("src"), (F.max("hops") + 1).alias("hops"))
-        .join(links, [*WINDOW, "src"], "left_semi")
-    )
-    return union_all([reached, loops]).select(
-        *WINDOW, (F.col("hops") + 1).alias("page_no"), F.col("node").alias("token")
-    )
-
-
 def unnest_points(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """The pages' columns once per data point, with ``point_no`` and the point as JSON ``raw``."""
     response = [*WINDOW, "response_id"]
@@ -141,7 +122,11 @@ def unnest_points(pages: DataFrame, responses: DataFrame) -> DataFrame:
         .select(*response, "body")
         .dropDuplicates(response)
     )
+    # The parser would round fractions through doubles, so they pass it as marked strings.
+    mark = f"n{secrets.token_hex(8)}"
+    marked = F.regexp_replace("sent", _UP_TO_FRACTION, f'$1"{mark}$2{mark}"')
     filled = pages.where(F.col("points") > 0).join(bodies, response)
+    filled = with_costly_column(filled.withColumnRenamed("body", "sent"), "body", marked)
     # Parsing into strings gives objects back as JSON, but unquotes strings and loses nulls.
     as_variant = F.expr(
         "try_variant_get(try_parse_json(body), concat('$.dataPoints[', position, ']'))"
@@ -149,6 +134,7 @@ def unnest_points(pages: DataFrame, responses: DataFrame) -> DataFrame:
     raw = F.when(F.col("point").startswith("{"), F.col("point")).otherwise(
         F.coalesce(F.to_json(as_variant), "point", F.lit("null"))
     )
+    raw = F.replace(F.replace(raw, F.lit(f'"{mark}')), F.lit(f'{mark}"'))
     return (
         with_document(filled, "body", PAGE_BODY, "page")
         .select("*", F.posexplode("page.dataPoints").alias("position", "point"))

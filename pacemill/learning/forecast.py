@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacemill.functions.dates import each_day
@@ -12,8 +12,10 @@ from pacemill.operators.series import for_each
 HORIZON_DAYS = 7
 MOST_STEPS = 100_000
 
-# A subject's level is the median of this many latest days, which partly synced days barely move.
-LEVEL_DAYS = 56
+# A subject's level is a weighted median of all their days, which partly synced days barely move.
+# The latest day has the full weight, and it halves with every HALF_LIFE_DAYS of age.
+HALF_LIFE_DAYS = 28
+FULL_WEIGHT = 1_000_000
 
 # Weekdays and weekends get levels of their own. Each is drawn toward the overall level as if
 # that had been seen on this many further days.
@@ -28,20 +30,24 @@ def forecast_steps(steps_daily: DataFrame, first_day: date) -> Estimates:
     horizon = each_day(first_day, first_day + timedelta(HORIZON_DAYS - 1))
     day, steps = F.col("activity_date"), F.col("steps")
     is_past, is_weekend = day < first_day, F.weekday(day) >= 5
-    latest_first = Window.partitionBy("subject_id").orderBy(day.desc())
-    recent = F.col("is_recent")
+    last_day = F.max(F.when(is_past, day)).over(Window.partitionBy("subject_id"))
+    weight = F.ceil(FULL_WEIGHT * F.pow(0.5, F.datediff(last_day, day) / HALF_LIFE_DAYS))
+
+    def level(counted: Column) -> Column:
+        return F.percentile(F.when(is_past & counted, steps), 0.5, F.col("weight"))
+
     horizon_days = F.collect_list(F.when(~is_past, F.struct(day, steps)))
     levels = (
         steps_daily.where(steps.between(0, MOST_STEPS) & (day <= horizon[-1]))
-        .withColumn("is_recent", is_past & (F.count_if(is_past).over(latest_first) <= LEVEL_DAYS))
+        .withColumn("weight", F.when(is_past, weight).otherwise(0))
         .groupBy("subject_id")
         .agg(
             F.max_by(steps, F.when(is_past, day)).alias("last_steps"),
-            F.median(F.when(recent, steps)).alias("overall"),
+            level(F.lit(True)).alias("overall"),
             *[
                 F.struct(
-                    F.coalesce(F.median(F.when(recent & kind, steps)), F.lit(0)).alias("level"),
-                    F.count_if(recent & kind).alias("days"),
+                    F.coalesce(level(kind), F.lit(0)).alias("level"),
+                    F.count_if(is_past & kind).alias("days"),
                 ).alias(name)
                 for name, kind in (("weekend", is_weekend), ("weekday", ~is_weekend))
             ],

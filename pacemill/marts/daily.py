@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from pacemill.functions.measures import total
 
 DAY = ("subject_id", "activity_date")
+FRACTIONAL = ("distance_km", "calories_kcal")
 
 
 def _totals(*names: str) -> list[Column]:
-    return [total(name).alias(name) for name in names]
+    return [(F.sum if name in FRACTIONAL else total)(name).alias(name) for name in names]
 
 
 def steps_daily(steps: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pacemill.functions.dates import sunday_of
-from pacemill.functions.measures import last_known, total
+from pacemill.functions.measures import last_known, total, total_or_zero
 from pacemill.marts.daily import DAY
 from pacemill.operators.joins import union_all
 from pacemill.operators.series import (
     current_run,
+    fill_absent,
     fill_gaps,
     fill_grid,
     find_runs,
@@ -38,7 +39,7 @@ def strength_weekly(
         total("session_count").alias("sessions"),
         F.count("session_count").alias("active_days"),
         total("duration_minutes").alias("duration_minutes"),
-        total("calories_kcal").alias("calories_kcal"),
+        F.sum("calories_kcal").alias("calories_kcal"),
     )
     has_begun = F.count("sessions").over(timeline("week_start")) > 0
     return fill_gaps(
@@ -87,11 +88,11 @@ def strength_streak(subjects: DataFrame, weekly: DataFrame) -> DataFrame:
 def load_contrast(weekly: DataFrame, strength_daily: DataFrame, acwr: DataFrame) -> DataFrame:
     """Each strength week beside the heart-rate load that the workload ratio saw in it."""
     heart_rate = _by_week(union_all([strength_daily, acwr])).agg(
-        total("active_zone_minutes").alias("strength_azm"),
-        total("load").alias("total_load"),
+        total_or_zero("active_zone_minutes").alias("strength_azm"),
+        total_or_zero("load").alias("total_load"),
         last_known(F.col("acwr")).alias("latest_acwr"),
     )
-    return fill_grid(weekly, heart_rate, WEEK, ["strength_azm", "total_load"]).select(
+    return fill_absent(weekly, heart_rate, WEEK, ["strength_azm", "total_load"]).select(
         *WEEK,
         "sessions",
         F.col("duration_minutes").alias("strength_minutes"),

@@ -1,5 +1,6 @@
 """Parsing a column of JSON documents, strictly and only once."""
 
+import secrets
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -12,6 +13,9 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "stumbled",
 }
 
+# Closes the wrapper around a document. It is drawn afresh by each job, so no payload can hold it.
+_SEAL = secrets.randbits(62)
+
 
 def text_leaves(paths: Iterable[str]) -> str:
     """The struct type with a string at each dotted path.
@@ -46,10 +50,10 @@ def with_document(rows: DataFrame, text: str, struct_type: str, name: str) -> Da
     an error, which is right for a field of the wrong type but not for broken syntax; the few
     rows on which it stumbled are therefore checked again.
     """
-    wrapped = F.concat(F.lit('{"documents":['), F.col(text), F.lit('],"closed":true}'))
-    schema = f"documents array<{struct_type}>, closed boolean, stumbled string"
+    wrapped = F.concat(F.lit('{"documents":['), F.col(text), F.lit(f'],"seal":{_SEAL}}}'))
+    schema = f"documents array<{struct_type}>, seal bigint, stumbled string"
     document = F.expr(
-        """CASE WHEN _parsed.closed AND array_size(_parsed.documents) = 1
+        f"""CASE WHEN _parsed.seal = {_SEAL} AND array_size(_parsed.documents) = 1
                  AND (_parsed.stumbled IS NULL OR try_parse_json(_parsed.stumbled) IS NOT NULL)
                 THEN _parsed.documents[0] END"""
     )

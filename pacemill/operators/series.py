@@ -51,6 +51,15 @@ def fill_grid(
     return grid.join(facts, list(key), "left").withColumns({name: or_zero(name) for name in zeros})
 
 
+def fill_absent(
+    grid: DataFrame, facts: DataFrame, key: Sequence[str], zeros: Sequence[str]
+) -> DataFrame:
+    """Like :func:`fill_grid`, but a null in ``facts``, such as a sum too large, stays null."""
+    joined = grid.join(facts.withColumn("_present", F.lit(True)), list(key), "left")
+    filled = {name: F.when(F.col("_present"), F.col(name)).otherwise(0) for name in zeros}
+    return joined.withColumns(filled).drop("_present")
+
+
 def fill_gaps(
     series: DataFrame, measures: Sequence[str], date_column: str = "activity_date", step: int = 1
 ) -> DataFrame:

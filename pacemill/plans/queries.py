@@ -11,13 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacemill.functions.measures import total
+from pacemill.functions.measures import total, total_or_zero
 from pacemill.marts.catalog import DAILY_MARTS, MARTS
 from pacemill.marts.daily import DAY
 from pacemill.marts.strength import WEEK
 from pacemill.operators.diff import changes
 from pacemill.operators.joins import union_all
-from pacemill.operators.series import constant_rows, fill_grid
+from pacemill.operators.series import constant_rows, fill_absent, fill_grid
 from pacemill.plans import build, publish
 from pacemill.plans.build import mart_amounts, write_marts
 from pacemill.plans.daily import Folders, run_day
@@ -155,9 +155,9 @@ def audited_publish(spark: SparkSession, data_dir: str, settings: Settings = DEF
     visible = (
         published.reopen()["steps_daily"]
         .groupBy("subject_id")
-        .agg(F.count("*").alias("visible_days"), total("steps").alias("visible_steps"))
+        .agg(F.count("*").alias("visible_days"), total_or_zero("steps").alias("visible_steps"))
     )
-    return fill_grid(verdicts, visible, ["subject_id"], ["visible_days", "visible_steps"])
+    return fill_absent(verdicts, visible, ["subject_id"], ["visible_days", "visible_steps"])
 
 
 def deploy_model_change(

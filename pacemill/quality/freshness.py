@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacemill.functions.dates import in_history, local_date
-from pacemill.functions.measures import total_or_zero
+from pacemill.functions.measures import exact_total, or_zero
 from pacemill.marts.daily import DAY
 from pacemill.operators.joins import union_all
 from pacemill.operators.series import date_spine, fill_grid, find_runs
@@ -44,7 +44,7 @@ def row_signals(raw: Tables, settings: Settings) -> DataFrame:
 
 def add_up(signals: DataFrame) -> DataFrame:
     """Sum the signals per subject and day. Being sums, they can be added up batch by batch."""
-    return signals.groupBy(*DAY).agg(*[total_or_zero(name).alias(name) for name in SIGNALS])
+    return signals.groupBy(*DAY).agg(*[or_zero(exact_total(name)).alias(name) for name in SIGNALS])
 
 
 def day_status() -> Column:
@@ -58,6 +58,12 @@ def day_status() -> Column:
     )
 
 
+def judged(sums: DataFrame) -> DataFrame:
+    """Added-up signals with their ``status``, which holds even if a sum is too large to show."""
+    shown = {name: F.col(name).try_cast("bigint") for name in SIGNALS}
+    return sums.withColumn("status", day_status()).withColumns(shown)
+
+
 def check_freshness(
     subjects: DataFrame, raw: Tables, settings: Settings, expected_date: date | None = None
 ) -> DataFrame:
@@ -71,7 +77,7 @@ def check_freshness(
     expected = subjects.select("subject_id", F.lit(day).alias("expected_date"))
     verdicts = materialize(
         fill_grid(expected, signals.drop("activity_date"), ["subject_id"], SIGNALS)
-        .withColumn("status", day_status())
+        .transform(judged)
         .withColumn("passed", ~F.col("status").isin(*FAILING))
     )
     for status, count in verdicts.where("status != 'ok'").groupBy("status").count().collect():

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacemill.functions.measures import TOLERANCE
 from pacemill.marts.catalog import Models
 from pacemill.marts.daily import DAY, exercise_daily_categorized
 from pacemill.marts.steps import civil_date_parity
@@ -128,9 +129,12 @@ def parity_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def table_diff(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, intensity: float = 0.4
 ) -> DataFrame:
-    """Preview how another power-walk ``intensity`` would change the minutes by category."""
+    """Preview how another power-walk ``intensity`` would change the minutes by category.
+
+    A value such as 0.4 has no exact binary form, so a walk within the tolerance reaches it.
+    """
     sessions = Models.over(spark, data_dir, settings)["dated_sessions"]
-    reclassified = classify(sessions, replace(settings, power_walk_intensity=intensity))
+    reclassified = classify(sessions, replace(settings, power_walk_intensity=intensity - TOLERANCE))
     grain = [*DAY, "category"]
     return diff_by_grain(
         exercise_daily_categorized(sessions), exercise_daily_categorized(reclassified), grain

@@ -88,7 +88,7 @@ def strength_overview(streak: DataFrame, daily: DataFrame, settings: Settings) -
         .agg(
             total("session_count").alias("sessions_30d"),
             total("duration_minutes").alias("minutes_30d"),
-            total("calories_kcal").alias("calories_30d"),
+            F.sum("calories_kcal").alias("calories_30d"),
         )
     )
     return fill_grid(streak, recent, ["subject_id"], recent.columns[1:])

@@ -9,7 +9,7 @@ from pacemill.functions.dates import each_day, in_week, sunday_of, week_label, w
 from pacemill.functions.measures import last_known, rounded, total, total_or_zero
 from pacemill.marts.daily import DAY
 from pacemill.marts.strength import WEEK
-from pacemill.operators.series import fill_grid, for_each
+from pacemill.operators.series import fill_absent, fill_grid, for_each
 from pacemill.settings import Settings
 from pacemill.staging.points import CATEGORIES
 
@@ -56,11 +56,12 @@ def week_kpi(subjects: DataFrame, categorized: DataFrame, settings: Settings) ->
 def week_load(subjects: DataFrame, acwr: DataFrame, settings: Settings) -> DataFrame:
     """Total load with the mean and the closing workload ratio of every report week."""
     figures = _by_report_week(acwr, settings).agg(
-        total("load").alias("total_load"),
+        total_or_zero("load").alias("total_load"),
         rounded(F.avg("acwr"), 2).alias("avg_acwr"),
         rounded(last_known(F.col("acwr")), 2).alias("latest_acwr"),
     )
-    return fill_grid(report_weeks(subjects, settings).select(*WEEK), figures, WEEK, ["total_load"])
+    weeks = report_weeks(subjects, settings).select(*WEEK)
+    return fill_absent(weeks, figures, WEEK, ["total_load"])
 
 
 def week_category_grid(subjects: DataFrame, categorized: DataFrame, week_start: date) -> DataFrame:

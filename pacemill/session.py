@@ -19,9 +19,11 @@ SESSION_CONFIG = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Parsing JSON costs far more than reading it, so files are cut into small splits.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    # A stored table is a folder per day, which is too little to list for a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs here are many short queries that share most of their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",

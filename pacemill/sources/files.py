@@ -22,15 +22,6 @@ class Folder:
         entries = self._matching(pattern)
         return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
-    def size_up_to(self, limit: int) -> int:
-        """The bytes under this path, or ``limit`` if there are more; listing stops there."""
-        size = 0
-        if self._files.exists(self._path):
-            listing = self._files.listFiles(self._path, True)
-            while size < limit and listing.hasNext():
-                size += listing.next().getLen()
-        return min(size, limit)
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemill.session import scratch_folder
-from pacemill.sources.files import Folder
-from pacemill.sources.warehouse import Grain, Warehouse
+from pacemill.sources.warehouse import DEFAULT_GRAIN, Grain, Warehouse
 
 RAW_SCHEMA = "subject_id bigint, name string, raw string, loaded_at timestamp"
 RAW_TABLES = ("raw_exercise", "raw_steps", "raw_zone_minutes")
@@ -29,14 +28,6 @@ SCHEMAS = {
     "dag_edges": "src string, dst string",
     "dag_changes": "change_id bigint, file_path string",
 }
-JSON_TABLES = (*RAW_TABLES, "api_responses", "scan_jobs")
-
-# Spark cuts no file into splits below this size, though far less JSON keeps a core busy.
-SMALLEST_SPLIT_BYTES = 4 << 20
-JSON_BYTES_PER_TASK = 128 << 10
-
-# Raw data from this size on fills a Parquet partition per day.
-DAILY_PARTITIONS_FROM_BYTES = 4 << 30
 
 
 class Tables(Protocol):
@@ -49,41 +40,18 @@ class Inputs:
     """The input tables in one folder. A table is opened only when it is asked for.
 
     Args:
-        grain: How to partition tables built from these. By default it suits the size of the raw
-            tables; give ``day`` for a warehouse that will outgrow them.
+        grain: How to partition the dated tables that are built from these.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: Grain | None = None):
-        self.spark, self.folder, self._grain = spark, folder, grain
+    def __init__(self, spark: SparkSession, folder: str, grain: Grain = DEFAULT_GRAIN):
+        self.spark, self.folder, self.grain = spark, folder, grain
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        return self._spread(name, rows) if name in JSON_TABLES else rows
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def warehouse(self, root: str | None = None) -> Warehouse:
         """The warehouse at ``root``, by default a new one in the shared scratch space."""
-        root = root or scratch_folder(self.spark, "warehouse")
-        return Warehouse(self.spark, root, self._grain or self._grain_by_size())
-
-    def _grain_by_size(self) -> Grain:
-        size = sum(self._size(name, DAILY_PARTITIONS_FROM_BYTES) for name in RAW_TABLES)
-        return "day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month"
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
-    def _size(self, name: str, limit: int) -> int:
-        return Folder(self.spark, self._path(name)).size_up_to(limit)
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal a table with fewer splits than cores out to all of them, ahead of JSON parsing."""
-        cores = self.spark.sparkContext.defaultParallelism
-        enough = cores * SMALLEST_SPLIT_BYTES
-        size = self._size(name, enough)
-        tasks = min(cores, size // JSON_BYTES_PER_TASK)
-        if size == enough or tasks < 2:
-            return rows
-        return rows.repartition(tasks, F.col("_metadata.row_index"))
+        return Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"), self.grain)
 
 
 class Landed:

@@ -28,9 +28,10 @@ from pacemill.operators.joins import KeySet
 from pacemill.sources.files import Folder
 
 Grain = Literal["day", "month"]
+DEFAULT_GRAIN: Grain = "day"
 
 # A row group is read by one task, and JSON is slow to parse, so files are kept from growing long.
-ROWS_PER_FILE = {"day": 5_000_000, "month": 40_000}
+ROWS_PER_FILE = 5_000_000
 
 # How Spark names the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -71,7 +72,7 @@ class Warehouse:
         notes: Small JSON values that are committed with the tables, such as a stream's position.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = "day"):
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = DEFAULT_GRAIN):
         self.spark, self.root, self.grain = spark, root, grain
         self._versions = Folder(spark, f"{root}/_versions")
         latest = self._versions.last_name("*.json")
@@ -191,7 +192,7 @@ class Warehouse:
                 rows = rows.withColumn(column, month_of(table.date_column))
             # Rebalancing merges small dates into one task and splits a huge one over many.
             writer = rows.hint("rebalance", column).write.partitionBy(column)
-            writer.option("maxRecordsPerFile", ROWS_PER_FILE[table.grain]).parquet(path)
+            writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
             added = [f"{write}/{part}" for part in Folder(self.spark, path).names(f"{column}=*")]
         self._tables[name] = replace(table, folders=table.folders + added)
 

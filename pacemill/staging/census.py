@@ -1,74 +1,80 @@
-"""A census of the fields in stored payloads, to notice when the API changes."""
+"""A census of the fields in stored payloads, to notice when the API changes.
+
+Each payload is first reduced to its *skeleton*: the same text with every string value emptied and
+every number made 0. A skeleton is valid JSON exactly if its payload is, and has the same leaves.
+There are few distinct skeletons, and only those are walked.
+"""
 
 import json
+import re
 import sys
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
-TALLY_SCHEMA = (
-    "data_type string, field_path string, json_type string, rows bigint, first bigint, last bigint"
-)
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_SPACE = r"[ \t\n\r]*+"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_TOKEN = re.compile(rf'("{_CHARACTERS}"){_SPACE}:|""|true|false|null|[^ \t\n\r]')
 
+JSON_TYPES = {'""': "string", "0": "number", "true": "boolean", "false": "boolean", "null": "null"}
+_VALUE = {"{", "[", *JSON_TYPES}
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
 
+def _skeleton(raw: str) -> Column:
+    # A name stays, a value keeps its quotes, and a broken string leaves one quote and no more.
+    strings = rf'("{_CHARACTERS}"{_SPACE}:)|(")(?:{_CHARACTERS}(")|(?s:.*+))'
+    emptied = F.regexp_replace(raw, strings, "$1$2$3")
+    return F.regexp_replace(emptied, rf'\G((?:"{_CHARACTERS}"|[^"\d-]++)*+){_NUMBER}', "$1 0")
 
-def _leaves(decoder: json.JSONDecoder, text: str) -> frozenset[tuple[str, str]]:
-    """The path and JSON type of each leaf, at any depth; none unless the text is an object."""
-    try:
-        document = decoder.decode(text)
-    except (ValueError, RecursionError):
-        return frozenset()
-    leaves = set()
-    unvisited = list(document.items()) if isinstance(document, dict) else []
-    while unvisited:
-        path, value = unvisited.pop()
-        if isinstance(value, dict):
-            unvisited += [(f"{path}.{name}", child) for name, child in value.items()]
-        elif isinstance(value, list):
-            unvisited += [(f"{path}[]", child) for child in value]
-        else:
-            leaves.add((path, JSON_TYPES[type(value)]))
-    return frozenset(leaves)
 
+def _leaves(skeleton: str) -> list[tuple[str, str]]:
+    """The distinct paths and JSON types of the leaves; none unless the text is a valid object.
 
-def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count each batch by shape of payload. There are few shapes, so little leaves the task."""
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
-    for batch in batches:
-        numbers = {}
-        shape = [numbers.setdefault(_leaves(decoder, raw), len(numbers)) for raw in batch["raw"]]
-        shapes = list(numbers)
-        per_shape = batch.assign(shape=shape).groupby(["data_type", "shape"])["loaded"]
-        rows = [
-            (data_type, *leaf, *figures)
-            for (data_type, number), *figures in per_shape.agg(["size", "min", "max"]).itertuples()
-            for leaf in shapes[number]
-        ]
-        if rows:
-            yield pd.DataFrame(rows)
+    The open containers are kept on a list, so there is no limit to their depth.
+    """
+    leaves, containers, allowed, path = set(), [], {"{"}, ""
+    for token in _TOKEN.finditer(skeleton):
+        kind = "name" if token[1] else token[0]
+        if kind not in allowed:
+            return []
+        if kind == "name":
+            name = json.loads(token[1]).encode(errors="replace").decode()
+            path, allowed = containers[-1][1] + name, _VALUE
+        elif kind == "{":
+            containers.append(("}", f"{path}." if containers else ""))
+            allowed = {"name", "}"}
+        elif kind == "[":
+            path, allowed = f"{path}[]", {*_VALUE, "]"}
+            containers.append(("]", path))
+        elif kind == ",":
+            closer, path = containers[-1]
+            allowed = {"name"} if closer == "}" else _VALUE
+        else:
+            if kind in JSON_TYPES:
+                leaves.add((path, JSON_TYPES[kind]))
+            else:
+                containers.pop()
+            allowed = {",", containers[-1][0]} if containers else set()
+    return [] if containers else list(leaves)
 
 
 def field_census(raw: DataFrame) -> DataFrame:
-    """Per ``data_type``, field path and JSON type: how many rows have it, and when they landed.
-
-    Unknown nesting calls for recursion, which built-in expressions lack; hence the Python step.
-    """
+    """Per ``data_type``, field path and JSON type: how many rows have it, and when they landed."""
+    leaves = F.udf(_leaves, "array<struct<field_path: string, json_type: string>>")
+    first, last = "first_loaded_at", "last_loaded_at"
     return (
-        raw.select("data_type", "raw", F.unix_micros("loaded_at").alias("loaded"))
-        .mapInPandas(_tally, TALLY_SCHEMA)
-        .groupBy("data_type", "field_path", "json_type")
+        raw.dropna(subset="raw")
+        .groupBy("data_type", _skeleton("raw").alias("skeleton"))
         .agg(
-            F.sum("rows").alias("raw_rows"),
-            F.timestamp_micros(F.min("first")).alias("first_loaded_at"),
-            F.timestamp_micros(F.max("last")).alias("last_loaded_at"),
+            F.count("*").alias("rows"),
+            F.min("loaded_at").alias(first),
+            F.max("loaded_at").alias(last),
         )
+        .select("*", F.inline(leaves("skeleton")))
+        .groupBy("data_type", "field_path", "json_type")
+        .agg(F.sum("rows").alias("raw_rows"), F.min(first).alias(first), F.max(last).alias(last))
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacemill.functions.dates import in_history, whole_minutes
-from pacemill.functions.measures import TOLERANCE
 from pacemill.operators.dedup import best_per_key, newest_first
 from pacemill.settings import Settings
 from pacemill.sources.payloads import (
@@ -157,7 +156,7 @@ def classify(sessions: DataFrame, settings: Settings) -> DataFrame:
     is_walk = F.col("exercise_type") == "WALKING"
     category = (
         F.when(F.col("exercise_type") == "STRENGTH_TRAINING", "strength")
-        .when(is_walk & (intensity >= settings.power_walk_intensity - TOLERANCE), "power_walk")
+        .when(is_walk & (intensity >= settings.power_walk_intensity), "power_walk")
         .when(is_walk, "walk")
         .otherwise("other")
     )

@@ -12,7 +12,7 @@ from pacemill.marts.daily import DAY
 from pacemill.marts.workload import overload_alerts
 from pacemill.operators.joins import KeySet, union_all
 from pacemill.plans.refresh import refresh_changed
-from pacemill.quality.freshness import add_up, day_status, row_signals
+from pacemill.quality.freshness import add_up, judged, row_signals
 from pacemill.session import in_parallel
 from pacemill.settings import Settings
 from pacemill.sources.payloads import DATA_TYPES, DataType, read_fields
@@ -31,7 +31,7 @@ def update_day_status(warehouse: Warehouse, batch: MicroBatch) -> None:
     due = arrived.unionByName(warehouse.read_days(BATCH_SIGNALS, batch.new_days))
     days = KeySet(due.where(in_history(batch.settings)).select(*DAY), "activity_date")
     signals = add_up(days.inside(warehouse.read_days(BATCH_SIGNALS, days.days)))
-    warehouse.replace_keys(DAY_STATUS, signals.withColumn("status", day_status()), days)
+    warehouse.replace_keys(DAY_STATUS, judged(signals), days)
 
 
 def update_overload_alerts(warehouse: Warehouse, batch: MicroBatch) -> None:

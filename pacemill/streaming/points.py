@@ -1,6 +1,10 @@
 """Streams of step and zone points: passing each on once, and keeping daily totals."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +22,10 @@ from pacemill.staging.points import POINT_KEYS, candidates, is_counted
 from pacemill.streaming.runner import Feed, MicroBatch, start_stream
 
 UNIQUE_POINTS = "unique_points"
-POINT_COPIES = "point_copies"
 DAILY_TOTALS = "daily_totals"
+LIVE_TOTALS = "live_totals"
+# Where each table of totals keeps the copies that it has seen.
+COPIES = {DAILY_TOTALS: "point_copies", LIVE_TOTALS: "live_copies"}
 
 AMOUNT_FIELD = {STEPS: "steps", ZONE_MINUTES: "value"}
 POINT = ("subject_id", "start_text", "heart_rate_zone", "data_type", "activity_date")
@@ -36,10 +42,10 @@ def counted_copies(raw: Tables, settings: Settings, *fields: str) -> DataFrame:
     )
 
 
-def totals_per(points: DataFrame, day: Column | str) -> DataFrame:
+def _totals(points: DataFrame) -> DataFrame:
     """Each subject's ``total`` and number of ``points`` per ``measure`` and day."""
     measure = F.when(F.col("data_type") == STEPS.name, "steps").otherwise("load")
-    return points.groupBy(measure.alias("measure"), "subject_id", day).agg(
+    return points.groupBy(measure.alias("measure"), *DAY).agg(
         total("amount").alias("total"), F.count("*").alias("points")
     )
 
@@ -62,17 +68,17 @@ def append_new_points(warehouse: Warehouse, batch: MicroBatch) -> None:
     warehouse.append(UNIQUE_POINTS, points, "activity_date")
 
 
-def update_daily_totals(warehouse: Warehouse, batch: MicroBatch) -> None:
+def update_totals(table: str, warehouse: Warehouse, batch: MicroBatch) -> None:
     """Total the subjects' days that the batch touches again, from all copies seen so far.
 
     A later copy may displace an earlier one, so totals cannot simply be added to. A very late
     point takes the same path as a punctual one and backfills its day.
     """
-    arrived = warehouse.append(POINT_COPIES, _best(batch.rows, "raw", "amount"), "activity_date")
-    due = arrived.unionByName(warehouse.read_days(POINT_COPIES, batch.new_days))
+    arrived = warehouse.append(COPIES[table], _best(batch.rows, "raw", "amount"), "activity_date")
+    due = arrived.unionByName(warehouse.read_days(COPIES[table], batch.new_days))
     days = KeySet(due.where(in_history(batch.settings)).select(*DAY), "activity_date")
-    points = _best(days.inside(warehouse.read_days(POINT_COPIES, days.days)), "amount")
-    warehouse.replace_keys(DAILY_TOTALS, totals_per(points, "activity_date"), days)
+    points = _best(days.inside(warehouse.read_days(COPIES[table], days.days)), "amount")
+    warehouse.replace_keys(table, _totals(points), days)
 
 
 def stream_unique_points(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
@@ -82,7 +88,21 @@ def stream_unique_points(feed: Feed, warehouse: Warehouse, settings: Settings) -
     return start_stream(UNIQUE_POINTS, source, append_new_points, feed, warehouse, settings)
 
 
+def _stream_totals(
+    table: str, feed: Feed, warehouse: Warehouse, settings: Settings
+) -> StreamingQuery:
+    source = counted_copies(feed.raw_tables(warehouse.spark, AMOUNT_FIELD), settings, "raw")
+    return start_stream(table, source, partial(update_totals, table), feed, warehouse, settings)
+
+
 def stream_daily_totals(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``daily_totals`` equal to the daily steps and load of all points seen so far."""
-    source = counted_copies(feed.raw_tables(warehouse.spark, AMOUNT_FIELD), settings, "raw")
-    return start_stream(DAILY_TOTALS, source, update_daily_totals, feed, warehouse, settings)
+    return _stream_totals(DAILY_TOTALS, feed, warehouse, settings)
+
+
+def stream_live_totals(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
+    """Keep ``live_totals`` current: the daily totals, and also the day that is still running."""
+    day, today = timedelta(1), feed.today
+    ahead = replace(feed, today=today and (lambda: today() + day))
+    through_today = replace(settings, run_date=settings.run_date + day)
+    return _stream_totals(LIVE_TOTALS, ahead, warehouse, through_today)

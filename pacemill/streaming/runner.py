@@ -1,8 +1,8 @@
 """Reading landing folders as streams, and applying each micro-batch to a warehouse exactly once.
 
 Points arrive weeks late and devices report wrong years, so an event-time watermark would drop
-real data, and a state store without one would grow for ever. The streams that must be exact
-keep their state in date-partitioned tables instead, and a batch reads only the dates it touches.
+real data, and a state store without one would grow for ever. The streams keep their state in
+date-partitioned tables instead, and a batch reads only the dates it touches.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -85,8 +85,6 @@ def start_stream(
         latest = warehouse.reopen()
         done = latest.notes.get(note, {"batch": -1, "through": str(now.yesterday)})
         if number <= done["batch"]:
-            # Stateful operators save their state only if the batch is evaluated.
-            rows.write.format("noop").mode("append").save()
             return
         new_days = each_day(date.fromisoformat(done["through"]) + timedelta(1), now.yesterday)
         apply(latest, MicroBatch(rows, now, new_days))
