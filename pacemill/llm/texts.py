@@ -109,6 +109,11 @@ class Texts:
         return np.ndarray(len(self.data), f"{byte_order}u8", padded, strides=(1,))
 
 
+def in_word(data: np.ndarray) -> np.ndarray:
+    """For each byte, whether it is anything but a space or one of the five from tab to return."""
+    return (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4)
+
+
 @dataclass(frozen=True)
 class Words:
     """The runs of bytes between ASCII white space.
@@ -127,7 +132,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: Texts) -> "Words":
-        inside = (texts.data != ord(" ")) & (texts.data - np.uint8(ord("\t")) > 4)
+        inside = in_word(texts.data)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[texts.offsets] = False

@@ -2,8 +2,9 @@
 
 import hashlib
 import os
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,17 +12,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pacemill.llm.texts import Texts, number_distinct, offsets_of
+from pacemill.llm.texts import Texts, in_word, number_distinct, offsets_of
 
 # Slices of this size repeat most of their words, yet their ids take little memory.
-ENCODING_SLICE_BYTES = 4 << 20
+ENCODING_SLICE_BYTES = 2 << 20
 MAX_REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 4096
 
+_IDS = pa.large_list(pa.uint32())
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-# A text that a tokenizer must encode alike whole and word by word, to be run word by word.
-_PROBE = "It's one of the  few, in 1 000 \n words\t : a b é ́x . <s> end "
+# No combining mark begins with a lower byte than this.
+_FIRST_MARK_LEAD = 0xCC
+# A shortcut is taken only if the tokenizer encodes this text alike with and without it.
+_PROBE = " ".join(
+    [
+        "It's one of THE  few, in 1 000 \n words\t : a b Éß é ́x . no1 I'LL",
+        "".join(_LATIN_LETTERS[:100]),
+        *(f"a{mark} the{mark}{mark}s" for mark in string.punctuation),
+        "end ",
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -43,49 +54,95 @@ class Vocabulary:
         return f"{self.name}@{hashlib.sha256(self.definition.encode()).hexdigest()[:12]}"
 
 
+def _spaced_words(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """Texts cut before the space before each word, and where each text's words start."""
+    spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
+    is_cut = np.zeros(len(texts.data) + 1, bool)
+    is_cut[spaces] = ~np.isin(texts.data[spaces + 1], _SPACE_LEADS)
+    is_cut[texts.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return Texts(texts.data, cuts), np.searchsorted(cuts, texts.offsets)
+
+
+def _folded_words(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """The same without white space or capitals A to Z, and also cut where letters end."""
+    data, inside = texts.data.copy(), in_word(texts.data)
+    capital = (data[:-1] - np.uint8(ord("A")) < 26) & (data[1:] < _FIRST_MARK_LEAD)
+    data[:-1] += capital.view(np.uint8) * np.uint8(32)
+    letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
+    opens = np.ones(len(data) + 1, bool)
+    opens[1:-1] = ~inside[:-1] | (letter[:-1] & ~letter[1:] & (data[1:] < 0x80))
+    opens[texts.offsets] = True
+    opens, kept = opens[:-1] & inside, np.flatnonzero(inside)
+    cuts = np.append(np.flatnonzero(opens.take(kept)), len(kept))
+    return Texts(data.take(kept), cuts), np.searchsorted(kept.take(cuts[:-1]), texts.offsets)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    Most tokenizers never merge across the space before a word. Texts are then cut there, and a
-    task encodes each distinct word once. Any other tokenizer is given the texts uncut.
+    Most tokenizers never merge across words, so a task encodes each distinct word only once. If
+    the tokenizer also ignores case and spacing, words are folded first and fewer are distinct; and
+    a word of Latin letters goes straight to the tokenizer's model. A tokenizer that allows no
+    such shortcut is given the texts uncut.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._model = tokenizer.model
+        self._markers = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self._spellings: dict[int, str] = {}
+        self._can_cut = self._agrees(_spaced_words)
+        self._spellings = self._letter_spellings()
+        self._can_fold = self._agrees(_folded_words)
+        if not self._can_fold:
+            self._spellings = {}
         self._forget()
-        probe = Texts.of(pa.array([_PROBE]))
-        self._by_word = self._encode_by_word(probe).equals(self._encode_each(probe))
 
     def encode(self, texts: Texts) -> pa.LargeListArray:
         """For each text its ids, as unsigned 32-bit integers."""
-        return self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
+        if not self._can_cut:
+            return self._encode_each(texts.to_arrow())
+        data = texts.data.tobytes()
+        fold = self._can_fold and not any(marker in data for marker in self._markers)
+        words, offsets = _folded_words(texts) if fold else _spaced_words(texts)
+        return self._join(words, offsets)
+
+    def _agrees(self, cut: Callable[[Texts], tuple[Texts, np.ndarray]]) -> bool:
+        self._forget()
+        return self._join(*cut(Texts.of(pa.array([_PROBE])))).to_pylist() == [self._ids_of(_PROBE)]
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the tokenizer makes of each Latin letter before its model sees it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+        parts = {c: splitter.pre_tokenize_str(normalizer.normalize_str(c)) for c in _LATIN_LETTERS}
+        return {ord(letter): own[0][0] for letter, own in parts.items() if len(own) == 1}
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
-    def _encode_each(self, texts: Texts) -> pa.LargeListArray:
-        strings = [text.decode(errors="replace") for text in texts.to_arrow().to_pylist()]
-        calls = (strings[at : at + WORDS_PER_CALL] for at in range(0, len(strings), WORDS_PER_CALL))
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls
-        )
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
-
-    def _encode_by_word(self, texts: Texts) -> pa.LargeListArray:
-        spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[spaces] = ~np.isin(texts.data[spaces + 1], _SPACE_LEADS)
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        place, words = number_distinct(Texts(texts.data, cuts).to_arrow())
-        ids = self._recall(words).take(place)
-        offsets = offsets_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, texts.offsets)]
-        return pa.LargeListArray.from_arrays(offsets, ids.flatten())
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
+        spellings, tokenize = self._spellings, self._model.tokenize
+        is_plain = frozenset(map(chr, spellings)).issuperset
+        ids = [
+            [token.id for token in tokenize(text.translate(spellings))]
+            if text and is_plain(text)
+            else self._ids_of(text)
+            for text in (each.decode(errors="replace") for each in texts.to_numpy(False))
+        ]
+        return pa.array(ids, _IDS)
+
+    def _join(self, words: Texts, offsets: np.ndarray) -> pa.LargeListArray:
+        place, distinct = number_distinct(words.to_arrow())
+        ids = self._recall(distinct).take(place)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(offsets), ids.values)
 
     def _recall(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of distinct words, encoding only those that are not remembered."""
@@ -97,5 +154,5 @@ class Encoder:
         new = words.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(Texts.of(new))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
         return self._ids.take(place)
