@@ -27,7 +27,7 @@ from pacemill.llm.tokens import ENCODING_SLICE_BYTES, Encoder, Vocabulary
 TOKEN = np.dtype("<u4")
 WINDOWS_PER_BATCH = 256
 # One task merges the leftovers of this many.
-MERGE_FAN_IN = 64
+MERGE_FAN_IN = 4
 # A sequence's id holds its task above these bits, and its number within the task below.
 _TASK_SHIFT = 32
 _FIRST_MERGED = 1 << (_TASK_SHIFT - 1)
