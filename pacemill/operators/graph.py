@@ -1,23 +1,27 @@
 """Paths in a directed graph given as a table of ``src`` and ``dst``.
 
-Each pass extends the paths found so far by one join. While it is cheap, the edge table is also
-joined with itself into leaps of 2, 4, 8... edges, so a long chain takes a logarithmic number
-of passes. Around a hub that would pair all its parents with all its children, so there the
+Each pass extends the frontier by one join and stores only what is new. While it is cheap, the edge
+table is also joined with itself into leaps of 2, 4, 8... edges, so a long chain takes a logarithmic
+number of passes. Around a hub that would pair all its parents with all its children, so there the
 leaps stop growing. Cycles are allowed and paths have no length limit.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacemill.functions.measures import or_zero
+from pacemill.operators.joins import union_all
 from pacemill.session import in_parallel, materialize
 
 # Leaps are doubled only if that yields at most this many rows per edge of the graph.
 LEAP_BUDGET = 8
 
+# The rows of this many finished passes are bundled into one table, to keep plans short.
+PASSES_PER_BUNDLE = 16
+
 
 def _leaps(edges: DataFrame, within: Sequence[str]) -> Iterator[tuple[DataFrame, int]]:
     """For each pass, the pairs of nodes that are exactly ``stride`` edges apart, and the stride."""
@@ -51,22 +55,28 @@ def _extend(paths: DataFrame, leaps: DataFrame, stride: int, within: Sequence[st
 
 
 def _passes(
-    starts: DataFrame, edges: DataFrame, within: Sequence[str], best: Callable[[str], Column]
-) -> Iterator[tuple[DataFrame, int]]:
-    """The ``best`` hop counts among all walks of 1 to ``horizon`` edges, for growing horizons."""
-
-    def settle(paths: DataFrame) -> DataFrame:
-        return materialize(paths.groupBy(*starts.columns).agg(best("hops").alias("hops")))
+    found: DataFrame,
+    upcoming: Iterator[tuple[DataFrame, int]],
+    advance: Callable[[DataFrame, DataFrame, int], DataFrame],
+    news: Callable[[DataFrame, DataFrame], DataFrame],
+) -> Iterator[tuple[DataFrame, DataFrame, int]]:
+    """For growing horizons, in edges: what the pass added, all that is known, and the horizon.
 
-    upcoming = _leaps(edges, within)
-    found, horizon = _extend(starts.withColumn("hops", F.lit(0)), edges, 1, within), 1
+    Args:
+        found: What one edge leads to.
+        advance: Moves a frontier along some leaps of a stride.
+        news: Of what was found, the part that is not known.
+    """
+    known, passed, frontiers, horizon = found.limit(0), [], {}, 1
     while True:
-        paths, (leaps, stride) = in_parallel(
-            edges.sparkSession, [partial(settle, found), partial(next, upcoming)]
-        )
-        yield paths, horizon
-        frontier = paths.where(F.col("hops") > horizon - stride)
-        found = paths.unionByName(_extend(frontier, leaps, stride, within))
+        settle = partial(materialize, news(found, union_all([known, *passed, *frontiers.values()])))
+        fresh, (leaps, stride) = in_parallel(found.sparkSession, [settle, partial(next, upcoming)])
+        frontiers[horizon] = fresh
+        yield fresh, union_all([known, *passed, *frontiers.values()]), horizon
+        passed += [frontiers.pop(reach) for reach in list(frontiers) if reach <= horizon - stride]
+        if len(passed) >= PASSES_PER_BUNDLE:
+            known, passed = known.unionByName(materialize(union_all(passed).hint("rebalance"))), []
+        found = advance(union_all(frontiers.values()), leaps, stride)
         horizon += stride
 
 
@@ -78,10 +88,17 @@ def reachable(starts: DataFrame, edges: DataFrame, within: Sequence[str] = ()) -
         edges: Distinct edges. They are read in every pass, so they should be stored.
         within: Columns of both tables that split the graph into separate graphs.
     """
+
+    def unvisited(found: DataFrame, known: DataFrame) -> DataFrame:
+        nearest = found.groupBy(*starts.columns).agg(F.min("hops").alias("hops"))
+        return nearest.join(known, starts.columns, "left_anti")
+
+    advance = partial(_extend, within=within)
+    first = advance(starts.withColumn("hops", F.lit(0)), edges, 1)
     return next(
         paths
-        for paths, horizon in _passes(starts, edges, within, F.min)
-        if paths.where(F.col("hops") == horizon).isEmpty()
+        for fresh, paths, horizon in _passes(first, _leaps(edges, within), advance, unvisited)
+        if fresh.where(F.col("hops") == horizon).isEmpty()
     )
 
 
@@ -90,15 +107,20 @@ def depths(edges: DataFrame) -> DataFrame:
 
     It is null on or below a cycle, where paths can be made as long as one likes.
     """
-    passes = _passes(edges.select(F.col("src").alias("node")).distinct(), edges, (), F.max)
+
+    def longest(walks: DataFrame, *_: DataFrame) -> DataFrame:
+        return walks.groupBy("node").agg(F.max("hops").alias("hops"))
+
+    first = edges.select(F.col("dst").alias("node"), F.lit(1).alias("hops"))
+    passes = _passes(first, _leaps(edges, ()), partial(_extend, within=()), longest)
     open_before = None
     while True:
-        paths, horizon = next(passes)
+        deeper, walks, horizon = next(passes)
         # The nodes at the horizon get fewer with every pass, until only cycles feed them.
-        still_open = paths.where(F.col("hops") == horizon).count()
+        still_open = deeper.where(F.col("hops") == horizon).count()
         if still_open in (0, open_before):
             depth = F.when(F.col("hops") < horizon, F.col("hops"))
-            return paths.select("node", depth.alias("depth"))
+            return longest(walks).select("node", depth.alias("depth"))
         open_before = still_open
 
 
@@ -118,22 +140,18 @@ def descendant_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
     )
 
-    def upward(sets: DataFrame, leaps: DataFrame) -> DataFrame:
+    def upward(sets: DataFrame, leaps: DataFrame, *_: int) -> DataFrame:
         joined = sets.withColumnRenamed("node", "dst").join(leaps, "dst")
         return joined.select(F.col("src").alias("node"), "word", "bits")
 
-    def settle(sets: DataFrame) -> tuple[DataFrame, int]:
-        merged = materialize(sets.groupBy("node", "word").agg(F.bit_or("bits").alias("bits")))
-        return merged, merged.agg(or_zero(F.sum(F.bit_count("bits")))).first()[0]
+    def new_bits(found: DataFrame, known: DataFrame) -> DataFrame:
+        both = union_all([found, known.withColumnRenamed("bits", "known")])
+        bits = F.bit_or("bits").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("known"))))
+        return both.groupBy("node", "word").agg(bits.alias("bits")).where("bits != 0")
 
-    upcoming, found, known = _leaps(edges, ()), upward(own, edges), 0
-    while True:
-        (below, pairs), (leaps, _) = in_parallel(
-            edges.sparkSession, [partial(settle, found), partial(next, upcoming)]
-        )
-        if pairs == known:
-            break
-        found, known = below.unionByName(upward(below, leaps)), pairs
+    # Each bit is stored once, so a node's words can be counted without merging them.
+    passes = _passes(upward(own, edges), _leaps(edges, ()), upward, new_bits)
+    below = next(sets for fresh, sets, _ in passes if fresh.isEmpty())
 
     itself = F.when(F.col("word") == F.col("own_word"), F.col("bits").bitwiseAND(F.col("own_bit")))
     on_cycle = F.count_if(itself != 0)

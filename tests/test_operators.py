@@ -242,3 +242,19 @@ def test_a_long_chain_takes_few_passes_and_a_hub_is_never_multiplied_out(spark,
     sizes.clear()
     graph.reachable(starts, frame(spark, "src int, dst int", GRAPHS["hub"]))
     assert max(sizes) < len(GRAPHS["hub"])
+
+
+def test_a_pass_stores_only_what_is_new(spark, monkeypatch):
+    sizes = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    for name, value in (("materialize", counting), ("LEAP_BUDGET", 0), ("PASSES_PER_BUNDLE", 3)):
+        monkeypatch.setattr(graph, name, value)
+    chain = frame(spark, "src int, dst int", pairwise(range(6)))
+    paths = graph.reachable(frame(spark, "node int", [(0,)]), chain)
+    assert_rows(paths, [(n, n) for n in range(1, 6)])
+    assert sizes == [1, 1, 1, 1, 3, 1, 0]
