@@ -16,6 +16,7 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 from pyspark.sql import DataFrame, SparkSession
 
 from pacemill.ingest.jobs import backfill, pull_days
+from pacemill.ingest.live import LiveFetch
 from pacemill.ingest.pull import Pull
 from pacemill.ingest.raw_tables import inventory, load_files
 from pacemill.ingest.windows import ALL_TYPES, TYPE_NAMES, plan_runs
@@ -27,6 +28,7 @@ from pacemill.plans.daily import Folders, run_day
 from pacemill.plans.export import export_dashboard
 from pacemill.plans.publish import audited_publish, deploy_change
 from pacemill.plans.refresh import refresh_range
+from pacemill.plans.repair import repair_gaps
 from pacemill.quality import history, profile, rules
 from pacemill.quality.audits import AuditFailure, CustomAudit, custom_violations
 from pacemill.quality.freshness import check_freshness
@@ -35,6 +37,7 @@ from pacemill.settings import Settings
 from pacemill.sources.api import RateLimit
 from pacemill.sources.inputs import Inputs
 from pacemill.sources.payloads import DATA_TYPES
+from pacemill.sources.retention import superseded_folders
 from pacemill.sources.warehouse import DEFAULT_GRAIN, Grain, Warehouse
 from pacemill.streaming import monitors, points, runs, sessions
 from pacemill.streaming.runner import Feed
@@ -104,7 +107,7 @@ def _daily(call: Call) -> int:
     if call.args.transport:
         planned = plan_runs(call["subjects"], call.args.started_at, end=call.settings.run_date)
         work = call.inputs.warehouse(folders.work)
-        pull = Pull.live(planned, call.args.transport, call.rate_limit, work, call.settings)
+        pull = LiveFetch(work, planned, call.settings).finish(call.args.transport, call.rate_limit)
     return call.emit(run_day(call.inputs, folders, call.settings, pull))
 
 
@@ -126,6 +129,21 @@ def _ingest(call: Call) -> int:
     return call.emit(statuses, failed="status = 'failed'")
 
 
+def _repair(call: Call) -> int:
+    """Fetch the days that fail the freshness gate again, and refresh the marts."""
+    args, warehouse, settings = call.args, call.warehouse, call.settings
+
+    def fetch(planned: DataFrame) -> Pull:
+        return LiveFetch(warehouse, planned, settings).finish(args.transport, call.rate_limit)
+
+    return call.emit(repair_gaps(warehouse, call["subjects"], fetch, settings, args.started_at))
+
+
+def _superseded(call: Call) -> int:
+    """List the folders that a warehouse no longer refers to, with their sizes."""
+    return call.emit(superseded_folders(call.warehouse))
+
+
 def _replay(call: Call) -> int:
     """Apply the recorded runs and responses to the raw tables, resuming where it last stopped."""
     pull = Pull.recorded(call.inputs, call.settings)
@@ -294,6 +312,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--end", type=date.fromisoformat, help="exclusive; default: the run date")
     _add_api(command, required=True)
 
+    _add_api(add(_repair), required=True)
+    add(_superseded)
     add(_replay).add_argument("--days-per-step", type=int, default=31)
 
     command = add(_load)

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacemill.settings import Settings
@@ -73,6 +73,11 @@ def on_days(column: str, days: Collection[date | None]) -> Column:
     return dated | F.col(column).isNull() if None in days else dated
 
 
+def distinct_days(rows: DataFrame, column: str) -> list[date | None]:
+    """The dates that occur in ``column``. The calendar bounds them, however many rows there are."""
+    return [day for (day,) in rows.select(column).distinct().collect()]
+
+
 def each_day(first: date, last: date) -> list[date]:
     """The dates from ``first`` to ``last``, inclusive."""
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]

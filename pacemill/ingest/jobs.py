@@ -6,7 +6,8 @@ from itertools import islice
 
 from pyspark.sql import DataFrame
 
-from pacemill.functions.dates import on_days
+from pacemill.functions.dates import distinct_days, on_days
+from pacemill.ingest.live import LiveFetch
 from pacemill.ingest.pull import Pull
 from pacemill.ingest.raw_tables import seed_raw_tables
 from pacemill.ingest.replace import apply_pull, pending_windows
@@ -24,7 +25,7 @@ def ingest(warehouse: Warehouse, pull: Pull, seed: Tables | None = None) -> None
     Deleted and inserted rows and skipped days are logged, and kept in the ``ingest_log`` table.
 
     Args:
-        seed: Raw tables to start from if the warehouse has none yet.
+        seed: Raw tables whose new rows are taken in first; see :func:`seed_raw_tables`.
     """
     if seed is not None:
         copy = partial(seed_raw_tables, warehouse, seed, pull.settings)
@@ -44,8 +45,7 @@ def backfill(
 
     Returns the number of civil days that are still to do.
     """
-    pending = pending_windows(warehouse, pull).select("civil_day").distinct()
-    days = sorted(day for (day,) in pending.collect())
+    days = sorted(distinct_days(pending_windows(warehouse, pull), "civil_day"))
     steps = [days[at : at + days_per_step] for at in range(0, len(days), days_per_step)]
     remaining = len(days)
     # Even without any day, one step runs so that the raw tables exist.
@@ -56,6 +56,30 @@ def backfill(
     return remaining
 
 
+def ingest_live(
+    warehouse: Warehouse,
+    runs: DataFrame,
+    transport: Transport,
+    settings: Settings,
+    limit: RateLimit = RateLimit(),
+    max_steps: int | None = None,
+) -> Pull:
+    """Carry out ``runs`` through a transport, replacing days while the fetch goes on.
+
+    Every step's answers are committed, so a job that stops, or that uses up ``max_steps``, loses
+    no finished day and asks for none again. Replacing a day rewrites its partition for everybody,
+    so the raw tables follow after steps 1, 2, 4, 8 and so on, and at the end.
+    """
+    fetch, applied = LiveFetch(warehouse, runs, settings), None
+    for number in islice(fetch.steps(transport, limit), max_steps):
+        applied = None
+        if number.bit_count() == 1:
+            ingest(warehouse, applied := fetch.pull())
+    if applied is None:
+        ingest(warehouse, applied := fetch.pull())
+    return applied
+
+
 def pull_days(
     warehouse: Warehouse,
     subjects: DataFrame,
@@ -67,7 +91,7 @@ def pull_days(
     start: date | None = None,
     end: date | None = None,
     lookback_days: int | None = None,
-    limit: RateLimit | None = None,
+    limit: RateLimit = RateLimit(),
 ) -> DataFrame:
     """Fetch days from the API for all ``subjects``, replace them, and return each run's status.
 
@@ -78,6 +102,4 @@ def pull_days(
         ValueError: For an unknown data type or a lookback below one day, before any request.
     """
     runs = plan_runs(subjects, started_at, data_type, start, end, lookback_days)
-    pull = Pull.live(runs, transport, limit or RateLimit(), warehouse, settings)
-    backfill(warehouse, pull)
-    return pull.run_status()
+    return ingest_live(warehouse, runs, transport, settings, limit).run_status()

@@ -42,6 +42,7 @@ def requested_pages(windows: DataFrame, responses: DataFrame) -> DataFrame:
             ["tries", "wait_seconds", "points"],
         )
         .fillna({"ok": False})
+        .withColumn("is_loop", F.col("token").isNull())
         .drop("token", "next_token")
     )
 

@@ -10,16 +10,21 @@ from pacemill.functions.dates import local_date
 from pacemill.functions.measures import total
 from pacemill.ingest.pages import requested_pages, unnest_points
 from pacemill.ingest.windows import WINDOW, fetch_windows, is_valid_run
+from pacemill.operators.documents import text_leaves, with_document
 from pacemill.operators.joins import KeySet
 from pacemill.operators.series import fill_grid
 from pacemill.session import materialize
 from pacemill.settings import Settings
-from pacemill.sources.api import RateLimit, Transport, fetch_responses
+from pacemill.sources.api import FORBIDDEN, SERVER_ERRORS, THROTTLED
 from pacemill.sources.inputs import Tables
-from pacemill.sources.warehouse import Warehouse
 
-FORBIDDEN = 403
 RESPONSE_LOG = "api_responses"
+DETAIL_CHARACTERS = 500
+
+
+def first_start(runs: DataFrame) -> date:
+    """The UTC date on which the earliest run started."""
+    return runs.agg(F.min(local_date("started_at", "UTC"))).first()[0] or date.max
 
 
 class Pull:
@@ -39,29 +44,18 @@ class Pull:
         """Some runs against a log that holds others too, whose bodies are then not parsed."""
         return cls(runs, KeySet(runs.select("run_id")).inside(responses), settings)
 
-    @classmethod
-    def live(
-        cls,
-        runs: DataFrame,
-        transport: Transport,
-        limit: RateLimit,
-        warehouse: Warehouse,
-        settings: Settings,
-    ) -> "Pull":
-        """Call the API for ``runs`` and commit its answers. Logged windows are not asked again."""
-        wanted = fetch_windows(runs, settings)
-        days = [day for (day,) in wanted.select("civil_day").distinct().collect()]
-        if RESPONSE_LOG in warehouse:
-            logged = warehouse.read_days(RESPONSE_LOG, days).select(*WINDOW).distinct()
-            wanted = wanted.join(logged, list(WINDOW), "left_anti")
-        warehouse.append(RESPONSE_LOG, fetch_responses(wanted, transport, limit), "civil_day")
-        warehouse.commit()
-        return cls.replayed(runs, warehouse.read_days(RESPONSE_LOG, days), settings)
+    def answering(self, runs: DataFrame) -> "Pull":
+        """Other runs, each of whose windows is answered as this pull last loaded that day."""
+        day = ["subject_id", "data_type", "civil_day"]
+        last_run = F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id")
+        asked = fetch_windows(runs, self.settings).select(*day, F.col("run_id").alias("asking"))
+        answers = asked.join(self.loaded.groupBy(*day).agg(last_run), day)
+        responses = self.responses.join(answers, list(WINDOW)).withColumn("run_id", F.col("asking"))
+        return Pull(runs, materialize(responses.select(*self.responses.columns)), self.settings)
 
     @cached_property
     def first_start(self) -> date:
-        """The UTC date on which the earliest run started."""
-        return self.runs.agg(F.min(local_date("started_at", "UTC"))).first()[0] or date.max
+        return first_start(self.runs)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -110,6 +104,29 @@ class Pull:
         """One row per data point of the loaded ``windows``, repeats included."""
         return unnest_points(self.pages.join(windows, list(WINDOW), "left_semi"), self.responses)
 
+    def failures(self) -> DataFrame:
+        """Each skipped or failed window: the page on which it broke, why, and what the API said."""
+        status, response = F.col("status_code"), [*WINDOW, "response_id"]
+        reason = (
+            F.when(F.col("is_loop"), "token_loop")
+            .when(status.isNull(), "no_answer")
+            .when(status.between(200, 299), "invalid_body")
+            .when(status.isin(THROTTLED, *SERVER_ERRORS), "gave_up")
+            .otherwise("refused")
+        )
+        broken = self.outcomes.where("outcome IN ('skip', 'fail')").select(*WINDOW, "outcome")
+        pages = self.pages.where("NOT ok").join(broken, list(WINDOW))
+        answered = KeySet(pages.select(*response).dropna()).inside(self.responses)
+        said = with_document(answered, "body", text_leaves(["error.message"]), "said").select(
+            *response,
+            F.col("said.error.message").alias("api_message"),
+            F.substring("body", 1, DETAIL_CHARACTERS).alias("detail"),
+        )
+        page = ("subject_id", "outcome", "page_no", "response_id", "status_code")
+        return pages.join(said.distinct(), response, "left").select(
+            *WINDOW, *page, reason.alias("reason"), "api_message", "detail"
+        )
+
     def run_status(self) -> DataFrame:
         """One row per run: ``rejected``, ``failed`` or ``complete``, and what it did and cost."""
         outcome = F.col("outcome")

@@ -1,21 +1,31 @@
 """Named queries about ingest. Each takes a session and the folder of input tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemill.ingest import windows
-from pacemill.ingest.jobs import backfill, ingest
+from pacemill.ingest.gaps import backfill_runs, gap_windows
+from pacemill.ingest.jobs import backfill, ingest, ingest_live
+from pacemill.ingest.live import LiveFetch
 from pacemill.ingest.pages import requested_pages
 from pacemill.ingest.pull import Pull
-from pacemill.ingest.raw_tables import all_raw_rows
+from pacemill.ingest.raw_tables import all_raw_rows, seed_raw_tables
 from pacemill.ingest.replace import STAMP, STORED_DAY, replacement_counts
 from pacemill.ingest.windows import WINDOW
 from pacemill.operators.joins import union_all
-from pacemill.quality.freshness import missing_stretches
+from pacemill.operators.series import fill_grid
+from pacemill.quality.freshness import failing_days
 from pacemill.session import materialize
 from pacemill.settings import DEFAULTS, Settings
+from pacemill.sources.api import RateLimit
 from pacemill.sources.inputs import Inputs
 from pacemill.sources.payloads import read_shared_fields
+from pacemill.sources.recording import Unrecorded, recorded_transport
+
+# A recording is read as fast as the tasks can.
+NO_WAITS = RateLimit(requests_per_second=float("inf"), backs_off=False)
 
 
 def fetch_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,6 +48,11 @@ def fetch_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return pull.outcomes.select(*WINDOW, "outcome", "status_code", "points")
 
 
+def fetch_failures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every skipped or failed day: whose it was, where the fetch broke, and what the API said."""
+    return Pull.recorded(Inputs(spark, data_dir), settings).failures()
+
+
 def unnest_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The data points of all loaded days, each kept whole as JSON."""
     pull = Pull.recorded(Inputs(spark, data_dir), settings)
@@ -84,7 +99,9 @@ def ingest_pull(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def backfill_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ingest runs that would fetch every past day that fails the freshness gate."""
     inputs = Inputs(spark, data_dir)
-    return windows.backfill_runs(missing_stretches(inputs["subjects"], inputs, settings))
+    subjects = inputs["subjects"]
+    needed = gap_windows(failing_days(subjects, inputs, settings), subjects, settings)
+    return backfill_runs(needed, settings.run_start)
 
 
 def ingest_backfill_resume(
@@ -112,3 +129,41 @@ def ingest_backfill_resume(
             F.max("civil_date").alias("last_day"),
         )
     )
+
+
+def live_api_pull(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Send all runs through the live client, served by the recording, and list each outcome."""
+    inputs = Inputs(spark, data_dir)
+    fetch = LiveFetch(inputs.warehouse(), inputs["ingest_runs"], settings)
+    return fetch.finish(recorded_transport(inputs["api_responses"]), NO_WAITS).outcomes.select(
+        *WINDOW, "subject_id", "outcome", "status_code", "points", "requests", "wait_seconds"
+    )
+
+
+def live_ingest_resume(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, root: str | None = None
+) -> DataFrame:
+    """Ingest through the live client with a stop in mid-fetch, and account for every window."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse(root)
+    seed_raw_tables(warehouse, inputs, settings)
+    job = (inputs["ingest_runs"], recorded_transport(inputs["api_responses"]), settings)
+    # The first start stops after four windows a run. The second knows only what was committed.
+    first = ingest_live(warehouse, *job, replace(NO_WAITS, windows_per_step=4), max_steps=1)
+    second = ingest_live(warehouse.reopen(), *job, NO_WAITS)
+
+    starts = enumerate([first, second], 1)
+    logs = union_all(pull.responses.withColumn("start", F.lit(start)) for start, pull in starts)
+    was_served = ~F.col("error").eqNullSafe(Unrecorded.__name__)
+    is_final = ~F.col("state").isin("paging", "waiting")
+    served = logs.groupBy(*WINDOW).agg(
+        F.count_if(was_served & (F.col("start") == 2)).alias("requests"),
+        F.min(F.when(is_final, F.col("start"))).alias("finished_in"),
+    )
+    stored = all_raw_rows(warehouse.reopen(), settings).groupBy(*STORED_DAY)
+    counts = stored.agg(F.count("*").alias("day_rows")).withColumnRenamed("civil_date", "civil_day")
+    outcomes = second.outcomes.select(*WINDOW, "subject_id", "outcome")
+    accounted = fill_grid(outcomes, served, WINDOW, ["requests"])
+    return fill_grid(accounted, counts, counts.columns[:-1], ["day_rows"]).select(
+        *outcomes.columns, "requests", "day_rows", "finished_in"
+    )

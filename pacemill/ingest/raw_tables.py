@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacemill.functions.dates import local_date
+from pacemill.ingest.raw_index import index_rows
 from pacemill.operators.joins import union_all
 from pacemill.session import in_parallel
 from pacemill.settings import Settings
@@ -72,16 +73,32 @@ def append_raw(
 ) -> DataFrame:
     """Add rows to a raw table, creating it if needed, and return them as stored."""
     added = warehouse.append(kind.table, landed_rows(raw, kind, settings), "civil_date")
+    index_rows(warehouse, kind, added)
     note_changes(warehouse, kind, added)
     return added
 
 
 def seed_raw_tables(warehouse: Warehouse, source: Tables, settings: Settings) -> None:
-    """Start each raw table that the warehouse lacks as a copy of the one in ``source``."""
-    missing = [kind for kind in DATA_TYPES if kind.table not in warehouse]
-    if missing:
-        copies = [partial(append_raw, warehouse, k, source[k.table], settings) for k in missing]
-        in_parallel(warehouse.spark, copies)
+    """Copy the raw rows of ``source`` that landed after those copied before, in one commit.
+
+    A table that was started in some other way is left alone.
+    """
+    newest = warehouse.notes.setdefault("seeded_through", {})
+
+    def copy(kind: DataType) -> bool:
+        rows, exists = source[kind.table], kind.table in warehouse
+        if exists and kind.table not in newest:
+            return False
+        if newest.get(kind.table) is not None:
+            rows = rows.where(F.col("loaded_at") > F.timestamp_micros(F.lit(newest[kind.table])))
+        latest = rows.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+        if exists and latest is None:
+            return False
+        append_raw(warehouse, kind, rows, settings)
+        newest[kind.table] = latest
+        return True
+
+    if any(in_parallel(warehouse.spark, [partial(copy, kind) for kind in DATA_TYPES])):
         warehouse.commit()
 
 

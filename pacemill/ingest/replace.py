@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pacemill.functions.dates import local_date
 from pacemill.functions.measures import total_or_zero
 from pacemill.ingest.pull import Pull
+from pacemill.ingest.raw_index import index_rows
 from pacemill.ingest.raw_tables import fetched_rows, note_changes
 from pacemill.ingest.windows import WINDOW
 from pacemill.operators.joins import KeySet, union_all
@@ -133,6 +134,7 @@ def apply_pull(warehouse: Warehouse, pull: Pull, only: Column | None = None) ->
             return kind.rows_of(_surviving(replaced.join(kind.tagged(rows), STORED_DAY, "left")))
 
         warehouse.merge(kind.table, kind.rows_of(added), "civil_date", days, keep)
+        index_rows(warehouse, kind, kind.rows_of(fetched))
         note_changes(warehouse, kind, kind.rows_of(involved))
 
     writes = [partial(replace_days, kind) for kind in DATA_TYPES]

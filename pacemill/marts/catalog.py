@@ -136,6 +136,9 @@ MARTS: dict[str, Mart] = _by_name(
 # The marts that are computed straight from points, so that each day stands by itself.
 DAILY_MARTS = tuple(name for name, mart in MARTS.items() if mart.inputs[0] in VIEWS)
 
+# The date column of each mart that has one.
+DATED_MARTS = {name: mart.date_column for name, mart in MARTS.items() if mart.date_column}
+
 
 def with_dependants(names: Iterable[str]) -> list[str]:
     """The marts among ``names`` and all that are built on those tables, in build order."""

@@ -54,6 +54,21 @@ def _zone_names(spark: SparkSession) -> list[str]:
     return sorted(available_timezones() & {*in_java, *ZONE_ALIASES})
 
 
+def with_home_zone(rows: DataFrame, subjects: DataFrame, settings: Settings) -> DataFrame:
+    """Add each subject's ``zone_used``, the default if theirs is unknown, and its ``time_zone``.
+
+    The latter is the name under which Spark knows that zone.
+    """
+    names = ", ".join(f"'{name}'" for name in _zone_names(subjects.sparkSession))
+    homes = subjects.where(f"time_zone IN ({names})").select("subject_id", "time_zone")
+    return (
+        rows.join(homes, "subject_id", "left")
+        .fillna({"time_zone": settings.time_zone})
+        .withColumn("zone_used", F.col("time_zone"))
+        .replace(ZONE_ALIASES, subset="time_zone")
+    )
+
+
 def home_zone_days(subjects: DataFrame, raw_steps: DataFrame, settings: Settings) -> DataFrame:
     """Daily steps by each subject's own time zone, or by the default one if theirs is unknown.
 
@@ -68,13 +83,8 @@ def home_zone_days(subjects: DataFrame, raw_steps: DataFrame, settings: Settings
         .groupBy("subject_id", F.timestamp_seconds(quarter).alias("quarter"))
         .agg(total("steps").alias("steps"))
     )
-    names = ", ".join(f"'{name}'" for name in _zone_names(subjects.sparkSession))
-    homes = subjects.where(f"time_zone IN ({names})").select("subject_id", "time_zone")
     return (
-        quarters.join(homes, "subject_id", "left")
-        .fillna({"time_zone": settings.time_zone})
-        .withColumn("zone_used", F.col("time_zone"))
-        .replace(ZONE_ALIASES, subset="time_zone")
+        with_home_zone(quarters, subjects, settings)
         .withColumn("activity_date", local_date("quarter", F.col("time_zone")))
         .where(in_history(settings))
         .groupBy(*DAY, "zone_used")

@@ -1,13 +1,15 @@
 """Building stored marts over the whole history."""
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemill.marts.catalog import MARTS, Models
+from pacemill.functions.dates import on_days
+from pacemill.marts.catalog import DATED_MARTS, MARTS, Models
 from pacemill.operators.joins import union_all
 from pacemill.quality.audits import audit_results, mart_violations
 from pacemill.session import in_parallel
@@ -48,10 +50,27 @@ def write_marts(
         pending = [name for name in pending if MARTS[name].inputs not in ready]
 
 
-def record_audits(warehouse: Warehouse) -> DataFrame:
-    """Audit the ten stored marts, store the findings and return the violations."""
-    warehouse.write(AUDIT_VIOLATIONS, mart_violations(warehouse).hint("rebalance"))
+def commit_audited(warehouse: Warehouse) -> DataFrame:
+    """Audit the ten stored marts, commit them with the findings and return the violations.
+
+    Partitions that have not changed since the last call keep their findings and are not read.
+    """
+    audited = warehouse.reopen(at=warehouse.notes.get("audited_version", 0))
+    changed = {name: warehouse.changed_days(name, audited) for name in DATED_MARTS}
+    readers = [partial(warehouse.read_days, name, days) for name, days in changed.items()]
+    due = dict(zip(changed, in_parallel(warehouse.spark, readers)))
+    violations = mart_violations(ChainMap(due, warehouse))
+    if AUDIT_VIOLATIONS in audited:
+        still_holds = [
+            (F.col("mart") == name) & ~on_days("period_start", days).eqNullSafe(True)
+            for name, days in changed.items()
+        ]
+        standing = audited[AUDIT_VIOLATIONS].where(reduce(or_, still_holds))
+        violations = violations.unionByName(standing)
+    warehouse.write(AUDIT_VIOLATIONS, violations.hint("rebalance"))
     warehouse.write(AUDIT_RESULTS, audit_results(warehouse[AUDIT_VIOLATIONS]))
+    warehouse.notes["audited_version"] = warehouse.version + 1
+    warehouse.commit()
     return warehouse[AUDIT_VIOLATIONS]
 
 
@@ -61,8 +80,7 @@ def build_marts(warehouse: Warehouse, source: Tables, settings: Settings) -> Non
     Audit results are recorded but remove no rows; publishing decides what becomes visible.
     """
     write_marts(warehouse, source, settings)
-    record_audits(warehouse)
-    warehouse.commit()
+    commit_audited(warehouse)
 
 
 def mart_amounts(marts: Tables, names: Iterable[str]) -> DataFrame:

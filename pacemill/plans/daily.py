@@ -1,6 +1,7 @@
 """The daily job: ingest, freshness gate, marts, audits, publishing, quality scan and export."""
 
 from dataclasses import astuple, dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pacemill.ingest.jobs import ingest
 from pacemill.ingest.pull import Pull
-from pacemill.plans.build import record_audits
+from pacemill.plans.build import commit_audited
 from pacemill.plans.export import export_dashboard
 from pacemill.plans.publish import publish_subjects
 from pacemill.plans.refresh import sync_marts
@@ -17,7 +18,7 @@ from pacemill.quality.freshness import check_freshness
 from pacemill.quality.rules import ruleset, scan, scorecard
 from pacemill.session import in_parallel
 from pacemill.settings import Settings
-from pacemill.sources.inputs import Inputs, Tables
+from pacemill.sources.inputs import Inputs, Landed, Tables
 
 BUILD_HISTORY = "build_history"
 
@@ -42,27 +43,32 @@ class Folders:
 
 
 def run_day(
-    inputs: Inputs, folders: Folders, settings: Settings, pull: Pull | None = None
+    inputs: Inputs,
+    folders: Folders,
+    settings: Settings,
+    pull: Pull | None = None,
+    arrived_before: datetime | None = None,
 ) -> DataFrame:
     """Run the day of ``settings.run_date`` for every subject, and return how it went for each.
 
     A subject whose ingest failed, whose day is stale or whose marts break an audit is held back
     alone. Quality rules never hold anybody back. Each stage commits as a whole and can be
-    repeated, so after a stop the job is simply run again. From the second day on, only the
-    subjects' days that changed are recomputed.
+    repeated, so after a stop the job is simply run again. From the second day on, raw rows that
+    have landed since are appended, and only the days that changed are recomputed and published.
 
     Args:
         pull: What to ingest; by default the runs and responses recorded in ``inputs``.
+        arrived_before: Leave raw rows and runs from this instant on to a later day.
     """
     work, published, report = map(inputs.warehouse, astuple(folders))
     subjects = inputs["subjects"]
-    pull = pull or Pull.recorded(inputs, settings)
+    arrived = Landed(inputs, before=arrived_before)
+    pull = pull or Pull.recorded(arrived, settings)
 
-    ingest(work, pull, seed=inputs)
+    ingest(work, pull, seed=arrived)
     gate = check_freshness(subjects, work, settings)
     sync_marts(work, settings, subjects)
-    violations = record_audits(work)
-    work.commit()
+    violations = commit_audited(work)
 
     statuses = history.record(work, BUILD_HISTORY, _statuses(gate, pull, violations), settings)
     approved = statuses.where(F.col("status") == "published").select("subject_id")

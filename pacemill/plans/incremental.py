@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacemill.functions.dates import each_day, monday_of, month_of
+from pacemill.functions.dates import monday_of, month_of
 from pacemill.marts.catalog import MARTS
 from pacemill.marts.daily import DAY
 from pacemill.marts.workload import CHRONIC_DAYS, observed_days, rolling_ratio
+from pacemill.operators.diff import symmetric_difference
 from pacemill.operators.joins import KeySet, union_all
+from pacemill.session import materialize
 from pacemill.settings import Settings
 from pacemill.sources.warehouse import Warehouse
 
@@ -32,11 +34,22 @@ def update_rollup(
     warehouse.replace_keys(name, mart.define(periods.inside(daily.select("*", period))), periods)
 
 
-def _earliest_affected(touched: DataFrame, stored: DataFrame, synced: list[DataFrame]) -> DataFrame:
-    """The day ``since`` which each touched subject's ratio may differ.
+def replace_changed(
+    warehouse: Warehouse, name: str, date_column: str, old: DataFrame, new: DataFrame
+) -> None:
+    """Swap a stored table's ``old`` rows for ``new`` ones, writing only the dates that differ."""
+    new = materialize(new)
+    keys = KeySet(symmetric_difference(old, new).select("subject_id", date_column), date_column)
+    warehouse.replace_keys(name, keys.inside(new), keys)
+
+
+def _affected_spans(touched: DataFrame, stored: DataFrame, synced: list[DataFrame]) -> DataFrame:
+    """The days ``since`` and ``until`` which each touched subject's ratio may differ.
 
-    That is their first touched day, or the day after the old or the new end of their calendar if
-    it grew or shrank across a gap.
+    The span starts on their first touched day, or on the day after the old or the new end of
+    their calendar if it grew or shrank across a gap. It ends 27 days after their last touched day
+    or, since the warm-up moves with it, after their old or new first day. ``closing`` is the last
+    day of the span that their calendar now has.
     """
     day = F.col("activity_date")
     calendars = union_all(
@@ -47,35 +60,35 @@ def _earliest_affected(touched: DataFrame, stored: DataFrame, synced: list[DataF
     )
     own = KeySet(touched.select("subject_id")).inside(calendars)
     since = F.least(F.min(day), F.max("stored") + 1, F.max("synced") + 1)
-    return union_all([touched, own]).groupBy("subject_id").agg(since.alias("since"))
+    until = F.greatest(F.max(day), F.min("stored"), F.min("synced")) + (CHRONIC_DAYS - 1)
+    closing = F.when(until < F.max("synced"), until).otherwise(F.max("synced"))
+    span = (since.alias("since"), until.alias("until"), closing.alias("closing"))
+    return union_all([touched, own]).groupBy("subject_id").agg(*span)
 
 
 def update_acwr(warehouse: Warehouse, name: str, touched: DataFrame, settings: Settings) -> None:
-    """Recompute the stored ratio from each subject's earliest affected day on.
+    """Recompute the stored ratio over each subject's affected days, and write what differs.
 
-    The 27 stored rows before that day supply the lead-in of the rolling means.
+    The 27 stored rows before those days supply the lead-in of the rolling means.
     """
     stored, synced = warehouse[name], [warehouse[mart] for mart in MARTS[name].inputs]
-    affected = KeySet(_earliest_affected(touched, stored, synced), "since")
+    affected = KeySet(_affected_spans(touched, stored, synced), "since")
     if not affected:
         return
     first, day, since = min(affected.days), F.col("activity_date"), F.col("since")
+    last = affected.rows.agg(F.max("until")).first()[0]
 
-    def with_start(rows: DataFrame, how: str = "inner") -> DataFrame:
-        return affected.join(rows, ["subject_id"], how)
+    def within(rows: DataFrame, start: Column = since, end: Column = F.col("until")) -> DataFrame:
+        near = rows.where(day.between(first - timedelta(CHRONIC_DAYS), last))
+        spans = affected.join(near, ["subject_id"], "inner")
+        return spans.where(day.between(start, end)).select(*rows.columns)
 
-    def from_start(rows: DataFrame) -> DataFrame:
-        return with_start(rows.where(day >= first)).where(day >= since).drop("since")
-
-    def before_start(rows: DataFrame) -> DataFrame:
-        return with_start(rows, "left").where(since.isNull() | (day < since)).drop("since")
-
-    lead_in = with_start(stored.where(day > first - timedelta(CHRONIC_DAYS))).where(
-        F.datediff(since, day).between(1, CHRONIC_DAYS - 1)
-    )
-    loads = lead_in.select(*DAY, "load").unionByName(observed_days(*map(from_start, synced)))
-    days = each_day(first, settings.yesterday)
-    warehouse.merge(name, from_start(rolling_ratio(loads)), "activity_date", days, before_start)
+    lead_in = within(stored, since - (CHRONIC_DAYS - 1), since - 1).select(*DAY, "load")
+    # Rest days at the end of a span count too, if the calendar goes on beyond it.
+    ends = affected.rows.where("closing >= since").select("subject_id", "closing").toDF(*DAY)
+    load_daily, *others = map(within, synced)
+    loads = lead_in.unionByName(observed_days(union_all([load_daily, ends]), *others))
+    replace_changed(warehouse, name, "activity_date", within(stored), within(rolling_ratio(loads)))
 
 
 def update_subjects(
@@ -85,8 +98,8 @@ def update_subjects(
     mart, subjects = MARTS[name], KeySet(touched.select("subject_id"))
     if subjects:
         own = {used: subjects.inside(warehouse[used]) for used in mart.inputs}
-        rows = mart.build(own, settings).unionByName(subjects.outside(warehouse[name]))
-        warehouse.write(name, rows, mart.date_column)
+        old, new = subjects.inside(warehouse[name]), mart.build(own, settings)
+        replace_changed(warehouse, name, mart.date_column, old, new)
 
 
 # How to update each mart in place. These marts read nothing but daily marts.

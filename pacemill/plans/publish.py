@@ -6,17 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemill.marts.catalog import MARTS, VIEWS, with_dependants
+from pacemill.marts.catalog import DATED_MARTS, MARTS, VIEWS, with_dependants
 from pacemill.operators.diff import symmetric_difference
 from pacemill.operators.joins import KeySet, union_all
 from pacemill.operators.series import fill_grid
 from pacemill.plans.build import AUDIT_VIOLATIONS, write_marts
 from pacemill.quality.audits import AuditFailure, empty_ranges, mart_violations
-from pacemill.session import in_parallel
+from pacemill.session import in_parallel, materialize
 from pacemill.settings import Settings
 from pacemill.sources.inputs import Tables
 from pacemill.sources.warehouse import Warehouse
 
+# The days of each mart on which subjects who were held back have unpublished changes.
+WITHHELD = "withheld_days"
+
 
 def audit_candidate(candidate: Warehouse, subjects: DataFrame, start: date, end: date) -> DataFrame:
     """Run the blocking audits, commit the violations beside the candidate and judge each subject.
@@ -51,20 +54,59 @@ def audit_candidate(candidate: Warehouse, subjects: DataFrame, start: date, end:
     return verdicts.fillna({"range_empty": False, "published": True})
 
 
+def _unpublished(candidate: Warehouse, published: Warehouse) -> DataFrame:
+    """Each ``mart``, subject and ``day`` on which the candidate may differ from what is published.
+
+    If the last publishing came from this candidate, these are what it withheld and what has
+    changed since. Otherwise the marts are compared whole.
+    """
+    last = published.notes.get("published_from", {})
+    follows = (last.get("root"), last.get("as")) == (candidate.root, published.version)
+    earlier = candidate.reopen(at=last["version"]) if follows else None
+
+    def differences(name: str) -> DataFrame:
+        if name not in published:
+            rows = candidate[name]
+        elif earlier:
+            days = candidate.changed_days(name, earlier)
+            both = (side.read_days(name, days) for side in (candidate, published))
+            rows = symmetric_difference(*both)
+        else:
+            rows = symmetric_difference(candidate[name], published[name])
+        day = F.col(DATED_MARTS[name]).alias("day")
+        return rows.select(F.lit(name).alias("mart"), "subject_id", day)
+
+    found = in_parallel(published.spark, [partial(differences, name) for name in DATED_MARTS])
+    return union_all([*found, *([published[WITHHELD]] if follows else [])]).distinct()
+
+
 def publish_subjects(candidate: Warehouse, published: Warehouse, subjects: DataFrame) -> None:
-    """Swap in the candidate's rows of ``subjects`` in all ten marts, with a single commit.
+    """Swap in the committed candidate's rows of ``subjects`` in all ten marts, in one commit.
 
-    Everyone else keeps the rows that they had.
+    Everyone else keeps the rows that they had. Only dates on which something differs are written.
     """
     approved = KeySet(subjects.select("subject_id"))
+    unpublished = materialize(_unpublished(candidate, published))
+    due = approved.inside(unpublished).select("mart", "day").distinct().collect()
 
     def swap(name: str) -> None:
-        rows = approved.inside(candidate[name])
-        if name in published:
-            rows = rows.unionByName(approved.outside(published[name]))
-        published.write(name, rows, MARTS[name].date_column)
+        column, days = MARTS[name].date_column, [day for mart, day in due if mart == name]
 
-    in_parallel(published.spark, [partial(swap, name) for name in MARTS])
+        def read(side: Warehouse) -> DataFrame:
+            return side.read_days(name, days) if column else side[name]
+
+        rows = approved.inside(read(candidate))
+        if name in published:
+            rows = rows.unionByName(approved.outside(read(published)))
+        if not column or name not in published:
+            published.write(name, rows, column)
+        elif days:
+            published.replace_dates(name, rows, column, days)
+
+    withhold = partial(published.write, WITHHELD, approved.outside(unpublished))
+    in_parallel(published.spark, [withhold, *(partial(swap, name) for name in MARTS)])
+    source = {"root": candidate.root, "version": candidate.version, "as": published.version + 1}
+    published.notes["published_from"] = source
     published.commit()
 
 

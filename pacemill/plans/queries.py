@@ -4,7 +4,7 @@ Each takes a session and the folder of input tables. Those about refreshing star
 as they stood at ``settings.week_cutoff`` and then take in the rows that have landed since.
 """
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemill.functions.measures import total, total_or_zero
+from pacemill.ingest.pull import Pull
+from pacemill.ingest.raw_tables import seed_raw_tables
 from pacemill.marts.catalog import DAILY_MARTS, MARTS
 from pacemill.marts.daily import DAY
 from pacemill.marts.strength import WEEK
+from pacemill.marts.workload import daily_overview
 from pacemill.operators.diff import changes
 from pacemill.operators.joins import union_all
 from pacemill.operators.series import constant_rows, fill_absent, fill_grid
@@ -22,11 +25,13 @@ from pacemill.plans import build, publish
 from pacemill.plans.build import mart_amounts, write_marts
 from pacemill.plans.daily import Folders, run_day
 from pacemill.plans.export import export_dashboard
-from pacemill.plans.refresh import refresh_changed, refresh_range
+from pacemill.plans.refresh import refresh_changed, refresh_range, sync_marts
+from pacemill.plans.repair import repair_gaps
 from pacemill.reports.pages import PAGES
 from pacemill.session import in_parallel, scratch_folder
 from pacemill.settings import DEFAULTS, Settings
 from pacemill.sources.inputs import Inputs, Landed, Tables
+from pacemill.sources.retention import superseded_folders
 from pacemill.sources.warehouse import Warehouse
 
 
@@ -66,6 +71,56 @@ def daily_build(
     return run_day(Inputs(spark, data_dir), folders, settings)
 
 
+def _two_days(inputs: Inputs, folders: Folders, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Run yesterday's job on what had arrived by midnight, and then today's on the same folders."""
+    yesterday = replace(settings, run_date=settings.yesterday)
+    first = run_day(inputs, folders, yesterday, arrived_before=settings.run_start)
+    return first, run_day(inputs, folders, settings)
+
+
+def daily_build_second_day(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, root: str | None = None
+) -> DataFrame:
+    """Run two days in a row, the second incrementally, and give both statuses and the export."""
+    inputs, folders = Inputs(spark, data_dir), Folders.under(root or scratch_folder(spark, "daily"))
+    first, second = _two_days(inputs, folders, settings)
+    report = inputs.warehouse(folders.report)
+    days = daily_overview(report["acwr_daily"], report["steps_daily"], report["exercise_daily"])
+    statuses = first.select("subject_id", F.col("status").alias("first_status")).join(
+        second.select("subject_id", F.col("status").alias("second_status"), "quality_score"),
+        "subject_id",
+    )
+    figures = (*days.columns[len(DAY) :], "current_streak_weeks", "quality_score")
+    return (
+        statuses.join(report["strength_streak"], "subject_id", "left")
+        .join(days, "subject_id", "left")
+        .select(*DAY, "first_status", "second_status", *figures)
+    )
+
+
+def superseded_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The folders that nothing refers to after two daily runs, with their sizes."""
+    inputs, folders = Inputs(spark, data_dir), Folders.under(scratch_folder(spark, "daily"))
+    _two_days(inputs, folders, settings)
+    return union_all(
+        superseded_folders(inputs.warehouse(root)).select(F.lit(name).alias("warehouse"), "*")
+        for name, root in asdict(folders).items()
+    )
+
+
+def backfill_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fetch the days that an outage since the cutoff left missing, and report on each."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, subjects = inputs.warehouse(), inputs["subjects"]
+    seed_raw_tables(warehouse, Landed(inputs, before=settings.week_cutoff), settings)
+    sync_marts(warehouse, settings, subjects)
+    warehouse.commit()
+    fetch = Pull.recorded(inputs, settings).answering
+    return repair_gaps(warehouse, subjects, fetch, settings, settings.run_start)
+
+
 def build_marts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, root: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Bringing stored marts up to date without rebuilding what has not changed."""
 
+from collections import ChainMap
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
@@ -8,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pacemill.functions.dates import each_day, in_history, on_days
+from pacemill.ingest.raw_index import rows_near, session_days, session_versions
 from pacemill.ingest.raw_tables import change_columns, changes_table
 from pacemill.marts.catalog import DAILY_MARTS, MARTS, Models, with_dependants
 from pacemill.marts.daily import DAY
@@ -45,7 +47,7 @@ def refresh_range(
     warehouse.commit()
 
 
-def touched_days(raw: DataFrame, changed: DataFrame, kind: DataType, settings: Settings) -> KeySet:
+def touched_days(raw: Tables, changed: DataFrame, kind: DataType, settings: Settings) -> KeySet:
     """The subjects' days whose figures may differ now that ``changed`` rows came or went.
 
     Any version of a changed session may have won before or may win now, so all their days count.
@@ -53,17 +55,18 @@ def touched_days(raw: DataFrame, changed: DataFrame, kind: DataType, settings: S
     columns = change_columns(kind)
     points = read_fields(changed, kind, settings, *columns).select(*columns)
     if kind is EXERCISE:
-        versions = read_fields(raw, kind, settings, *columns).select(*columns)
-        points = points.unionByName(KeySet(points.select(*SESSION)).inside(versions))
+        sessions = KeySet(points.select(*SESSION))
+        points = points.unionByName(sessions.inside(session_days(raw, settings)))
     return KeySet(points.where(in_history(settings)).select(*DAY), "activity_date")
 
 
-def rows_behind(days: KeySet, raw: DataFrame, kind: DataType, settings: Settings) -> DataFrame:
+def rows_behind(days: KeySet, raw: Tables, kind: DataType, settings: Settings) -> DataFrame:
     """The raw rows that decide ``days``: their points, and every version of their sessions."""
-    indexed = read_fields(raw, kind, settings, *change_columns(kind))
     if kind is EXERCISE:
-        return KeySet(days.inside(indexed).select(*SESSION)).inside(indexed)
-    return days.inside(indexed)
+        sessions = KeySet(days.inside(session_days(raw, settings)).select(*SESSION))
+        return session_versions(raw, sessions, settings)
+    near = rows_near(raw, kind, days.days)
+    return days.inside(read_fields(near, kind, settings, *change_columns(kind)))
 
 
 def refresh_changed(
@@ -72,6 +75,7 @@ def refresh_changed(
     changed: Tables,
     settings: Settings,
     names: Collection[str] = tuple(MARTS),
+    others: Tables | None = None,
 ) -> DataFrame:
     """Carry added and removed raw rows into the named marts, however old. The caller commits.
 
@@ -79,17 +83,18 @@ def refresh_changed(
     by their entry in ``UPDATES``; one without an entry is rebuilt from the marts that it reads.
 
     Args:
-        raw: The raw tables as they are now, and ``subjects`` if the streak mart is named.
+        raw: The raw tables as they are now.
         changed: The rows that were added to or removed from each raw table.
         names: The marts to keep current, with all the marts that they read.
+        others: Holds ``subjects`` for the streak mart, unless ``raw`` does.
 
     Returns:
         The subjects' days that were recomputed.
     """
 
     def refresh_days(kind: DataType) -> DataFrame:
-        days = touched_days(raw[kind.table], changed[kind.table], kind, settings)
-        deciding = {kind.table: rows_behind(days, raw[kind.table], kind, settings)}
+        days = touched_days(raw, changed[kind.table], kind, settings)
+        deciding = {kind.table: rows_behind(days, raw, kind, settings)}
         marts = Models(deciding, settings).together(_daily_marts_of(kind, names))
         merges = [
             partial(warehouse.replace_keys, name, days.inside(rows), days)
@@ -108,7 +113,8 @@ def refresh_changed(
     derived = [name for name in names if name not in DAILY_MARTS]
     in_place = [name for name in derived if name in UPDATES and name in warehouse]
     in_parallel(warehouse.spark, [partial(update, name) for name in in_place])
-    write_marts(warehouse, raw, settings, [name for name in derived if name not in in_place])
+    rebuilt = [name for name in derived if name not in in_place]
+    write_marts(warehouse, others or raw, settings, rebuilt)
     return union_all(touched)
 
 
@@ -127,21 +133,21 @@ def sync_marts(
     Args:
         subjects: Needed only for the streak mart.
     """
-    source = {"subjects": subjects, **{kind.table: warehouse[kind.table] for kind in DATA_TYPES}}
+    source = ChainMap({"subjects": subjects}, warehouse)
     definitions = repr((list(names), replace(settings, run_date=date.min)))
     through = date.fromisoformat(warehouse.notes.get("marts_through", str(date.max)))
 
     def due(kind: DataType) -> DataFrame:
-        is_new = on_days("activity_date", each_day(through, settings.yesterday)[1:])
-        new_days = source[kind.table].where(is_new).select(*change_columns(kind))
-        return warehouse[changes_table(kind)].unionByName(new_days)
+        new_days = each_day(through, settings.yesterday)[1:]
+        rows = rows_near(warehouse, kind, new_days).where(on_days("activity_date", new_days))
+        return warehouse[changes_table(kind)].unionByName(rows.select(*change_columns(kind)))
 
     if warehouse.notes.get("mart_definitions") == definitions and through <= settings.yesterday:
         changed = {kind.table: due(kind) for kind in DATA_TYPES}
-        refresh_changed(warehouse, source, changed, settings, names)
+        refresh_changed(warehouse, warehouse, changed, settings, names, source)
     else:
         write_marts(warehouse, source, settings, names)
     for kind in DATA_TYPES:
-        layout = source[kind.table].select(*change_columns(kind)).schema
+        layout = warehouse.read_days(kind.table, []).select(*change_columns(kind)).schema
         warehouse.clear(changes_table(kind), layout)
     warehouse.notes.update(mart_definitions=definitions, marts_through=str(settings.yesterday))

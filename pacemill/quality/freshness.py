@@ -13,13 +13,21 @@ from pyspark.sql import functions as F
 
 from pacemill.functions.dates import in_history, local_date
 from pacemill.functions.measures import exact_total, or_zero
+from pacemill.ingest.raw_index import rows_near
 from pacemill.marts.daily import DAY
 from pacemill.operators.joins import union_all
 from pacemill.operators.series import date_spine, fill_grid, find_runs
 from pacemill.session import materialize
 from pacemill.settings import Settings
-from pacemill.sources.inputs import RAW_TABLES, Tables
-from pacemill.sources.payloads import EXERCISE, STEPS, ZONE_MINUTES, may_start_between, read_fields
+from pacemill.sources.inputs import Tables
+from pacemill.sources.payloads import (
+    DATA_TYPES,
+    EXERCISE,
+    STEPS,
+    ZONE_MINUTES,
+    may_start_between,
+    read_fields,
+)
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +80,8 @@ def check_freshness(
     Nobody's failure raises: the result says who ``passed``, and the log how many did not.
     """
     day = expected_date or settings.yesterday
-    near = {name: raw[name].where(may_start_between(day, day)) for name in RAW_TABLES}
+    may_match = may_start_between(day, day)
+    near = {kind.table: rows_near(raw, kind, [day]).where(may_match) for kind in DATA_TYPES}
     signals = add_up(row_signals(near, settings).where(F.col("activity_date") == day))
     expected = subjects.select("subject_id", F.lit(day).alias("expected_date"))
     verdicts = materialize(
@@ -85,16 +94,25 @@ def check_freshness(
     return verdicts
 
 
+def judge_days(days: DataFrame, raw: Tables, settings: Settings) -> DataFrame:
+    """The ``status`` of some subjects' days in the history."""
+    signals = add_up(row_signals(raw, settings).where(in_history(settings)))
+    return fill_grid(days, signals, DAY, SIGNALS).select(*DAY, day_status().alias("status"))
+
+
+def failing_days(subjects: DataFrame, raw: Tables, settings: Settings) -> DataFrame:
+    """The days since each subject enrolled that fail the gate, with their ``status``."""
+    first = F.greatest(F.lit(settings.history_start), local_date("enrolled_at", settings.time_zone))
+    calendar = date_spine(subjects, first, F.lit(settings.yesterday)).select(*DAY)
+    return judge_days(calendar, raw, settings).where(F.col("status").isin(*FAILING))
+
+
 def missing_stretches(subjects: DataFrame, raw: Tables, settings: Settings) -> DataFrame:
     """The stretches of failing days since each subject enrolled, as ranges to backfill.
 
     ``end_date`` is the day after the last one, as an ingest run takes it.
     """
-    first = F.greatest(F.lit(settings.history_start), local_date("enrolled_at", settings.time_zone))
-    calendar = date_spine(subjects, first, F.lit(settings.yesterday)).select(*DAY)
-    signals = add_up(row_signals(raw, settings).where(in_history(settings)))
-    days = fill_grid(calendar, signals, DAY, SIGNALS)
-    return find_runs(days.where(day_status().isin(*FAILING)), day_status()).select(
+    return find_runs(failing_days(subjects, raw, settings), F.col("status")).select(
         "subject_id",
         F.col("first").alias("start_date"),
         F.date_add("last", 1).alias("end_date"),

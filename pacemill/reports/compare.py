@@ -14,6 +14,7 @@ from pacemill.functions.measures import last_known, rounded, total_or_zero
 from pacemill.marts.daily import DAY
 from pacemill.operators.joins import union_all
 from pacemill.operators.series import fill_grid, for_each
+from pacemill.reports.trends import with_ceiling
 from pacemill.reports.weekly import MINUTE_COLUMNS, category_minutes
 from pacemill.settings import Settings
 from pacemill.staging.points import CATEGORIES
@@ -87,3 +88,14 @@ def load_by_weekday(picks: DataFrame, acwr: DataFrame, settings: Settings) -> Da
     days = fill_grid(picked_days(picks, settings), acwr, DAY, ["load"])
     ratio = rounded(F.col("acwr"), 2).alias("acwr")
     return days.select("pick_id", "week_id", "day_offset", "subject_id", "dow", "load", ratio)
+
+
+def chart_ceilings(picks: DataFrame, acwr: DataFrame, settings: Settings) -> DataFrame:
+    """Per request: the peak ratio and axis maximum for week ``A``, week ``B`` and ``both``."""
+    pick = ["pick_id", "subject_id"]
+    peaks = (
+        load_by_weekday(picks, acwr, settings)
+        .groupingSets([[*pick, "week_id"], pick], *pick, "week_id")
+        .agg(F.max("acwr").alias("peak_acwr"))
+    )
+    return with_ceiling(peaks.fillna({"week_id": "both"}))

@@ -98,6 +98,12 @@ def compare_load_by_weekday(
     return compare.load_by_weekday(models["week_picks"], models["acwr_daily"], settings)
 
 
+def week_ceilings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ratio chart's axis maximum for each chosen week, and for both weeks of a request."""
+    models = Models.over(spark, data_dir, settings)
+    return compare.chart_ceilings(models["week_picks"], models["acwr_daily"], settings)
+
+
 def acwr_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last 90 days of load, rolling means and workload ratio with its band."""
     return trends.acwr_trend(Models.over(spark, data_dir, settings)["acwr_daily"], settings)

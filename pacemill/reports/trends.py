@@ -30,9 +30,13 @@ def acwr_trend(acwr: DataFrame, settings: Settings) -> DataFrame:
 def acwr_ceiling(subjects: DataFrame, acwr: DataFrame, shown: Column) -> DataFrame:
     """Every subject's peak ratio on the days that a chart has ``shown``, and its axis maximum."""
     peaks = acwr.where(shown).groupBy("subject_id").agg(F.max("acwr").alias("peak_acwr"))
-    return fill_grid(subjects.select("subject_id"), peaks, ["subject_id"]).withColumn(
-        "y_max", F.greatest(F.col("peak_acwr") * HEADROOM, F.lit(LOWEST_CEILING))
-    )
+    return with_ceiling(fill_grid(subjects.select("subject_id"), peaks, ["subject_id"]))
+
+
+def with_ceiling(peaks: DataFrame) -> DataFrame:
+    """Add the axis maximum of a chart whose highest ratio is ``peak_acwr``."""
+    y_max = F.greatest(F.col("peak_acwr") * HEADROOM, F.lit(LOWEST_CEILING))
+    return peaks.withColumn("y_max", y_max)
 
 
 def exercise_trend(

@@ -47,6 +47,11 @@ class Settings:
         """The last complete day, where the history ends."""
         return self.days_ago(1)
 
+    @property
+    def run_start(self) -> datetime:
+        """The instant at which the run date begins."""
+        return datetime.combine(self.run_date, time(), ZoneInfo(self.time_zone))
+
     @property
     def latest_week(self) -> date:
         """The Sunday that starts the week holding yesterday."""

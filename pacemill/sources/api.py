@@ -8,10 +8,9 @@ import json
 import re
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
-from http.client import HTTPException
 from itertools import islice
 from typing import NamedTuple
 from urllib.error import HTTPError
@@ -23,17 +22,22 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacemill.functions.dates import local_date
+
 # The API's retry rules: how often a page is tried, and the seconds to wait after each answer.
 MAX_TRIES = 5
+FORBIDDEN = 403
 THROTTLED = 429
 THROTTLED_WAIT = 60
 SERVER_ERRORS = (500, 502, 503, 504)
 SERVER_ERROR_WAITS = (5, 10, 20, 40, 80)
 
-TRY_SCHEMA = (
-    "run_id bigint, data_type string, civil_day date, page_token string, attempt int, "
-    "status_code int, retry_after string, body string"
+_TRY_SCHEMA = (
+    "started_on date, run_id bigint, window_no int, data_type string, civil_day date, "
+    "page_token string, attempt int, page_no int, status_code int, retry_after string, "
+    "body string, error string, state string, retry_at double"
 )
+LOG_SCHEMA = f"response_id bigint, {_TRY_SCHEMA}"
 TRIES_PER_BATCH = 256
 
 
@@ -44,6 +48,8 @@ class PageRequest(NamedTuple):
     data_type: str
     civil_day: date
     page_token: str | None = None
+    attempt: int = 1
+    run_id: int | None = None
 
     @property
     def target(self) -> str:
@@ -90,44 +96,91 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class RateLimit:
-    """The request budget of the whole job, which is shared evenly by ``connections`` tasks."""
+    """The pace of the whole job.
+
+    Attributes:
+        requests_per_second: The budget, which is shared evenly by ``connections`` tasks.
+        backs_off: Whether to wait before a retry. A recording needs no such care.
+        longest_wait: A run that is told to wait more seconds than this is left to a later job.
+        windows_per_step, seconds_per_step: A step ends when each run has fetched this many
+            windows, or when this time is up. A stop or a lost task repeats at most one step.
+    """
 
     requests_per_second: float = 50
     connections: int = 8
+    backs_off: bool = True
+    longest_wait: float = 3600
+    windows_per_step: int = 256
+    seconds_per_step: float = 300
     sleep: Callable[[float], None] = time.sleep
-    clock: Callable[[], float] = time.monotonic
+    clock: Callable[[], float] = time.time
+
+
+class Try(NamedTuple):
+    """One request and what came of it.
+
+    Attributes:
+        error: The kind of exception that the transport raised instead of answering.
+        state: ``paging`` if the window goes on at once, ``waiting`` if it goes on at
+            ``retry_at``, and otherwise its outcome: ``load``, ``skip`` or ``fail``.
+    """
+
+    page_token: str | None
+    attempt: int
+    page_no: int
+    status_code: int | None
+    retry_after: str | None
+    body: str | None
+    error: str | None
+    state: str = "paging"
+    retry_at: float | None = None
 
 
 class Connection:
-    """One task's share of the rate limit."""
+    """One task's share of the rate limit. It never sits out a retry's wait itself."""
 
     def __init__(self, transport: Transport, limit: RateLimit):
         self._transport, self._limit = transport, limit
         self._ready_at = limit.clock()
 
-    def read_day(self, page: PageRequest) -> Iterator[tuple[PageRequest, int, Reply]]:
-        """Every try of every page, until the tokens end, fail or come back to an earlier page."""
-        requested = set()
-        while page.page_token not in requested:
-            requested.add(page.page_token)
-            for attempt in range(1, MAX_TRIES + 1):
-                reply = self._send(page)
-                yield page, attempt, reply
-                wait = _wait_before_retry(reply, attempt)
-                if wait is None:
-                    break
-                self._ready_at = max(self._ready_at, self._limit.clock() + wait)
-            page = page._replace(page_token=_next_token(reply))
-
-    def _send(self, page: PageRequest) -> Reply:
+    def read_day(
+        self, page: PageRequest, skippable: bool = False, requested: Iterable[str] = ()
+    ) -> Iterator[Try]:
+        """The tries from ``page`` on, until the window has an outcome or must wait.
+
+        Args:
+            requested: The tokens of earlier pages. Coming back to one of them fails the window.
+        """
+        tokens = {None, *requested, page.page_token}
+        while True:
+            reply, error = self._send(page)
+            made = Try(page.page_token, page.attempt, len(tokens), *reply, error)
+            wait = _wait_before_retry(reply, page.attempt)
+            is_ok, token = _next_token(reply)
+            if wait is not None and page.attempt < MAX_TRIES:
+                if wait > 0 and self._limit.backs_off:
+                    yield made._replace(state="waiting", retry_at=self._limit.clock() + wait)
+                    return
+                page = page._replace(attempt=page.attempt + 1)
+            elif token not in tokens:
+                tokens.add(token)
+                page = page._replace(page_token=token, attempt=1)
+            else:
+                broken = "skip" if skippable and reply.status_code == FORBIDDEN else "fail"
+                yield made._replace(state="load" if is_ok and token is None else broken)
+                return
+            yield made
+
+    def _send(self, page: PageRequest) -> tuple[Reply, str | None]:
         limit = self._limit
         if (early := self._ready_at - limit.clock()) > 0:
             limit.sleep(early)
         self._ready_at = limit.clock() + limit.connections / limit.requests_per_second
         try:
-            return self._transport(page)
-        except (OSError, HTTPException):
-            return Reply(None)
+            return self._transport(page), None
+        except Exception as error:
+            # Whatever goes wrong for one subject, such as a missing token, fails only their run.
+            return Reply(None), type(error).__name__
 
 
 def _wait_before_retry(reply: Reply, attempt: int) -> int | None:
@@ -139,41 +192,58 @@ def _wait_before_retry(reply: Reply, attempt: int) -> int | None:
     return None
 
 
-def _next_token(reply: Reply) -> str | None:
+def _next_token(reply: Reply) -> tuple[bool, str | None]:
+    """Whether a reply is a good page, and the token of the page after it."""
     if reply.status_code not in range(200, 300):
-        return None
+        return False, None
     try:
-        page = json.loads(reply.body or "", parse_int=str)
-    except ValueError:
-        return None
-    token = page.get("nextPageToken") if isinstance(page, dict) else None
-    return token if token and isinstance(token, str) else None
+        # ``int`` refuses NaN and the infinities, which are not JSON.
+        page = json.loads(reply.body or "", parse_int=str, parse_constant=int)
+    except (ValueError, RecursionError):
+        return False, None
+    if not isinstance(page, dict):
+        return False, None
+    token = page.get("nextPageToken")
+    return True, token if token and isinstance(token, str) else None
 
 
 def fetch_responses(windows: DataFrame, transport: Transport, limit: RateLimit) -> DataFrame:
-    """Fetch every window and return the log of tries, in the layout of ``api_responses``.
+    """Fetch one step and return its tries, in a layout that extends ``api_responses``.
 
-    Days are dealt to tasks one by one, so a subject's long backfill runs in parallel too. Each
-    action on the result calls the API: write it once and read what was written.
+    A task works through each of its runs in order, and moves on to the next as soon as one fails
+    or must wait. Each action on the result calls the API: write it once and read what was written.
+
+    Args:
+        windows: With the ``page_token`` and ``attempt`` to start at, and the tokens ``requested``.
     """
-    columns = ("run_id", "subject_id", "data_type", "civil_day")
+
+    def tries_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        connection, halted = Connection(transport, limit), None
+        deadline = limit.clock() + limit.seconds_per_step
+        for window in (row for batch in batches for row in batch.itertuples(index=False)):
+            if window.run_id == halted:
+                continue
+            page = PageRequest(*(getattr(window, name) for name in PageRequest._fields))
+            for made in connection.read_day(page, window.skippable, window.requested):
+                run = window.started_on, window.run_id, window.window_no
+                yield *run, page.data_type, page.civil_day, *made
+                if made.state in ("waiting", "fail"):
+                    halted = window.run_id
+            if limit.clock() > deadline:
+                return
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        connection = Connection(transport, limit)
-        tries = (
-            (run_id, page.data_type, page.civil_day, page.page_token, attempt, *reply)
-            for batch in batches
-            for run_id, *day in batch.itertuples(index=False)
-            for page, attempt, reply in connection.read_day(PageRequest(*day))
-        )
+        tries = tries_of(batches)
         while rows := list(islice(tries, TRIES_PER_BATCH)):
             yield pd.DataFrame(rows, dtype=object)
 
     return (
-        windows.select(*columns)
-        .repartition(limit.connections, *columns)
-        .mapInPandas(fetch, TRY_SCHEMA)
-        .select(F.monotonically_increasing_id().alias("response_id"), "*")
+        windows.withColumn("started_on", local_date("started_at", "UTC"))
+        .drop("started_at")
+        .repartition(limit.connections, "run_id")
+        .sortWithinPartitions("run_id", "window_no")
+        .mapInPandas(fetch, _TRY_SCHEMA)
+        .select(F.xxhash64("run_id", "window_no", "page_no", "attempt").alias("response_id"), "*")
     )
 
 

@@ -28,6 +28,8 @@ SCHEMAS = {
     "dag_edges": "src string, dst string",
     "dag_changes": "change_id bigint, file_path string",
 }
+# The column that tells when a row arrived.
+ARRIVAL = {**dict.fromkeys(RAW_TABLES, "loaded_at"), "ingest_runs": "started_at"}
 
 
 class Tables(Protocol):
@@ -55,7 +57,7 @@ class Inputs:
 
 
 class Landed:
-    """A view of tables in which the raw ones hold only rows loaded in ``[since, before)``."""
+    """A view of tables with only the raw rows and runs that arrived in ``[since, before)``."""
 
     def __init__(
         self, tables: Tables, *, since: datetime | None = None, before: datetime | None = None
@@ -64,8 +66,8 @@ class Landed:
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self._tables[name]
-        if name in RAW_TABLES and self._since:
-            rows = rows.where(F.col("loaded_at") >= self._since)
-        if name in RAW_TABLES and self._before:
-            rows = rows.where(F.col("loaded_at") < self._before)
+        if name in ARRIVAL and self._since:
+            rows = rows.where(F.col(ARRIVAL[name]) >= self._since)
+        if name in ARRIVAL and self._before:
+            rows = rows.where(F.col(ARRIVAL[name]) < self._before)
         return rows

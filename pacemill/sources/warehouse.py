@@ -13,6 +13,7 @@ that was read earlier keeps showing the version it was read from.
 
 import json
 import uuid
+from calendar import monthrange
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pacemill.functions.dates import month_of, on_days
+from pacemill.functions.dates import each_day, month_of, on_days
 from pacemill.operators.joins import KeySet
 from pacemill.sources.files import Folder
 
@@ -53,6 +54,16 @@ class _Table:
         values = {str(start or NULL_PARTITION) for start in starts}
         return [folder for folder in self.folders if folder.rpartition("=")[2] in values]
 
+    def days_of(self, folders: Collection[str]) -> list[date | None]:
+        days = []
+        for value in sorted({folder.rpartition("=")[2] for folder in folders}):
+            start = None if value == NULL_PARTITION else date.fromisoformat(value)
+            if start and self.grain == "month":
+                days += each_day(start, start.replace(day=monthrange(start.year, start.month)[1]))
+            else:
+                days.append(start)
+        return days
+
     def without(self, folders: list[str]) -> "_Table":
         dropped = set(folders)
         return replace(self, folders=[folder for folder in self.folders if folder not in dropped])
@@ -67,24 +78,27 @@ class Warehouse:
     Args:
         grain: How new dated tables are partitioned. Either way single days can be replaced;
             ``month`` keeps a small warehouse from shattering into tiny files.
+        at: An earlier version to read. Version 0 is empty.
 
     Attributes:
         notes: Small JSON values that are committed with the tables, such as a stream's position.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = DEFAULT_GRAIN):
+    def __init__(
+        self, spark: SparkSession, root: str, grain: Grain = DEFAULT_GRAIN, at: int | None = None
+    ):
         self.spark, self.root, self.grain = spark, root, grain
         self._versions = Folder(spark, f"{root}/_versions")
-        latest = self._versions.last_name("*.json")
+        latest = self._versions.last_name("*.json" if at is None else f"{at:010d}.json")
         state = json.loads(self._versions.read_text(latest)) if latest else {}
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
         self._opened: dict[str, tuple[_Table, DataFrame]] = {}
 
-    def reopen(self) -> "Warehouse":
-        """The warehouse as a new reader finds it, without uncommitted writes."""
-        return Warehouse(self.spark, self.root, self.grain)
+    def reopen(self, at: int | None = None) -> "Warehouse":
+        """The warehouse as a new reader finds it, or found it ``at`` an earlier version."""
+        return Warehouse(self.spark, self.root, self.grain, at)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -102,13 +116,19 @@ class Warehouse:
         table = self._tables[name]
         return self._scan(name, table.folders_of(days)).where(on_days(table.date_column, days))
 
+    def changed_days(self, name: str, earlier: "Warehouse") -> list[date | None]:
+        """The dates in the partitions of a table that were written or dropped since ``earlier``."""
+        table = self._tables[name]
+        before = earlier._tables[name].folders if name in earlier else []
+        return table.days_of(set(table.folders) ^ set(before))
+
     def write(self, name: str, rows: DataFrame, date_column: str | None = None) -> None:
         """Replace a table whole, or create it. With a ``date_column`` it is partitioned by date."""
         self._add(name, _Table(rows.schema.jsonValue(), date_column, self.grain, []), rows)
 
-    def clear(self, name: str, schema: StructType) -> None:
-        """Make ``name`` an empty table without partitions."""
-        self._tables[name] = _Table(schema.jsonValue(), None, self.grain, [])
+    def clear(self, name: str, schema: StructType, date_column: str | None = None) -> None:
+        """Make ``name`` an empty table."""
+        self._tables[name] = _Table(schema.jsonValue(), date_column, self.grain, [])
 
     def append(self, name: str, rows: DataFrame, date_column: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if needed, and return them as stored."""

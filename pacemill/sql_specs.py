@@ -2,12 +2,15 @@
 
 Each ``sql/<name>.sql`` lies beside its query's code and assumes the default settings. A line
 ``-- uses: a, b`` names the other statements that it reads as tables. ``{{name}}`` pastes one in
-whole, which is how it is run over changed input tables.
+whole, which is how it is run over changed input tables. In ``{{name, a day earlier}}`` its history
+ends a day sooner.
 """
 
 import re
 from pathlib import Path
 
+from pacemill.settings import DEFAULTS
+
 _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
@@ -23,13 +26,17 @@ def spec_sql(name: str, files: dict[str, Path] | None = None) -> str:
     files = files or spec_files()
     parts: dict[str, str] = {}
 
+    def paste(mention: re.Match) -> str:
+        last_day = DEFAULTS.days_ago(2 if mention[2] else 1)
+        return spec_sql(mention[1], files).replace(f"'{DEFAULTS.yesterday}'", f"'{last_day}'")
+
     def add(part: str) -> None:
         if part not in parts:
             text = files[part].read_text("utf-8")
             for line in _USES.findall(text):
                 for used in line.split(", "):
                     add(used)
-            parts[part] = re.sub(r"\{\{(\w+)\}\}", lambda m: spec_sql(m[1], files), text)
+            parts[part] = re.sub(r"\{\{(\w+)(, a day earlier)?\}\}", paste, text)
 
     add(name)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

@@ -32,7 +32,8 @@ def _skeleton(raw: str) -> Column:
 def _leaves(skeleton: str) -> list[tuple[str, str]]:
     """The distinct paths and JSON types of the leaves; none unless the text is a valid object.
 
-    The open containers are kept on a list, so there is no limit to their depth.
+    The open containers are kept on a list, so there is no limit to their depth. A name that an
+    object has twice counts with both its values.
     """
     leaves, containers, allowed, path = set(), [], {"{"}, ""
     for token in _TOKEN.finditer(skeleton):
@@ -62,7 +63,7 @@ def _leaves(skeleton: str) -> list[tuple[str, str]]:
 
 def field_census(raw: DataFrame) -> DataFrame:
     """Per ``data_type``, field path and JSON type: how many rows have it, and when they landed."""
-    leaves = F.udf(_leaves, "array<struct<field_path: string, json_type: string>>")
+    leaves = F.udf(_leaves, "array<struct<field_path: string, json_type: string>>", useArrow=False)
     first, last = "first_loaded_at", "last_loaded_at"
     return (
         raw.dropna(subset="raw")

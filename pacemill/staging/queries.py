@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacemill.functions.dates import local_date, month_of
+from pacemill.functions.dates import distinct_days, local_date, month_of
 from pacemill.ingest.raw_tables import all_raw_rows
 from pacemill.operators.joins import union_all
+from pacemill.operators.series import timeline
 from pacemill.settings import DEFAULTS, Settings
 from pacemill.sources.inputs import Inputs
 from pacemill.sources.payloads import DATA_TYPES, ZONE_MINUTES
 from pacemill.staging import points, reconcile
 from pacemill.staging.census import field_census
-from pacemill.staging.sessions import CURRENT_SESSIONS, edit_history, merge_sessions, session_offers
+from pacemill.staging.sessions import edit_history, merge_sessions, session_offers
 from pacemill.staging.validation import validate_payloads
 
 
@@ -55,27 +56,24 @@ def exercise_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEF
     landed_in = month_of(local_date("loaded_at", settings.time_zone))
     raw = inputs["raw_exercise"].withColumn("batch_month", landed_in)
     batches.write("offers", session_offers(raw, settings, "batch_month"), "batch_month")
-    listed = batches["offers"].select("batch_month").distinct().collect()
-    months = sorted(month for (month,) in listed)
+    months = sorted(distinct_days(batches["offers"], "batch_month"))
 
     events = []
     for month in months or [settings.history_start]:
         offers = batches.read_days("offers", [month]).drop("batch_month")
         decided = merge_sessions(warehouse, offers)
         warehouse.commit()
-        stored = warehouse[CURRENT_SESSIONS].withColumn("action", F.lit("stored"))
-        columns = (F.lit(month).alias("batch_month"), "subject_id", "action")
-        events += [decided.select(*columns), stored.select(*columns)]
+        events.append(decided.select(F.lit(month).alias("batch_month"), "subject_id", "action"))
 
     counts = [
         F.count_if(F.col("action") == action).alias(f"{action}_keys")
-        for action in ("inserted", "updated", "ignored", "stored")
+        for action in ("inserted", "updated", "ignored")
     ]
     return (
         union_all(events)
         .groupBy("batch_month", "subject_id")
         .agg(*counts)
-        .where("inserted_keys + updated_keys + ignored_keys > 0")
+        .withColumn("stored_keys", F.sum("inserted_keys").over(timeline("batch_month")))
     )
 
 

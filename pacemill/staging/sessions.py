@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacemill.functions.dates import distinct_days
 from pacemill.operators.joins import KeySet, join_null_safe
 from pacemill.operators.ordered import scan_in_order
 from pacemill.session import materialize
@@ -72,7 +73,11 @@ def merge_sessions(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
         ``old_date`` of the version that was stored.
     """
     offered = KeySet(offers.select(*SESSION))
-    stored = warehouse[CURRENT_SESSIONS] if CURRENT_SESSIONS in warehouse else offers.limit(0)
+    stored = offers.limit(0)
+    if CURRENT_SESSIONS in warehouse:
+        # The key columns alone tell which partitions hold a rival.
+        days = distinct_days(offered.inside(warehouse[CURRENT_SESSIONS]), "activity_date")
+        stored = warehouse.read_days(CURRENT_SESSIONS, days)
     rivals = offered.inside(stored).select(
         *SESSION, version_rank().alias("old_rank"), F.col("activity_date").alias("old_date")
     )

@@ -1,8 +1,10 @@
 """Streams over all three raw tables: which days are complete, and who is overloaded."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pacemill.functions.dates import in_history
@@ -11,6 +13,7 @@ from pacemill.marts.catalog import MARTS
 from pacemill.marts.daily import DAY
 from pacemill.marts.workload import overload_alerts
 from pacemill.operators.joins import KeySet, union_all
+from pacemill.plans.incremental import replace_changed
 from pacemill.plans.refresh import refresh_changed
 from pacemill.quality.freshness import add_up, judged, row_signals
 from pacemill.session import in_parallel
@@ -47,11 +50,20 @@ def update_overload_alerts(warehouse: Warehouse, batch: MicroBatch) -> None:
 
     due = dict(in_parallel(warehouse.spark, [partial(land, kind) for kind in DATA_TYPES]))
     touched = refresh_changed(warehouse, warehouse, due, batch.settings, RATIO_MARTS)
-    subjects = KeySet(touched.select("subject_id"))
-    alerts = overload_alerts(subjects.inside(warehouse["acwr_daily"]))
-    if OVERLOAD_ALERTS in warehouse:
-        alerts = alerts.unionByName(subjects.outside(warehouse[OVERLOAD_ALERTS]))
-    warehouse.write(OVERLOAD_ALERTS, alerts)
+    if OVERLOAD_ALERTS not in warehouse:
+        warehouse.write(OVERLOAD_ALERTS, overload_alerts(warehouse["acwr_daily"]), "alert_date")
+    elif changed := warehouse.changed_days("acwr_daily", warehouse.reopen()):
+        _revise_alerts(warehouse, KeySet(touched.select("subject_id")), min(changed))
+
+
+def _revise_alerts(warehouse: Warehouse, subjects: KeySet, first_changed: date) -> None:
+    """Derive again those of the subjects' alerts that reach at least the eve of a changed day."""
+    is_open = F.date_add("alert_date", F.col("overload_days").cast("int")) >= first_changed
+    old = subjects.inside(warehouse[OVERLOAD_ALERTS].where(is_open))
+    start = min(first_changed, old.agg(F.min("alert_date")).first()[0] or date.max)
+    ratios = subjects.inside(warehouse["acwr_daily"].where(F.col("activity_date") >= start))
+    new = overload_alerts(ratios).where(is_open)
+    replace_changed(warehouse, OVERLOAD_ALERTS, "alert_date", old, new)
 
 
 def stream_day_status(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:

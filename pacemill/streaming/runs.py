@@ -26,7 +26,7 @@ def stream_runs(
 
     Args:
         fetch: Gets the API's answers for a batch of runs, through :meth:`Pull.replayed` or
-            :meth:`Pull.live`. The latter needs another warehouse for its log.
+            :class:`LiveFetch`. The latter needs another warehouse for its log.
     """
 
     def apply(latest: Warehouse, batch: MicroBatch) -> None:

@@ -7,7 +7,7 @@ import pytest
 
 from pacemill.session import build_session
 from pacemill.sources.inputs import Inputs
-from pacemill.sources.warehouse import Warehouse
+from pacemill.sources.warehouse import DEFAULT_GRAIN, Grain, Warehouse
 from tests.awkward import awkward_tables
 from tests.made_up import write_tables
 
@@ -21,6 +21,10 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # The tests write thousands of tiny local files, which need no checksums and no tasks
+            # to list them.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # Far from both UTC and the marts' zone, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -32,6 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,7 +59,11 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def given(spark, tmp_path_factory):
     """Makes input tables from lists of rows. Tables that are not named are empty."""
-    return lambda **tables: Inputs(spark, write_tables(tmp_path_factory.mktemp("given"), **tables))
+
+    def inputs(grain: Grain = DEFAULT_GRAIN, **tables: list[tuple]) -> Inputs:
+        return Inputs(spark, write_tables(tmp_path_factory.mktemp("given"), **tables), grain)
+
+    return inputs
 
 
 @pytest.fixture

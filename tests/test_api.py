@@ -33,7 +33,13 @@ def play(*script, requests_per_second=1000.0) -> list[tuple]:
         now[0] += seconds
 
     limit = RateLimit(requests_per_second, connections=4, sleep=sleep, clock=lambda: now[0])
-    assert len(list(Connection(transport, limit).read_day(FIRST_PAGE))) == len(sent)
+    connection = Connection(transport, limit)
+    tries = list(connection.read_day(FIRST_PAGE))
+    while (last := tries[-1]).state == "waiting":
+        now[0] = last.retry_at
+        again = FIRST_PAGE._replace(page_token=last.page_token, attempt=last.attempt + 1)
+        tries += connection.read_day(again, requested=[made.page_token for made in tries])
+    assert len(tries) == len(sent)
     return sent
 
 
@@ -53,7 +59,9 @@ def test_throttling_waits_as_told_or_a_minute():
     assert [second for _, second in play(Reply(429, "7"), Reply(429, "soon"), page())] == [0, 7, 67]
 
 
-@pytest.mark.parametrize("last", [Reply(403), Reply(200, None, "<html>"), TimeoutError()])
+@pytest.mark.parametrize(
+    "last", [Reply(403), Reply(200, None, "<html>"), TimeoutError(), KeyError("no token")]
+)
 def test_other_failures_are_final(last):
     assert play(page("b"), last) == [(None, 0), ("b", 0)]
 

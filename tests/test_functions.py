@@ -96,6 +96,23 @@ def test_a_total_that_overflows_is_null(spark):
     assert_rows(rows.groupBy("key").agg(measures.total("amount")), [(1, None), (2, 5)])
 
 
+def test_a_total_does_not_depend_on_the_order_of_its_rows(spark):
+    amounts = [2**63 - 1, 5, -10]
+    rows = [(key, n) for key, own in enumerate([amounts, amounts[::-1], amounts[:2]]) for n in own]
+    groups = frame(spark, "key int, amount bigint", [*rows, (3, None)]).coalesce(1).groupBy("key")
+    assert_rows(
+        groups.agg(measures.total_or_zero("amount")),
+        [(0, 9223372036854775802), (1, 9223372036854775802), (2, None), (3, 0)],
+    )
+
+
+def test_a_document_cannot_close_its_own_wrapper(spark):
+    # The crafted texts are made up for the test.
+    rows = frame(spark, "raw string", [('{"a": 1}],"closed":true}',), ('{"a": 1}],"seal":0}',)])
+    parsed = with_document(rows, "raw", text_leaves(["a"]), "point")
+    assert_rows(parsed.select("point"), [(None,)] * 2)
+
+
 def test_a_document_is_parsed_exactly_when_it_is_a_valid_object(spark):
     def is_object(text: str) -> bool:
         try:

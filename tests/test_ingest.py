@@ -3,6 +3,9 @@
 import json
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
+from functools import partial
+from itertools import pairwise
 from operator import itemgetter
 
 import pytest
@@ -11,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pacemill.ingest import queries
 from pacemill.ingest.jobs import backfill, ingest, pull_days
-from pacemill.ingest.pages import requested_pages
 from pacemill.ingest.pull import Pull
 from pacemill.ingest.raw_tables import GIVEN_COLUMNS, all_raw_rows, load_files
 from pacemill.ingest.replace import WINDOW_LOG, summarize
@@ -85,7 +87,7 @@ def test_ingest_equals_deleting_and_appending_window_by_window(spark, awkward_di
         rows.update(added)
         log.append((*itemgetter(*WINDOW)(window), deleted, len(added)))
 
-    inputs = Inputs(spark, awkward_dir)
+    inputs = Inputs(spark, awkward_dir, "month")
     warehouse = inputs.warehouse()
     ingest(warehouse, Pull.recorded(inputs, DEFAULTS), seed=inputs)
     stored = all_raw_rows(warehouse, DEFAULTS).select("subject_id", "data_type", "civil_date")
@@ -110,7 +112,7 @@ def test_an_older_run_that_arrives_late_does_not_overwrite_a_newer_one(given, wa
 
 
 def test_a_backfill_that_is_stopped_ends_like_an_unbroken_one(spark, awkward_dir, stop_at_commit):
-    inputs = Inputs(spark, awkward_dir)
+    inputs = Inputs(spark, awkward_dir, "month")
     pull, unbroken, broken = Pull.recorded(inputs, DEFAULTS), inputs.warehouse(), inputs.warehouse()
     ingest(unbroken, pull)
 
@@ -126,9 +128,26 @@ def test_a_backfill_that_is_stopped_ends_like_an_unbroken_one(spark, awkward_dir
     assert_same_tables(broken.reopen(), unbroken, RAW_TABLES)
 
 
-def test_long_chains_of_pages_are_followed_like_short_ones(spark, awkward_dir):
-    pull = Pull.recorded(Inputs(spark, awkward_dir), DEFAULTS)
-    assert_rows(requested_pages(pull.windows, pull.responses, links_per_row=1), pull.pages)
+def test_a_long_chain_of_pages_is_followed_to_where_it_loops(given):
+    tokens = [None, *map(str, range(2, 3001)), "1500"]
+    pages = [response(1, day("11-06"), token=a, next_token=b) for a, b in pairwise(tokens)]
+    pull = Pull.recorded(given(ingest_runs=[run(1, lookback=1)], api_responses=pages), DEFAULTS)
+    expected = [(number, page[0], False) for number, page in enumerate(pages, 1)]
+    expected.append((3001, None, True))
+    assert_rows(pull.pages.select("page_no", "response_id", "is_loop"), expected)
+
+
+def test_numbers_keep_every_digit(spark, given):
+    points = [
+        '{"huge": 1e400, "fine": [12345678901234567.5, -0.10E-2, 98765432109876543210]}',
+        r'{"1.5": "\\", "text": "\" 2.50 e", "ok": true}',
+        "0.1234567890123456789012345678901234567890123",
+    ]
+    page = response(1, day("11-06"), body=f'{{"dataPoints": [{", ".join(points)}]}}')
+    inputs = given(ingest_runs=[run(1, lookback=1)], api_responses=[page])
+    unpacked = rows_of(queries.unnest_points(spark, inputs.folder), "point_no", "raw")
+    parse = partial(json.loads, parse_float=Decimal)
+    assert [parse(text) for _, text in unpacked] == list(map(parse, points))
 
 
 def test_points_are_unpacked_whole(spark, awkward_dir):

@@ -54,6 +54,7 @@ def late_changes(given) -> Inputs:
     summer = each_day(day("06-01"), day("07-20"))
     steady = [raw(zone(noon(on), on.day), subject) for subject in range(1, 7) for on in summer]
     return given(
+        "month",
         subjects=subjects(*range(1, 10)),
         raw_zone_minutes=[
             *steady,
@@ -86,7 +87,6 @@ def test_carrying_changes_over_equals_a_rebuild_and_can_be_repeated(late_changes
 def test_the_paths_taken_for_large_data_give_the_same_results(
     spark, awkward_dir, monkeypatch, query
 ):
-    monkeypatch.setattr("pacemill.sources.inputs.DAILY_PARTITIONS_FROM_BYTES", 0)
     monkeypatch.setattr("pacemill.operators.joins.BROADCAST_LIMIT_BYTES", 100)
     assert_matches_sql(query(spark, awkward_dir), spec_sql(query.__name__), awkward_dir)
 
@@ -214,7 +214,7 @@ def test_an_export_equals_its_queries_and_leaves_nothing_of_the_last(
 def test_a_second_day_with_stops_ends_like_one_unbroken_build(
     spark, awkward_dir, tmp_path, stop_at_commit
 ):
-    inputs, folders = Inputs(spark, awkward_dir), Folders.under(str(tmp_path))
+    inputs, folders = Inputs(spark, awkward_dir, "month"), Folders.under(str(tmp_path))
     first_day = replace(DEFAULTS, run_date=DEFAULTS.days_ago(2))
     first_runs = inputs["ingest_runs"].where(F.col("started_at") < TODAY - timedelta(1))
     run_day(inputs, folders, first_day, Pull(first_runs, inputs["api_responses"], first_day))

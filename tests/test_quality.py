@@ -162,3 +162,11 @@ def test_active_subjects_are_within_their_bounds(spark, request, folder):
             since = on - timedelta(span)
             active = {row["subject_id"] for row in seen if since < row["activity_date"] <= on}
             assert_estimate(estimate, len(active))
+
+
+def test_zone_minutes_too_many_to_show_still_fail_the_gate(spark, given):
+    sessions = [raw(session(noon("11-06"), activeZoneMinutes=n)) for n in (2**63 - 1, 5)]
+    steps = [raw(step(noon("11-06")))]
+    inputs = given(subjects=subjects(1), raw_steps=steps, raw_exercise=sessions)
+    verdicts = queries.freshness_gate(spark, inputs.folder)
+    assert_rows(verdicts.select("exercise_azm", "status", "passed"), [(None, "azm_missing", False)])

@@ -1,11 +1,16 @@
 """Hand-worked cases for deduplication, categories and the checks on payloads."""
 
+import json
+from collections import Counter
+from contextlib import suppress
+from random import Random
+
 from pacemill.settings import DEFAULTS
 from pacemill.sources.inputs import Inputs, Landed
 from pacemill.staging import points, queries
 from pacemill.staging.sessions import CURRENT_SESSIONS, merge_sessions, session_offers
 from pacemill.staging.validation import QUARANTINE, validate_payloads
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.made_up import EARLY, LATE, day, noon, raw, session, step, zone
 
 AT = noon("04-10")
@@ -121,3 +126,45 @@ def test_the_census_finds_every_leaf_once_per_row(spark, given):
             ("steps", "A", "boolean", 2, early, late),
         ],
     )
+
+
+def test_the_census_agrees_with_a_json_parser_and_walks_only_distinct_shapes(spark, given):
+    kinds = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+
+    def leaves(value, path: str) -> set:
+        if isinstance(value, tuple):
+            return {leaf for name, own in value for leaf in leaves(own, f"{path}.{name}")}
+        if isinstance(value, list):
+            return {leaf for own in value for leaf in leaves(own, f"{path}[]")}
+        return {(path[1:], kinds[type(value)])}
+
+    # Many random corruptions of a made-up payload, and one that is nested very deeply.
+    whole = r'{"a\u0041\"": [-10.5e3, "x\\", {"7": "\": 1"}, [true]], "": {"": 0, "b" : null}}'
+    rng, texts = Random(1), [whole[:length] for length in range(len(whole) + 1)]
+    for _ in range(4000):
+        at, junk = rng.randrange(len(whole) + 1), rng.choice([*'"{}[],:\\x\n0-.e ', ""])
+        texts.append(whole[:at] + junk + whole[at + rng.randrange(3) :])
+    expected = Counter({("deep" + "[]" * 30_000, "number"): 1})
+    for text in texts:
+        with suppress(ValueError):
+            parsed = json.loads(text, object_pairs_hook=tuple)
+            expected.update(leaves(parsed, "") if isinstance(parsed, tuple) else [])
+    texts.append('{"deep":' + "[" * 30_000 + "1" + "]" * 30_000 + "}")
+
+    census = queries.payload_field_census(spark, given(raw_steps=list(map(raw, texts))).folder)
+    counted = census.select("field_path", "json_type", "raw_rows")
+    assert_rows(counted, [(*leaf, rows) for leaf, rows in expected.items()])
+    _, below_python = plan_of(census).split("EvalPython")
+    assert "Exchange" in below_python and "partial_count" in below_python
+
+
+def test_a_walk_just_below_the_threshold_is_no_power_walk(spark, given):
+    rows = [
+        raw(session(noon("05-01"), name=active, active=active, activeZoneMinutes=10))
+        for active in ("1200s", "1200.000001s")
+    ]
+    classified = queries.classify_exercise(spark, given(raw_exercise=rows).folder)
+    assert_rows(
+        classified.select("point_name", "category"),
+        [("1200s", "power_walk"), ("1200.000001s", "walk")],
+    )

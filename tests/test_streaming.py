@@ -1,7 +1,6 @@
 """Streams end like their batch jobs, for any order of arrival and across stops."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
 from functools import partial
 from random import Random
 
@@ -17,7 +16,7 @@ from pacemill.settings import DEFAULTS
 from pacemill.sources.inputs import RAW_TABLES, Inputs
 from pacemill.sources.warehouse import Warehouse
 from pacemill.sql_specs import spec_sql
-from pacemill.streaming import live, monitors, points, runs, sessions
+from pacemill.streaming import monitors, points, runs, sessions
 from pacemill.streaming.runner import Feed
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, assert_rows, assert_same_tables, rows_of, run_duckdb
@@ -96,7 +95,7 @@ def test_overload_alerts(replay, awkward_dir):
 
 
 def test_runs_in_any_order_give_the_tables_of_one_ingest(spark, replay, warehouse, awkward_dir):
-    inputs = Inputs(spark, awkward_dir)
+    inputs = Inputs(spark, awkward_dir, "month")
     at_once = inputs.warehouse()
     ingest(at_once, Pull.recorded(inputs, DEFAULTS), seed=inputs)
 
@@ -133,34 +132,17 @@ def test_late_load_withdraws_an_alert(tmp_path, warehouse):
         assert_rows(warehouse.reopen()[monitors.OVERLOAD_ALERTS], alerts)
 
 
-def test_live_totals_count_punctual_points_once_and_ignore_wrong_clocks(
-    tmp_path, warehouse, stop_at_commit
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_live_totals_count_every_point_however_files_are_batched(
+    tmp_path, warehouse, files_per_batch
 ):
-    now, feed = datetime.fromisoformat(noon("11-07")), Feed(str(tmp_path / "landing"))
-    start = partial(live.stream_live_totals, feed, warehouse, DEFAULTS)
-
-    def arrive(hours: int, *steps: dict) -> None:
-        landed = now + timedelta(hours=hours)
-        land(
-            tmp_path / "landing",
-            raw_steps=[raw(point, loaded_at=landed) for point in steps],
-            raw_zone_minutes=[raw(zone(noon("11-07"), 4), loaded_at=landed)],
-        )
-
-    arrive(1, step(noon("11-07"), 1), step("2036-01-01T00:00:00Z", 500))
-    start().awaitTermination()
-    arrive(2, step(noon("11-07"), 7), step(noon("11-04"), 20), step(noon("10-01"), 500))
-    stop_at_commit(1, after=True)
-    with pytest.raises(StreamingQueryException, match="Stopped"):
-        start().awaitTermination()
-    arrive(3, step("2026-11-07T04:00:00Z", 10), step(noon("11-04"), 20))
-    start().awaitTermination()
-
+    landing, days = tmp_path / "landing", ["10-01", "10-13", "11-07", "04-01"]
+    land(landing, raw_zone_minutes=[raw(zone(noon("11-07"), 4)), raw(zone("2036-01-01T00:00:00Z"))])
+    for on in days:
+        land(landing, raw_steps=[raw(step(noon(on), 9)), raw(step(noon(days[0]), 9))])
+    feed = Feed(str(landing), files_per_batch)
+    points.stream_live_totals(feed, warehouse, DEFAULTS).awaitTermination()
     assert_rows(
-        warehouse.reopen()[live.LIVE_TOTALS].drop("subject_id"),
-        [
-            ("steps", day("11-07"), 11, 2),
-            ("steps", day("11-04"), 20, 1),
-            ("load", day("11-07"), 4, 1),
-        ],
+        warehouse.reopen()[points.LIVE_TOTALS].drop("subject_id"),
+        [("load", day("11-07"), 4, 1), *[("steps", day(on), 9, 1) for on in days]],
     )
