@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemill.llm.tables import store
+from pacemill.llm.tables import per_key, store
 from pacemill.llm.texts import Batches
 
 EDGES_PER_TASK = 1_000_000
@@ -57,7 +57,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _draw_together(edges: DataFrame) -> DataFrame:
     def lowest_of(links: DataFrame) -> DataFrame:
-        return links.groupBy("node").agg(F.min("root").alias("lowest"))
+        return per_key(links, "node", F.min("root").alias("lowest"))
 
     raised = edges.join(lowest_of(edges).withColumnRenamed("node", "root"), "root", "left")
     raised = raised.select("node", F.coalesce("lowest", "root").alias("root"))

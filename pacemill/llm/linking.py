@@ -5,22 +5,24 @@ Only the components of these links are wanted, so a pair that is already connect
 looked at. That is what keeps a group of a million near copies cheap:
 
 1. Each node is compared with the most central member of its lists. This connects most groups.
-2. On lists that still span several components, a node's overlap with any other component is
-   bounded by counting its shingles that occur outside its own. Nodes that share only boilerplate
-   drop out here.
-3. The pairs that remain across components are compared, long lists in blocks.
+2. Only the nodes on lists that still span several components go on. Their shingles are put in
+   order of frequency. Two sets can overlap by no more than what is left of each from their rarest
+   common shingle on (Xiao et al., 2008). Nodes that have only boilerplate in common, or too
+   little of one original, fail that bound without being paired.
+3. The pairs across components that the bound allows are compared.
 
-The result equals that of comparing every pair on every list.
+So no link is lost that comparing every pair on every list would find.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacemill.llm.components import connected_components
-from pacemill.llm.tables import store
+from pacemill.llm.tables import per_key, store
+from pacemill.operators.joins import union_all
 
 MEMBERS_PER_BLOCK = 512
 
@@ -59,64 +61,71 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 def _pairs_with_leaders(lists: DataFrame) -> DataFrame:
     leader = F.max(F.struct("centrality", "node"))["node"].alias("other_node")
-    led = lists.join(lists.groupBy("key").agg(leader), "key")
+    led = lists.join(per_key(lists, "key", leader), "key")
     return led.where("node != other_node").select("node", "other_node").distinct()
 
 
-def _open_members(lists: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members, with their ``root``, of the lists that span more than one component."""
+def _spanning(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs under more than one ``root``, with its ``count``."""
+    spans = (F.min("root") < F.max("root")).alias("spans")
+    keys = per_key(rows, key, F.count("*").alias("count"), spans)
+    return rows.join(keys.where("spans").drop("spans"), key)
+
+
+def _unsettled(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes, with their ``root``, on lists that span more than one component."""
     root = F.coalesce("root", "node").alias("root")
     members = lists.join(roots, "node", "left").select("key", "node", root)
-    spans = members.groupBy("key").agg((F.min("root") < F.max("root")).alias("is_open"))
-    return members.join(spans.where("is_open"), "key", "left_semi")
+    return _spanning(members, "key").select("node", "root").distinct()
 
 
-def _reaching_out(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have enough ``shared`` shingles, those found in another component too."""
-    owned = (
-        members.select("node", "root")
-        .distinct()
-        .join(sets, "node")
-        .select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("one"))
-    )
-    spread = owned.groupBy("one").agg((F.min("root") < F.max("root")).alias("is_shared"))
-    bounds = (
-        owned.join(spread.where("is_shared"), "one", "left_semi")
-        .groupBy("node", "size")
-        .agg(F.count("*").alias("shared"))
-        .where(similarity.is_reached(F.col("shared"), F.col("size"), F.col("shared")))
+def _rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``shingle`` that can be the rarest one that a node has in common with a partner.
+
+    ``left`` counts it and the node's more frequent shingles that other components have too.
+    """
+    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    owned = nodes.join(sets, "node").select("node", "root", size, shingle)
+    frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    return (
+        _spanning(owned, "shingle")
+        .withColumn("left", F.row_number().over(frequent_first))
+        .where(similarity.is_reached(F.col("left"), F.col("size"), F.col("left")))
+        .drop("count")
     )
-    return members.join(bounds, "node")
 
 
-def _pairs_across(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from different components that their bounds allow.
+def _pairs_across(owners: DataFrame, similarity: Similarity) -> DataFrame:
+    """Owners of a shingle that are in different components and have enough ``left`` to be alike.
 
-    Only the members outside a list's largest component probe it, so that one is skipped whole.
+    The owners are classed by size, and a node probes only the classes that it can match, large
+    ones in blocks. The shingle's largest component does not probe, so no pair within it is formed.
     """
-    summaries = (
-        members.groupBy("key", "root")
-        .agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
-        .groupBy("key")
-        .agg(
-            F.max(F.struct("count", "root"))["root"].alias("main_root"),
-            F.min("smallest").alias("smallest"),
-            F.ceil(F.sum("count") / MEMBERS_PER_BLOCK).alias("blocks"),
-        )
-    )
-    size, shared = F.col("size"), F.col("shared")
-    viable = (
-        members.join(summaries, "key")
-        .where(similarity.is_reached(shared, size, F.col("smallest")))
-        .withColumn("is_main", F.col("root") == F.col("main_root"))
+    blocks = F.ceil(F.count("*") / MEMBERS_PER_BLOCK).alias("blocks")
+    size_class = F.struct("size", F.max("left").alias("most_left"), blocks).alias("class")
+    sizes = owners.groupBy("shingle", "size").agg(size_class)
+    classes = F.collect_list("class").alias("classes")
+    main = F.max(F.struct("count", "root"))["root"].alias("main_root")
+    tallies = union_all([sizes, owners.groupBy("shingle", "root").count()])
+    classed = store(owners.join(per_key(tallies, "shingle", classes, main), "shingle"))
+
+    def can_match(other_left: Column, other_size: Column) -> Column:
+        return similarity.is_reached(F.least("left", other_left), F.col("size"), other_size)
+
+    matching = F.filter("classes", lambda other: can_match(other["most_left"], other["size"]))
+    probes = (
+        classed.where("root != main_root")
+        .withColumn("class", F.explode(matching))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("class.blocks") - 1)))
     )
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    probes = viable.where("NOT is_main").withColumn("block", every_block)
-    targets = viable.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    own_class = F.filter("classes", lambda other: other["size"] == F.col("size"))[0]
+    own_block = F.pmod(F.xxhash64("node"), "class.blocks")
+    targets = classed.withColumn("class", own_class).withColumn("block", own_block)
+    cell = ["shingle", "class", "block"]
     return (
-        probes.join(_of_other(targets, "key", "block"), ["key", "block"])
-        .where("other_is_main OR root < other_root")
-        .where(similarity.is_reached(F.least(shared, "other_shared"), size, F.col("other_size")))
+        probes.join(_of_other(targets, *cell), cell)
+        .where("other_root = main_root OR root < other_root")
+        .where(can_match(F.col("other_left"), F.col("other_size")))
         .select("node", "other_node")
         .distinct()
     )
@@ -130,7 +139,7 @@ def shared_keys(nodes: DataFrame) -> DataFrame:
     posted = nodes.select("node", F.explode("keys").alias("key"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
     return (
-        posted.join(posted.groupBy("key").count().where("count > 1"), "key")
+        posted.join(per_key(posted, "key", F.count("*").alias("count")).where("count > 1"), "key")
         .groupBy("node")
         .agg(rarest_first.alias("keys"), F.sum("count").alias("centrality"))
     )
@@ -151,9 +160,9 @@ def link_similar(
     """
     lists = nodes.select("node", "centrality", F.explode("keys").alias("key"))
     roots = connected_components(_confirmed(screen(_pairs_with_leaders(lists)), sets, similarity))
-    members = store(_open_members(lists, roots))
-    if members.isEmpty():
+    unsettled = store(_unsettled(lists, roots))
+    if unsettled.isEmpty():
         return roots
-    members = store(_reaching_out(members, sets, similarity))
-    links = store(_confirmed(screen(_pairs_across(members, similarity)), sets, similarity))
+    owners = store(_rare_shingles(unsettled, sets, similarity))
+    links = store(_confirmed(screen(_pairs_across(owners, similarity)), sets, similarity))
     return roots if links.isEmpty() else connected_components(roots.union(links))

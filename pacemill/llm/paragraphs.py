@@ -24,7 +24,7 @@ from pacemill.llm.fingerprints import (
 from pacemill.llm.linking import Similarity, link_similar, shared_keys
 from pacemill.llm.passages import pasted_passages
 from pacemill.llm.spans import excerpts, place_of, remove_places
-from pacemill.llm.tables import digest_of, one_per_id, store
+from pacemill.llm.tables import digest_of, one_per_id, per_key, store
 from pacemill.llm.texts import Batches, Words, offsets_of, ranges, text_slices
 
 # A typical word with its space. It is only used to size shuffles.
@@ -107,7 +107,7 @@ def similar_paragraphs(docs: DataFrame, rules: ParagraphRules, corpus_words: int
         .select("doc_id", "place", F.coalesce("root", "node").alias("root"))
     )
     own = F.struct("doc_id", "place")
-    firsts = members.groupBy("root").agg(F.min(own).alias("first"))
+    firsts = per_key(members, "root", F.min(own).alias("first"))
     return members.join(firsts, "root").where(own != F.col("first")).drop("root")
 
 

@@ -47,9 +47,18 @@ def digest_of(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by ``key``, in a form that can be joined back to rows with a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    Grouping by the key's hash as well makes the join shuffle these few rows afresh.
+    """
+    return rows.groupBy(key, F.hash(key).alias("_hash")).agg(*aggregates).drop("_hash")
+
+
 def with_first_copy(rows: DataFrame) -> DataFrame:
     """Rows with the smallest ``doc_id`` of their ``digest`` as ``first_id``. Null equals nothing."""
-    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    firsts = per_key(rows, "digest", F.min("doc_id").alias("first_id"))
     joined = rows.join(firsts, "digest", "left").drop("digest")
     return joined.withColumn("first_id", F.coalesce("first_id", "doc_id"))
 
