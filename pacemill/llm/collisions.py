@@ -85,7 +85,7 @@ def colliding(
             starts = run_starts(bucket[order])
             parts = np.hsplit(np.vstack([block, settled]).take(order, axis=1), starts[1:])
             packed = [compress(part.tobytes()) for part in parts]
-            yield pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), "part": packed})
+            yield pa.record_batch({"bucket": bucket[order[starts]].tolist(), "part": packed})
 
     def gather(batches: Batches) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress

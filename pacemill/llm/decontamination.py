@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacemill.llm.phrase_index import PhraseIndex, terms_of
-from pacemill.llm.tables import one_per_id, store
+from pacemill.llm.tables import one_per_id, store, stored_result
 from pacemill.operators.joins import KeySet
 
 WINDOW_WORDS = 10
@@ -21,9 +21,7 @@ def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _search(
-    index: PhraseIndex, windows: DataFrame, slop: int
-) -> tuple[DataFrame, DataFrame]:
+def _search(index: PhraseIndex, windows: DataFrame, slop: int) -> tuple[DataFrame, DataFrame]:
     """The distinct windows as phrases, and their occurrences."""
     distinct = windows.select("terms").distinct()
     phrases = store(distinct.withColumn("phrase_id", F.monotonically_increasing_id()))
@@ -65,9 +63,14 @@ def contamination(
     )
 
 
+@stored_result
+def _quoting(docs: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
+    _, found = _search(PhraseIndex.build(docs), windows, slop)
+    return found.select("doc_id")
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`contamination` would find nothing."""
-    _, found = _search(PhraseIndex.build(docs), item_windows(benchmark, width), slop)
-    return KeySet(found.select("doc_id")).outside(one_per_id(docs))
+    return KeySet(_quoting(docs, item_windows(benchmark, width), slop)).outside(one_per_id(docs))

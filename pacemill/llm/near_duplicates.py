@@ -32,7 +32,7 @@ from pacemill.llm.fingerprints import (
     shingles_of,
 )
 from pacemill.llm.linking import Similarity, link_similar, shared_keys, with_both
-from pacemill.llm.tables import one_per_id, store, with_first_copy
+from pacemill.llm.tables import one_per_id, store, stored_result, with_first_copy
 from pacemill.llm.texts import Batches, Texts, offsets_of, per_text
 from pacemill.operators.joins import KeySet
 
@@ -97,6 +97,7 @@ def _roots(docs: DataFrame, signed: DataFrame, signatures: Signatures) -> DataFr
     return link_similar(prefixes, sets, signatures.similarity, colliding_enough)
 
 
+@stored_result
 def _groups(docs: DataFrame, signatures: Signatures) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     fields = "n_shingles long, digest binary, signature binary"
@@ -114,7 +115,7 @@ def _groups(docs: DataFrame, signatures: Signatures) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, signatures: Signatures = Signatures()) -> DataFrame:
-    """For each document its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+    """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     The component's id is the smallest that links lead to, and that document is the one kept. A
     pair exactly on the threshold is linked. Equal sets are merged before the join, so any number

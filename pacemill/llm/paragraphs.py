@@ -24,7 +24,7 @@ from pacemill.llm.fingerprints import (
 from pacemill.llm.linking import Similarity, link_similar, shared_keys
 from pacemill.llm.passages import pasted_passages
 from pacemill.llm.spans import excerpts, place_of, remove_places
-from pacemill.llm.tables import digest_of, one_per_id, per_key, store
+from pacemill.llm.tables import digest_of, one_per_id, per_key, store, stored_result
 from pacemill.llm.texts import Batches, Words, offsets_of, ranges, text_slices
 
 # A typical word with its space. It is only used to size shuffles.
@@ -85,6 +85,7 @@ class ParagraphRules:
             yield postings(keys.T, rows["doc_id"].to_numpy()[row, None], places[:, None])
 
 
+@stored_result
 def similar_paragraphs(docs: DataFrame, rules: ParagraphRules, corpus_words: int) -> DataFrame:
     """The ``doc_id`` and ``place`` of each paragraph that is not the ``first`` of its component.
 
@@ -127,7 +128,7 @@ def remove_repeated_paragraphs(
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
     places = similar_paragraphs(texts, rules, words).drop("first")
     if rules.passage_words:
-        places = places.unionByName(store(pasted_passages(texts, rules.passage_words, words)))
+        places = places.unionByName(pasted_passages(texts, rules.passage_words, words))
     return remove_places(docs, places)
 
 

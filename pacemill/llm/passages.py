@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pacemill.llm.collisions import colliding, postings
 from pacemill.llm.fingerprints import HASHING_SLICE_BYTES, window_hashes, winnow, word_hashes
 from pacemill.llm.spans import place_of, row_of, start_and_length
-from pacemill.llm.tables import store
+from pacemill.llm.tables import store, stored_result
 from pacemill.llm.texts import Batches, Words, ranges, text_slices
 
 
+@stored_result
 def pasted_passages(docs: DataFrame, width: int, corpus_words: int) -> DataFrame:
     """The ``doc_id`` and ``place`` of each run of ``width`` words that a smaller id has too.
 

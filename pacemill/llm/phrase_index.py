@@ -39,7 +39,7 @@ def terms_of(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Stored ``postings``: the ``term`` and its ``term_hash`` at each ``doc_id`` and ``position``."""
+    """Stored ``postings``: the ``term`` and ``term_hash`` at each ``doc_id`` and ``position``."""
 
     postings: DataFrame
 
@@ -103,7 +103,8 @@ class PhraseIndex:
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each term of each phrase with its ``offset`` there and its ``rank`` by frequency."""
-        length, each = F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
+        length = F.size("terms").alias("length")
+        each = F.posexplode("terms").alias("offset", "term")
         terms = phrases.select("phrase_id", length, each).withColumn("term_hash", F.hash("term"))
         counted = terms.join(self._lists(terms).groupBy("term_hash").count(), "term_hash", "left")
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")

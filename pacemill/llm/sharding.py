@@ -96,8 +96,8 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    size = F.greatest(size.cast("long"), F.lit(1))
-    sized = store(rows.select(group.alias("group"), F.struct(*keep).alias("row"), size.alias("size")))
+    size = F.greatest(size.cast("long"), F.lit(1)).alias("size")
+    sized = store(rows.select(group.alias("group"), F.struct(*keep).alias("row"), size))
     totals = {"end": F.col("size"), "rank": F.lit(1)}
     laid_out = store(scan_in_order(sized, [], ["group", "row", "size"], totals=totals))
     ends = store(laid_out.groupBy("group").agg(F.max("end").alias("end")).select("end"))

@@ -155,7 +155,8 @@ class SuffixIndex:
             post = partial(_post_snippets, self.min_bytes)
 
             def as_rows(rows: Batches) -> Iterator[pa.RecordBatch]:
-                return (pa.record_batch(list(own), ["key", "doc_id", "place"]) for own in post(rows))
+                for columns in post(rows):
+                    yield pa.record_batch(list(columns), ["key", "doc_id", "place"])
 
             texts = docs.select(F.col("doc_id").cast("long"), "text")
             snippets = store(texts.mapInArrow(as_rows, "key long, doc_id long, place long"))
@@ -286,7 +287,8 @@ def remove_repeats(
     docs, spark = one_per_id(docs), docs.sparkSession
     n_bytes = F.octet_length("text").cast("long")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(n_bytes >= min_bytes)
-    sizes = store(texts.select("doc_id", n_bytes.alias("n_bytes"), digest_of("text").alias("digest")))
+    digest = digest_of("text").alias("digest")
+    sizes = store(texts.select("doc_id", n_bytes.alias("n_bytes"), digest))
     copies = store(with_first_copy(sizes).where("doc_id > first_id"))
     texts = KeySet(copies.select("doc_id")).outside(texts)
 

@@ -1,7 +1,9 @@
 """Intermediate tables, measured broadcasts and the rule for document ids."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pacemill.operators.joins import BROADCAST_LIMIT_BYTES, KeySet, size_in_byte
 from pacemill.session import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The scratch folders that the innermost running ``stored_result`` function has made.
+_intermediate: ContextVar[list[str]] = ContextVar("intermediate")
 
 
 @contextmanager
@@ -23,18 +27,44 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def new_folder(spark: SparkSession) -> str:
+    """An unused path in the shared scratch space, for an intermediate result."""
+    path = scratch_folder(spark, "corpus")
+    _intermediate.get([]).append(path)
+    return path
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table, by default in the shared scratch space.
 
     Like a checkpoint it survives lost executors, but it is compressed and read by column.
     """
     spark = rows.sparkSession
-    path = path or scratch_folder(spark, "corpus")
+    path = path or new_folder(spark)
     with releasing_shuffles(spark):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function store its result, and then remove the scratch folders that it made."""
+
+    @wraps(compute)
+    def computed(*arguments) -> DataFrame:
+        made: list[str] = []
+        outer = _intermediate.set(made)
+        try:
+            rows = compute(*arguments)
+        finally:
+            _intermediate.reset(outer)
+        rows, spark = store(rows), rows.sparkSession
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return rows
+
+    return computed
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Flat ``rows``, stored, and marked for broadcast if they measure within the limit."""
     rows = store(rows)
@@ -57,7 +87,7 @@ def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 
 
 def with_first_copy(rows: DataFrame) -> DataFrame:
-    """Rows with the smallest ``doc_id`` of their ``digest`` as ``first_id``. Null equals nothing."""
+    """Add ``first_id``, the smallest ``doc_id`` with the same ``digest``. Null equals nothing."""
     firsts = per_key(rows, "digest", F.min("doc_id").alias("first_id"))
     joined = rows.join(firsts, "digest", "left").drop("digest")
     return joined.withColumn("first_id", F.coalesce("first_id", "doc_id"))

@@ -144,7 +144,9 @@ class Words:
         return Texts(self.texts.data[self.inside], offsets_of(self.ends - self.starts)).to_arrow()
 
 
-def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def text_slices(
+    batches: Batches, size: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """A task's rows in slices of bounded size, each with a view of its ``text`` column."""
     for batch in batches:
         for rows, texts in Texts.of(batch["text"]).slices(size):

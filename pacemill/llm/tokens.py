@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pacemill.llm.texts import Texts, in_word, number_distinct, offsets_of
+from pacemill.llm.texts import Texts, in_word, number_distinct
 
 # Slices of this size repeat most of their words, yet their ids take little memory.
 ENCODING_SLICE_BYTES = 2 << 20

@@ -22,8 +22,8 @@ CLASHING = "place kept size score key node row doc count end group digest found
 
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
-    rng = Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 5))) for _ in range(words))
+    rng, syllables = Random(seed), SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(2, 5))) for _ in range(words))
 
 
 def edited(text: str, *positions: int) -> str:

@@ -55,8 +55,8 @@ def test_each_fault_is_named(spark, small_dir):
     def noise(words: int) -> str:
         return " ".join(base64.b64encode(rng.randbytes(9)).decode() for _ in range(words))
 
-    def template(lines: int) -> str:
-        return "\n".join(f"click-here-to-buy-the-very-best-offer-of-today-{n}" for n in range(lines))
+    def template(rows: int) -> str:
+        return "\n".join(f"click-here-to-buy-the-very-best-offer-of-today-{n}" for n in range(rows))
 
     texts = {
         None: clean,

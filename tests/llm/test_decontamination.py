@@ -62,7 +62,7 @@ def test_contamination_is_as_by_brute_force(spark, index):
     ]
     found = contamination(index, frame(spark, ITEMS, [(*item, "extra") for item in items]))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(found))
-    assert_rows(found, [(doc_id, *brute_force(text, items)) for doc_id, text in by_id(ROWS).items()])
+    assert_rows(found, [(n, *brute_force(text, items)) for n, text in by_id(ROWS).items()])
 
 
 def test_proximity_search_allows_words_in_between(spark, index):

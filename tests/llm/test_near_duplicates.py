@@ -6,6 +6,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from pacemill.llm import collisions, linking
+from pacemill.llm.collisions import postings
 from pacemill.llm.components import connected_components
 from pacemill.llm.near_duplicates import Signatures, near_duplicate_groups
 from tests.comparing import assert_rows
@@ -84,7 +85,7 @@ def test_collisions_are_found_within_and_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(collisions, "POSTINGS_PER_BLOCK", 20)
     rng = Random(6)
     rows = [(rng.randrange(-400, 400) if n % 3 else 0, rng.randrange(30), n) for n in range(600)]
-    table, postings = frame(spark, "key bigint, doc_id bigint, place bigint", rows), collisions.postings
+    table = frame(spark, "key bigint, doc_id bigint, place bigint", rows)
 
     def post(batches):
         for part in (batch[at : at + 10] for batch in batches for at in range(0, len(batch), 10)):

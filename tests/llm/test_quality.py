@@ -30,7 +30,8 @@ def test_an_interaction_is_learned_and_each_tree_is_walked_correctly():
 
 
 def test_odd_rows_are_scored_and_odd_labels_ignored(spark):
-    rows = [(n, prose(n, 60).replace(" ", " " if n % 2 else "### ")) for n in range(40)] + odd_rows()
+    rows = [(n, prose(n, 60).replace(" ", " " if n % 2 else "### ")) for n in range(40)]
+    rows += odd_rows()
     labels = [(n, n % 2) for n in range(30)] + [(1, 1), (31, None), (33, 7), (None, 0), (5000, 0)]
     features = document_features(documents(spark, rows))
     model = train_quality_model(features, frame(spark, LABELS, labels), max_examples=20)

@@ -15,7 +15,7 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     ends = [0, *accumulate(sizes)]
     best = ends
     for _ in range(shards - 1):
-        best = [min(max(best[k], end - ends[k]) for k in range(n + 1)) for n, end in enumerate(ends)]
+        best = [min(max(best[k], to - ends[k]) for k in range(n + 1)) for n, to in enumerate(ends)]
     return best[-1]
 
 

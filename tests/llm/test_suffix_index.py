@@ -29,7 +29,8 @@ def patchwork(count: int) -> list[tuple]:
         source = rng.choice(texts)
         start = rng.randrange(len(source))
         quote = source[start : start + rng.choice([30, 49, 60, 200])]
-        texts.append(f"{prose(number, 12)}{quote}{prose(-number, 5, 'de')}\n{prose(500, 9)}{number}")
+        own = prose(number, 12) + quote + prose(-number, 5, "de")
+        texts.append(f"{own}\n{prose(500, 9)}{number}")
     return list(enumerate(texts))
 
 

@@ -17,7 +17,8 @@ from pacemill.llm.texts import Texts, Words
 from tests.llm.corpus import as_texts, shingles
 
 PIECES = ["a", "A", "b", "É", "\0", "eightchr", "morethansixteenletters", " ", " ", "\n", " "]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
+TEXTS = st.lists(st.none() | TEXT, min_size=1)
 
 
 @settings(deadline=None)
@@ -54,7 +55,7 @@ def test_winnowing_covers_each_window_once_and_gives_equal_windows_equal_keys(te
 
 def test_signature_collisions_are_binomial_in_the_jaccard_index():
     elements = mix(np.arange(1, 1 + 2000 * 40, dtype=np.uint64)).reshape(2000, 40)
-    starts = np.arange(2000) * 35
-    left, right = (min_hashes(own.ravel(), starts, 128) for own in (elements[:, 5:], elements[:, :-5]))
+    starts, sides = np.arange(2000) * 35, (elements[:, 5:], elements[:, :-5])
+    left, right = (min_hashes(own.ravel(), starts, 128) for own in sides)
     collisions = (left == right).sum(axis=0)
     assert abs(collisions.mean() - 96) < 0.5 and abs(collisions.var() - 24) < 3
