@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, extra ones inc
 give no rows. From the second stage on, rows without a ``doc_id`` are gone and each id occurs once.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pacemill.llm.decontamination import drop_contaminated
@@ -15,6 +17,7 @@ from pacemill.llm.paragraphs import drop_repeated_paragraphs
 from pacemill.llm.queries import END_ID, TOKENIZER_FILE, describe_pieces, read_table
 from pacemill.llm.tables import store
 from pacemill.llm.tokens import Vocabulary
+from pacemill.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()

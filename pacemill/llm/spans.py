@@ -15,6 +15,7 @@ from pacemill.llm.tables import whole_row
 from pacemill.llm.texts import Batches, Texts, offsets_of, ranges, segment_sums, text_slices
 
 _START_UNIT = 1 << 32
+_EXCERPTS_PER_BATCH = 4096
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -44,12 +45,14 @@ def excerpts(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, 256 << 10):
-            wanted, row = rows["wanted"].flatten(), row_of(rows["wanted"])
-            starts, lengths = start_and_length(wanted.field("place"))
-            data = texts.data[ranges(texts.offsets[row] + starts, lengths)]
-            cuts = Texts(data, offsets_of(lengths)).to_arrow().cast(pa.binary())
-            columns = [rows["doc_id"].take(row), *wanted.flatten(), cuts]
-            yield pa.record_batch(columns, ["doc_id", *fields, "excerpt"])
+            listed = rows["wanted"].flatten(), row_of(rows["wanted"])
+            for at in range(0, len(listed[0]), _EXCERPTS_PER_BATCH):
+                wanted, row = (each[at : at + _EXCERPTS_PER_BATCH] for each in listed)
+                starts, lengths = start_and_length(wanted.field("place"))
+                data = texts.data[ranges(texts.offsets[row] + starts, lengths)]
+                cuts = Texts(data, offsets_of(lengths)).to_arrow().cast(pa.binary())
+                columns = [rows["doc_id"].take(row), *wanted.flatten(), cuts]
+                yield pa.record_batch(columns, ["doc_id", *fields, "excerpt"])
 
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
     layout = places.select("doc_id", *fields, F.lit(None).cast("binary").alias("excerpt")).schema
