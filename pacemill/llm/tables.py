@@ -1,7 +1,7 @@
 """Intermediate tables, measured broadcasts and the rule for document ids."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -12,19 +12,26 @@ from pacemill.operators.joins import BROADCAST_LIMIT_BYTES, KeySet, size_in_byte
 from pacemill.session import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Tasks work in small slices anyway, and a batch is held several times on its way to them.
+BATCH_BYTES = 4 << 20
 # The scratch folders that the innermost running ``stored_result`` function has made.
 _intermediate: ContextVar[list[str]] = ContextVar("intermediate")
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle space of each write when it ends, not at some later time."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark free the shuffle space of each write when it ends, not at some later time."""
+    return _setting(spark, _RELEASE_SHUFFLES, "true")
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -41,7 +48,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_folder(spark)
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), _setting(spark, _BATCH_LIMIT, str(BATCH_BYTES)):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
