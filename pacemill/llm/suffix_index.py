@@ -30,14 +30,15 @@ from pacemill.llm.suffix_array import SuffixArray, prefixes_at
 from pacemill.llm.tables import (
     digest_of,
     lookup_table,
+    new_folder,
     one_per_id,
     releasing_shuffles,
     store,
+    stored_result,
     with_first_copy,
 )
 from pacemill.llm.texts import Batches, Texts, ranges, run_starts, text_slices
 from pacemill.operators.joins import KeySet, union_all
-from pacemill.session import scratch_folder
 from pacemill.sources.warehouse import Warehouse
 
 MIN_MATCH_BYTES = 50
@@ -176,7 +177,7 @@ class SuffixIndex:
         routed = self._routed(cut, splits)
         firsts = store(
             routed.groupBy(*_CELL, "text")
-            .agg(F.min("doc_id").alias("doc_id"))
+            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
             .withColumn("snippet_id", F.monotonically_increasing_id())
         )
         shares = [number / batches for number in range(1, batches)]
@@ -185,18 +186,22 @@ class SuffixIndex:
         for low, high in pairwise([None, *bounds, None]):
             batch = firsts if low is None else firsts.where(f"doc_id >= {low}")
             batch = batch if high is None else batch.where(f"doc_id < {high}")
-            matches.append(self._add_level(batch, splits))
+            matches.append(self._add_level(batch.drop("last_id"), splits))
 
         ranges_seen = F.collect_list(F.struct("offset", "length")).alias("seen")
-        verdicts = firsts.join(
-            union_all(matches).groupBy("snippet_id").agg(ranges_seen), "snippet_id", "left"
-        ).select(digest_of("text").alias("digest"), F.col("doc_id").alias("first_id"), "seen")
+        # Two 64-bit hashes stand for a snippet's text on the way back to its occurrences.
+        hashes = [F.xxhash64(F.lit(half), "text").alias(half) for half in ("high", "low")]
+        verdicts = (
+            firsts.select("snippet_id", *hashes, F.col("doc_id").alias("first_id"), "last_id")
+            .join(union_all(matches).groupBy("snippet_id").agg(ranges_seen), "snippet_id", "left")
+            .where("first_id < last_id OR seen IS NOT NULL")
+        )
         whole = F.array(F.struct(F.lit(0).cast("long").alias("offset"), "length"))
         seen = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("seen"))
         length = F.octet_length("text").cast("long").alias("length")
         return (
-            routed.select("doc_id", "start", length, digest_of("text").alias("digest"))
-            .join(verdicts, "digest")
+            routed.select("doc_id", "start", length, *hashes)
+            .join(verdicts, ["high", "low"])
             .select("doc_id", "start", F.inline(seen))
             .withColumn("place", place_of(F.col("start") + F.col("offset"), F.col("length")))
             .select("doc_id", "place")
@@ -268,6 +273,25 @@ class SuffixIndex:
         return self._tables[name].select("snippet_id", "offset", "length").dropna()
 
 
+@stored_result
+def _repeats(docs: DataFrame, min_bytes: int, batches: int, part_size: int) -> DataFrame:
+    spark = docs.sparkSession
+    n_bytes = F.octet_length("text").cast("long")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(n_bytes >= min_bytes)
+    digest = digest_of("text").alias("digest")
+    sizes = store(texts.select("doc_id", n_bytes.alias("n_bytes"), digest))
+    copies = store(with_first_copy(sizes).where("doc_id > first_id"))
+    texts = KeySet(copies.select("doc_id")).outside(texts)
+
+    per_snippet = min_bytes // 4
+    expected = (sizes.agg(F.sum("n_bytes")).first()[0] or 0) // per_snippet
+    snippets = store(colliding(texts, partial(_post_snippets, min_bytes), expected))
+    shards = snippets.count() * per_snippet // part_size + 4 * spark.sparkContext.defaultParallelism
+    index = SuffixIndex(spark, new_folder(spark), shards, min_bytes, part_size)
+    whole_texts = copies.select("doc_id", place_of(F.lit(0), F.col("n_bytes")).alias("place"))
+    return index.insert(texts, snippets, batches).unionByName(whole_texts)
+
+
 def remove_repeats(
     docs: DataFrame,
     min_bytes: int = MIN_MATCH_BYTES,
@@ -284,19 +308,5 @@ def remove_repeats(
     As no later batch will come, what cannot match is left out of the index: later copies of a
     whole text, and snippets whose key occurs once.
     """
-    docs, spark = one_per_id(docs), docs.sparkSession
-    n_bytes = F.octet_length("text").cast("long")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(n_bytes >= min_bytes)
-    digest = digest_of("text").alias("digest")
-    sizes = store(texts.select("doc_id", n_bytes.alias("n_bytes"), digest))
-    copies = store(with_first_copy(sizes).where("doc_id > first_id"))
-    texts = KeySet(copies.select("doc_id")).outside(texts)
-
-    per_snippet = min_bytes // 4
-    expected = (sizes.agg(F.sum("n_bytes")).first()[0] or 0) // per_snippet
-    snippets = store(colliding(texts, partial(_post_snippets, min_bytes), expected))
-    shards = snippets.count() * per_snippet // part_size + 4 * spark.sparkContext.defaultParallelism
-    index = SuffixIndex(spark, scratch_folder(spark, "suffixes"), shards, min_bytes, part_size)
-    repeats = store(index.insert(texts, snippets, batches))
-    whole_texts = copies.select("doc_id", place_of(F.lit(0), F.col("n_bytes")).alias("place"))
-    return remove_places(docs, repeats.unionByName(whole_texts))
+    docs = one_per_id(docs)
+    return remove_places(docs, _repeats(docs, min_bytes, batches, part_size))
