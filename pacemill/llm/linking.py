@@ -9,7 +9,8 @@ looked at. That is what keeps a group of a million near copies cheap:
    order of frequency. Two sets can overlap by no more than what is left of each from their rarest
    common shingle on (Xiao et al., 2008). Nodes that have only boilerplate in common, or too
    little of one original, fail that bound without being paired.
-3. The pairs across components that the bound allows are compared.
+3. A node that passes it is compared with the most complete members of the largest component that
+   has the shingle. Only if that fails too is it paired with all whom the bound allows.
 
 So no link is lost that comparing every pair on every list would find.
 """
@@ -53,12 +54,6 @@ def with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(nodes, "node").join(_of_other(nodes), "other_node")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    alike = similarity.is_reached(overlap, F.size("shingles"), F.size("other_shingles"))
-    return with_both(pairs, sets).where(alike).select("node", "other_node")
-
-
 def _pairs_with_leaders(lists: DataFrame) -> DataFrame:
     leader = F.max(F.struct("centrality", "node"))["node"].alias("other_node")
     led = lists.join(per_key(lists, "key", leader), "key")
@@ -95,37 +90,57 @@ def _rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: Similarity) ->
     )
 
 
-def _pairs_across(owners: DataFrame, similarity: Similarity) -> DataFrame:
-    """Owners of a shingle that are in different components and have enough ``left`` to be alike.
+def _with_classes(owners: DataFrame) -> DataFrame:
+    """Add the shingle's largest component, and its owners' ``classes``: one for each size.
 
-    The owners are classed by size, and a node probes only the classes that it can match, large
-    ones in blocks. The shingle's largest component does not probe, so no pair within it is formed.
+    A class has the owner with the most ``left`` as its ``best``, and is split into ``blocks``.
     """
+    best = F.max(F.struct("left", "node", "root")).alias("best")
     blocks = F.ceil(F.count("*") / MEMBERS_PER_BLOCK).alias("blocks")
-    size_class = F.struct("size", F.max("left").alias("most_left"), blocks).alias("class")
-    sizes = owners.groupBy("shingle", "size").agg(size_class)
+    sizes = owners.groupBy("shingle", "size").agg(F.struct("size", best, blocks).alias("class"))
+    tallies = union_all([sizes, owners.groupBy("shingle", "root").count()])
     classes = F.collect_list("class").alias("classes")
     main = F.max(F.struct("count", "root"))["root"].alias("main_root")
-    tallies = union_all([sizes, owners.groupBy("shingle", "root").count()])
-    classed = store(owners.join(per_key(tallies, "shingle", classes, main), "shingle"))
+    return owners.join(per_key(tallies, "shingle", classes, main), "shingle")
+
+
+def _can_match(other_left: Column, other_size: Column, similarity: Similarity) -> Column:
+    return similarity.is_reached(F.least("left", other_left), F.col("size"), other_size)
+
+
+def _probing(owners: DataFrame, similarity: Similarity) -> DataFrame:
+    """Owners with each ``class`` in which they can have a partner."""
+    matching = F.filter("classes", lambda own: _can_match(own.best.left, own.size, similarity))
+    return owners.withColumn("class", F.explode(matching))
 
-    def can_match(other_left: Column, other_size: Column) -> Column:
-        return similarity.is_reached(F.least("left", other_left), F.col("size"), other_size)
 
-    matching = F.filter("classes", lambda other: can_match(other["most_left"], other["size"]))
-    probes = (
-        classed.where("root != main_root")
-        .withColumn("class", F.explode(matching))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("class.blocks") - 1)))
+def _pairs_with_best(owners: DataFrame, similarity: Similarity) -> DataFrame:
+    """Owners outside the main component with its best members, and the roots of both."""
+    return (
+        _probing(owners.where("root != main_root"), similarity)
+        .where("class.best.root = main_root")
+        .select("node", F.col("class.best.node").alias("other_node"), "root", "main_root")
+        .distinct()
     )
-    own_class = F.filter("classes", lambda other: other["size"] == F.col("size"))[0]
+
+
+def _pairs_across(owners: DataFrame, merged: DataFrame, similarity: Similarity) -> DataFrame:
+    """Owners of a shingle that are in different components and have enough ``left`` to be alike.
+
+    The main component and those ``merged`` with it do not probe, so no pair within them is formed.
+    """
+    marked = owners.join(merged.withColumn("is_main", F.lit(True)), merged.columns, "left")
+    marked = marked.withColumn("is_main", F.coalesce("is_main", F.expr("root = main_root")))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("class.blocks") - 1))
+    probes = _probing(marked.where("NOT is_main"), similarity).withColumn("block", every_block)
+    own_class = F.filter("classes", lambda each: each.size == F.col("size"))[0]
     own_block = F.pmod(F.xxhash64("node"), "class.blocks")
-    targets = classed.withColumn("class", own_class).withColumn("block", own_block)
+    targets = marked.withColumn("class", own_class).withColumn("block", own_block)
     cell = ["shingle", "class", "block"]
     return (
         probes.join(_of_other(targets, *cell), cell)
-        .where("other_root = main_root OR root < other_root")
-        .where(can_match(F.col("other_left"), F.col("other_size")))
+        .where("other_is_main OR root < other_root")
+        .where(_can_match(F.col("other_left"), F.col("other_size"), similarity))
         .select("node", "other_node")
         .distinct()
     )
@@ -158,11 +173,19 @@ def link_similar(
         sets: ``node`` and its ``shingles``. Both tables are read often and should be stored.
         screen: Drops pairs of ``node`` and ``other_node`` before their sets are compared.
     """
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        overlap = F.size(F.array_intersect("shingles", "other_shingles"))
+        alike = similarity.is_reached(overlap, F.size("shingles"), F.size("other_shingles"))
+        return with_both(screen(pairs), sets).where(alike).select(*pairs.columns)
+
     lists = nodes.select("node", "centrality", F.explode("keys").alias("key"))
-    roots = connected_components(_confirmed(screen(_pairs_with_leaders(lists)), sets, similarity))
+    roots = connected_components(linked(_pairs_with_leaders(lists)))
     unsettled = store(_unsettled(lists, roots))
     if unsettled.isEmpty():
         return roots
-    owners = store(_rare_shingles(unsettled, sets, similarity))
-    links = store(_confirmed(screen(_pairs_across(owners, similarity)), sets, similarity))
-    return roots if links.isEmpty() else connected_components(roots.union(links))
+    owners = store(_with_classes(store(_rare_shingles(unsettled, sets, similarity))))
+    merged = linked(_pairs_with_best(owners, similarity)).select("root", "main_root")
+    merged = store(merged.distinct())
+    links = linked(_pairs_across(owners, merged, similarity))
+    return connected_components(roots.union(merged).union(links))

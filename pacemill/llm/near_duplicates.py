@@ -88,7 +88,7 @@ def _roots(docs: DataFrame, signed: DataFrame, signatures: Signatures) -> DataFr
     def colliding_enough(pairs: DataFrame) -> DataFrame:
         collisions = F.size(F.array_intersect("keys", "other_keys"))
         counted = with_both(pairs, nodes.select("node", "keys"))
-        return counted.where(collisions >= needed).select("node", "other_node")
+        return counted.where(collisions >= needed).select(*pairs.columns)
 
     shingles = shingles_of("text", signatures.similarity.shingle_words).alias("shingles")
     texts = KeySet(nodes.select(F.col("node").alias("doc_id"))).inside(docs)
