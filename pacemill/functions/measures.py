@@ -27,6 +27,11 @@ def total(amount: Column | str) -> Column:
     return exact_total(amount).try_cast("bigint")
 
 
+def total_of_totals(part: Column | str) -> Column:
+    """The sum of results of :func:`total`; null if any of them was, for being too large."""
+    return F.when(F.count(part) == F.count("*"), total(part))
+
+
 def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0))
 

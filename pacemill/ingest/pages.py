@@ -9,7 +9,7 @@ from pacemill.functions.measures import or_zero, total
 from pacemill.functions.parsing import to_integer
 from pacemill.ingest.windows import WINDOW
 from pacemill.operators.documents import with_costly_column, with_document
-from pacemill.operators.series import fill_grid
+from pacemill.operators.series import fill_absent
 from pacemill.session import materialize
 from pacemill.sources import api
 
@@ -34,14 +34,10 @@ def requested_pages(windows: DataFrame, responses: DataFrame) -> DataFrame:
     )
     first_pages = windows.withColumns({"page_no": F.lit(1), "token": F.lit(FIRST_PAGE)})
     later_pages = windows.join(_later_pages(links), list(WINDOW))
+    pages = first_pages.unionByName(later_pages)
     return (
-        fill_grid(
-            first_pages.unionByName(later_pages),
-            answers,
-            [*WINDOW, "token"],
-            ["tries", "wait_seconds", "points"],
-        )
-        .fillna({"ok": False})
+        fill_absent(pages, answers, [*WINDOW, "token"], ["tries", "wait_seconds"])
+        .fillna({"ok": False, "points": 0})
         .withColumn("is_loop", F.col("token").isNull())
         .drop("token", "next_token")
     )

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacemill.functions.dates import local_date
-from pacemill.functions.measures import total
+from pacemill.functions.measures import total_of_totals
 from pacemill.ingest.pages import requested_pages, unnest_points
 from pacemill.ingest.windows import WINDOW, fetch_windows, is_valid_run
 from pacemill.operators.documents import text_leaves, with_document
 from pacemill.operators.joins import KeySet
-from pacemill.operators.series import fill_grid
+from pacemill.operators.series import fill_absent
 from pacemill.session import materialize
 from pacemill.settings import Settings
 from pacemill.sources.api import FORBIDDEN, SERVER_ERRORS, THROTTLED
@@ -74,7 +74,7 @@ class Pull:
             F.max_by("status_code", "page_no").alias("status_code"),
             F.sum("points").alias("points"),
             F.sum("tries").alias("requests"),
-            total("wait_seconds").alias("wait_seconds"),
+            total_of_totals("wait_seconds").alias("wait_seconds"),
         )
         own = (
             F.when(F.col("ok"), "load")
@@ -139,7 +139,8 @@ class Pull:
             "failed_type": F.max(F.when(outcome == "fail", F.col("data_type"))),
             "failed_day": F.max(F.when(outcome == "fail", F.col("civil_day"))),
         }
-        costs = {"requests": F.sum("requests"), "wait_seconds": total("wait_seconds")}
+        waited = F.when(outcome == "unreached", 0).otherwise(F.col("wait_seconds"))
+        costs = {"requests": F.sum("requests"), "wait_seconds": total_of_totals(waited)}
         figures = counts | failure | costs
         per_run = self.outcomes.groupBy("run_id").agg(
             *[figure.alias(name) for name, figure in figures.items()]
@@ -149,6 +150,6 @@ class Pull:
             .when(F.col("failed_day").isNotNull(), "failed")
             .otherwise("complete")
         )
-        return fill_grid(self.runs, per_run, ["run_id"], [*counts, *costs]).select(
+        return fill_absent(self.runs, per_run, ["run_id"], [*counts, *costs]).select(
             "run_id", "subject_id", status.alias("status"), *figures, "started_at"
         )

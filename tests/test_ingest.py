@@ -75,6 +75,27 @@ def test_fetched_days_are_replaced_and_a_rerun_changes_nothing(given, warehouse)
     assert warehouse.reopen().version == warehouse.version
 
 
+def test_waits_too_long_to_add_up_are_null_and_not_zero(spark, given):
+    throttled = partial(response, 1, day("11-06"), status=429, retry_after=str(2**63 - 1))
+    folder = given(
+        ingest_runs=[run(1, lookback=2), run(2, lookback=2), run(3, lookback=0)],
+        api_responses=[
+            response(1, day("11-05")),
+            throttled(attempt=1),
+            throttled(attempt=2),
+            response(1, day("11-06"), attempt=3, next_token="more"),
+            response(1, day("11-06"), token="more"),
+            response(2, day("11-05"), status=429, retry_after="7"),
+        ],
+    ).folder
+    pages = queries.fetch_pages(spark, folder).where("run_id = 1")
+    assert_rows(pages.select("tries", "wait_seconds"), [(1, 0), (3, None), (1, 0)])
+    assert_rows(
+        queries.ingest_run_status(spark, folder).select("status", "requests", "wait_seconds"),
+        [("complete", 5, None), ("failed", 1, 7), ("rejected", 0, 0)],
+    )
+
+
 def test_ingest_equals_deleting_and_appending_window_by_window(spark, awkward_dir):
     def listed(name: str) -> list[dict]:
         return run_duckdb(spec_sql(name), awkward_dir).to_pylist()
