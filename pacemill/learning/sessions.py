@@ -9,7 +9,7 @@ from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,10 +70,21 @@ def type_features() -> dict[str, Column]:
     return {name: F.coalesce(_scaled(rate), F.lit(MISSING)) for name, rate in rates.items()}
 
 
-def estimate_types(sessions: DataFrame, cutoff: date, model_path: str) -> Estimates:
+def _commonest_types(sessions: DataFrame, most: int) -> list[str]:
+    counts = sessions.groupBy("exercise_type").count()
+    return [name for name, _ in counts.orderBy(F.desc("count"), "exercise_type").take(most)]
+
+
+def estimate_types(
+    sessions: DataFrame, cutoff: date, model_path: str, max_classes: int = 256
+) -> Estimates:
     """Predict the type of each session that is untyped or dated from ``cutoff`` on.
 
     The error is the share of wrong predictions; the baseline always guesses the commonest type.
+
+    Args:
+        max_classes: Bounds the model, since types are free text. The commonest types get a class
+            each. Sessions of rarer ones are trained on too, as part of the last of these classes.
     """
     features, actual = type_features(), F.col("exercise_type")
     is_training = (F.col("activity_date") < cutoff) & actual.isNotNull()
@@ -83,13 +94,15 @@ def estimate_types(sessions: DataFrame, cutoff: date, model_path: str) -> Estima
         commonest = None
         predicted = unseen.withColumn("predicted_type", F.lit(None).cast("string"))
     else:
-        # Types come from the API's short list, so their names fit in the model.
-        indexer = StringIndexer(inputCol="exercise_type", outputCol="label").fit(training)
-        commonest = indexer.labels[0]
+        classes = _commonest_types(training, max_classes)
+        commonest = classes[0]
+        own_class = F.when(actual.isin(classes), actual).otherwise(classes[-1])
+        training = training.withColumn("class_name", own_class)
+        indexer = StringIndexerModel.from_labels(classes, "class_name", "label")
         stages = [
             VectorAssembler(inputCols=list(features), outputCol="features"),
             DecisionTreeClassifier(maxDepth=8, maxBins=64, minInstancesPerNode=3, seed=0),
-            IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
+            IndexToString(inputCol="prediction", outputCol="predicted_type", labels=classes),
         ]
         # The tree samples rows by position to place its bins, so fix which row is where.
         tasks = ceil(examples / EXAMPLES_PER_TASK)

@@ -43,6 +43,16 @@ def test_types(models, tmp_path):
     assert_rows(again.rows.drop("exercise_type"), estimates.rows.drop("exercise_type"))
 
 
+def test_types_beyond_the_bound_share_the_last_class(spark, given, tmp_path):
+    old = [("YOGA", 600)] * 6 + [("BIKING", 3600)] * 5 + [(f"RARE_{n}", 60) for n in range(4)]
+    points = [session(noon("05-01"), kind, seconds) for kind, seconds in old]
+    points += [session(noon("10-05"), None, seconds, name=str(seconds)) for seconds in (60, 600)]
+    sessions = Models.over(spark, given(raw_exercise=[*map(raw, points)]).folder, DEFAULTS)
+    estimates = estimate_types(sessions["dated_sessions"], CUTOFF, str(tmp_path / "model"), 2)
+    predicted = estimates.rows.select("point_name", "predicted_type")
+    assert_rows(predicted, [("60", "BIKING"), ("600", "YOGA")])
+
+
 def test_calories(models, tmp_path):
     sessions = models["dated_sessions"]
     estimates = estimate_calories(sessions, CUTOFF, str(tmp_path / "model"))
