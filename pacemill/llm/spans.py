@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from pacemill.functions.measures import or_zero
 from pacemill.llm.tables import whole_row
-from pacemill.llm.texts import Batches, Texts, offsets_of, ranges, segment_sums, text_slices
+from pacemill.llm.texts import (
+    Batches,
+    Texts,
+    offsets_of,
+    ranges,
+    release_memory,
+    segment_sums,
+    text_slices,
+)
 
 _START_UNIT = 1 << 32
 _EXCERPTS_PER_BATCH = 4096
@@ -90,9 +98,11 @@ def remove_places(docs: DataFrame, places: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf(f"kept binary, spans {_SPANS}")
-    def remove(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        slices = Texts.of(texts).slices()
-        return pa.concat_arrays([_without(own, lists[rows]) for rows, own in slices])
+    def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, lists in batches:
+            slices = Texts.of(texts).slices()
+            yield pa.concat_arrays([_without(own, lists[rows]) for rows, own in slices])
+        release_memory()
 
     text = F.col("doc.text").cast("binary")
     affected_text = F.when(F.col("places").isNotNull(), text)

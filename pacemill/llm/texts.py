@@ -1,5 +1,7 @@
 """Many texts as one byte array, so that tasks handle them with numpy and not row by row."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -153,6 +155,17 @@ def text_slices(
             yield batch[rows], texts
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow and numpy have freed back to the system.
+
+    Spark keeps Python workers between jobs. Their allocators would otherwise hold on to the
+    largest amount that any task needed, even through later jobs that run in the JVM alone.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def per_text(
     measure: Callable[[Texts], Mapping], fields: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:

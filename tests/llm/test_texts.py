@@ -13,7 +13,7 @@ from pacemill.llm.fingerprints import (
     winnow,
     word_hashes,
 )
-from pacemill.llm.texts import Texts, Words
+from pacemill.llm.texts import Texts, Words, release_memory
 from tests.llm.corpus import as_texts, shingles
 
 PIECES = ["a", "A", "b", "É", "\0", "eightchr", "morethansixteenletters", " ", " ", "\n", " "]
@@ -59,3 +59,9 @@ def test_signature_collisions_are_binomial_in_the_jaccard_index():
     left, right = (min_hashes(own.ravel(), starts, 128) for own in sides)
     collisions = (left == right).sum(axis=0)
     assert abs(collisions.mean() - 96) < 0.5 and abs(collisions.var() - 24) < 3
+
+
+def test_releasing_memory_leaves_texts_in_use_alone():
+    texts = as_texts(["kept " * 100_000, None, "é"])
+    release_memory()
+    assert list(texts) == [b"kept " * 100_000, b"", "é".encode()]
