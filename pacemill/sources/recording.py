@@ -1,7 +1,10 @@
 """A transport that answers from recorded responses, to rehearse a live pull without a network."""
 
 import sys
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow.dataset as ds
 from pyspark import cloudpickle
@@ -10,16 +13,35 @@ from pyspark.sql import DataFrame
 from pacemill.session import scratch_folder
 from pacemill.sources.api import PageRequest, Reply, Transport
 
+ROW_GROUP_BYTES = 1 << 20
+
 
 class Unrecorded(LookupError):
     """The recording has no answer to a request."""
 
 
+def _row_groups(path: str) -> list[tuple[int, int, ds.Fragment]]:
+    """The first run, last run and unread content of each row group, in order of runs."""
+    groups = []
+    for file in ds.dataset(path).get_fragments():
+        footer = file.metadata
+        column = footer.schema.names.index("run_id")
+        for number in range(footer.num_row_groups):
+            runs = footer.row_group(number).column(column).statistics
+            groups.append((runs.min, runs.max, file.subset(row_group_ids=[number])))
+    return sorted(groups, key=itemgetter(0, 1))
+
+
 class _Recording:
-    """Looks up one run at a time in Parquet files that are sorted by run."""
+    """Looks up one run at a time in Parquet files that are sorted by run.
+
+    A task asks for its runs in ascending order. It holds one row group and so decodes each at
+    most once, however many runs it finds there.
+    """
 
     def __init__(self, path: str):
-        self._path, self._files = path, None
+        self._path, self._groups = path, None
+        self._held, self._held_rows, self._held_runs = None, None, []
         self._run_id, self._tries = None, {}
 
     def __call__(self, page: PageRequest) -> Reply:
@@ -34,20 +56,30 @@ class _Recording:
         return reply
 
     def _read(self, run_id: int) -> dict[tuple, dict[tuple, Reply]]:
-        self._files = self._files or ds.dataset(self._path)
         tries = defaultdict(dict)
-        own = self._files.to_table(filter=ds.field("run_id") == run_id, use_threads=False)
-        for row in own.to_pylist():
+        for row in self._rows_of(run_id):
             page = row["data_type"], row["civil_day"], row["page_token"]
             tries[page][row["attempt"], row["response_id"]] = Reply(*map(row.get, Reply._fields))
         return tries
 
+    def _rows_of(self, run_id: int) -> Iterator[dict]:
+        if self._groups is None:
+            self._groups = _row_groups(self._path)
+        first = bisect_left(self._groups, run_id, key=itemgetter(1))
+        beyond = bisect_right(self._groups, run_id, key=itemgetter(0))
+        for _, _, group in self._groups[first:beyond]:
+            if group is not self._held:
+                self._held_rows = group.to_table(use_threads=False)
+                self._held, self._held_runs = group, self._held_rows["run_id"].to_numpy()
+            start, end = (self._held_runs.searchsorted(run_id, side) for side in ("left", "right"))
+            yield from self._held_rows.slice(start, end - start).to_pylist()
+
 
 def recorded_transport(responses: DataFrame) -> Transport:
     """Serves the tries in ``api_responses`` in order, from a copy in the shared scratch space."""
     path = scratch_folder(responses.sparkSession, "recording")
-    by_run = responses.orderBy("run_id", "response_id")
-    by_run.write.option("parquet.block.size", 128 << 10).parquet(path)
+    by_run = responses.dropna(subset="run_id").orderBy("run_id", "response_id")
+    by_run.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return _Recording(path)
 
 
