@@ -3,9 +3,11 @@
 from hashlib import shake_128
 from unittest.mock import Mock
 
+from pacemill.ingest.queries import live_api_pull
 from pacemill.sources import recording
 from pacemill.sources.api import PageRequest
-from tests.made_up import day, response
+from tests.comparing import assert_rows
+from tests.made_up import day, response, run
 
 
 def filler(number: int) -> str:
@@ -28,3 +30,17 @@ def test_each_row_group_is_decoded_once_for_all_its_runs(given, monkeypatch):
     for run_id, attempt, body in tries:
         assert transport(PageRequest(1, "steps", day("11-06"), None, attempt, run_id)).body == body
     assert len(groups) > 5 and {group.to_table.call_count for *_, group in groups} == {1}
+
+
+def test_a_live_pull_follows_a_run_across_row_groups(spark, given, monkeypatch):
+    monkeypatch.setattr(recording, "ROW_GROUP_BYTES", 16 << 10)
+    tokens = [None, *map(filler, range(499)), None]
+    pages = [response(2, day("11-06"), token=a, next_token=b) for a, b in zip(tokens, tokens[1:])]
+    inputs = given(
+        ingest_runs=[run(n, lookback=1) for n in range(1, 6)],
+        api_responses=[*pages, response(4, day("11-06"))],
+    )
+    assert_rows(
+        live_api_pull(spark, inputs.folder).select("run_id", "outcome", "requests"),
+        [(1, "fail", 1), (2, "load", 500), (3, "fail", 1), (4, "load", 1), (5, "fail", 1)],
+    )
