@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Spark sizes tasks by compressed bytes, and raw JSON takes some 25 times as much once it is sorted.
+TASK_BYTES = 16 << 20
+TASK_LIMITS = {
+    "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+    "spark.sql.files.openCostInBytes": 512 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+}
+_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 SESSION_CONFIG = {
+    **{name: str(limit) for name, limit in TASK_LIMITS.items()},
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Raw JSON compresses so well that file sizes say little about memory. Only sizes that
@@ -19,9 +29,6 @@ SESSION_CONFIG = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Parsing JSON costs far more than reading it, so files are cut into small splits.
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "512k",
     # A stored table is a folder per day, which is too little to list for a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -42,6 +49,23 @@ def build_session(
     return builder.config(map={**SESSION_CONFIG, **(config or {})}).getOrCreate()
 
 
+def size_tasks(spark: SparkSession, stored_bytes: int) -> None:
+    """Have the session meet a larger table of JSON with more tasks instead of larger ones.
+
+    Settings that already give smaller tasks stay. The others are changed for the rest of the
+    session, because Spark reads them only when a DataFrame is evaluated.
+    """
+    as_number = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name, limit in TASK_LIMITS.items():
+        if as_number(spark.conf.get(name)) > limit:
+            spark.conf.set(name, limit)
+    # A shuffle compresses about half as well as Parquet does.
+    width = 2 * stored_bytes // TASK_BYTES
+    current = spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if width > int(current):
+        spark.conf.set(_SHUFFLE_WIDTH, width)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors share.
 

@@ -22,6 +22,11 @@ class Folder:
         entries = self._matching(pattern)
         return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
+    def size(self, pattern: str) -> int:
+        """The bytes in and below the entries that match a glob pattern."""
+        paths = [entry.getPath() for entry in self._matching(pattern)]
+        return sum(self._files.getContentSummary(path).getLength() for path in paths)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -6,11 +6,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacemill.session import scratch_folder
+from pacemill.session import scratch_folder, size_tasks
+from pacemill.sources.files import Folder
 from pacemill.sources.warehouse import DEFAULT_GRAIN, Grain, Warehouse
 
 RAW_SCHEMA = "subject_id bigint, name string, raw string, loaded_at timestamp"
 RAW_TABLES = ("raw_exercise", "raw_steps", "raw_zone_minutes")
+JSON_TABLES = (*RAW_TABLES, "api_responses")
 SCHEMAS = {
     **dict.fromkeys(RAW_TABLES, RAW_SCHEMA),
     "subjects": "subject_id bigint, time_zone string, enrolled_at timestamp",
@@ -41,6 +43,8 @@ class Tables(Protocol):
 class Inputs:
     """The input tables in one folder. A table is opened only when it is asked for.
 
+    Opening a table of JSON fits the session's task sizes to it; see :func:`size_tasks`.
+
     Args:
         grain: How to partition the dated tables that are built from these.
     """
@@ -49,6 +53,8 @@ class Inputs:
         self.spark, self.folder, self.grain = spark, folder, grain
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in JSON_TABLES:
+            size_tasks(self.spark, Folder(self.spark, self.folder).size(f"{name}.parquet"))
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def warehouse(self, root: str | None = None) -> Warehouse:
