@@ -133,7 +133,7 @@ def apply_pull(warehouse: Warehouse, pull: Pull, only: Column | None = None) ->
         def keep(rows: DataFrame) -> DataFrame:
             return kind.rows_of(_surviving(replaced.join(kind.tagged(rows), STORED_DAY, "left")))
 
-        warehouse.merge(kind.table, kind.rows_of(added), "civil_date", days, keep)
+        warehouse.merge(kind.table, kind.rows_of(added), "civil_date", days, keep, regroup=False)
         index_rows(warehouse, kind, kind.rows_of(fetched))
         note_changes(warehouse, kind, kind.rows_of(involved))
 

@@ -49,6 +49,11 @@ class _Table:
     def partition_column(self) -> str:
         return self.date_column if self.grain == "day" else f"{self.date_column}_month"
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        if self.grain == "day":
+            return rows
+        return rows.withColumn(self.partition_column, month_of(self.date_column))
+
     def folders_of(self, days: Collection[date | None]) -> list[str]:
         starts = {day.replace(day=1) if day and self.grain == "month" else day for day in days}
         values = {str(start or NULL_PARTITION) for start in starts}
@@ -146,18 +151,27 @@ class Warehouse:
         date_column: str,
         days: Collection[date | None],
         keep: Callable[[DataFrame], DataFrame],
+        regroup: bool = True,
     ) -> None:
         """Swap some stored rows on ``days`` for ``rows``, creating the table if needed.
 
         Only the partitions that hold ``days`` are rewritten. ``keep`` is given their rows and
         returns those that stay. A partition that is left without rows disappears.
+
+        Args:
+            regroup: Whether the rows that stay are shuffled into common files with the new ones.
+                Otherwise the task that reads them writes them, which suits wide rows.
         """
         if name not in self:
             self.write(name, rows, date_column)
             return
         table = self._tables[name]
         touched = table.folders_of(days)
-        self._add(name, table.without(touched), keep(self._scan(name, touched)).unionByName(rows))
+        kept = keep(self._scan(name, touched))
+        if regroup:
+            self._add(name, table.without(touched), kept.unionByName(rows))
+        else:
+            self._add(name, table.without(touched), rows, grouped=kept)
 
     def replace_dates(
         self, name: str, rows: DataFrame, date_column: str, days: Collection[date]
@@ -196,8 +210,14 @@ class Warehouse:
             for name, table in self._tables.items()
         }
 
-    def _add(self, name: str, table: _Table, rows: DataFrame) -> None:
-        """Write ``rows`` to a new folder, and record the table as ``table`` plus that folder."""
+    def _add(
+        self, name: str, table: _Table, rows: DataFrame, grouped: DataFrame | None = None
+    ) -> None:
+        """Write ``rows`` to a new folder, and record the table as ``table`` plus that folder.
+
+        Args:
+            grouped: More rows for a dated table, which already lie together by date.
+        """
         schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{name} is {schema.simpleString()}, got {rows.schema.simpleString()}")
@@ -208,10 +228,11 @@ class Warehouse:
             added = [write]
         else:
             column = table.partition_column
-            if table.grain == "month":
-                rows = rows.withColumn(column, month_of(table.date_column))
             # Rebalancing merges small dates into one task and splits a huge one over many.
-            writer = rows.hint("rebalance", column).write.partitionBy(column)
+            rows = table.with_partition(rows).hint("rebalance", column)
+            if grouped is not None:
+                rows = rows.unionByName(table.with_partition(grouped))
+            writer = rows.write.partitionBy(column)
             writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
             added = [f"{write}/{part}" for part in Folder(self.spark, path).names(f"{column}=*")]
         self._tables[name] = replace(table, folders=table.folders + added)
