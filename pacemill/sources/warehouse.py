@@ -34,6 +34,9 @@ DEFAULT_GRAIN: Grain = "day"
 # A row group is read by one task, and JSON is slow to parse, so files are kept from growing long.
 ROWS_PER_FILE = 5_000_000
 
+# Raw JSON takes about half the space that it does with Snappy.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 # How Spark names the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -224,7 +227,7 @@ class Warehouse:
         write = f"write=w{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{write}"
         if table.date_column is None:
-            rows.write.parquet(path)
+            rows.write.options(**PARQUET_OPTIONS).parquet(path)
             added = [write]
         else:
             column = table.partition_column
@@ -232,7 +235,7 @@ class Warehouse:
             rows = table.with_partition(rows).hint("rebalance", column)
             if grouped is not None:
                 rows = rows.unionByName(table.with_partition(grouped))
-            writer = rows.write.partitionBy(column)
+            writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(column)
             writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
             added = [f"{write}/{part}" for part in Folder(self.spark, path).names(f"{column}=*")]
         self._tables[name] = replace(table, folders=table.folders + added)

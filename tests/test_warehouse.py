@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,14 @@ def test_only_splintered_partitions_are_compacted(spark, warehouse):
     assert_rows(warehouse["table"], ROWS[:1] * 3 + ROWS[1:])
 
 
+@pytest.mark.parametrize("date_column", [None, "on_day"])
+def test_tables_are_stored_with_zstandard(spark, warehouse, date_column):
+    warehouse.write("table", frame(spark, SCHEMA, ROWS), date_column)
+    footers = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
+    codecs = {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+    assert codecs == {"ZSTD"}
+
+
 def test_a_date_filter_prunes_partitions(spark, warehouse):
     warehouse.write("table", frame(spark, SCHEMA, ROWS), "on_day")
     plan = plan_of(warehouse["table"].where(F.col("on_day") == day("04-01")))
