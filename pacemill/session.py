@@ -17,6 +17,8 @@ TASK_LIMITS = {
     "spark.sql.files.maxPartitionBytes": TASK_BYTES,
     "spark.sql.files.openCostInBytes": 512 << 10,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+    # A stored table is a folder per day, which is too little to list for a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": 16,
 }
 _SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -29,8 +31,6 @@ SESSION_CONFIG = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A stored table is a folder per day, which is too little to list for a task of its own.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs here are many short queries that share most of their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -52,8 +52,8 @@ def build_session(
 def size_tasks(spark: SparkSession, stored_bytes: int) -> None:
     """Have the session meet a larger table of JSON with more tasks instead of larger ones.
 
-    Settings that already give smaller tasks stay. The others are changed for the rest of the
-    session, because Spark reads them only when a DataFrame is evaluated.
+    Settings that are already stricter stay. The others are changed for the rest of the session,
+    because Spark reads them only when a DataFrame is evaluated.
     """
     as_number = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     for name, limit in TASK_LIMITS.items():

@@ -11,12 +11,13 @@ from tests.comparing import plan_of
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 MERGED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @pytest.fixture
 def plain(spark):
     session = spark.newSession()
-    for name in (SPLIT, MERGED):
+    for name in (SPLIT, MERGED, LISTING):
         session.conf.unset(name)
     return session
 
@@ -32,6 +33,11 @@ def test_shuffles_widen_with_the_table(plain, given, monkeypatch, name):
     assert plain.conf.get(SPLIT) == plain.conf.get(MERGED) == str(16 << 20)
 
 
+def test_stored_days_do_not_each_get_a_listing_task(plain, given):
+    assert Inputs(plain, given().folder)["raw_steps"].isEmpty()
+    assert plain.conf.get(LISTING) == "16"
+
+
 def test_stricter_settings_are_kept(plain, given):
     plain.conf.set(SPLIT, "1m")
     plain.conf.set("spark.sql.shuffle.partitions", "300")
