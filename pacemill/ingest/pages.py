@@ -32,13 +32,14 @@ def requested_pages(windows: DataFrame, responses: DataFrame) -> DataFrame:
     links = answers.where(F.col("next_token").isNotNull()).select(
         *WINDOW, F.col("token").alias("src"), F.col("next_token").alias("dst")
     )
-    first_pages = windows.withColumns({"page_no": F.lit(1), "token": F.lit(FIRST_PAGE)})
-    later_pages = windows.join(_later_pages(links), list(WINDOW))
-    pages = first_pages.unionByName(later_pages)
+    # Chains are put together from the answers alone, so the windows go through a single join.
+    costs = ["tries", "wait_seconds"]
+    first_pages = answers.where(F.col("token") == FIRST_PAGE).withColumn("page_no", F.lit(1))
+    later_pages = fill_absent(_later_pages(links), answers, [*WINDOW, "token"], costs)
+    chains = first_pages.unionByName(later_pages).withColumn("is_loop", F.col("token").isNull())
     return (
-        fill_absent(pages, answers, [*WINDOW, "token"], ["tries", "wait_seconds"])
-        .fillna({"ok": False, "points": 0})
-        .withColumn("is_loop", F.col("token").isNull())
+        fill_absent(windows, chains, WINDOW, costs)
+        .fillna({"page_no": 1, "ok": False, "points": 0, "is_loop": False})
         .drop("token", "next_token")
     )
 

@@ -11,7 +11,7 @@ from pacemill.functions.measures import total_of_totals
 from pacemill.ingest.pages import requested_pages, unnest_points
 from pacemill.ingest.windows import WINDOW, fetch_windows, is_valid_run
 from pacemill.operators.documents import text_leaves, with_document
-from pacemill.operators.joins import KeySet
+from pacemill.operators.joins import KeySet, union_all
 from pacemill.operators.series import fill_absent
 from pacemill.session import materialize
 from pacemill.settings import Settings
@@ -69,9 +69,31 @@ class Pull:
         It is ``load`` if that page is ok, ``skip`` if a skippable day was forbidden, and otherwise
         ``fail``. A failure stops its run, whose later windows are ``unreached``.
         """
-        judged = self.pages.groupBy(*self.windows.columns).agg(
-            F.max_by("ok", "page_no").alias("ok"),
-            F.max_by("status_code", "page_no").alias("status_code"),
+        return self._judge(self.pages).drop("page_no", "response_id", "is_loop")
+
+    @property
+    def finished(self) -> DataFrame:
+        """The loaded and skipped windows.
+
+        A window without any answer fails, so it is left out before the shuffle. The gap in its
+        run's numbers then shows that the later ones were not reached.
+        """
+        answered = self.pages.where("response_id IS NOT NULL OR page_no > 1")
+        position = F.dense_rank().over(Window.partitionBy("run_id").orderBy("window_no"))
+        return (
+            self._judge(answered)
+            .withColumn("position", position)
+            .where("position = window_no AND outcome IN ('load', 'skip')")
+            .select(*self.outcomes.columns)
+        )
+
+    def _judge(self, pages: DataFrame) -> DataFrame:
+        """The outcomes with the page that decided each, from one shuffle by run."""
+        of_last_page = ("ok", "status_code", "response_id", "is_loop")
+        by_run = pages.repartition("run_id")
+        judged = by_run.groupBy(*self.windows.columns).agg(
+            *[F.max_by(name, "page_no").alias(name) for name in of_last_page],
+            F.max("page_no").alias("page_no"),
             F.sum("points").alias("points"),
             F.sum("tries").alias("requests"),
             total_of_totals("wait_seconds").alias("wait_seconds"),
@@ -114,16 +136,19 @@ class Pull:
             .when(status.isin(THROTTLED, *SERVER_ERRORS), "gave_up")
             .otherwise("refused")
         )
-        broken = self.outcomes.where("outcome IN ('skip', 'fail')").select(*WINDOW, "outcome")
-        pages = self.pages.where("NOT ok").join(broken, list(WINDOW))
-        answered = KeySet(pages.select(*response).dropna()).inside(self.responses)
+        bad_answers = KeySet(self.pages.where("NOT ok").select(*response).dropna())
+        answered = bad_answers.inside(self.responses)
         said = with_document(answered, "body", text_leaves(["error.message"]), "said").select(
             *response,
             F.col("said.error.message").alias("api_message"),
             F.substring("body", 1, DETAIL_CHARACTERS).alias("detail"),
         )
         page = ("subject_id", "outcome", "page_no", "response_id", "status_code")
-        return pages.join(said.distinct(), response, "left").select(
+        broken = self._judge(self.pages).where("outcome IN ('skip', 'fail')")
+        # In an outage most windows get no answer, and those need not be shuffled to look for one.
+        has_answer = F.col("response_id").isNotNull()
+        explained = broken.where(has_answer).join(said.distinct(), response, "left")
+        return union_all([explained, broken.where(~has_answer)]).select(
             *WINDOW, *page, reason.alias("reason"), "api_message", "detail"
         )
 

@@ -87,7 +87,7 @@ def _logged_since_start(warehouse: Warehouse, pull: Pull) -> DataFrame:
 
 def pending_windows(warehouse: Warehouse, pull: Pull) -> DataFrame:
     """The pull's loaded and skipped windows that the warehouse has not recorded yet."""
-    finished = pull.outcomes.where(F.col("outcome").isin("load", "skip")).select(
+    finished = pull.finished.select(
         *WINDOW, "subject_id", "started_at", "window_no", "outcome", "points"
     )
     if WINDOW_LOG not in warehouse:

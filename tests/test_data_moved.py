@@ -46,3 +46,26 @@ def test_raw_rows_that_stay_are_not_shuffled(given, warehouse, written):
     ingest(warehouse, Pull.recorded(inputs, DEFAULTS), seed=inputs)
     assert_rows(warehouse["raw_steps"].select("subject_id", "run_id"), [(1, 7), (2, None)])
     assert shuffles_above(written["raw_steps"], "FileScan") == 0
+
+
+def test_failed_windows_are_judged_and_explained_after_one_shuffle(given):
+    # The refusal is made up for the test.
+    refusal = response(1, day("11-06"), status=401, body='{"error": {"message": "expired"}}')
+    inputs = given(ingest_runs=[run(1, lookback=1), run(2, lookback=2)], api_responses=[refusal])
+    pull = Pull.recorded(inputs, DEFAULTS)
+    assert shuffles_above(plan_of(pull.outcomes), "Scan ExistingRDD") == 1
+    assert_rows(
+        pull.failures().select("run_id", "civil_day", "page_no", "reason", "api_message"),
+        [(1, day("11-06"), 1, "refused", "expired"), (2, day("11-05"), 1, "no_answer", None)],
+    )
+
+
+def test_an_unanswered_window_keeps_later_ones_from_finishing(given):
+    asked = [(1, "11-04"), (1, "11-06"), (2, "11-05"), (2, "11-06")]
+    answers = [response(run_id, day(on)) for run_id, on in asked]
+    answers += [response(3, day("11-04"), status=403), response(3, day("11-05"), next_token="b")]
+    inputs = given(ingest_runs=[run(n) for n in (1, 2, 3)], api_responses=answers)
+    assert_rows(
+        Pull.recorded(inputs, DEFAULTS).finished.select("run_id", "civil_day", "outcome"),
+        [(1, day("11-04"), "load"), (3, day("11-04"), "skip")],
+    )
