@@ -9,13 +9,18 @@ MICROSECOND_INSTANTS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_batch(raw: DataFrame, path: str) -> None:
-    """Write raw rows to a new folder, so that :func:`read_batch` gives them back exactly."""
+    """Write raw rows to a new folder, so that :func:`read_batch` gives them back exactly.
+
+    The files are gzipped, since plain lines take about ten times the space. A file is what one
+    task wrote, and is read by one task.
+    """
     rows = raw.select("subject_id", "name", "raw", "loaded_at")
-    rows.write.option("timeZone", "UTC").json(path, timestampFormat=MICROSECOND_INSTANTS)
+    writer = rows.write.option("timeZone", "UTC").option("zlib.compress.level", "BEST_SPEED")
+    writer.json(path, compression="gzip", timestampFormat=MICROSECOND_INSTANTS)
 
 
 def read_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The raw rows in a file or folder.
+    """The raw rows in a file or folder, plain or gzipped.
 
     A payload may hold any text, but a damaged line fails the read: loading the rest would lose
     rows unnoticed.

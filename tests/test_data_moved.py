@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pacemill.ingest.jobs import ingest
 from pacemill.ingest.pull import Pull
 from pacemill.settings import DEFAULTS
+from pacemill.sources.batch_files import read_batch, write_batch
 from tests.comparing import assert_rows, plan_of
 from tests.made_up import day, noon, raw, response, run, step
 
@@ -69,3 +70,12 @@ def test_an_unanswered_window_keeps_later_ones_from_finishing(given):
         Pull.recorded(inputs, DEFAULTS).finished.select("run_id", "civil_day", "outcome"),
         [(1, day("11-04"), "load"), (3, day("11-04"), "skip")],
     )
+
+
+def test_batch_files_are_much_smaller_than_their_text(spark, given, tmp_path):
+    rows = [raw(step(noon("04-02"), amount)) for amount in range(500)]
+    batch, folder = given(raw_steps=rows)["raw_steps"], tmp_path / "batch"
+    write_batch(batch, str(folder))
+    stored_bytes = sum(file.stat().st_size for file in folder.glob("part-*"))
+    assert stored_bytes * 5 < sum(len(text) for _, _, text, _ in rows)
+    assert_rows(read_batch(spark, str(folder)), batch)
