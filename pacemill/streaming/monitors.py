@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pacemill.functions.dates import in_history
-from pacemill.ingest.raw_tables import change_columns
 from pacemill.marts.catalog import MARTS
 from pacemill.marts.daily import DAY
 from pacemill.marts.workload import overload_alerts
@@ -18,14 +17,17 @@ from pacemill.plans.refresh import refresh_changed
 from pacemill.quality.freshness import add_up, judged, row_signals
 from pacemill.session import in_parallel
 from pacemill.settings import Settings
-from pacemill.sources.payloads import DATA_TYPES, DataType, read_fields
+from pacemill.sources.payloads import DATA_TYPES, EXERCISE, STEPS, ZONE_MINUTES, DataType
 from pacemill.sources.warehouse import Warehouse
+from pacemill.staging.points import SESSION_MEASURES, candidates
 from pacemill.streaming.runner import Feed, MicroBatch, start_stream
 
 BATCH_SIGNALS = "batch_signals"
 DAY_STATUS = "day_status"
 OVERLOAD_ALERTS = "overload_alerts"
 RATIO_MARTS = (*MARTS["acwr_daily"].inputs, "acwr_daily")
+# What the daily marts read of a point. It is stored beside the text, which is thus parsed once.
+MEASURES = {EXERCISE: SESSION_MEASURES, STEPS: ("steps",), ZONE_MINUTES: ("value",)}
 
 
 def update_day_status(warehouse: Warehouse, batch: MicroBatch) -> None:
@@ -44,7 +46,11 @@ def update_overload_alerts(warehouse: Warehouse, batch: MicroBatch) -> None:
     """
 
     def land(kind: DataType) -> tuple[str, DataFrame]:
-        rows = read_fields(kind.rows_of(batch.rows), kind, batch.settings, *change_columns(kind))
+        own = kind.rows_of(batch.rows)
+        rows = candidates(own, kind, batch.settings, "activity_date", *MEASURES[kind])
+        if kind.table in warehouse:
+            # A table that was started without these fields keeps its layout.
+            rows = rows.select(*warehouse.read_days(kind.table, []).columns)
         arrived = warehouse.append(kind.table, rows, "activity_date")
         return kind.table, arrived.unionByName(warehouse.read_days(kind.table, batch.new_days))
 

@@ -10,8 +10,10 @@ from pacemill.ingest.jobs import ingest
 from pacemill.ingest.pull import Pull
 from pacemill.settings import DEFAULTS
 from pacemill.sources.batch_files import read_batch, write_batch
+from pacemill.streaming import monitors
+from pacemill.streaming.runner import Feed
 from tests.comparing import assert_rows, plan_of
-from tests.made_up import day, noon, raw, response, run, step
+from tests.made_up import day, land, noon, raw, response, run, session, step, zone
 
 
 @pytest.fixture
@@ -79,3 +81,13 @@ def test_batch_files_are_much_smaller_than_their_text(spark, given, tmp_path):
     stored_bytes = sum(file.stat().st_size for file in folder.glob("part-*"))
     assert stored_bytes * 5 < sum(len(text) for _, _, text, _ in rows)
     assert_rows(read_batch(spark, str(folder)), batch)
+
+
+def test_the_alert_stream_parses_rows_only_as_they_land(tmp_path, warehouse, written):
+    landing, start = tmp_path / "landing", noon("04-02")
+    steps, zones, sessions = ([raw(point(start))] for point in (step, zone, session))
+    land(landing, raw_steps=steps, raw_zone_minutes=zones, raw_exercise=sessions)
+    monitors.stream_overload_alerts(Feed(str(landing)), warehouse, DEFAULTS).awaitTermination()
+    assert written["raw_steps"].count("from_json(") == 1
+    for mart in ("steps_daily", "load_daily", "exercise_daily"):
+        assert "from_json(" not in written[mart] and warehouse.reopen()[mart].count() == 1
