@@ -22,7 +22,7 @@ def plain(spark):
     return session
 
 
-@pytest.mark.parametrize("name", ["audit_unique", "cross_platform_steps"])
+@pytest.mark.parametrize("name", ["audit_unique", "cross_platform_steps", "steps_trend"])
 def test_shuffles_widen_with_the_table(plain, given, monkeypatch, name):
     folder = given().folder
     for gigabytes in (1, 6):
