@@ -80,6 +80,19 @@ class KeySet:
             table = table.where(on_days(self.date_column, self.days))
         return self.join(table, self.rows.columns, "left_semi")
 
+    def around(self, table: DataFrame) -> DataFrame:
+        """The rows :meth:`inside` a dated set, and all others on its crowded days.
+
+        Nothing is shuffled. This suits wide rows that are reduced before the exact pick.
+        """
+        if not self._crowded_days:
+            return self.inside(table)
+        crowded = on_days(self.date_column, self._crowded_days)
+        thin = ~F.coalesce(crowded, F.lit(False))
+        keys = F.broadcast(self.rows.where(thin))
+        picked = join_null_safe(table.where(thin), keys, self.rows.columns, "left_semi")
+        return table.where(crowded).unionByName(picked)
+
     def outside(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key is not in the set."""
         return self.join(table, self.rows.columns, "left_anti")

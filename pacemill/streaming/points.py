@@ -74,11 +74,11 @@ def update_totals(table: str, warehouse: Warehouse, batch: MicroBatch) -> None:
     A later copy may displace an earlier one, so totals cannot simply be added to. A very late
     point takes the same path as a punctual one and backfills its day.
     """
-    arrived = warehouse.append(COPIES[table], _best(batch.rows, "raw", "amount"), "activity_date")
+    arrived = warehouse.append(COPIES[table], batch.rows, "activity_date")
     due = arrived.unionByName(warehouse.read_days(COPIES[table], batch.new_days))
     days = KeySet(due.where(in_history(batch.settings)).select(*DAY), "activity_date")
-    points = _best(days.inside(warehouse.read_days(COPIES[table], days.days)), "amount")
-    warehouse.replace_keys(table, _totals(points), days)
+    points = _best(days.around(warehouse.read_days(COPIES[table], days.days)), "amount")
+    warehouse.replace_keys(table, days.inside(_totals(points)), days)
 
 
 def stream_unique_points(feed: Feed, warehouse: Warehouse, settings: Settings) -> StreamingQuery:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrameWriter
 
 from pacemill.ingest.jobs import ingest
 from pacemill.ingest.pull import Pull
+from pacemill.operators import joins
 from pacemill.settings import DEFAULTS
 from pacemill.sources.batch_files import read_batch, write_batch
-from pacemill.streaming import monitors
+from pacemill.streaming import monitors, points
 from pacemill.streaming.runner import Feed
 from tests.comparing import assert_rows, plan_of
 from tests.made_up import day, land, noon, raw, response, run, session, step, zone
@@ -91,3 +92,24 @@ def test_the_alert_stream_parses_rows_only_as_they_land(tmp_path, warehouse, wri
     assert written["raw_steps"].count("from_json(") == 1
     for mart in ("steps_daily", "load_daily", "exercise_daily"):
         assert "from_json(" not in written[mart] and warehouse.reopen()[mart].count() == 1
+
+
+def test_totals_shuffle_text_once_to_store_and_once_to_choose(
+    tmp_path, warehouse, written, monkeypatch
+):
+    # One key fits, so a day with two touched subjects is crowded.
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 30)
+    landing, days = tmp_path / "landing", ("04-02", "04-03")
+    first = {(subject, on): 7 for subject in (1, 2, 3) for on in days}
+    second = {(1, days[0]): 5, (2, days[0]): 9, (3, days[1]): 6}
+    for batch in (first, second):
+        rows = [raw(step(noon(on), amount), subject) for (subject, on), amount in batch.items()]
+        land(landing, raw_steps=rows * 2, raw_zone_minutes=[])
+        points.stream_daily_totals(Feed(str(landing)), warehouse, DEFAULTS).awaitTermination()
+
+    smallest = {key: min(amount, second.get(key, amount)) for key, amount in first.items()}
+    assert_rows(
+        warehouse.reopen()[points.DAILY_TOTALS],
+        [("steps", subject, day(on), amount, 1) for (subject, on), amount in smallest.items()],
+    )
+    assert shuffles_above(written[points.COPIES[points.DAILY_TOTALS]], "Scan ExistingRDD") == 1
