@@ -59,7 +59,8 @@ def commit_audited(warehouse: Warehouse) -> DataFrame:
     changed = {name: warehouse.changed_days(name, audited) for name in DATED_MARTS}
     readers = [partial(warehouse.read_days, name, days) for name, days in changed.items()]
     due = dict(zip(changed, in_parallel(warehouse.spark, readers)))
-    violations = mart_violations(ChainMap(due, warehouse))
+    fully_dated = [name for name, days in changed.items() if None not in days]
+    violations = mart_violations(ChainMap(due, warehouse), fully_dated=fully_dated)
     if AUDIT_VIOLATIONS in audited:
         still_holds = [
             (F.col("mart") == name) & ~on_days("period_start", days).eqNullSafe(True)

@@ -64,10 +64,22 @@ def empty_ranges(
     )
 
 
-def null_violations(marts: Tables, names: Collection[str] = MARTS) -> DataFrame:
-    """The rows of the named marts that have a null in a required column."""
+def null_violations(
+    marts: Tables, names: Collection[str] = MARTS, fully_dated: Collection[str] = ()
+) -> DataFrame:
+    """The rows of the named marts that have a null in a required column.
+
+    Args:
+        fully_dated: Marts that are known to have no row without a date. A filter that leaves out
+            this partition column reaches Parquet, which then skips row groups without nulls.
+    """
+
+    def in_doubt(name: str) -> list[str]:
+        known = MARTS[name].date_column if name in fully_dated else None
+        return [column for column in MARTS[name].not_null if column != known]
+
     return union_all(
-        null_rows(marts[name], MARTS[name].not_null).select(
+        null_rows(marts[name], in_doubt(name)).select(
             F.lit(name).alias("mart"),
             "subject_id",
             MARTS[name].period().alias("period_start"),
@@ -78,8 +90,14 @@ def null_violations(marts: Tables, names: Collection[str] = MARTS) -> DataFrame:
     )
 
 
-def mart_violations(marts: Tables, names: Collection[str] = MARTS) -> DataFrame:
-    """What the ``not_null`` and ``unique`` audits find in the named marts."""
+def mart_violations(
+    marts: Tables, names: Collection[str] = MARTS, fully_dated: Collection[str] = ()
+) -> DataFrame:
+    """What the ``not_null`` and ``unique`` audits find in the named marts.
+
+    Args:
+        fully_dated: See :func:`null_violations`.
+    """
     repeated_dates = [
         duplicate_keys(marts[name], [MARTS[name].date_column]).select(
             F.lit(name).alias("mart"),
@@ -90,7 +108,7 @@ def mart_violations(marts: Tables, names: Collection[str] = MARTS) -> DataFrame:
         for name in names
         if MARTS[name].has_unique_dates
     ]
-    nulls = null_violations(marts, names).withColumn("audit", F.lit("not_null"))
+    nulls = null_violations(marts, names, fully_dated).withColumn("audit", F.lit("not_null"))
     return union_all([nulls, *repeated_dates])
 
 

@@ -180,7 +180,11 @@ class Warehouse:
         self, name: str, rows: DataFrame, date_column: str, days: Collection[date]
     ) -> None:
         """Make ``rows`` the table's content on ``days`` and leave all other dates alone."""
-        replaced = on_days(date_column, days)
+        table, replaced = self._tables.get(name), on_days(date_column, days)
+        if table and table.partition_column == date_column:
+            # Nothing stays in a partition that holds a single date, so it is not opened.
+            self._add(name, table.without(table.folders_of(days)), rows.where(replaced))
+            return
         others = ~F.coalesce(replaced, F.lit(False))
         self.merge(name, rows.where(replaced), date_column, days, lambda old: old.where(others))
 

@@ -9,12 +9,17 @@ from pyspark.sql import DataFrameWriter
 from pacemill.ingest.jobs import ingest
 from pacemill.ingest.pull import Pull
 from pacemill.operators import joins
+from pacemill.plans.build import commit_audited, write_marts
+from pacemill.quality.audits import mart_violations
 from pacemill.settings import DEFAULTS
 from pacemill.sources.batch_files import read_batch, write_batch
+from pacemill.sources.warehouse import Warehouse
 from pacemill.streaming import monitors, points
 from pacemill.streaming.runner import Feed
 from tests.comparing import assert_rows, plan_of
-from tests.made_up import day, land, noon, raw, response, run, session, step, zone
+from tests.made_up import day, frame, land, noon, raw, response, run, session, step, subjects, zone
+
+DAILY_STEPS = "subject_id bigint, activity_date date, steps bigint"
 
 
 @pytest.fixture
@@ -113,3 +118,34 @@ def test_totals_shuffle_text_once_to_store_and_once_to_choose(
         [("steps", subject, day(on), amount, 1) for (subject, on), amount in smallest.items()],
     )
     assert shuffles_above(written[points.COPIES[points.DAILY_TOTALS]], "Scan ExistingRDD") == 1
+
+
+def test_the_null_audit_reaches_parquet_and_still_finds_undated_rows(
+    spark, given, warehouse, written
+):
+    counts = [raw(step(noon("04-01"))), raw(step(noon("04-02"), None))]
+    write_marts(warehouse, given(subjects=subjects(1), raw_steps=counts), DEFAULTS)
+    assert_rows(commit_audited(warehouse).select("period_start"), [(day("04-02"),)])
+    assert "PushedFilters: [IsNull(steps)]" in written["audit_violations"]
+
+    odd = [(1, None, 5), (None, day("04-03"), None), (1, day("04-01"), 7)]
+    warehouse.append("steps_daily", frame(spark, DAILY_STEPS, odd))
+    violations = commit_audited(warehouse)
+    assert_rows(violations, mart_violations(warehouse))
+    assert violations.count() == 4
+
+
+@pytest.mark.parametrize(("grain", "scans"), [("day", 0), ("month", 1)])
+def test_replacing_dates_opens_a_partition_only_if_rows_can_stay(
+    spark, tmp_path, written, grain, scans
+):
+    warehouse, first, second = Warehouse(spark, str(tmp_path), grain), day("04-01"), day("04-02")
+    staying = [(1, day("04-03"), 3), (1, None, 4)]
+    stored = frame(spark, DAILY_STEPS, [(1, first, 1), (1, second, 2), *staying])
+    warehouse.write("steps", stored, "activity_date")
+
+    repeated = [(None, first, 5)] * 2
+    offered = frame(spark, DAILY_STEPS, [*repeated, (2, None, 6), (2, day("04-03"), 7)])
+    warehouse.replace_dates("steps", offered, "activity_date", [first, second])
+    assert_rows(warehouse["steps"], repeated + staying)
+    assert written["steps"].count("FileScan") == scans
