@@ -16,7 +16,7 @@ from pacemill.functions.dates import local_date
 from pacemill.functions.measures import total_or_zero
 from pacemill.ingest.pull import Pull
 from pacemill.ingest.raw_index import index_rows
-from pacemill.ingest.raw_tables import fetched_rows, note_changes
+from pacemill.ingest.raw_tables import changes_table, fetched_rows, note_changes
 from pacemill.ingest.windows import WINDOW
 from pacemill.operators.joins import KeySet, union_all
 from pacemill.operators.ordered import scan_in_order
@@ -128,6 +128,9 @@ def apply_pull(warehouse: Warehouse, pull: Pull, only: Column | None = None) ->
         if kind.table in warehouse
     ]
     involved = union_all([fetched, *stored])
+    if any(changes_table(kind) in warehouse for kind in DATA_TYPES):
+        # The log and the changes for the marts share one pass over the stored days' keys.
+        involved = materialize(involved.select(*STORED_DAY, *STAMP, "activity_date", "point_name"))
 
     def replace_days(kind: DataType) -> None:
         def keep(rows: DataFrame) -> DataFrame:

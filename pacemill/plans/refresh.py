@@ -123,7 +123,7 @@ def sync_marts(
     settings: Settings,
     subjects: DataFrame | None = None,
     names: Collection[str] = tuple(MARTS),
-) -> None:
+) -> DataFrame | None:
     """Make the marts agree with the raw tables of the same warehouse. The caller commits.
 
     The first call builds them whole, as does a call with other definitions or an earlier date.
@@ -132,6 +132,9 @@ def sync_marts(
 
     Args:
         subjects: Needed only for the streak mart.
+
+    Returns:
+        The subjects' days that were recomputed, or None if the marts were built whole.
     """
     source = ChainMap({"subjects": subjects}, warehouse)
     definitions = repr((list(names), replace(settings, run_date=date.min)))
@@ -144,10 +147,12 @@ def sync_marts(
 
     if warehouse.notes.get("mart_definitions") == definitions and through <= settings.yesterday:
         changed = {kind.table: due(kind) for kind in DATA_TYPES}
-        refresh_changed(warehouse, warehouse, changed, settings, names, source)
+        recomputed = refresh_changed(warehouse, warehouse, changed, settings, names, source)
     else:
         write_marts(warehouse, source, settings, names)
+        recomputed = None
     for kind in DATA_TYPES:
         layout = warehouse.read_days(kind.table, []).select(*change_columns(kind)).schema
         warehouse.clear(changes_table(kind), layout)
     warehouse.notes.update(mart_definitions=definitions, marts_through=str(settings.yesterday))
+    return recomputed

@@ -11,10 +11,12 @@ from pacemill.ingest.gaps import CIVIL_WINDOW, backfill_runs, gap_windows
 from pacemill.ingest.pull import Pull
 from pacemill.ingest.replace import apply_pull
 from pacemill.marts.daily import DAY
+from pacemill.operators.joins import KeySet
 from pacemill.plans.refresh import sync_marts
 from pacemill.quality.freshness import failing_days, judge_days
 from pacemill.session import in_parallel
 from pacemill.settings import Settings
+from pacemill.sources.payloads import DATA_TYPES
 from pacemill.sources.warehouse import Warehouse
 
 GAPS, PLAN, FAILURES = "repair_gaps", "repair_runs", "repair_failures"
@@ -38,7 +40,8 @@ def repair_gaps(
     Returns:
         Each gap day with its old and new status, its windows, and its steps and load.
     """
-    if warehouse.notes.get("repair_started_at") != started_at.isoformat():
+    is_resumed = warehouse.notes.get("repair_started_at") == started_at.isoformat()
+    if not is_resumed:
         warehouse.write(GAPS, failing_days(subjects, warehouse, settings))
         windows = gap_windows(warehouse[GAPS], subjects, settings)
         warehouse.write(PLAN, backfill_runs(windows, started_at))
@@ -48,12 +51,32 @@ def repair_gaps(
     pull = fetch(warehouse[PLAN])
     record_failures = partial(warehouse.write, FAILURES, pull.failures())
     in_parallel(warehouse.spark, [record_failures, partial(apply_pull, warehouse, pull)])
-    sync_marts(warehouse, settings, subjects)
+    recomputed = sync_marts(warehouse, settings, subjects)
     warehouse.commit()
-    return _outcomes(warehouse, subjects, settings)
+    # Since an earlier call found the gaps, any day may have changed.
+    return _outcomes(warehouse, subjects, settings, None if is_resumed else recomputed)
 
 
-def _outcomes(warehouse: Warehouse, subjects: DataFrame, settings: Settings) -> DataFrame:
+def _judge_again(warehouse: Warehouse, settings: Settings, changed: DataFrame | None) -> DataFrame:
+    """Each gap day's present ``status``.
+
+    Args:
+        changed: The subjects' days whose raw rows may have changed since the gaps were found, if
+            that is known. Only their rows are parsed, and all other gap days keep their status.
+    """
+    gaps = warehouse[GAPS]
+    if changed is None:
+        return judge_days(gaps.select(*DAY), warehouse, settings)
+    days = KeySet(changed, "activity_date")
+    raw = {kind.table: days.around(warehouse[kind.table]) for kind in DATA_TYPES}
+    judged = judge_days(days.rows, raw, settings).withColumnRenamed("status", "new_status")
+    status = F.coalesce("new_status", "status").alias("status")
+    return gaps.join(judged, list(DAY), "left").select(*DAY, status)
+
+
+def _outcomes(
+    warehouse: Warehouse, subjects: DataFrame, settings: Settings, changed: DataFrame | None
+) -> DataFrame:
     gaps = warehouse[GAPS]
     windows = (
         gap_windows(gaps, subjects, settings)
@@ -64,7 +87,7 @@ def _outcomes(warehouse: Warehouse, subjects: DataFrame, settings: Settings) ->
             F.count_if(F.col("outcome").isNull()).alias("loaded_windows"),
         )
     )
-    now = judge_days(gaps.select(*DAY), warehouse, settings)
+    now = _judge_again(warehouse, settings, changed)
     report = gaps.withColumnRenamed("status", "old_status")
     for facts in (now, windows, warehouse["steps_daily"], warehouse["load_daily"]):
         report = report.join(facts, list(DAY), "left")

@@ -1,6 +1,7 @@
 """What the jobs shuffle, parse and write on the way to their results."""
 
 import re
+from dataclasses import replace
 from threading import Lock
 
 import pytest
@@ -8,8 +9,12 @@ from pyspark.sql import DataFrameWriter
 
 from pacemill.ingest.jobs import ingest
 from pacemill.ingest.pull import Pull
+from pacemill.ingest.raw_tables import seed_raw_tables
+from pacemill.ingest.replace import WINDOW_LOG
 from pacemill.operators import joins
 from pacemill.plans.build import commit_audited, write_marts
+from pacemill.plans.refresh import sync_marts
+from pacemill.plans.repair import repair_gaps
 from pacemill.quality.audits import mart_violations
 from pacemill.settings import DEFAULTS
 from pacemill.sources.batch_files import read_batch, write_batch
@@ -149,3 +154,45 @@ def test_replacing_dates_opens_a_partition_only_if_rows_can_stay(
     warehouse.replace_dates("steps", offered, "activity_date", [first, second])
     assert_rows(warehouse["steps"], repeated + staying)
     assert written["steps"].count("FileScan") == scans
+
+
+def test_a_repair_reads_again_only_the_raw_days_that_it_changed(
+    given, warehouse, written, monkeypatch
+):
+    # One key fits, so both the broadcast days and the crowded ones are judged.
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 30)
+    settings = replace(DEFAULTS, history_start=day("11-04"))
+    # The broken text is made up for the test.
+    odd = [raw("{broken"), raw(step(noon("11-05")), None)]
+    mirrored = [raw(step(noon("11-05"), platform="OTHER"))] * 2
+    inputs = given(
+        subjects=subjects(1, 2, 2, None),
+        raw_steps=[raw(step(noon("11-04"))), *mirrored, *odd],
+        raw_exercise=[raw(session(noon("11-04"), activeZoneMinutes=9))],
+        ingest_runs=[run(7, lookback=2), run(8, 2, lookback=1)],
+        api_responses=[
+            response(7, day("11-05"), step(noon("11-05"), 5)),
+            response(7, day("11-06"), step(noon("11-06"), 6)),
+            response(8, day("11-06"), step(noon("11-06"), 8)),
+        ],
+    )
+    seed_raw_tables(warehouse, inputs, settings)
+    sync_marts(warehouse, settings, inputs["subjects"])
+    fetch = Pull.recorded(inputs, settings).answering
+    arguments = (warehouse, inputs["subjects"], fetch, settings, settings.run_start)
+
+    report = repair_gaps(*arguments)
+    assert "FileScan" not in written["raw_steps_changes"]
+    raw_scans = re.findall(r"FileScan parquet \S*raw#.*", plan_of(report))
+    assert raw_scans and all(re.search(r"activity_date#\d+ (=|IN) ", scan) for scan in raw_scans)
+    assert_rows(
+        report.where("subject_id = 1").select("activity_date", "new_status", "steps"),
+        [
+            (day("11-04"), "azm_missing", 100),
+            (day("11-05"), "zero_load", 5),
+            (day("11-06"), "zero_load", 6),
+        ],
+    )
+    assert_rows(warehouse[WINDOW_LOG].select("deleted_rows"), [(2,), (0,), (0,)])
+    # A resumed repair judges every gap day from the whole raw tables.
+    assert_rows(report, repair_gaps(*arguments))
