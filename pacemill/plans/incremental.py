Read the stored ratio once for its lead-in and old rows

Symptom: stream_refresh scanned the same acwr_daily partitions twice per refresh, for the lead-in and for the rows to compare with.
Evidence: In Spark's event log at sf0.01 the separate lead-in scans read 13,969 rows.
Fix: One pass keeps the affected spans with their 27 lead-in days, and both readers use it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4844 -> 4536 s, shuffle 9.98 -> 10.02 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 9.78 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 18579 -> 13879 s, shuffle 69.44 -> 68.93 GB, spill 0.00 -> 0.00 GB, read 57.89 -> 55.97 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 3885 -> 3637 s, shuffle 8.36 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 9.67 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -78,17 +78,24 @@ def update_acwr(warehouse: Warehouse, name: str, touched: DataFrame, settings: S
     first, day, since = min(affected.days), F.col("activity_date"), F.col("since")
     last = affected.rows.agg(F.max("until")).first()[0]
 
-    def within(rows: DataFrame, start: Column = since, end: Column = F.col("until")) -> DataFrame:
+    def with_spans(rows: DataFrame, start: Column) -> DataFrame:
         near = rows.where(day.between(first - timedelta(CHRONIC_DAYS), last))
         spans = affected.join(near, ["subject_id"], "inner")
-        return spans.where(day.between(start, end)).select(*rows.columns)
+        return spans.where(day.between(start, F.col("until")))
 
-    lead_in = within(stored, since - (CHRONIC_DAYS - 1), since - 1).select(*DAY, "load")
+    def within(rows: DataFrame) -> DataFrame:
+        return with_spans(rows, since).select(*rows.columns)
+
+    # The lead-in and the rows to compare with share one pass over the stored ratio.
+    known = with_spans(stored, since - (CHRONIC_DAYS - 1))
+    known = materialize(known.select(*stored.columns, "since"))
+    lead_in = known.where(day < since).select(*DAY, "load")
+    old = known.where(day >= since).drop("since")
     # Rest days at the end of a span count too, if the calendar goes on beyond it.
     ends = affected.rows.where("closing >= since").select("subject_id", "closing").toDF(*DAY)
     load_daily, *others = map(within, synced)
     loads = lead_in.unionByName(observed_days(union_all([load_daily, ends]), *others))
-    replace_changed(warehouse, name, "activity_date", within(stored), within(rolling_ratio(loads)))
+    replace_changed(warehouse, name, "activity_date", old, within(rolling_ratio(loads)))
 
 
 def update_subjects(

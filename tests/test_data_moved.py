@@ -11,7 +11,9 @@ from pacemill.ingest.jobs import ingest
 from pacemill.ingest.pull import Pull
 from pacemill.ingest.raw_tables import seed_raw_tables
 from pacemill.ingest.replace import WINDOW_LOG
+from pacemill.marts.catalog import MARTS
 from pacemill.operators import joins
+from pacemill.plans import incremental
 from pacemill.plans.build import commit_audited, write_marts
 from pacemill.plans.refresh import sync_marts
 from pacemill.plans.repair import repair_gaps
@@ -196,3 +198,26 @@ def test_a_repair_reads_again_only_the_raw_days_that_it_changed(
     assert_rows(warehouse[WINDOW_LOG].select("deleted_rows"), [(2,), (0,), (0,)])
     # A resumed repair judges every gap day from the whole raw tables.
     assert_rows(report, repair_gaps(*arguments))
+
+
+def test_a_ratio_update_reads_the_lead_in_and_the_old_rows_together(spark, warehouse, monkeypatch):
+    mart, layout = MARTS["acwr_daily"], "subject_id bigint, activity_date date, load bigint"
+    kept = [(1, day("03-05"), 7), (1, day("04-01"), 3), (2, day("04-01"), 4)]
+    kept += [(None, day("04-01"), 5)]
+    for name in mart.inputs:
+        warehouse.write(name, frame(spark, layout, kept))
+    warehouse.write(mart.name, mart.build(warehouse, DEFAULTS), "activity_date")
+    changed = [(1, day("04-02"), 9), (1, day("04-02"), 9), (None, day("04-03"), None)]
+    touched = warehouse.append("load_daily", frame(spark, layout, changed)).drop("load")
+
+    plans, checkpoint = [], type(touched).checkpoint
+
+    def noting(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(touched), "checkpoint", noting)
+    incremental.update_acwr(warehouse, mart.name, touched, DEFAULTS)
+    assert_rows(warehouse[mart.name], mart.build(warehouse, DEFAULTS))
+    # Only the ratio is partitioned here, so only its scans name the date after the write.
+    assert len(re.findall(r"FileScan parquet \S*load#\S*write#\d+,activity_date", str(plans))) == 1
