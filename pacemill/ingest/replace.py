Look up later windows in the ingest log once per batch

Symptom: stream_refresh scanned and grouped the ingest log for each raw table, and joined the fetched JSON twice.
Evidence: Each raw table's write plan held its own scan of the log.
Fix: The batch's windows and the logged ones form one set of last windows per day, which fetched rows meet in one join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4844 -> 4536 s, shuffle 9.98 -> 10.02 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 9.78 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 18579 -> 13879 s, shuffle 69.44 -> 68.93 GB, spill 0.00 -> 0.00 GB, read 57.89 -> 55.97 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 3885 -> 3637 s, shuffle 8.36 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 9.67 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -117,10 +117,12 @@ def apply_pull(warehouse: Warehouse, pull: Pull, only: Column | None = None) ->
             partial(KeySet, _last_window_per_day(windows), "civil_date"),
         ],
     )
-    added = _surviving(replaced.join(fetched, STORED_DAY, "left"))
+    latest = replaced
     if WINDOW_LOG in warehouse:
-        earlier_arrivals = _last_window_per_day(_logged_since_start(warehouse, pull))
-        added = _surviving(added.join(earlier_arrivals, list(STORED_DAY), "left"))
+        # A logged window without a subject holds back nobody's rows.
+        logged = _logged_since_start(warehouse, pull).where(F.col("subject_id").isNotNull())
+        latest = KeySet(_last_window_per_day(union_all([windows, logged])), "civil_date")
+    added = _surviving(latest.join(fetched, STORED_DAY, "left"))
     days = replaced.days
     stored = [
         replaced.join(kind.tagged(warehouse.read_days(kind.table, days)), STORED_DAY, "left_semi")

@@ -221,3 +221,21 @@ def test_a_ratio_update_reads_the_lead_in_and_the_old_rows_together(spark, wareh
     assert_rows(warehouse[mart.name], mart.build(warehouse, DEFAULTS))
     # Only the ratio is partitioned here, so only its scans name the date after the write.
     assert len(re.findall(r"FileScan parquet \S*load#\S*write#\d+,activity_date", str(plans))) == 1
+
+
+@pytest.mark.parametrize("limit", [joins.BROADCAST_LIMIT_BYTES, 30])
+def test_a_late_run_meets_the_log_once_for_all_raw_tables(
+    given, warehouse, written, monkeypatch, limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    owners = {6: None, 7: 1, 8: 1, 9: None}
+    inputs = given(
+        ingest_runs=[run(n, subject, lookback=1) for n, subject in owners.items()],
+        api_responses=[response(n, day("11-06"), *[step(noon("11-06"), n)] * 2) for n in owners],
+    )
+    for arrived in ("run_id >= 8", "run_id < 8"):
+        runs = inputs["ingest_runs"].where(arrived)
+        ingest(warehouse, Pull.replayed(runs, inputs["api_responses"], DEFAULTS))
+    stored = warehouse["raw_steps"].select("subject_id", "run_id")
+    assert_rows(stored, [(1, 8), (None, 9), (None, 6)] * 2)
+    assert "started_on" not in written["raw_steps"]
